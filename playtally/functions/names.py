@@ -1,0 +1,24 @@
+"""Keys under which differently written names and addresses meet."""
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def spelling_key(name: Column) -> Column:
+    """`name` in Unicode NFC and lower case, with each run of white space as one inner space.
+
+    Spark has no Unicode normalisation, so that step runs in pandas: apply this to distinct names, not
+    to plays.
+    """
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return F.trim(F.regexp_replace(F.lower(composed(name)), r"[ \t\r\n]+", " "))
+
+
+def address_key(email: Column) -> Column:
+    """`email` in lower case without spaces at either end."""
+    return F.lower(F.trim(email))
