@@ -7,9 +7,10 @@ from playtally.functions.names import spelling_key
 from playtally.functions.times import utc_date
 from playtally.operators.charts import CHART_LENGTH
 from playtally.operators.pages import sound_items
-from playtally.operators.plays import having, locate_plays
+from playtally.operators.plays import having
 from playtally.operators.ranking import best_first, best_first_key, top_k
 from playtally.operators.records import sound_records
+from playtally.operators.sets import locate
 from playtally.operators.skew import with_group_totals
 from playtally.schemas import PLAY
 from playtally.session import cut_lineage
@@ -18,29 +19,16 @@ from playtally.session import cut_lineage
 def reconcile_sources(pages: DataFrame, batches: DataFrame, history: DataFrame) -> DataFrame:
     """Count each day's distinct plays by which of pages, staged batches and history hold them."""
     sources = {"in_pages": sound_items(pages), "in_staged": sound_records(batches), "in_history": history}
-    days = locate_plays(**sources).groupBy(utc_date("played_at").alias("play_date"), *sources)
+    days = locate(PLAY, **sources).groupBy(utc_date("played_at").alias("play_date"), *sources)
     return days.agg(F.count("*").alias("plays"))
 
 
-def count_copies(history: DataFrame) -> DataFrame:
-    """Each distinct play with its number of `copies`."""
-    return history.groupBy(*PLAY).agg(F.count("*").alias("copies"))
-
-
-def repeats_by_date(history: DataFrame) -> DataFrame:
-    """For each `play_date`: its rows, its distinct plays and the users who have a repeated row."""
-    days = count_copies(history).groupBy(utc_date("played_at").alias("play_date"))
-    return days.agg(
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("n_plays"),
-        F.count_distinct(F.when(F.col("copies") > 1, F.col("user_id"))).alias("users_affected"),
-    )
-
-
 def duplicate_inflation(plays: DataFrame) -> DataFrame:
     """For each user, whether their artist chart changes when repeated rows count only once."""
-    copies = count_copies(having(plays, "user_id", "artist_name"))
-    artists = copies.groupBy("user_id", "artist_name").agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_plays"))
+    copies = having(plays, "user_id", "artist_name").groupBy(*PLAY).count()
+    artists = copies.groupBy("user_id", "artist_name").agg(
+        F.sum("count").alias("n_rows"), F.count("*").alias("n_plays")
+    )
     measured = artists.select(
         "user_id", "artist_name", F.posexplode(F.array("n_rows", "n_plays")).alias("measure", "count")
     )

@@ -66,7 +66,7 @@ def page_coverage_gaps(pages: DataFrame) -> DataFrame:
     """The stretches between a user's pages that none covers; a page reaches from its oldest play to its cursor."""
     oldest = F.unix_millis(F.array_min(F.transform("items.played_at", parse_played_at)))
     reaches = with_decoded(valid_pages(pages), "start", oldest).where(F.col("start") < F.col("before_ms"))
-    spans = reaches.groupBy("user_id", "start").agg(F.max("before_ms").alias("end"))
+    spans = cut_lineage(reaches.groupBy("user_id", "start").agg(F.max("before_ms").alias("end")))
     swept = with_earlier_max(spans, floor_div(F.col("start"), _HOUR_MS), ["start"], "end", "gap_start_ms")
     gaps = swept.where(F.col("start") > F.col("gap_start_ms"))
     return gaps.select("user_id", "gap_start_ms", F.col("start").alias("gap_end_ms"))

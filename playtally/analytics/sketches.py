@@ -43,9 +43,10 @@ def heavy_songs(history: DataFrame, share: float = 0.001) -> DataFrame:
     """
     error = share / 4
     tracked = F.lit(math.ceil(_ERROR_PER_ITEM / error))
-    songs = having(history, "name").select(
-        F.to_json(F.array(*SONG)).alias("song"), F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group")
-    )
+    # The sketch takes text, so a song is its three parts in hexadecimal, with a dash for a null.
+    encoded = F.concat_ws(",", *(F.coalesce(F.hex(name), F.lit("-")) for name in SONG))
+    group = F.pmod(F.spark_partition_id(), _MERGE_GROUPS)
+    songs = having(history, "name").select(encoded.alias("song"), group.alias("group"))
     # Sketches are merged in two steps, so that no task has to merge one for every input split.
     parts = songs.groupBy("group").agg(
         F.call_function("approx_top_k_accumulate", F.col("song"), tracked).alias("sketch"),
@@ -56,7 +57,7 @@ def heavy_songs(history: DataFrame, share: float = 0.001) -> DataFrame:
         F.sum("n_rows").alias("total_rows"),
     )
     found = whole.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)), "total_rows")
-    song = F.from_json("item", "ARRAY<STRING>")
+    song = F.transform(F.split("item", ","), lambda part: F.when(part != "-", F.unhex(part).cast("string")))
     return found.where(F.col("count") >= (share - error) * F.col("total_rows")).select(
         *(song[place].alias(name) for place, name in enumerate(SONG)),
         F.col("count").alias("est_count"),

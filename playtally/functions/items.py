@@ -43,9 +43,10 @@ def missing_part(item: Column) -> Column:
     """The first part that `item` needs and lacks, or null if it is complete."""
     track = item["track"]
     names = track["artists"]["name"]
+    nulls_first = F.sort_array(names)
     return (
         F.when(track.isNull(), "no_track")
         .when(track["album"].isNull(), "no_album")
         .when(names.isNull(), "no_artists")
-        .when(F.size(F.array_compact(names)) < F.size(names), "no_artist_name")
+        .when((F.size(names) > 0) & F.get(nulls_first, 0).isNull(), "no_artist_name")
     )

@@ -8,6 +8,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_SEAL = "playtally: end of text"
 
 
 def from_strict_json(text: Column, data_type: str) -> Column:
@@ -29,16 +30,14 @@ def _boxed(text: Column, data_type: str) -> Column:
     """The decoded value in an array of one, which tells a JSON `null` from a failure.
 
     `from_json` stops after the first value and overlooks whatever follows it. So the text is decoded
-    inside an envelope that ends in a seal: the seal is reached only if the text is exactly one value,
-    and because it is the text's own hash, the text cannot hold a copy of it.
+    inside an envelope, whose seal comes next after the first value only if the text holds nothing more.
     """
-    seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"parts":{"text":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+    envelope = F.concat(F.lit('{"parts":{"text":['), text, F.lit('],"' + _SEAL + '":[]}}'))
     decoded = F.from_json(envelope, f"parts MAP<STRING, ARRAY<{data_type}>>, error STRING", _STRICT)
 
     def unwrap(found: Column) -> Column:
         values = found["parts"]["text"]
-        sealed = F.map_keys(found["parts"]) == F.array(F.lit("text"), seal)
+        sealed = F.map_keys(found["parts"]) == F.lit(["text", _SEAL])
         return F.when(found["error"].isNull() & sealed & (F.size(values) == 1), values)
 
     # Going through a lambda decodes once, however often `unwrap` looks at the result.

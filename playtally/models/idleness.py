@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import day_end
 from playtally.operators.plays import dedup_plays, having, played_between
-from playtally.session import cached, cut_lineage
+from playtally.session import cut_lineage
 
 
 def predict_idle(history: DataFrame, cut: date, training_weeks: int = 4) -> DataFrame:
@@ -54,11 +54,11 @@ def _examples(history: DataFrame, cut: date, training_weeks: int) -> DataFrame:
 def area_under_roc(predictions: DataFrame, next_week: DataFrame) -> float | None:
     """How well `p_idle` told the users without a play in `next_week` from the others; None if all are alike."""
     active = next_week.select("user_id", F.lit(0.0).alias("idle")).distinct()
-    with cached(predictions.join(active, "user_id", "left").fillna({"idle": 1.0})) as outcomes:
-        total, idle = _outcomes(outcomes)
-        if not 0 < idle < total:
-            return None
-        return BinaryClassificationEvaluator(rawPredictionCol="p_idle", labelCol="idle", numBins=0).evaluate(outcomes)
+    outcomes = cut_lineage(predictions.join(active, "user_id", "left").fillna({"idle": 1.0}))
+    total, idle = _outcomes(outcomes)
+    if not 0 < idle < total:
+        return None
+    return BinaryClassificationEvaluator(rawPredictionCol="p_idle", labelCol="idle", numBins=0).evaluate(outcomes)
 
 
 def _outcomes(examples: DataFrame) -> tuple[int, int]:

@@ -35,7 +35,7 @@ class Recommender:
         artists = number_rows(counts.groupBy(*ARTIST).count(), [], best_first("count", *ARTIST), "artist")
         artists = cut_lineage(artists.select(*ARTIST, "artist"))
         nearest = (
-            _nearest(plays, neighbours)
+            _nearest(plays, counts, neighbours)
             .join(artists.toDF("a", "artist"), "a")
             .join(artists.toDF("b", "neighbour"), "b")
             .select("artist", "neighbour", "closeness")
@@ -69,13 +69,14 @@ class Recommender:
         return best.join(self.artists, "artist").select("user_id", "rank", *ARTIST, "score")
 
 
-def _nearest(plays: DataFrame, k: int) -> DataFrame:
-    """For each artist `a`, the `k` artists `b` that are most often played next to it."""
-    both_ways = F.stack(F.lit(2), *ARTIST, "next_artist_name", "next_artist_name", *ARTIST).alias("a", "b")
-    links = cut_lineage(moves(plays, ARTIST).select("user_id", both_ways).distinct())
-    # A listener who roams widely says less about any one pair.
-    weighed = with_group_totals(links, ["user_id"], "a", links=(F.sum, F.lit(1)))
-    pairs = cut_lineage(weighed.groupBy("a", "b").agg(F.sum(1 / F.sqrt("links")).alias("weight")))
+def _nearest(plays: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+    """For each artist `a`, the `k` artists `b` that most listeners play next to it."""
+    ends = ("artist_name", "next_artist_name")
+    links = moves(plays, ARTIST).select("user_id", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    # A listener who plays a great deal says less about any one pair.
+    voices = counts.groupBy("user_id").agg((1 / F.sqrt(F.sum("plays"))).alias("voice"))
+    weights = links.distinct().join(cut_lineage(voices), "user_id").groupBy("a", "b").agg(F.sum("voice").alias("weight"))
+    pairs = cut_lineage(weights).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "weight")
     totals = pairs.groupBy("a").agg(F.sum("weight").alias("total"))
     nearest = top_k(pairs, ["a"], best_first("weight", "b"), k).join(totals, "a")
     # The added 1 weakens the neighbours of artists about which little is known.

@@ -18,12 +18,6 @@ def check_user_fk(rows: DataFrame, users: DataFrame) -> DataFrame:
     return flag_unlisted(rows, users.select(F.col("id").alias("user_id")), "orphan")
 
 
-def refuse_unknown_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Make 'unknown_user' the `reason` of orphaned rows that have none yet."""
-    reason = F.coalesce("reason", F.when(F.col("orphan"), "unknown_user"))
-    return check_user_fk(rows, users).withColumn("reason", reason).drop("orphan")
-
-
 def check_report_json(reports: DataFrame) -> DataFrame:
     """Add `malformed`: whether the report has a text that is not well-formed JSON of some shape."""
     text = F.col("wrapped")

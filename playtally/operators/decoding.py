@@ -1,9 +1,18 @@
-"""Adding a costly column so that it is computed once."""
+"""Keeping the cost of decoding JSON down: do it once, and do it on all cores."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan over all cores if its splits would leave half of them idle; a large one is left alone.
+
+    Splits are cut by stored size, and JSON compresses so well that a single one can be much work.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def with_decoded(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for an expression as costly as decoding JSON.
 

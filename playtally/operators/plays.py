@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import DAY, WEEK, midnight, today, week_end, window_start
 from playtally.operators.ranking import top_k
+from playtally.operators.sets import missing_from
+from playtally.operators.skew import narrowed
 from playtally.schemas import DEFAULT_USER, PLAY, SONG
 
 
@@ -33,31 +35,14 @@ def stamp_user(plays: DataFrame, user_id: int = DEFAULT_USER) -> DataFrame:
     return plays.withColumn("user_id", F.coalesce("user_id", owner) if "user_id" in plays.columns else owner)
 
 
-def union_batches(*batches: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping repeats."""
-    return reduce(DataFrame.unionByName, batches)
-
-
 def dedup_plays(plays: DataFrame) -> DataFrame:
     """Each play once. Plays are equal when all five columns are, with nulls matching."""
     return plays.select(*PLAY).distinct()
 
 
-def locate_plays(**sources: DataFrame) -> DataFrame:
-    """Each distinct play of the sources, with a flag under each source's name for whether it holds it.
-
-    This is one aggregation in place of joins: nulls match, and copies collapse before the shuffle.
-    """
-    tagged = (
-        plays.select(*PLAY, *(F.lit(flag == name).alias(flag) for flag in sources))
-        for name, plays in sources.items()
-    )
-    return union_batches(*tagged).groupBy(*PLAY).agg(*(F.max(flag).alias(flag) for flag in sources))
-
-
 def new_plays(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct plays of `batch` that `history` lacks."""
-    return locate_plays(stored=history, offered=batch).where(~F.col("stored")).select(*PLAY)
+    """The distinct plays of `batch` that `history` lacks. `batch` is read more than once."""
+    return missing_from(narrowed(history, batch.select("user_id")), batch, PLAY)
 
 
 def played_between(plays: DataFrame, after: date | None, through: date | None) -> DataFrame:

@@ -28,6 +28,18 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], spread: str, **totals:
     return salted.join(whole, [*by, "salt"]).drop("salt")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Spare a later shuffle the rows whose key is not in `keys`, which has that one column.
+
+    This is done only if there are few enough keys to broadcast. Otherwise all of `rows` is returned.
+    """
+    (key,) = keys.columns
+    wanted = keys.distinct().toDF("wanted")
+    if wanted.count() > max_broadcast:
+        return rows
+    return rows.join(F.broadcast(wanted), F.col(key).eqNullSafe(F.col("wanted")), "left_semi")
+
+
 def flag_unlisted(
     rows: DataFrame, listed: DataFrame, flag: str, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

@@ -1,18 +1,15 @@
 """The transform and load steps of the daily job. Whatever is refused goes to quarantine with a reason."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.strict_json import to_full_json
-from playtally.operators.constraints import refuse_unknown_users
+from playtally.operators.constraints import check_user_fk
 from playtally.operators.pages import flatten_plays, parse_pages, unnest_pages_and_items
-from playtally.operators.plays import new_plays
+from playtally.operators.plays import having, new_plays
 from playtally.operators.records import flatten_batches, flatten_records
-from playtally.schemas import PLAY, RECORDS
-from playtally.session import cached
+from playtally.schemas import PLAY
+from playtally.session import cut_lineage
 from playtally.sources.landing import read_pages, read_records, write_records
 from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
@@ -30,24 +27,25 @@ def load_pages(pages: DataFrame, users: DataFrame, warehouse: Warehouse) -> None
     load can be repeated, or stopped anywhere and started again.
     """
     history = warehouse.history.prepare()
-    with accepted_items(pages, users, warehouse) as plays:
-        history.append(new_plays(plays, history.read(history.dates_of(plays))))
+    plays = _accept(_screen_for_load(pages, users), warehouse.rejected_items)
+    history.append(new_plays(plays, history.read(history.dates_of(plays))))
 
 
 def daily_ingest_append(landing: str, users: DataFrame, warehouse: Warehouse) -> None:
     """Append each run's distinct items without a look at the history; what two runs fetch is stored twice."""
-    with accepted_items(read_pages(warehouse.spark, landing), users, warehouse) as plays:
-        warehouse.history.append(plays.select(*PLAY, "run_at", "played_text").distinct())
+    pages = read_pages(warehouse.spark, landing)
+    warehouse.history.append(_accept(_screen_for_load(pages, users), warehouse.rejected_items))
+
+
+def quarantine_rejects(pages: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
+    """Record the pages and items that a load would refuse, and load nothing."""
+    warehouse.rejected_items.append_distinct(cut_lineage(having(_screen_for_load(pages, users), "reason")))
 
 
 def transform_pages(pages: DataFrame, folder: str, warehouse: Warehouse) -> None:
     """Write each run's distinct flat records to a new folder. Times and users are left for the load to check."""
-    unchecked = _screen_pages(pages).withColumns(
-        {"played_at": F.col("played_text"), "reason": F.nullif("reason", F.lit("bad_time"))}
-    )
-    with cached(unchecked) as items:
-        records = _quarantine(items, warehouse.rejected_items)
-        write_records(records.select(*RECORDS.fieldNames()).distinct(), folder)
+    records = _accept(_screen(pages, F.nullif("reason", F.lit("bad_time"))), warehouse.rejected_items)
+    write_records(records.withColumn("played_at", F.col("played_text")), folder)
 
 
 def load_records(batches: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
@@ -60,30 +58,42 @@ def load_record_files(folder: str, users: DataFrame, warehouse: Warehouse, multi
     _load_flat(flatten_records(read_records(warehouse.spark, folder, multiline)), users, warehouse)
 
 
-@contextmanager
-def accepted_items(pages: DataFrame, users: DataFrame, warehouse: Warehouse) -> Iterator[DataFrame]:
-    """Quarantine bad pages and refused items, and give the other items to the block; bodies are decoded once."""
-    with cached(_screen_pages(pages)) as items:
-        yield _quarantine(refuse_unknown_users(items, users), warehouse.rejected_items)
+def _load_flat(records: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
+    record = F.struct("name", F.col("played_text").alias("played_at"), "album_name", "artist_name")
+    checked = check_user_fk(cut_lineage(records), users).withColumns(
+        {"reason": _reason_or_unknown_user(), "content": F.when(F.col("reason").isNull(), to_full_json(record)).otherwise(F.col("content"))}
+    )
+    warehouse.rejected_records.append_distinct(having(checked, "reason"))
+    warehouse.history.append(checked.where(F.col("reason").isNull()))
 
 
-def _screen_pages(pages: DataFrame) -> DataFrame:
-    """All items, and the failed and malformed pages; a row with a `reason` keeps its `content`."""
-    is_page = F.col("pos").isNull()
-    rows = unnest_pages_and_items(parse_pages(pages)).where(~is_page | F.col("state").isin("failed", "malformed"))
-    reason = F.when(is_page, F.concat("state", F.lit("_page"))).otherwise(F.col("reason"))
-    content = F.when(is_page, F.col("body")).when(F.col("reason").isNotNull(), to_full_json(F.col("item")))
-    return flatten_plays(rows).select(
-        *PLAY, "played_text", "request_id", "pos", "run_at", "status", reason.alias("reason"), content.alias("content")
-    )
+def _reason_or_unknown_user() -> Column:
+    return F.coalesce("reason", F.when(F.col("orphan"), "unknown_user"))
 
 
-def _load_flat(records: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
-    with cached(records):
-        warehouse.history.append(_quarantine(refuse_unknown_users(records, users), warehouse.rejected_records))
+def _screen_for_load(pages: DataFrame, users: DataFrame) -> DataFrame:
+    return _screen(check_user_fk(pages, users), _reason_or_unknown_user())
+
 
+def _screen(pages: DataFrame, item_reason: Column) -> DataFrame:
+    """Each run's distinct good items, and each bad item or page with its `reason`, place and `content`.
 
-def _quarantine(rows: DataFrame, table: Table) -> DataFrame:
-    """Record the rows that have a `reason`, once each, and return the others."""
-    table.append_distinct(rows.where(F.col("reason").isNotNull()))
-    return rows.where(F.col("reason").isNull())
+    The pages of a run overlap heavily. Good items lose their place, so their repeats fall away in the
+    task that decodes them.
+    """
+    is_page = F.col("pos").isNull()
+    rows = unnest_pages_and_items(parse_pages(pages)).where(~is_page | F.col("state").isin("failed", "malformed"))
+    judged = flatten_plays(rows).withColumn("reason", F.when(is_page, F.concat("state", F.lit("_page"))).otherwise(item_reason))
+    content = F.when(is_page, F.col("body")).otherwise(to_full_json(F.col("item")))
+    evidence = {"request_id": F.col("request_id"), "pos": F.col("pos"), "status": F.col("status"), "content": content}
+    refused = F.col("reason").isNotNull()
+    return judged.select(
+        *PLAY, "played_text", "run_at", "reason", *(F.when(refused, value).alias(name) for name, value in evidence.items())
+    ).distinct()
+
+
+def _accept(screened: DataFrame, quarantine: Table) -> DataFrame:
+    """Compute `screened` once, record the rows that have a `reason` and return the others."""
+    screened = cut_lineage(screened)
+    quarantine.append_distinct(having(screened, "reason"))
+    return screened.where(F.col("reason").isNull())

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.analytics.data_quality import repeats_by_date
 from playtally.operators.constraints import check_report_json, check_user_fk
 from playtally.operators.plays import dedup_plays
-from playtally.schemas import extended
+from playtally.schemas import PLAY, extended
 from playtally.session import cut_lineage
 from playtally.sources.warehouse import Warehouse
 
@@ -17,14 +16,22 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     Days without repeats are not touched, so a second run writes nothing.
     """
     history = warehouse.history.prepare()
-    before = cut_lineage(repeats_by_date(history.read()))
-    inflated = [day for (day,) in before.where(F.col("n_rows") > F.col("n_plays")).select("play_date").collect()]
+    # Hashes find the days to rewrite at a fraction of the shuffle; the rewrite compares whole rows.
+    copies = history.read().groupBy("play_date", "user_id", F.xxhash64(*PLAY)).count()
+    before = cut_lineage(
+        copies.groupBy("play_date", "user_id").agg(F.sum("count").alias("before"), F.max("count").alias("copies"))
+    )
+    inflated = [day for (day,) in before.where(F.col("copies") > 1).select("play_date").distinct().collect()]
     if inflated:
         history.replace(dedup_plays(history.read(inflated)))
 
-    after = history.read().groupBy(F.col("play_date").alias("day")).agg(F.count("*").alias("rows_after"))
-    return before.join(after, F.col("play_date").eqNullSafe(F.col("day")), "left").select(
-        "play_date", F.col("n_rows").alias("rows_before"), "rows_after", "users_affected"
+    after = history.read().select("play_date", "user_id", F.lit(1).alias("after"))
+    counts = before.unionByName(after, allowMissingColumns=True)
+    users = counts.groupBy("play_date", "user_id").agg(F.sum("before").alias("before"), F.count("after").alias("after"))
+    return users.groupBy("play_date").agg(
+        F.sum("before").alias("rows_before"),
+        F.sum("after").alias("rows_after"),
+        F.count(F.when(F.col("after") < F.col("before"), F.col("user_id"))).alias("users_affected"),
     )
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import WEEK, sundays, today, week_end
 from playtally.operators.charts import ARTIST, chart, top_artists, top_artists_per_user, week_charts, week_counts
-from playtally.operators.plays import having, new_plays, played_between, played_in_weeks
+from playtally.operators.plays import dedup_plays, having, played_between, played_in_weeks
 from playtally.operators.records import sound_records
 from playtally.operators.reports import Mailing, attach_email, build_outbox, make_reports, screen_reports
+from playtally.operators.sets import missing_from
+from playtally.operators.skew import narrowed
 from playtally.plans.ingest import daily_ingest
 from playtally.schemas import DEFAULT_USER, PLAY, REPORT_KEY
-from playtally.session import cached, cut_lineage
+from playtally.session import cut_lineage
 from playtally.sources.warehouse import Warehouse
 
 
@@ -67,9 +69,9 @@ def queue_messages(reports: DataFrame, users: DataFrame, warehouse: Warehouse, m
     Unsound and undated reports, and those of users without an address, go to quarantine.
     """
     reason = F.coalesce("reason", F.when(F.col("to_email").isNull(), "no_address"))
-    with cached(attach_email(screen_reports(reports), users).withColumn("reason", reason)) as addressed:
-        warehouse.rejected_reports.append_distinct(having(addressed, "reason"))
-        warehouse.outbox.append_new(build_outbox(addressed.where(F.col("reason").isNull()), mailing), REPORT_KEY)
+    addressed = cut_lineage(attach_email(screen_reports(reports), users).withColumn("reason", reason))
+    warehouse.rejected_reports.append_distinct(having(addressed, "reason"))
+    warehouse.outbox.append_new(build_outbox(addressed.where(F.col("reason").isNull()), mailing), REPORT_KEY)
 
 
 def backfill_weeks(history: DataFrame, warehouse: Warehouse, weeks: tuple[date, date] | None = None) -> None:
@@ -98,10 +100,10 @@ def restate_late_weeks(batches: DataFrame, history: DataFrame, warehouse: Wareho
     """
     reports = warehouse.reports.prepare()
     in_week = week_end("played_at").alias("time_added")
-    with cached(having(sound_records(batches), "played_at").select(*PLAY)) as staged:
-        weeks = reports.dates_of(staged.select(in_week))
-        stored_plays = played_in_weeks(history, weeks).select(*PLAY)
-        late = cut_lineage(new_plays(staged, stored_plays))
+    staged = cut_lineage(dedup_plays(having(sound_records(batches), "played_at")))
+    weeks = reports.dates_of(staged.select(in_week))
+    stored_plays = narrowed(played_in_weeks(history, weeks).select(*PLAY), staged.select("user_id"))
+    late = cut_lineage(missing_from(stored_plays, staged, PLAY))
 
     touched = late.groupBy("user_id", in_week).agg(F.count("*").alias("late_plays"))
     rebuilt = _reports_of_weeks(touched, stored_plays.unionByName(late))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.constraints import too_long
-from playtally.operators.plays import union_batches
+from playtally.operators.sets import union_batches
 from playtally.schemas import PLAY
 from playtally.sources.catalog import LIMITED_COLUMNS, core_tables, qualified_name, register_tables
 from playtally.sources.database import Database

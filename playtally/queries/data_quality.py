@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playtally.analytics import data_quality
 from playtally.operators import constraints
-from playtally.operators.plays import trailing_window, union_batches
+from playtally.operators.plays import trailing_window
+from playtally.operators.sets import union_batches
 from playtally.plans import maintenance
 from playtally.queries import sql_parts as sql
 from playtally.queries.defaults import RUN_DATE, workspace

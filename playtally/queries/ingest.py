@@ -63,8 +63,8 @@ SELECT {sql.PLAY_COLUMNS} FROM sound_records WHERE user_id IN (SELECT id FROM us
 def ingest_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine what a load of the pages would refuse, and return each refused item's place and reason."""
     export, warehouse = workspace(spark, data_dir, root)
-    with ingest.accepted_items(export.pages, export.users, warehouse):
-        return having(warehouse.rejected_items.read(), "pos").select("request_id", "pos", "user_id", "reason")
+    ingest.quarantine_rejects(export.pages, export.users, warehouse)
+    return having(warehouse.rejected_items.read(), "pos").select("request_id", "pos", "user_id", "reason")
 
 
 INGEST_REJECTS_SQL = f"""

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
+from playtally.operators.decoding import on_all_cores
 
 SCHEMAS = {
     "play_history": schemas.PLAYS,
@@ -37,14 +38,11 @@ class Export:
 
     @property
     def pages(self) -> DataFrame:
-        """Response pages, spread over all cores if they compress into fewer splits than that."""
-        pages = self.read("api_pages")
-        cores = self.spark.sparkContext.defaultParallelism
-        return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
+        return on_all_cores(self.read("api_pages"))
 
     @property
     def batches(self) -> DataFrame:
-        return self.read("staged_batches")
+        return on_all_cores(self.read("staged_batches"))
 
     @property
     def users(self) -> DataFrame:
@@ -56,7 +54,7 @@ class Export:
 
     @property
     def reports(self) -> DataFrame:
-        return self.read("stored_reports")
+        return on_all_cores(self.read("stored_reports"))
 
     @property
     def templates(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can reach. Deleting is not among them."""
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -7,13 +9,14 @@ class Folder:
     """A folder on the Hadoop file system that its path names; `folder / "name"` is a child."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path, child._path = f"{self.path}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -13,8 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally.functions.times import utc_date
+from playtally.operators.sets import missing_from
 from playtally.schemas import extended
-from playtally.session import cached
+from playtally.session import cut_lineage
 from playtally.sources.folders import Folder
 
 Dates = Collection[date | None]
@@ -84,32 +86,27 @@ class Table:
         self.prepare()
         self._write(self._conformed(rows), self.path, options)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str], dates: Dates | None = None) -> None:
-        """Add the rows whose `key` is not stored yet; nulls match. The key must decide the partition.
-
-        A caller who knows the `dates` of the rows saves a pass over them.
-        """
-        if self.prepare().is_blank():
-            self.append(rows)
-        elif dates is None and self.partition:
-            with cached(rows):
-                self.append_new(rows, key, self.dates_of(rows))
-        else:
-            self.append(_without(rows, self.read(dates), key))
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose `key` is not stored yet. The key holds no nulls and decides the partition."""
+        if not self.prepare().is_blank():
+            rows = cut_lineage(self._conformed(rows))
+            rows = _without(rows, self.read(self.dates_of(rows)), key)
+        self.append(rows)
 
     def append_distinct(self, rows: DataFrame) -> None:
-        """Add one copy of each row that is not stored yet."""
+        """Add one copy of each row that is not stored yet; nulls match. `rows` may be read twice."""
         names = self.schema.fieldNames()
-        self.append_new(rows.select(*names).distinct(), names)
+        if self.prepare().is_blank():
+            self.append(rows.select(*names).distinct())
+        else:
+            self.append(missing_from(self.read(self.dates_of(rows)), rows, names))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put `rows` in the place of all stored rows with their `key`, which must decide the partition."""
-        if self.prepare().is_blank():
-            self.replace(rows)
-            return
-        with cached(rows):
-            kept = _without(self.read(self.dates_of(rows)), rows, key)
-            self.replace(kept.unionByName(self._conformed(rows)))
+        """Put `rows` in the place of all stored rows with their `key`, which is as in `append_new`."""
+        if not self.prepare().is_blank():
+            rows = cut_lineage(self._conformed(rows))
+            rows = _without(self.read(self.dates_of(rows)), rows, key).unionByName(rows)
+        self.replace(rows)
 
     def fill(self, rows: DataFrame) -> "Table":
         """Give a blank table its first rows, all or none of them, and leave any other table as it is."""
@@ -136,26 +133,26 @@ class Table:
     def _swap_in(self) -> None:
         pending, live = self._pending, self._folder
         new, old = pending / "new", pending / "old"
-        if self.partition:
-            old.create()
+        old.create()
+        if self.partition and not self.is_blank():
             swaps = [(new / name, live / name, old / name) for name in new.names()]
         else:
-            swaps = [(new, live, old)] if new.exists() else []
+            swaps = [(new, live, old / "all")] if new.exists() else []
         for incoming, current, kept in swaps:
             if current.exists():
                 current.rename(kept)
             incoming.rename(current)
         pending.rename(self._rewrites / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
 
-    @property
+    @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
-    @property
+    @cached_property
     def _rewrites(self) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}.rewrites")
 
-    @property
+    @cached_property
     def _pending(self) -> Folder:
         return self._rewrites / "pending"
 
@@ -185,5 +182,4 @@ class Table:
 
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    taken = others.select(*(F.col(name).alias(f"taken_{name}") for name in key)).distinct()
-    return rows.join(taken, [F.col(name).eqNullSafe(F.col(f"taken_{name}")) for name in key], "left_anti")
+    return rows.join(others.select(*key).distinct(), list(key), "left_anti")

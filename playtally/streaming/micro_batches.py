@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.session import cached
-from playtally.sources.table import Table
+from playtally.operators.sets import missing_from
+from playtally.session import cut_lineage
+from playtally.sources.table import Dates, Table
 
 
 def start(
@@ -37,23 +38,20 @@ def start(
 
 def first_arrivals(rows: DataFrame, seen: Table, batch: str) -> DataFrame:
     """Record `rows` in `seen` and return, once each, those that no other batch has brought."""
-    names = [name for name in seen.schema.fieldNames() if name != "batch"]
-    with cached(rows.select(*names).distinct()) as arrived:
-        dates = seen.dates_of(arrived)
-        seen.append_new(arrived.withColumn("batch", F.lit(batch)), names, dates)
-    return seen.read(dates).where(F.col("batch") == batch).select(*names)
+    arrived = cut_lineage(rows)
+    dates = seen.prepare().dates_of(arrived)
+    seen.append(missing_from(seen.read(dates), arrived, rows.columns).withColumn("batch", F.lit(batch)))
+    return seen.read(dates).where(F.col("batch") == batch).select(*rows.columns)
 
 
-def merge_once(
-    changes: DataFrame, table: Table, merge: Callable[[DataFrame], DataFrame], batch: str
-) -> list | None:
+def merge_once(changes: DataFrame, table: Table, merge: Callable[[DataFrame], DataFrame], batch: str) -> Dates | None:
     """Replace the partitions that `changes` touch by `merge` of their rows and `changes`; return their dates.
 
     The replacement is all or nothing and carries the batch's name, by which a replay knows to skip it.
     """
-    with cached(changes):
-        dates = table.prepare().dates_of(changes)
-        stored = table.read(dates)
-        if dates != [] and stored.where(F.col("batch") == batch).isEmpty():
-            table.replace(merge(stored.drop("batch").unionByName(changes)).withColumn("batch", F.lit(batch)))
+    changes = cut_lineage(changes)
+    dates = table.prepare().dates_of(changes)
+    stored = table.read(dates)
+    if dates != [] and stored.where(F.col("batch") == batch).isEmpty():
+        table.replace(merge(stored.drop("batch").unionByName(changes)).withColumn("batch", F.lit(batch)))
     return dates

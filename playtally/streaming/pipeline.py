@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.items import missing_part, succeeded
 from playtally.functions.times import parse_played_at
+from playtally.operators.decoding import on_all_cores
 from playtally.operators.pages import parse_pages
 from playtally.operators.reports import Mailing
 from playtally.plans.ingest import load_pages
@@ -28,7 +29,7 @@ def stream_outbox(
     """Queue a message for the first sound report of each user and date."""
 
     def handle(rows: DataFrame, _: str) -> None:
-        queue_messages(rows, users, warehouse, mailing)
+        queue_messages(on_all_cores(rows), users, warehouse, mailing)
 
     return start(reports, handle, warehouse.checkpoint("outbox"), every)
 
@@ -37,22 +38,26 @@ def stream_fetch_state(pages: DataFrame, warehouse: Warehouse, every: str | None
     """Keep one row for each user: requests, failures, the last request and the newest play fetched."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        states = first_arrivals(rows, warehouse.seen_requests, batch).select(
+        requests = first_arrivals(_summarise_pages(on_all_cores(rows)), warehouse.seen_requests, batch)
+        states = requests.select(
             "user_id",
             F.lit(1).alias("requests"),
             (~succeeded(F.col("status"))).cast("int").alias("failed_requests"),
             *(F.col(name.removeprefix("last_")).alias(name) for name in _LAST_REQUEST),
             "newest_played_at",
         )
-        merge_once(states, warehouse.fetch_state, _merge_states, batch)
+        merge_once(_merge_states(states), warehouse.fetch_state, _merge_states, batch)
 
+    return start(pages, handle, warehouse.checkpoint("fetch_state"), every)
+
+
+def _summarise_pages(pages: DataFrame) -> DataFrame:
     sound_times = F.transform(
         "items", lambda item: F.when(missing_part(item).isNull(), parse_played_at(item["played_at"]))
     )
-    requests = parse_pages(pages).select(
+    return parse_pages(pages).select(
         "request_id", "user_id", "run_at", "slot", "status", F.array_max(sound_times).alias("newest_played_at")
     )
-    return start(requests, handle, warehouse.checkpoint("fetch_state"), every)
 
 
 def _merge_states(states: DataFrame) -> DataFrame:
