@@ -85,4 +85,4 @@ def artist_flow_rank(history: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     edges = with_group_totals(flows.where(F.col("moves") > 0), ["source"], "target", moves_out=(F.sum, "moves"))
     scores = page_rank(artists, edges.withColumn("share", F.col("moves") / F.col("moves_out")), damping)
-    return artists.join(scores, "node").withColumnRenamed("node", "artist_name")
+    return scores.withColumnRenamed("node", "artist_name")

@@ -52,7 +52,8 @@ def heavy_songs(history: DataFrame, share: float = 0.001) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("song"), tracked).alias("sketch"),
         F.count("*").alias("n_rows"),
     )
-    whole = parts.agg(
+    # Grouping by a constant keeps tasks without rows out of the merge, which cannot handle them.
+    whole = parts.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_rows").alias("total_rows"),
     )

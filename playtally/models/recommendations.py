@@ -43,9 +43,13 @@ class Recommender:
         tastes = counts.join(artists, "artist_name").select("user_id", "artist", "plays")
         return cls(artists, cut_lineage(tastes), cut_lineage(nearest))
 
-    def suggest(self, k: int = 10) -> DataFrame:
-        """Each user's `k` best unplayed artists; the most listened-to fill any places that are left."""
-        votes = self.tastes.join(self.neighbours, "artist").select(
+    def suggest(self, k: int = 10, favourites: int = 30) -> DataFrame:
+        """Each user's `k` unplayed artists that lie closest to their `favourites` most played.
+
+        The artists with the most listeners fill any places that are left.
+        """
+        liked = top_k(self.tastes, ["user_id"], best_first("plays", "artist"), favourites)
+        votes = liked.join(self.neighbours, "artist").select(
             "user_id", "neighbour", F.log1p("plays") * F.col("closeness"), F.lit(False)
         )
         return self._best_unplayed(self._played_and_popular(k).union(votes), k)

@@ -1,6 +1,6 @@
 """Groups of listeners with a like daily rhythm."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,15 @@ def daily_profiles(history: DataFrame) -> DataFrame:
     return plays.groupBy("user_id").agg(F.count("*").alias("plays"), array_to_vector(F.array(*shares)).alias("profile"))
 
 
-def fit_segments(profiles: DataFrame, segments: int = 4, starts: int = 2) -> KMeansModel:
-    """The tightest k-means of several starts; users with very few plays can lead one start astray."""
+def find_segments(profiles: DataFrame, segments: int = 4, starts: int = 2) -> tuple[DataFrame, list[list[float]]]:
+    """Add each profile's `segment` by k-means, and return the segments' centres too.
+
+    Users with very few plays can lead one start astray, so the tightest of several `starts` is kept.
+    """
+    kinds = profiles.select("profile").distinct().take(2)
+    if len(kinds) < 2:
+        return profiles.withColumn("segment", F.lit(0)), [profile.toArray().tolist() for (profile,) in kinds]
     k_means = KMeans(k=segments, featuresCol="profile", predictionCol="segment", maxIter=100, tol=1e-3)
     models = [k_means.setSeed(seed).fit(profiles) for seed in range(starts)]
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles), [centre.tolist() for centre in best.clusterCenters()]

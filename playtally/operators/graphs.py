@@ -1,12 +1,16 @@
 """Graph algorithms over edge tables. Each pass is stored in the shared folder, so plans stay short."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.skew import with_group_totals
 from playtally.session import cut_lineage
 
-_STEPS_PER_CHECKPOINT = 6
+# The columns that hold a node's scores after the latest PageRank steps, newest first.
+_TRAIL = [f"score_{age}" for age in range(11)]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -48,32 +52,55 @@ def _only_stars(links: DataFrame) -> bool:
     return around.where((F.col("least") < F.col("centre")) & (F.col("n") > 1)).isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The PageRank `score` of each `node`; the errors of all scores add up to less than `tolerance`.
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """Add to each `node` its PageRank `score`; the errors of all scores add up to less than `tolerance`.
 
     `edges` has `source`, `target` and `share`, the part of the source's outflow that takes this edge. A
     node without edges out spreads its score evenly. That even spread only scales the solution of
     x = 1 + damping * inflow(x), so the steps solve this, with one shuffle each and no global sum, and
-    the scale is set at the checkpoints.
+    the scores are scaled at the end.
     """
-    # A loop without weight keeps every node in the sum, and carries its score of the step before.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    flows = cut_lineage(loops.unionByName(edges.select("source", "target", "share")))
-    scores = flows.select(F.col("source").alias("node")).distinct().withColumn("score", F.lit(1.0))
+    numbered = cut_lineage(nodes.withColumn("id", F.monotonically_increasing_id()))
+    if numbered.isEmpty():
+        return nodes.withColumn("score", F.lit(0.0))
+    ids = numbered.select("node", "id")
+    links = edges.join(ids.toDF("source", "id"), "source").join(ids.toDF("target", "to"), "target")
+    # A loop without weight keeps every node in the sums, and carries its earlier scores along.
+    flows = cut_lineage(links.select("id", "to", "share").union(ids.select("id", "id", F.lit(0.0))))
+
+    own = F.col("id") == F.col("to")
+    step = [(1 + damping * F.sum(F.col("share") * F.col(_TRAIL[0]))).alias(_TRAIL[0])]
+    step += [F.max(F.when(own, F.col(newer))).alias(older) for newer, older in pairwise(_TRAIL)]
+    trail, estimate = ids, F.lit(1.0)
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            sent = flows.join(scores.select(F.col("node").alias("source"), "score"), "source")
-            scores = sent.groupBy(F.col("target").alias("node")).agg(
-                (1 + damping * F.sum(F.col("share") * F.col("score"))).alias("score"),
-                F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),
-            )
-        scores = cut_lineage(scores)
-        change = F.col("score") - F.col("before")
-        count, total, growth, moved = scores.agg(
-            F.count("*"), F.sum("score"), F.sum(change), F.sum(F.abs(change))
-        ).first()
-        if count == 0 or 2 * moved * damping / (1 - damping) <= tolerance * total:
-            return scores.select("node", (F.col("score") / (total or 1.0)).alias("score"))
-        # The scale at which a step neither adds to the total nor takes from it.
-        scale = count / (count - growth)
-        scores = scores.select("node", (1 + scale * (F.col("score") - 1)).alias("score"))
+        trail = trail.select("id", estimate.alias(_TRAIL[0]))
+        for length in range(2, len(_TRAIL) + 1):
+            trail = flows.join(trail, "id").groupBy(F.col("to").alias("id")).agg(*step[:length])
+        trail = cut_lineage(trail)
+        estimate, total, change = _extrapolate(trail)
+        if 2 * change * damping / (1 - damping) <= tolerance * total:
+            return numbered.join(trail.select("id", (estimate / total).alias("score")), "id").drop("id")
+
+
+def _extrapolate(trail: DataFrame) -> tuple[Column, float, float]:
+    """The mix of the latest steps that has settled most, with its sum and the size of its last change.
+
+    Plain steps need a hundred passes once two nodes lead only to each other. This reduced-rank
+    extrapolation needs about thirty; the newest step is taken instead whenever it does better.
+    """
+    changes = [f"({newer} - {older})" for newer, older in pairwise(_TRAIL)]
+    size = len(changes)
+    upper = np.triu_indices(size)
+    products = np.zeros((size, size))
+    products[upper] = products.T[upper] = trail.selectExpr(
+        *(f"sum({changes[row]} * {changes[column]})" for row, column in zip(*upper))
+    ).first()
+    lengths = np.sqrt(products.diagonal()) + 1e-100
+    weights = np.linalg.solve(products / np.outer(lengths, lengths) + 1e-13 * np.eye(size), 1 / lengths) / lengths
+
+    def mix(terms: list[str]) -> Column:
+        return F.expr(" + ".join(f"{weight:.17e} * {term}" for weight, term in zip(weights / weights.sum(), terms)))
+
+    options = [(mix(_TRAIL), mix(changes)), (F.col(_TRAIL[0]), F.expr(changes[0]))]
+    measures = trail.agg(*(F.array(F.sum(score), F.sum(F.abs(change))) for score, change in options)).first()
+    return min(((score, *measure) for (score, _), measure in zip(options, measures)), key=lambda option: option[2])

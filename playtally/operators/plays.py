@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.times import DAY, WEEK, midnight, today, week_end, window_start
+from playtally.functions.times import DAY, WEEK, midnight, today, utc_date, week_end, window_start
 from playtally.operators.ranking import top_k
 from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
@@ -81,7 +81,10 @@ def trailing_window(
 
 def recent_plays(history: DataFrame, before_ms: int, limit: int = 50) -> DataFrame:
     """Each user's latest `limit` rows strictly before a cursor, with their `rank`, newest first."""
-    earlier = having(history, "user_id").where(F.col("played_at") < F.timestamp_millis(F.lit(before_ms)))
+    cursor = F.timestamp_millis(F.lit(before_ms))
+    earlier = having(history, "user_id").where(F.col("played_at") < cursor)
+    if "play_date" in history.columns:
+        earlier = earlier.where(F.col("play_date") <= utc_date(cursor))
     newest_first = [F.desc("played_at"), *(F.asc_nulls_last(name) for name in SONG)]
     ranked = top_k(earlier.select(*PLAY), ["user_id"], newest_first, limit)
     return ranked.select("user_id", "rank", "name", "played_at", "album_name", "artist_name")

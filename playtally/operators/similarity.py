@@ -9,7 +9,7 @@ from playtally.operators.skew import with_group_totals
 from playtally.session import cut_lineage
 
 _BANDS_PER_ROW = 8
-_TILE = 1000
+TILE = 1000
 
 
 def jaccard(shared: Column | str, size_a: Column | str, size_b: Column | str) -> Column:
@@ -121,10 +121,10 @@ def _band_buckets(members: DataFrame, bands: int, band_size: int) -> DataFrame:
 def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
     """Owners who share a bucket and whose sizes allow `threshold`.
 
-    A crowded bucket is cut into tiles of about `_TILE` owners, and each pair of tiles is its own join key.
+    A crowded bucket is cut into tiles of about `TILE` owners, and each pair of tiles is its own join key.
     """
     counted = with_group_totals(buckets, ["bucket"], "owner", crowd=(F.sum, F.lit(1)))
-    tiles = F.ceil(F.col("crowd") / _TILE)
+    tiles = F.ceil(F.col("crowd") / TILE)
     tiled = counted.where(F.col("crowd") > 1).select(
         "bucket",
         F.pmod(F.xxhash64("owner"), tiles),

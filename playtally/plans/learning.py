@@ -14,7 +14,7 @@ from playtally.functions.times import WEEK
 from playtally.models.forecasts import absolute_errors, forecast_plays
 from playtally.models.idleness import area_under_roc, predict_idle
 from playtally.models.recommendations import Recommender, count_hits
-from playtally.models.segments import daily_profiles, fit_segments
+from playtally.models.segments import daily_profiles, find_segments
 from playtally.operators.plays import played_between
 from playtally.session import cut_lineage
 from playtally.sources.warehouse import Warehouse
@@ -50,13 +50,9 @@ def forecast_artist_plays(history: DataFrame, warehouse: Warehouse, cut: date) -
 
 def listener_segments(history: DataFrame, warehouse: Warehouse, segments: int = 4) -> DataFrame:
     """Put each user into a `segment` by the hours at which they play, and store the segments' centres."""
-    profiles = cut_lineage(daily_profiles(history))
-    centres, assigned = [], profiles.withColumn("segment", F.lit(0))
-    if not profiles.isEmpty():
-        model = fit_segments(profiles, segments)
-        centres, assigned = model.clusterCenters(), model.transform(profiles)
+    assigned, centres = find_segments(cut_lineage(daily_profiles(history)), segments)
     table = warehouse.segment_centres
-    shares = [(segment, hour, float(share)) for segment, centre in enumerate(centres) for hour, share in enumerate(centre)]
+    shares = [(segment, hour, share) for segment, centre in enumerate(centres) for hour, share in enumerate(centre)]
     table.replace(table.rows(shares))
     return assigned.select("user_id", "plays", "segment")
 

@@ -6,3 +6,21 @@ The export is never changed. A query that writes does so in a warehouse of its o
 Where SQL can state a query's result, a DuckDB statement over the same tables follows the query. The
 tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if "data_dir" in function.__annotations__ and function.__annotations__["return"] is DataFrame
+    }

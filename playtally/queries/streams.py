@@ -16,7 +16,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
     export, warehouse = workspace(spark, data_dir, root)
     before = warehouse.history.fill(export.history).read()
     pages = stream_pages(spark, landing_folder(export, warehouse))
-    pipeline.stream_ingest(pages, export.users, warehouse).awaitTermination()
+    pipeline.stream_ingest(pages, lambda: export.users, warehouse).awaitTermination()
     return warehouse.history.read_added(before).select(*PLAY)
 
 
@@ -27,7 +27,7 @@ def stream_outbox(spark: SparkSession, data_dir: str, root: str | None = None) -
     """Queue one message for each user and date as reports arrive, and return the outbox."""
     export, warehouse = workspace(spark, data_dir, root)
     reports = export.stream("stored_reports")
-    pipeline.stream_outbox(reports, export.users, warehouse, mailing(export)).awaitTermination()
+    pipeline.stream_outbox(reports, lambda: export.users, warehouse, mailing(export)).awaitTermination()
     return warehouse.outbox.read().select(*REPORT_KEY, "from_email", "to_email", "subject", "wrapped")
 
 

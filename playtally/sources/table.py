@@ -65,6 +65,12 @@ class Table:
         added = set(self.read().inputFiles()) - set(earlier.inputFiles())
         return self._scan(sorted(unquote(file) for file in added))
 
+    def stream(self) -> DataFrame:
+        """The rows as their files are written. A rewritten partition arrives again in full."""
+        self._folder.create()
+        schema = self._stored_schema
+        return self.spark.readStream.schema(schema).parquet(self.path).select(*schema.fieldNames())
+
     def rows(self, values: Sequence[tuple]) -> DataFrame:
         """A few literal rows in this table's schema, to write to it."""
         records = [dict(zip(self.schema.fieldNames(), row, strict=True)) for row in values]
@@ -156,6 +162,10 @@ class Table:
     def _pending(self) -> Folder:
         return self._rewrites / "pending"
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return extended(self.schema, **{self.partition: "date"}) if self.dated_by else self.schema
+
     def _partition_name(self, day: date | None) -> str:
         return f"{self.partition}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
@@ -163,7 +173,7 @@ class Table:
         return utc_date(self.dated_by) if self.dated_by else F.col(self.partition)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        schema = extended(self.schema, **{self.partition: "date"}) if self.dated_by else self.schema
+        schema = self._stored_schema
         reader = self.spark.read.schema(schema)
         if paths:
             reader = reader.option("basePath", self.path)

@@ -1,5 +1,7 @@
 """The load and mail steps as streams, and the running state of each user's fetches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,22 +16,31 @@ from playtally.plans.reporting import queue_messages
 from playtally.sources.warehouse import Warehouse
 from playtally.streaming.micro_batches import first_arrivals, merge_once, start
 
+# Reads the users anew for each batch, so that a running stream knows those who have joined since.
+CurrentUsers = Callable[[], DataFrame]
+
 # In this order, the columns of the latest request are the largest.
 _LAST_REQUEST = ("last_run_at", "last_slot", "last_request_id", "last_status")
 
 
-def stream_ingest(pages: DataFrame, users: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_ingest(
+    pages: DataFrame, users: CurrentUsers, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Load pages into the history as they land. Loading twice adds nothing, so neither does a replay."""
-    return start(pages, lambda rows, _: load_pages(rows, users, warehouse), warehouse.checkpoint("ingest"), every)
+
+    def handle(rows: DataFrame, _: str) -> None:
+        load_pages(rows, users(), warehouse)
+
+    return start(pages, handle, warehouse.checkpoint("ingest"), every)
 
 
 def stream_outbox(
-    reports: DataFrame, users: DataFrame, warehouse: Warehouse, mailing: Mailing, every: str | None = None
+    reports: DataFrame, users: CurrentUsers, warehouse: Warehouse, mailing: Mailing, every: str | None = None
 ) -> StreamingQuery:
     """Queue a message for the first sound report of each user and date."""
 
     def handle(rows: DataFrame, _: str) -> None:
-        queue_messages(on_all_cores(rows), users, warehouse, mailing)
+        queue_messages(on_all_cores(rows), users(), warehouse, mailing)
 
     return start(reports, handle, warehouse.checkpoint("outbox"), every)
 
