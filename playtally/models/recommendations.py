@@ -78,11 +78,12 @@ def _nearest(plays: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     ends = ("artist_name", "next_artist_name")
     links = moves(plays, ARTIST).select("user_id", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     # A listener who plays a great deal says less about any one pair.
-    voices = counts.groupBy("user_id").agg((1 / F.sqrt(F.sum("plays"))).alias("voice"))
-    weights = links.distinct().join(cut_lineage(voices), "user_id").groupBy("a", "b").agg(F.sum("voice").alias("weight"))
+    totals = with_group_totals(counts, ["user_id"], "artist_name", all_plays=(F.sum, "plays"))
+    voices = totals.select("user_id", F.col("artist_name").alias("a"), (1 / F.sqrt("all_plays")).alias("voice"))
+    weights = links.distinct().join(voices, ["user_id", "a"]).groupBy("a", "b").agg(F.sum("voice").alias("weight"))
     pairs = cut_lineage(weights).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "weight")
-    totals = pairs.groupBy("a").agg(F.sum("weight").alias("total"))
-    nearest = top_k(pairs, ["a"], best_first("weight", "b"), k).join(totals, "a")
+    evidence = pairs.groupBy("a").agg(F.sum("weight").alias("total"))
+    nearest = top_k(pairs, ["a"], best_first("weight", "b"), k).join(evidence, "a")
     # The added 1 weakens the neighbours of artists about which little is known.
     return nearest.select("a", "b", (F.col("weight") / (F.col("total") + 1)).alias("closeness"))
 

@@ -2,7 +2,8 @@
 
 A window over a whole user would sort all of that user's rows in one task. Here the rows are sorted
 within short slices of time, and only a summary of each slice meets the user's other slices, so that
-step is bounded by the calendar and not by how much the user plays.
+step is bounded by the calendar and not by how much the user plays. Where time does not divide a user's
+rows, as after a reset clock, they are sliced by count.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.times import HOUR, micros, time_slice
+from playtally.functions.times import HOUR, floor_div, micros, time_slice
+from playtally.operators.ranking import number_rows
+from playtally.operators.skew import HOT_KEYS
 
 # The longest pause within continuous listening.
 SESSION_GAP = timedelta(minutes=30)
 
+MAX_SLICE_ROWS = 100_000
+
 
 def moves(
     plays: DataFrame, what: Sequence[str], gap: timedelta = SESSION_GAP, width: timedelta = HOUR
@@ -29,7 +34,8 @@ def moves(
     following = F.lead(F.struct("played_at", *what))
 
     in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
-    linked = events.withColumn("slice", time_slice("played_at", width)).withColumns(
+    part = time_slice("played_at", width)
+    linked = _in_slices(events, part, order, _crowded_users(plays, part)).withColumns(
         {"next": following.over(in_slice), "opens": F.row_number().over(in_slice) == 1}
     )
     closes = F.col("next").isNull()
@@ -77,12 +83,29 @@ def _fold_earlier(rows: DataFrame, part: Column, order: Sequence[str], fold, of:
     earlier = (Window.unboundedPreceding, -1)
     in_slice = Window.partitionBy("user_id", "slice").orderBy(*order).rowsBetween(*earlier)
     in_user = Window.partitionBy("user_id").orderBy("slice").rowsBetween(*earlier)
-    sliced = rows.withColumn("slice", part)
+    sliced = _in_slices(rows, part, order, _crowded_users(rows, part))
     totals = sliced.groupBy("user_id", "slice").agg(fold(of).alias("total"))
     carried = totals.select("user_id", "slice", fold("total").over(in_user).alias("before"))
     return sliced.withColumn("inside", fold(of).over(in_slice)).join(carried, ["user_id", "slice"])
 
 
+def _crowded_users(rows: DataFrame, part: Column) -> list[int]:
+    """The users with too many rows in some slice of time; of more than `HOT_KEYS`, the worst."""
+    sizes = rows.groupBy("user_id", part).count().where(F.col("count") > MAX_SLICE_ROWS)
+    worst = sizes.groupBy("user_id").agg(F.max("count").alias("size")).orderBy(F.desc("size"))
+    return [row.user_id for row in worst.take(HOT_KEYS)]
+
+
+def _in_slices(rows: DataFrame, part: Column, order: Sequence[Column | str], crowded: list[int]) -> DataFrame:
+    """Add `slice`: the slice of time `part`, or for `crowded` users a block of consecutive rows."""
+    if not crowded:
+        return rows.withColumn("slice", part)
+    is_crowded = F.col("user_id").isin(crowded)
+    numbered = number_rows(rows.where(is_crowded), ["user_id"], order, "slice")
+    blocks = numbered.withColumn("slice", floor_div(F.col("slice"), MAX_SLICE_ROWS // 10))
+    return rows.where(~is_crowded).withColumn("slice", part).unionByName(blocks)
+
+
 def date_runs(rows: DataFrame, day: str, step_days: int, same: Sequence[str] = ()) -> DataFrame:
     """Each user's maximal runs of dates `step_days` apart that agree in `same`: first, last and length.
 

@@ -68,6 +68,12 @@ def test_rows_are_numbered_across_ranges(spark, by):
     assert rows(ranking.number_rows(frame(spark, KEYED, values), by, [F.desc("value")], "n")) == bag(*expected)
 
 
+@pytest.fixture(params=[1000, 20], ids=["roomy", "crowded"])
+def slice_limit(request, monkeypatch):
+    monkeypatch.setattr(timelines, "MAX_SLICE_ROWS", request.param)
+
+
+@pytest.mark.usefixtures("slice_limit")
 def test_running_folds_carry_over_from_slice_to_slice(spark):
     values = keyed_rows()
     table = frame(spark, KEYED, values).withColumn("weight", F.pmod("value", 97))
@@ -83,6 +89,7 @@ def timeline():
     return [(random.choice([1, 1, 2, 3]), "Song", random.choice(times), None, random.choice("ABC")) for _ in range(500)]
 
 
+@pytest.mark.usefixtures("slice_limit")
 @pytest.mark.parametrize("width", [timedelta(minutes=7), timedelta(hours=1), timedelta(days=9)])
 def test_moves_do_not_depend_on_the_slices(spark, width):
     ordered = sorted({(user, time, artist) for user, _, time, _, artist in timeline()})
