@@ -10,7 +10,7 @@ from playtally.operators.pages import sound_items
 from playtally.operators.plays import credited, dedup_plays, having
 from playtally.operators.ranking import best_first, best_first_key, top_k
 from playtally.operators.similarity import fan_overlap
-from playtally.operators.skew import with_group_totals
+from playtally.operators.skew import per_user, with_group_totals
 from playtally.operators.timelines import moves
 from playtally.schemas import SONG
 from playtally.session import cut_lineage
@@ -46,7 +46,11 @@ def similar_artists(history: DataFrame, k: int = CHART_LENGTH, min_shared: int =
 
     A fan is a user whose chart the artist reached in some week, so a user adds at most three a week.
     """
-    fans = week_charts(dedup_plays(credited(history))).select("user_id", *ARTIST).distinct()
+
+    def charted(plays: DataFrame) -> DataFrame:
+        return week_charts(dedup_plays(plays)).select("user_id", *ARTIST).distinct()
+
+    fans = cut_lineage(per_user(credited(history), charted))
     ranked = top_k(fan_overlap(fans, min_shared), ARTIST, best_first("similarity", "other_artist"), k)
     return ranked.select(
         *ARTIST, "rank", F.col("other_artist").alias("similar_artist"), "shared_fans", "similarity"

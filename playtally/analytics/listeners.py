@@ -11,7 +11,8 @@ from playtally.operators.plays import credited, dedup_plays, having, named_artis
 from playtally.operators.ranking import best_first, best_first_key, top_k
 from playtally.operators.reports import screen_reports
 from playtally.operators.similarity import similar_sets
-from playtally.operators.timelines import SESSION_GAP, date_runs, with_sessions
+from playtally.operators.skew import per_user
+from playtally.operators.timelines import SESSION_GAP, date_runs, sessions
 from playtally.schemas import SONG
 
 _SUNDAY = 1
@@ -25,8 +26,11 @@ def artist_plays(history: DataFrame) -> DataFrame:
 
 def week_summary(history: DataFrame) -> DataFrame:
     """Each user's plays, songs and artists in every week, and the change in plays from the week before."""
-    plays = dedup_plays(having(history, "user_id", "played_at"))
-    songs = plays.groupBy("user_id", week_end("played_at").alias("week_end"), *SONG).count()
+    return per_user(having(history, "played_at"), _week_summary)
+
+
+def _week_summary(plays: DataFrame) -> DataFrame:
+    songs = dedup_plays(plays).groupBy("user_id", week_end("played_at").alias("week_end"), *SONG).count()
     weeks = songs.groupBy("user_id", "week_end").agg(
         F.sum("count").alias("plays"),
         F.count("name").alias("songs"),
@@ -38,19 +42,31 @@ def week_summary(history: DataFrame) -> DataFrame:
 
 def listener_recap(history: DataFrame, users: DataFrame) -> DataFrame:
     """Every user's total plays, favourite artist and song, busiest date and usual hour."""
-    plays = dedup_plays(having(history, "user_id")).withColumns(
-        {"artist": named_artist(), "date": utc_date("played_at"), "hour": utc_hour("played_at")}
+    recaps = per_user(history, _recaps)
+    return users.select(F.col("id").alias("user_id")).join(recaps, "user_id", "left").fillna({"plays": 0})
+
+
+def _recaps(history: DataFrame) -> DataFrame:
+    facets = [
+        {"hour": utc_hour("played_at")},
+        {"date": utc_date("played_at")},
+        {"artist": named_artist()},
+        {name: F.col(name) for name in SONG},
+    ]
+    # This is what grouping sets do, but unlike them it keeps the rows partitioned by user.
+    copies = dedup_plays(history).withColumn("facet", F.explode(F.lit(list(range(len(facets))))))
+    keys = (
+        F.when(F.col("facet") == number, value).alias(name)
+        for number, facet in enumerate(facets)
+        for name, value in facet.items()
     )
-    facets = [("artist",), SONG, ("date",), ("hour",)]
-    counts = plays.groupingSets(
-        [["user_id", *facet] for facet in facets], "user_id", "artist", *SONG, "date", "hour"
-    ).agg(F.count("*").alias("plays"), (F.grouping("hour") == 0).alias("by_hour"))
+    counts = copies.groupBy("user_id", "facet", *keys).agg(F.count("*").alias("plays"))
 
     def favourite(*facet: str) -> Column:
         return F.min(F.when(F.col(facet[0]).isNotNull(), best_first_key("plays", *facet)))
 
-    recaps = counts.groupBy("user_id").agg(
-        F.sum(F.when(F.col("by_hour"), F.col("plays"))).alias("plays"),
+    return counts.groupBy("user_id").agg(
+        F.sum(F.when(F.col("facet") == 0, F.col("plays"))).alias("plays"),
         favourite("artist")["artist"].alias("top_artist"),
         favourite(*SONG)["name"].alias("top_song"),
         favourite(*SONG)["artist_name"].alias("top_song_artist"),
@@ -58,7 +74,6 @@ def listener_recap(history: DataFrame, users: DataFrame) -> DataFrame:
         favourite("date")["date"].alias("busiest_date"),
         favourite("hour")["hour"].alias("usual_hour"),
     )
-    return users.select(F.col("id").alias("user_id")).join(recaps, "user_id", "left").fillna({"plays": 0})
 
 
 def artist_discoveries(
@@ -94,12 +109,12 @@ def top_fan_standing(history: DataFrame) -> DataFrame:
 
 def listening_sessions(history: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each stretch of listening without a pause of more than `gap`, with its plays and artists."""
-    plays = with_sessions(dedup_plays(having(history, "user_id", "played_at")), gap)
-    return plays.groupBy("user_id", "started_at").agg(
+    totals = [
         F.max("played_at").alias("ended_at"),
         F.count("*").alias("plays"),
         F.count_distinct(named_artist()).alias("artists"),
-    )
+    ]
+    return sessions(history, totals, gap)
 
 
 def listening_streaks(history: DataFrame) -> DataFrame:

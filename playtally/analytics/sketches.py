@@ -31,8 +31,10 @@ def listener_sketches(history: DataFrame, precision: int = 13) -> DataFrame:
 def artist_reach(sketches: DataFrame, days: int = 7) -> DataFrame:
     """From the daily sketches alone, each artist's distinct listeners over the `days` days up to each date."""
     trailing = Window.partitionBy(*ARTIST).orderBy(F.unix_date("play_date")).rangeBetween(1 - days, 0)
-    reach = F.hll_sketch_estimate(F.hll_union_agg("listeners").over(trailing))
-    return sketches.select(*ARTIST, "play_date", "n_rows", reach.alias(f"listeners_{days}d"))
+    merged = sketches.withColumn("listeners", F.hll_union_agg("listeners").over(trailing))
+    # A sketch remembers the order of its input until it is merged with a full one, such as itself.
+    reach = F.hll_sketch_estimate(F.hll_union("listeners", "listeners"))
+    return merged.select(*ARTIST, "play_date", "n_rows", reach.alias(f"listeners_{days}d"))
 
 
 def heavy_songs(history: DataFrame, share: float = 0.001) -> DataFrame:

@@ -213,6 +213,12 @@ def _stream_week_counts(warehouse: Warehouse, args: Args) -> None:
     charts.stream_week_counts(_arriving_plays(warehouse, args), warehouse, args.every).awaitTermination()
 
 
+@_job("--plays", "--every")
+def _stream_closed_weeks(warehouse: Warehouse, args: Args) -> None:
+    """Store each user's chart of a week once that week is closed."""
+    charts.stream_closed_weeks(_arriving_plays(warehouse, args), warehouse, every=args.every).awaitTermination()
+
+
 @_job("--plays", "--as-of", "--every")
 def _stream_top_artists(warehouse: Warehouse, args: Args) -> None:
     """Keep every user's current artist chart."""

@@ -4,11 +4,13 @@ Chart periods are open at the start and closed at the end: a play exactly at mid
 day and the week that end then.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -28,6 +30,12 @@ def window_start(as_of: date | None = None, days: int = 7) -> date:
     return (as_of or today()) - days * DAY
 
 
+def days_around(dates: Iterable[date], first: int, last: int) -> list[date]:
+    """All dates from `first` through `last` days after any of `dates`, in order."""
+    numbers = {day.toordinal() + offset for day in dates for offset in range(first, last + 1)}
+    return [date.fromordinal(number) for number in sorted(numbers) if 1 <= number <= date.max.toordinal()]
+
+
 def sundays(first: date, last: date) -> list[date]:
     """All Sundays from `first` through `last`, which must be Sundays themselves."""
     if first.isoweekday() != 7 or last.isoweekday() != 7 or first > last:
@@ -52,7 +60,12 @@ def parse_played_at(text: Column) -> Column:
 
 def midnight(day: date) -> Column:
     """The instant at which `day` begins in UTC."""
-    return F.lit(datetime.combine(day, time(), UTC))
+    return F.timestamp_micros(F.lit(micros(day - EPOCH)))
+
+
+def on_dates(day: Column, dates: Iterable[date]) -> Column:
+    """Whether `day` is one of `dates`. They go as text, as PySpark cannot pass on a year before 1000."""
+    return day.isin([F.lit(one.isoformat()).cast("date") for one in dates])
 
 
 def time_slice(instant: Column | str, width: timedelta) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.times import day_end
-from playtally.operators.plays import dedup_plays, having, played_between
+from playtally.operators.plays import dedup_plays, played_between
+from playtally.operators.skew import per_user
 from playtally.session import cut_lineage
 
 
@@ -19,19 +20,22 @@ def predict_idle(history: DataFrame, cut: date, training_weeks: int = 4) -> Data
     A logistic regression learns from the same question asked at each of the `training_weeks` earlier
     weeks, whose answers are known by the cut. If those answers are all alike, everyone gets their rate.
     """
-    examples = cut_lineage(_examples(history, cut, training_weeks))
+    known = played_between(history, None, cut)
+    examples = cut_lineage(per_user(known, lambda plays: _examples(plays, cut, training_weeks)))
     training, current = examples.where(F.col("weeks_back") > 0), examples.where(F.col("weeks_back") == 0)
     total, idle = _outcomes(training)
     if not 0 < idle < total:
         return current.select("user_id", "past_plays", F.lit((idle + 1) / (total + 2)).alias("p_idle"))
     model = LogisticRegression(labelCol="idle", regParam=0.01, tol=1e-4).fit(training)
-    return model.transform(current).select("user_id", "past_plays", vector_to_array("probability")[1].alias("p_idle"))
+    # Later digits depend on the order in which tasks finish.
+    p_idle = F.bround(vector_to_array("probability")[1], 6)
+    return model.transform(current).select("user_id", "past_plays", p_idle.alias("p_idle"))
 
 
-def _examples(history: DataFrame, cut: date, training_weeks: int) -> DataFrame:
+def _examples(plays: DataFrame, cut: date, training_weeks: int) -> DataFrame:
     """Each user as known `weeks_back` weeks before the cut, and whether they were `idle` the week after."""
-    plays = dedup_plays(having(played_between(history, None, cut), "user_id"))
-    days = plays.groupBy("user_id", F.datediff(F.lit(cut), day_end("played_at")).alias("days_back")).count()
+    days_back = F.datediff(F.lit(cut), day_end("played_at")).alias("days_back")
+    days = dedup_plays(plays).groupBy("user_id", days_back).count()
     views = days.withColumn("weeks_back", F.explode(F.lit(list(range(training_weeks + 1)))))
     age = F.col("days_back") - 7 * F.col("weeks_back")
 

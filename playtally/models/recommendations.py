@@ -6,7 +6,7 @@ other. That evidence grows with the plays, not with pairs of artists or with use
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.analytics.listeners import artist_plays
@@ -18,6 +18,7 @@ from playtally.operators.timelines import moves
 from playtally.session import cut_lineage
 
 _RANGE_CHUNK = 10_000
+_UNIT = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,7 @@ class Recommender:
     def fit(cls, plays: DataFrame, neighbours: int = 25) -> "Recommender":
         plays = credited(having(plays, "user_id", "played_at"))
         counts = cut_lineage(artist_plays(plays))
-        artists = number_rows(counts.groupBy(*ARTIST).count(), [], best_first("count", *ARTIST), "artist")
-        artists = cut_lineage(artists.select(*ARTIST, "artist"))
+        artists = number_rows(counts.groupBy(*ARTIST).count(), [], best_first("count", *ARTIST), "artist").drop("count")
         nearest = (
             _nearest(plays, counts, neighbours)
             .join(artists.toDF("a", "artist"), "a")
@@ -43,15 +43,14 @@ class Recommender:
         tastes = counts.join(artists, "artist_name").select("user_id", "artist", "plays")
         return cls(artists, cut_lineage(tastes), cut_lineage(nearest))
 
-    def suggest(self, k: int = 10, favourites: int = 30) -> DataFrame:
-        """Each user's `k` unplayed artists that lie closest to their `favourites` most played.
+    def suggest(self, k: int = 10) -> DataFrame:
+        """Each user's `k` unplayed artists that lie closest to what they play.
 
-        The artists with the most listeners fill any places that are left.
+        Every unplayed artist can be suggested: those that no played one points to score 0 and follow in
+        the order of most listeners.
         """
-        liked = top_k(self.tastes, ["user_id"], best_first("plays", "artist"), favourites)
-        votes = liked.join(self.neighbours, "artist").select(
-            "user_id", "neighbour", F.log1p("plays") * F.col("closeness"), F.lit(False)
-        )
+        vote = _in_units(F.log1p("plays") * F.col("closeness"))
+        votes = self.tastes.join(self.neighbours, "artist").select("user_id", "neighbour", vote, F.lit(False))
         return self._best_unplayed(self._played_and_popular(k).union(votes), k)
 
     def suggest_popular(self, k: int = 10) -> DataFrame:
@@ -63,29 +62,36 @@ class Recommender:
         reach = self.tastes.groupBy("user_id").agg((F.count("*") + k).alias("last"))
         chunks = reach.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANGE_CHUNK))))
         places = F.sequence("first", F.least("last", F.col("first") + _RANGE_CHUNK - 1))
-        popular = chunks.select("user_id", F.explode(places), F.lit(0.0), F.lit(False))
-        played = self.tastes.select("user_id", "artist", F.lit(0.0).alias("score"), F.lit(True).alias("played"))
+        popular = chunks.select("user_id", F.explode(places), F.lit(0), F.lit(False))
+        played = self.tastes.select("user_id", "artist", F.lit(0).alias("vote"), F.lit(True).alias("played"))
         return played.union(popular)
 
     def _best_unplayed(self, votes: DataFrame, k: int) -> DataFrame:
-        totals = votes.groupBy("user_id", "artist").agg(F.sum("score").alias("score"), F.max("played").alias("played"))
+        totals = votes.groupBy("user_id", "artist").agg(
+            (F.sum("vote") / _UNIT).alias("score"), F.max("played").alias("played")
+        )
         best = top_k(totals.where(~F.col("played")), ["user_id"], best_first("score", "artist"), k)
         return best.join(self.artists, "artist").select("user_id", "rank", *ARTIST, "score")
 
 
+def _in_units(weight: Column) -> Column:
+    """Weights are added as whole numbers, so that the order of adding cannot change a ranking."""
+    return (weight * _UNIT).cast("long")
+
+
 def _nearest(plays: DataFrame, counts: DataFrame, k: int) -> DataFrame:
     """For each artist `a`, the `k` artists `b` that most listeners play next to it."""
     ends = ("artist_name", "next_artist_name")
     links = moves(plays, ARTIST).select("user_id", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     # A listener who plays a great deal says less about any one pair.
-    totals = with_group_totals(counts, ["user_id"], "artist_name", all_plays=(F.sum, "plays"))
-    voices = totals.select("user_id", F.col("artist_name").alias("a"), (1 / F.sqrt("all_plays")).alias("voice"))
-    weights = links.distinct().join(voices, ["user_id", "a"]).groupBy("a", "b").agg(F.sum("voice").alias("weight"))
+    voice = _in_units(1 / F.sqrt("all_plays"))
+    listeners = with_group_totals(counts.toDF("user_id", "a", "plays"), ["user_id"], "a", all_plays=(F.sum, "plays"))
+    weights = links.distinct().join(listeners, ["user_id", "a"]).groupBy("a", "b").agg(F.sum(voice).alias("weight"))
     pairs = cut_lineage(weights).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "weight")
     evidence = pairs.groupBy("a").agg(F.sum("weight").alias("total"))
     nearest = top_k(pairs, ["a"], best_first("weight", "b"), k).join(evidence, "a")
-    # The added 1 weakens the neighbours of artists about which little is known.
-    return nearest.select("a", "b", (F.col("weight") / (F.col("total") + 1)).alias("closeness"))
+    # The added unit weakens the neighbours of artists about which little is known.
+    return nearest.select("a", "b", (F.col("weight") / (F.col("total") + _UNIT)).alias("closeness"))
 
 
 def count_hits(suggestions: DataFrame, later_plays: DataFrame) -> int:

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from playtally.functions.times import utc_hour
 from playtally.operators.plays import dedup_plays, having
+from playtally.operators.skew import per_user
 
 
 def daily_profiles(history: DataFrame) -> DataFrame:
     """Each user's distinct `plays`, and as `profile` the share of them in each of the 24 UTC hours."""
-    plays = dedup_plays(having(history, "user_id", "played_at")).withColumn("hour", utc_hour("played_at"))
+    return per_user(having(history, "played_at"), _profiles)
+
+
+def _profiles(history: DataFrame) -> DataFrame:
+    plays = dedup_plays(history).withColumn("hour", utc_hour("played_at"))
     shares = (F.count_if(F.col("hour") == hour) / F.count("*") for hour in range(24))
     return plays.groupBy("user_id").agg(F.count("*").alias("plays"), array_to_vector(F.array(*shares)).alias("profile"))
 

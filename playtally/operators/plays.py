@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.times import DAY, WEEK, midnight, today, utc_date, week_end, window_start
+from playtally.functions.times import days_around, midnight, on_dates, today, utc_date, week_end, window_start
 from playtally.operators.ranking import top_k
 from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
@@ -61,14 +61,15 @@ def played_between(plays: DataFrame, after: date | None, through: date | None) -
     return plays
 
 
-def played_in_weeks(plays: DataFrame, weeks: Sequence[date]) -> DataFrame:
-    """The plays of the weeks that end on these Sundays; a stored history opens only their days."""
+def played_in_weeks(plays: DataFrame, weeks: Sequence[date] | None) -> DataFrame:
+    """The plays of the weeks that end on these Sundays, or of all; a stored history opens only their days."""
     if not weeks:
-        return plays.where(F.lit(False))
+        return plays.where(F.lit(weeks is None))
+    days = days_around(weeks, -7, 0)
     if "play_date" in plays.columns:
-        days = {sunday - back * DAY for sunday in weeks for back in range(8)}
-        plays = plays.where(F.col("play_date").isin(sorted(days)))
-    return played_between(plays, min(weeks) - WEEK, max(weeks)).where(week_end("played_at").isin(list(weeks)))
+        plays = plays.where(on_dates(F.col("play_date"), days))
+    in_span = F.col("played_at").between(midnight(days[0]), midnight(days[-1]))
+    return plays.where(in_span & on_dates(week_end("played_at"), weeks))
 
 
 def trailing_window(

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import with_group_totals
 from playtally.session import cut_lineage
 
 
@@ -35,15 +36,23 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     """Number all rows of each group from 1, like `row_number`, with the sort spread over the cluster.
 
     The rows are sorted into ranges and stored, which fixes where each range begins. A row's number is
-    its place in its range plus the group's rows in earlier ranges; the window that adds those up sees
-    one row for each range. `by` may be empty, and must not hold nulls.
+    its place in its range plus the sizes of the earlier ranges. `by` may be empty and holds no nulls.
     """
     ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = cut_lineage(
-        ranged.withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    )
-    ranges = placed.groupBy(*by, "range").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    rows_so_far = F.sum("size").over(Window.partitionBy(*by).orderBy("range"))
-    shifts = ranges.select(*by, "range", (rows_so_far - F.col("last_place")).alias("shift"))
-    number = F.col("place") + F.col("shift")
-    return placed.join(shifts, [*by, "range"]).select(*rows.columns, number.alias(name))
+    marks = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = cut_lineage(ranged.withColumns(marks))
+    numbered = placed.withColumn(name, F.col("place") + _shifts(placed)[F.col("range")])
+    if by:
+        grouped = with_group_totals(numbered, by, "range", group_start=(F.min, name))
+        numbered = grouped.withColumn(name, F.col(name) - F.col("group_start") + 1)
+    return numbered.select(*rows.columns, name)
+
+
+def _shifts(placed: DataFrame) -> Column:
+    """An array with one number for each range: what turns its rows' places into numbers over all ranges."""
+    ranges = sorted(placed.groupBy("range").agg(F.count("*"), F.max("place")).collect())
+    shifts, rows_so_far = [0] * (ranges[-1].range + 1 if ranges else 1), 0
+    for index, size, last_place in ranges:
+        rows_so_far += size
+        shifts[index] = rows_so_far - last_place
+    return F.expr(f"array({', '.join(map(str, shifts))})")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playtally.functions.html import Layout, TemplateError, render_html
 from playtally.functions.reports import report_entry, report_from_json, report_to_json
 from playtally.operators.decoding import with_decoded
+from playtally.operators.ranking import best_first_key
 from playtally.schemas import REPORT_KEY
 
 REPORT_TEMPLATE = "wrapped_template"
@@ -37,8 +38,8 @@ def template_by_name(templates: DataFrame, name: str = REPORT_TEMPLATE) -> str:
 
 
 def collect_report(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Fold the few ranked rows of each chart into an array of `entries`, best first."""
-    lines = F.sort_array(F.collect_list(F.struct("rank", "artist_name", "count")))
+    """Fold the few rows of each artist chart into an array of `entries`, best first."""
+    lines = F.sort_array(F.collect_list(best_first_key("count", "artist_name")))
     entries = F.transform(lines, lambda line: report_entry(line["artist_name"], line["count"]))
     return ranked.groupBy(*by).agg(entries.alias("entries"))
 
@@ -74,19 +75,15 @@ def screen_reports(reports: DataFrame) -> DataFrame:
     return chosen.select(*REPORT_KEY, "report.*", "reason")
 
 
-def addresses(users: DataFrame) -> DataFrame:
-    """Each `user_id` with `to_email`, the address as stored, or null if it is missing or empty."""
-    return users.select(F.col("id").alias("user_id"), F.nullif("email", F.lit("")).alias("to_email"))
-
-
 def user_email(users: DataFrame, user_id: int) -> DataFrame:
-    """The row of `addresses` for one user."""
-    return addresses(users).where(F.col("user_id") == user_id)
+    """The `id` and `email` of one user."""
+    return users.where(F.col("id") == user_id).select("id", "email")
 
 
 def attach_email(reports: DataFrame, users: DataFrame) -> DataFrame:
-    """Add `to_email` to each report; it is null for unknown users and those without an address."""
-    return reports.join(addresses(users), "user_id", "left")
+    """Add `to_email`, the owner's address as stored; it is null if that is empty or the owner unknown."""
+    addresses = users.select(F.col("id").alias("user_id"), F.nullif("email", F.lit("")).alias("to_email"))
+    return reports.join(addresses, "user_id", "left")
 
 
 def build_outbox(addressed: DataFrame, mailing: Mailing) -> DataFrame:

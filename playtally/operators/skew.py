@@ -1,4 +1,4 @@
-"""Group totals and lookups that stay parallel when one key holds a large share of the rows."""
+"""Per-user work, group totals and lookups that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -9,11 +9,41 @@ from playtally.session import cut_lineage
 
 # An aggregate that can be applied again to its own results (sum, min or max), and what to apply it to.
 Fold = tuple[Callable[[Column | str], Column], Column | str]
+Step = Callable[[DataFrame], DataFrame]
 
 SALTS = 1024
 MAX_BROADCAST_KEYS = 2_000_000
 HOT_KEYS = 10_000
 
+# A user with fewer rows than the first figure is never heavy, and one with more than the second always is.
+HEAVY_ROWS = (2_000, 2_000_000)
+
+
+def heavy_users(rows: DataFrame) -> list[int]:
+    """The users with more rows than a quarter of one core's share; of more than `HOT_KEYS`, the heaviest."""
+    least, most = HEAVY_ROWS
+    sizes = rows.groupBy("user_id").count().where(F.col("count") > least).orderBy(F.desc("count")).take(HOT_KEYS)
+    if not sizes:
+        return []
+    limit = min(most, rows.count() / rows.sparkSession.sparkContext.defaultParallelism / 4)
+    return [user for user, size in sizes if size > limit]
+
+
+def per_user(rows: DataFrame, compute: Step, compute_heavy: Step | None = None) -> DataFrame:
+    """Apply `compute`, whose result for a user depends on that user's rows alone, to the rows that have one.
+
+    Ordinary users are shuffled once, by user, and every grouping and window in `compute` reuses that.
+    The few heavy users are kept out of that shuffle: their rows are combined before each grouping and
+    spread by all its keys. If `compute` sorts a whole user, give `compute_heavy`, which does not.
+    """
+    rows = rows.where(F.col("user_id").isNotNull())
+    heavy = heavy_users(rows)
+    if not heavy:
+        return compute(rows.repartition("user_id"))
+    is_heavy = F.col("user_id").isin(heavy)
+    ordinary = compute(rows.where(~is_heavy).repartition("user_id"))
+    return ordinary.unionByName((compute_heavy or compute)(rows.where(is_heavy)))
+
 
 def with_group_totals(rows: DataFrame, by: Sequence[str], spread: str, **totals: Fold) -> DataFrame:
     """Add aggregates over each row's group, as a window would, without putting a group in one task.

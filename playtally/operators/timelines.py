@@ -1,9 +1,9 @@
 """Order-dependent work along each user's timeline, for users of any size.
 
-A window over a whole user would sort all of that user's rows in one task. Here the rows are sorted
-within short slices of time, and only a summary of each slice meets the user's other slices, so that
-step is bounded by the calendar and not by how much the user plays. Where time does not divide a user's
-rows, as after a reset clock, they are sliced by count.
+A window over a whole user sorts all of that user's rows in one task, which will not do for a heavy one.
+Their rows are sorted within short slices of time, and only a summary of each slice meets the user's
+other slices, so that step is bounded by the calendar. Where time does not divide the rows, as after a
+reset clock, they are sliced by count.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.times import HOUR, floor_div, micros, time_slice
+from playtally.operators.plays import dedup_plays, having
 from playtally.operators.ranking import number_rows
-from playtally.operators.skew import HOT_KEYS
+from playtally.operators.skew import HOT_KEYS, per_user
 
 # The longest pause within continuous listening.
 SESSION_GAP = timedelta(minutes=30)
 
-MAX_SLICE_ROWS = 100_000
+MAX_SLICE_ROWS = 20_000
 
 
 def moves(
@@ -29,41 +30,52 @@ def moves(
 
     Plays are ordered by time, then by `what`. The later value is in columns prefixed with `next_`.
     """
-    events = plays.select("user_id", "played_at", *what).distinct()
     order = [F.asc_nulls_last(name) for name in ("played_at", *what)]
     following = F.lead(F.struct("played_at", *what))
-
-    in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
-    part = time_slice("played_at", width)
-    linked = _in_slices(events, part, order, _crowded_users(plays, part)).withColumns(
-        {"next": following.over(in_slice), "opens": F.row_number().over(in_slice) == 1}
-    )
-    closes = F.col("next").isNull()
     in_user = Window.partitionBy("user_id").orderBy(*order)
-    across = linked.where(F.col("opens") | closes).withColumn("next", F.when(closes, following.over(in_user)))
+    in_slice = Window.partitionBy("user_id", "slice").orderBy(*order)
+
+    def link(events: DataFrame) -> DataFrame:
+        return events.withColumn("next", following.over(in_user))
+
+    def link_by_slice(events: DataFrame) -> DataFrame:
+        part = time_slice("played_at", width)
+        inside = _in_slices(events.distinct(), part, order, _crowded_users(events, part)).withColumns(
+            {"next": following.over(in_slice), "opens": F.row_number().over(in_slice) == 1}
+        )
+        closes = F.col("next").isNull()
+        across = inside.where(F.col("opens") | closes).withColumn("next", F.when(closes, following.over(in_user)))
+        return inside.unionByName(across).drop("slice", "opens")
 
     soon = F.unix_micros("next.played_at") - F.unix_micros("played_at") <= micros(gap)
     changed = F.struct(*what) != F.col("next").dropFields("played_at")
-    pairs = linked.unionByName(across).where(soon & changed)
+    pairs = per_user(plays.select("user_id", "played_at", *what), link, link_by_slice).where(soon & changed)
     return pairs.select("user_id", *what, *(F.col("next")[name].alias(f"next_{name}") for name in what))
 
 
-def with_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Add `started_at`, the start of each play's session; a pause of more than `gap` begins a new one.
+def sessions(plays: DataFrame, totals: Sequence[Column], gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The `totals` over the distinct plays of each session, by `user_id` and `started_at`.
 
-    Plays in one slice of that length always share a session, so sessions are found among slices.
+    A pause of more than `gap` begins a new session. Plays in one slice of that length always share a
+    session, so a heavy user's sessions are found among slices and no play of theirs is sorted.
     """
-    sliced = plays.withColumn("slice", time_slice("played_at", gap))
-    slices = sliced.groupBy("user_id", "slice").agg(
-        F.min("played_at").alias("first"), F.max("played_at").alias("last")
-    )
-    in_user = Window.partitionBy("user_id").orderBy("slice")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_user))
-    opening = F.when(F.coalesce(pause > micros(gap), F.lit(True)), F.col("first"))
-    starts = slices.withColumn("opening", opening).select(
-        "user_id", "slice", F.max("opening").over(in_user).alias("started_at")
-    )
-    return sliced.join(starts, ["user_id", "slice"]).drop("slice")
+
+    def with_start(spans: DataFrame, first: str, last: str) -> DataFrame:
+        in_user = Window.partitionBy("user_id").orderBy(first)
+        pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_user))
+        opening = F.when(F.coalesce(pause > micros(gap), F.lit(True)), F.col(first))
+        return spans.withColumn("opening", opening).withColumn("started_at", F.max("opening").over(in_user))
+
+    def among_plays(rows: DataFrame) -> DataFrame:
+        return with_start(dedup_plays(rows), "played_at", "played_at").groupBy("user_id", "started_at").agg(*totals)
+
+    def among_slices(rows: DataFrame) -> DataFrame:
+        part = time_slice("played_at", gap).alias("slice")
+        slices = rows.groupBy("user_id", part).agg(F.min("played_at").alias("first"), F.max("played_at").alias("last"))
+        placed = dedup_plays(rows).select("*", part).join(with_start(slices, "first", "last"), ["user_id", "slice"])
+        return placed.groupBy("user_id", "started_at").agg(*totals)
+
+    return per_user(having(plays, "played_at"), among_plays, among_slices)
 
 
 def with_earlier_sum(rows: DataFrame, part: Column, order: Sequence[str], of: str, name: str) -> DataFrame:
@@ -102,7 +114,7 @@ def _in_slices(rows: DataFrame, part: Column, order: Sequence[Column | str], cro
         return rows.withColumn("slice", part)
     is_crowded = F.col("user_id").isin(crowded)
     numbered = number_rows(rows.where(is_crowded), ["user_id"], order, "slice")
-    blocks = numbered.withColumn("slice", floor_div(F.col("slice"), MAX_SLICE_ROWS // 10))
+    blocks = numbered.withColumn("slice", floor_div(F.col("slice"), MAX_SLICE_ROWS))
     return rows.where(~is_crowded).withColumn("slice", part).unionByName(blocks)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.schemas import REPORT_KEY
-from playtally.sources.calls import COMMIT_EACH_TASK, in_short_tasks
+from playtally.sources.calls import in_short_tasks
 from playtally.sources.mail_service import DEFERRED, MailService, Retries, send_messages
 from playtally.sources.table import Dates
 from playtally.sources.warehouse import Warehouse
@@ -27,7 +27,7 @@ def deliver_outbox(
     outbox = warehouse.outbox.read(dates)
     waiting = _with_status(outbox, warehouse.receipts.read(dates)).where(F.col("outcome").isin(QUEUED, DEFERRED))
     spread = in_short_tasks(waiting, REPORT_KEY, outbox.count(), messages_per_task)
-    warehouse.receipts.append_from_tasks(send_messages(spread, service, retries), COMMIT_EACH_TASK)
+    warehouse.receipts.append_from_tasks(send_messages(spread, service, retries))
 
 
 def delivery_status(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:

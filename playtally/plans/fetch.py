@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.pages import parse_pages
-from playtally.sources.calls import COMMIT_EACH_TASK, in_short_tasks
+from playtally.sources.calls import in_short_tasks
+from playtally.sources.commits import COMMIT_EACH_TASK
 from playtally.sources.folders import Folder
 from playtally.sources.landing import read_pages, write_pages
 from playtally.sources.music_service import MusicService, Paging, request_pages

@@ -60,10 +60,9 @@ def load_record_files(folder: str, users: DataFrame, warehouse: Warehouse, multi
 
 def _load_flat(records: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
     record = F.struct("name", F.col("played_text").alias("played_at"), "album_name", "artist_name")
-    checked = check_user_fk(cut_lineage(records), users).withColumns(
-        {"reason": _reason_or_unknown_user(), "content": F.when(F.col("reason").isNull(), to_full_json(record)).otherwise(F.col("content"))}
-    )
-    warehouse.rejected_records.append_distinct(having(checked, "reason"))
+    checked = check_user_fk(cut_lineage(records), users).withColumn("reason", _reason_or_unknown_user())
+    refused = having(checked, "reason").withColumn("content", F.coalesce("records", F.to_json(record)))
+    warehouse.rejected_records.append_distinct(refused)
     warehouse.history.append(checked.where(F.col("reason").isNull()))
 
 
@@ -83,13 +82,12 @@ def _screen(pages: DataFrame, item_reason: Column) -> DataFrame:
     """
     is_page = F.col("pos").isNull()
     rows = unnest_pages_and_items(parse_pages(pages)).where(~is_page | F.col("state").isin("failed", "malformed"))
-    judged = flatten_plays(rows).withColumn("reason", F.when(is_page, F.concat("state", F.lit("_page"))).otherwise(item_reason))
+    reason = F.when(is_page, F.concat("state", F.lit("_page"))).otherwise(item_reason)
     content = F.when(is_page, F.col("body")).otherwise(to_full_json(F.col("item")))
     evidence = {"request_id": F.col("request_id"), "pos": F.col("pos"), "status": F.col("status"), "content": content}
-    refused = F.col("reason").isNotNull()
-    return judged.select(
-        *PLAY, "played_text", "run_at", "reason", *(F.when(refused, value).alias(name) for name, value in evidence.items())
-    ).distinct()
+    if_refused = (F.when(F.col("reason").isNotNull(), value).alias(name) for name, value in evidence.items())
+    screened = flatten_plays(rows).withColumn("reason", reason)
+    return screened.select(*PLAY, "played_text", "run_at", "reason", *if_refused).distinct()
 
 
 def _accept(screened: DataFrame, quarantine: Table) -> DataFrame:

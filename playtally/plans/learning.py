@@ -8,7 +8,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.functions.times import WEEK
 from playtally.models.forecasts import absolute_errors, forecast_plays

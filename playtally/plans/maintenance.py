@@ -21,8 +21,8 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     before = cut_lineage(
         copies.groupBy("play_date", "user_id").agg(F.sum("count").alias("before"), F.max("count").alias("copies"))
     )
-    inflated = [day for (day,) in before.where(F.col("copies") > 1).select("play_date").distinct().collect()]
-    if inflated:
+    inflated = history.dates_of(before.where(F.col("copies") > 1))
+    if inflated != []:
         history.replace(dedup_plays(history.read(inflated)))
 
     after = history.read().select("play_date", "user_id", F.lit(1).alias("after"))

@@ -5,11 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.reports import report_to_json
 from playtally.functions.times import WEEK, sundays, today, week_end
 from playtally.operators.charts import ARTIST, chart, top_artists, top_artists_per_user, week_charts, week_counts
 from playtally.operators.plays import dedup_plays, having, played_between, played_in_weeks
 from playtally.operators.records import sound_records
-from playtally.operators.reports import Mailing, attach_email, build_outbox, make_reports, screen_reports
+from playtally.operators.reports import (
+    Mailing,
+    attach_email,
+    build_outbox,
+    collect_report,
+    make_reports,
+    screen_reports,
+    user_email,
+)
 from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
 from playtally.plans.ingest import daily_ingest
@@ -42,11 +51,12 @@ def week_report_global(
 ) -> None:
     """Store one chart over everybody's plays as the report of `owner`, and queue its message."""
     as_of = as_of or today()
-    key = {"user_id": F.lit(owner).cast("long"), "time_added": F.lit(as_of)}
-    due = warehouse.spark.range(1, numPartitions=1).withColumns(key)
-    ranked = chart(top_artists(history, as_of).withColumns(key), REPORT_KEY, ARTIST)
-    append_reports(make_reports(due, ranked), warehouse)
-    queue_messages(warehouse.reports.read([as_of]).where(F.col("user_id") == owner), users, warehouse, mailing)
+    report = collect_report(top_artists(history, as_of)).withColumns(
+        {"user_id": F.lit(owner), "time_added": F.lit(as_of), "wrapped": report_to_json(F.col("entries"))}
+    )
+    append_reports(report, warehouse)
+    stored = warehouse.reports.read([as_of]).where(F.col("user_id") == owner)
+    queue_messages(stored, user_email(users, owner), warehouse, mailing)
 
 
 def ingest_then_report(

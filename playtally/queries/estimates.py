@@ -10,7 +10,7 @@ from playtally.plans import learning
 from playtally.queries.defaults import RUN_DATE, workspace
 from playtally.sources.export import Export
 
-# Models learn up to here, which leaves the last week to judge them by.
+# Models learn up to here, which leaves the last week to test them on.
 TRAINING_CUT = RUN_DATE - WEEK
 
 

@@ -51,7 +51,7 @@ FROM items WHERE reason IS NULL OR reason = 'bad_time'"""
 def load_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the staged batches to the history, and return the history."""
     export, warehouse = workspace(spark, data_dir, root)
-    ingest.load_records(export.batches, export.users, warehouse)
+    ingest.load_records(export.read("staged_batches"), export.users, warehouse)
     return warehouse.history.read().select(*PLAY)
 
 

@@ -98,7 +98,7 @@ def catch_up_reports(
 ) -> DataFrame:
     """Store the reports that Sunday runs from `first` through `last` left out, and return them."""
     export, warehouse = workspace(spark, data_dir, root)
-    before = warehouse.reports.fill(export.reports).read()
+    before = warehouse.reports.fill(export.read("stored_reports")).read()
     reporting.catch_up_reports(export.history, export.users, warehouse, first, last)
     return warehouse.reports.read_added(before).select(*REPORT_KEY, "wrapped")
 
@@ -118,7 +118,7 @@ FROM due ANTI JOIN stored_reports USING (user_id, time_added) LEFT JOIN charts U
 def restate_late_weeks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild and upsert the reports of the weeks that staged late plays touch, and return them."""
     export, warehouse = workspace(spark, data_dir, root)
-    warehouse.reports.fill(export.reports)
+    warehouse.reports.fill(export.read("stored_reports"))
     return reporting.restate_late_weeks(export.batches, export.history, warehouse)
 
 

@@ -26,7 +26,7 @@ STREAM_INGEST_SQL = f"WITH {sql.ITEMS}, {sql.ADDED} SELECT * FROM added"
 def stream_outbox(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Queue one message for each user and date as reports arrive, and return the outbox."""
     export, warehouse = workspace(spark, data_dir, root)
-    reports = export.stream("stored_reports")
+    reports = export.for_decoding("stored_reports", streaming=True)
     pipeline.stream_outbox(reports, lambda: export.users, warehouse, mailing(export)).awaitTermination()
     return warehouse.outbox.read().select(*REPORT_KEY, "from_email", "to_email", "subject", "wrapped")
 
@@ -41,7 +41,8 @@ FROM sound_reports JOIN users ON id = user_id WHERE time_added IS NOT NULL AND e
 def stream_fetch_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Track how far each user has been fetched and how often requests fail, and return the current rows."""
     export, warehouse = workspace(spark, data_dir, root)
-    pipeline.stream_fetch_state(export.stream("api_pages"), warehouse).awaitTermination()
+    pages = export.for_decoding("api_pages", streaming=True)
+    pipeline.stream_fetch_state(pages, warehouse).awaitTermination()
     return warehouse.fetch_state.read().drop("last_slot", "last_request_id", "batch")
 
 
@@ -65,6 +66,19 @@ SELECT user_id, {sql.WEEK_END} AS week_end, artist_name, count(artist_name) AS c
 FROM {sql.TIMED_PLAYS} GROUP BY ALL"""
 
 
+def stream_closed_weeks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store each user's final chart of every week but the newest and the one before, and return the charts."""
+    export, warehouse = workspace(spark, data_dir, root)
+    charts.stream_closed_weeks(export.stream("play_history"), warehouse).awaitTermination()
+    return warehouse.closed_weeks.read().select("user_id", "week_end", "rank", "artist_name", "count")
+
+
+STREAM_CLOSED_WEEKS_SQL = f"""
+WITH dated AS (SELECT *, {sql.WEEK_END} AS week_end FROM {sql.TIMED_PLAYS} WHERE played_at <= now()),
+closed AS (FROM dated WHERE week_end + 14 <= (SELECT max(week_end) FROM dated))
+{sql.artist_chart("closed", "user_id, week_end")}"""
+
+
 def stream_top_artists(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:

@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Write option that publishes each task's file when the task ends, not when the job does. The answers
-# that a stopped job had already received are then kept.
-COMMIT_EACH_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 
 def ship_with_tasks(module: str) -> None:
     """Send the code of the named module along with each task, so that executors need not have it."""

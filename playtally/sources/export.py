@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
-from playtally.operators.decoding import on_all_cores
+from playtally.sources.folders import Folder
 
 SCHEMAS = {
     "play_history": schemas.PLAYS,
@@ -17,6 +17,8 @@ SCHEMAS = {
     "templates": schemas.TEMPLATES,
 }
 
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Export:
@@ -32,17 +34,27 @@ class Export:
         # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def for_decoding(self, name: str, streaming: bool = False) -> DataFrame:
+        """A table of JSON texts, spread over all cores if it is too small for its splits to fill them.
+
+        Splits are cut by stored size, and JSON compresses so well that a single one can be much work.
+        """
+        rows = self.stream(name) if streaming else self.read(name)
+        cores = self.spark.sparkContext.defaultParallelism
+        small = Folder(self.spark, f"{self.folder}/{name}.parquet").size() < cores * _BYTES_PER_CORE
+        return rows.repartition(cores) if small else rows
+
     @property
     def history(self) -> DataFrame:
         return self.read("play_history")
 
     @property
     def pages(self) -> DataFrame:
-        return on_all_cores(self.read("api_pages"))
+        return self.for_decoding("api_pages")
 
     @property
     def batches(self) -> DataFrame:
-        return on_all_cores(self.read("staged_batches"))
+        return self.for_decoding("staged_batches")
 
     @property
     def users(self) -> DataFrame:
@@ -54,7 +66,7 @@ class Export:
 
     @property
     def reports(self) -> DataFrame:
-        return on_all_cores(self.read("stored_reports"))
+        return self.for_decoding("stored_reports")
 
     @property
     def templates(self) -> DataFrame:

@@ -24,6 +24,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files in it."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def uri(self) -> str:
         """The absolute address, with its scheme."""
         return self._files.makeQualified(self._path).toString()

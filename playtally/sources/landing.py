@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.schemas import PAGES, RECORDS, extended
+from playtally.sources.commits import own_staging
 
 _WRITE = {
     "ignoreNullFields": "false",
@@ -18,7 +19,8 @@ _PAGE_LINES = extended(PAGES, damaged_line="string")
 
 def write_pages(pages: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> None:
     """Add response pages to a landing folder."""
-    pages.select(*PAGES.fieldNames()).write.options(**_WRITE, **(options or {})).json(folder, mode="append")
+    writer = pages.select(*PAGES.fieldNames()).write.options(**_WRITE, **own_staging(), **(options or {}))
+    writer.json(folder, mode="append")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:

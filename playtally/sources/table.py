@@ -1,22 +1,23 @@
 """A folder of Parquet files with a declared schema, and the writes that jobs can safely repeat."""
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playtally.functions.times import utc_date
+from playtally.functions.times import DAY, EPOCH, utc_date
 from playtally.operators.sets import missing_from
 from playtally.schemas import extended
 from playtally.session import cut_lineage
+from playtally.sources.commits import COMMIT_EACH_TASK, own_staging
 from playtally.sources.folders import Folder
 
 Dates = Collection[date | None]
@@ -68,8 +69,8 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows as their files are written. A rewritten partition arrives again in full."""
         self._folder.create()
-        schema = self._stored_schema
-        return self.spark.readStream.schema(schema).parquet(self.path).select(*schema.fieldNames())
+        reader = self.spark.readStream.schema(self._stored_schema).option("ignoreMissingFiles", "true")
+        return reader.parquet(self.path).select(*self._stored_schema.fieldNames())
 
     def rows(self, values: Sequence[tuple]) -> DataFrame:
         """A few literal rows in this table's schema, to write to it."""
@@ -77,20 +78,29 @@ class Table:
         return self.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(self.schema)))
 
     def dates_of(self, rows: DataFrame) -> list[date | None] | None:
-        """The partitions that `rows` fall in, at most one for each calendar day; None if unpartitioned."""
+        """The partitions that `rows` fall in, at most one for each day of the calendar.
+
+        None stands for the whole table: it is unpartitioned, or a broken clock has given a year that
+        Python's dates cannot hold.
+        """
         if self.partition is None:
             return None
-        return [day for (day,) in rows.select(self._partition_value()).distinct().collect()]
+        value = F.col(self.partition) if self.partition in rows.columns else utc_date(self.dated_by)
+        numbers = rows.select(F.unix_date(value)).distinct().collect()
+        try:
+            return [None if number is None else EPOCH + number * DAY for (number,) in numbers]
+        except OverflowError:
+            return None
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name."""
         self.prepare()
         self._write(self._balanced(rows), self.path)
 
-    def append_from_tasks(self, rows: DataFrame, options: Mapping[str, str]) -> None:
-        """Add `rows` straight from the tasks that make them, so that no lost shuffle repeats their work."""
+    def append_from_tasks(self, rows: DataFrame) -> None:
+        """Add `rows` without a shuffle, each task's as it ends; for rows that must not be computed twice."""
         self.prepare()
-        self._write(self._conformed(rows), self.path, options)
+        self._write(self._conformed(rows), self.path, **COMMIT_EACH_TASK)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose `key` is not stored yet. The key holds no nulls and decides the partition."""
@@ -169,9 +179,6 @@ class Table:
     def _partition_name(self, day: date | None) -> str:
         return f"{self.partition}={day or '__HIVE_DEFAULT_PARTITION__'}"
 
-    def _partition_value(self) -> Column:
-        return utc_date(self.dated_by) if self.dated_by else F.col(self.partition)
-
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = self._stored_schema
         reader = self.spark.read.schema(schema)
@@ -181,14 +188,14 @@ class Table:
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        return rows.withColumn(self.partition, self._partition_value()) if self.dated_by else rows
+        return rows.withColumn(self.partition, utc_date(self.dated_by)) if self.dated_by else rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather small dates into few files and split a large date over many tasks."""
         return self._conformed(rows).hint("rebalance", *filter(None, [self.partition]))
 
-    def _write(self, rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
-        rows.write.options(**(options or {})).parquet(path, mode="append", partitionBy=self.partition)
+    def _write(self, rows: DataFrame, path: str, **options: str) -> None:
+        rows.write.options(**own_staging(), **options).parquet(path, mode="append", partitionBy=self.partition)
 
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

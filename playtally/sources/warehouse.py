@@ -66,13 +66,14 @@ class Warehouse:
         "quarantine/records",
         columns(batch_id="long", pos="integer", user_id="long", reason="string", content="string"),
     )
-    rejected_reports = _table("quarantine/reports", extended(REPORTS, reason="string"))
+    rejected_reports = _table("quarantine/reports", extended(REPORTS, reason="string"), "time_added")
     rejected_signups = _table("quarantine/signups", extended(SIGNUPS, reason="string"))
     rejected_users = _table("quarantine/users", extended(USERS, reason="string"))
     rejected_templates = _table("quarantine/templates", extended(TEMPLATES, reason="string"))
 
     # Results kept ready to serve.
     week_charts = _table("week_charts", extended(_RANKED_ARTISTS, week_end="date"), "week_end")
+    closed_weeks = _table("closed_weeks", extended(_RANKED_ARTISTS, week_end="date"), "week_end")
     current_charts = _table("current_charts", extended(_RANKED_ARTISTS, as_of="date"), "as_of")
     song_charts = _table("song_charts", extended(_SONG_COUNTS, as_of="date", rank="integer"))
     listener_sketches = _table(

@@ -1,4 +1,4 @@
-"""Counts and charts that are kept current while plays arrive, however late they are."""
+"""Counts and charts that are kept current while plays arrive."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.times import DAY, today
+from playtally.functions.times import DAY, days_around, micros, on_dates, today, week_end
 from playtally.operators.charts import (
     ARTIST,
     artist_counts,
@@ -19,7 +19,8 @@ from playtally.operators.charts import (
     with_day_end,
 )
 from playtally.operators.plays import having, trailing_window
-from playtally.schemas import SONG
+from playtally.schemas import PLAY, SONG
+from playtally.session import cut_lineage
 from playtally.sources.warehouse import Warehouse
 from playtally.streaming.micro_batches import first_arrivals, merge_once, start
 
@@ -35,6 +36,29 @@ def stream_week_counts(plays: DataFrame, warehouse: Warehouse, every: str | None
     return start(having(plays, "user_id", "played_at"), handle, warehouse.checkpoint("week_counts"), every)
 
 
+def stream_closed_weeks(
+    plays: DataFrame, warehouse: Warehouse, grace_weeks: int = 1, every: str | None = None
+) -> StreamingQuery:
+    """Store each user's chart of distinct plays once, when a play shows that the week's grace has run out.
+
+    Until then the week lives in Spark's state, and then the watermark clears it. A play that arrives for
+    a closed week changes no stored chart; `stream_week_counts` is the job that counts those too.
+    """
+    # A clock that runs ahead must not close weeks early.
+    past = having(plays, "user_id").where(F.col("played_at") <= F.current_timestamp()).select(*PLAY)
+    # Event time is the end of the week, so a week is open or closed as a whole. The watermark starts at
+    # the epoch, so weeks of reset clocks are put just after it.
+    ends_at = F.timestamp_micros(F.greatest(F.unix_date("week_end"), F.lit(1)) * micros(DAY))
+    dated = past.withColumn("week_end", week_end("played_at")).withColumn("ends_at", ends_at)
+    once = dated.withWatermark("ends_at", f"{grace_weeks + 1} weeks").dropDuplicates()
+    counts = artist_counts(once, ["ends_at", "week_end", "user_id"])
+
+    def handle(closed: DataFrame, _: str) -> None:
+        warehouse.closed_weeks.replace(chart(closed, ["user_id", "week_end"], ARTIST))
+
+    return start(counts, handle, warehouse.checkpoint("closed_weeks"), every)
+
+
 def stream_top_artists(
     plays: DataFrame, warehouse: Warehouse, as_of: date | None = None, every: str | None = None
 ) -> StreamingQuery:
@@ -48,9 +72,10 @@ def stream_top_artists(
     table = warehouse.current_charts
 
     def handle(changed: DataFrame, _: str) -> None:
-        stored = table.prepare().read([as_of]).select(*changed.columns)
-        latest = stored.union(changed).groupBy("user_id", *ARTIST).agg(F.max("count").alias("count"))
-        table.replace(chart(latest, ["user_id"], ARTIST).withColumn("as_of", F.lit(as_of)))
+        climbers = cut_lineage(chart(changed, ["user_id"], ARTIST))
+        earlier = table.prepare().read([as_of]).drop("as_of").join(climbers, "user_id", "left_semi")
+        latest = earlier.unionByName(climbers).groupBy("user_id", *ARTIST).agg(F.max("count").alias("count"))
+        table.upsert(chart(latest, ["user_id"], ARTIST).withColumn("as_of", F.lit(as_of)), ["as_of", "user_id"])
 
     counts = artist_counts(having(trailing_window(plays, as_of), "user_id"), ["user_id"])
     return start(counts, handle, warehouse.checkpoint(f"top_artists/{as_of}"), every, "update")
@@ -65,13 +90,17 @@ def stream_trailing_songs(
     """
     add_up = partial(_add_up, by=["day_end", *SONG])
 
+    def charts_from(day_counts: DataFrame) -> DataFrame:
+        return chart(sliding_counts(day_counts, SONG, days), ["as_of"], SONG)
+
     def handle(rows: DataFrame, batch: str) -> None:
         touched = merge_once(song_counts(with_day_end(rows), ["day_end"]), warehouse.song_days, add_up, batch)
-        charts = sorted({day + ahead * DAY for day in touched for ahead in range(days)})
-        if charts:
-            needed = warehouse.song_days.read({as_of - back * DAY for as_of in charts for back in range(days)})
-            counts = sliding_counts(needed, SONG, days).where(F.col("as_of").isin(charts))
-            warehouse.song_charts.upsert(chart(counts, ["as_of"], SONG), ["as_of"])
+        if touched is None:
+            warehouse.song_charts.replace(charts_from(warehouse.song_days.read()))
+        elif touched:
+            nearby = charts_from(warehouse.song_days.read(days_around(touched, 1 - days, days - 1)))
+            changed = nearby.where(on_dates(F.col("as_of"), days_around(touched, 0, days - 1)))
+            warehouse.song_charts.upsert(changed, ["as_of"])
 
     songs = having(plays, "played_at", "name").select("played_at", *SONG)
     return start(songs, handle, warehouse.checkpoint("trailing_songs"), every)

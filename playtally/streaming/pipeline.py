@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.items import missing_part, succeeded
 from playtally.functions.times import parse_played_at
-from playtally.operators.decoding import on_all_cores
 from playtally.operators.pages import parse_pages
 from playtally.operators.reports import Mailing
 from playtally.plans.ingest import load_pages
@@ -40,7 +39,7 @@ def stream_outbox(
     """Queue a message for the first sound report of each user and date."""
 
     def handle(rows: DataFrame, _: str) -> None:
-        queue_messages(on_all_cores(rows), users(), warehouse, mailing)
+        queue_messages(rows, users(), warehouse, mailing)
 
     return start(reports, handle, warehouse.checkpoint("outbox"), every)
 
@@ -49,7 +48,7 @@ def stream_fetch_state(pages: DataFrame, warehouse: Warehouse, every: str | None
     """Keep one row for each user: requests, failures, the last request and the newest play fetched."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        requests = first_arrivals(_summarise_pages(on_all_cores(rows)), warehouse.seen_requests, batch)
+        requests = first_arrivals(_summarise_pages(rows), warehouse.seen_requests, batch)
         states = requests.select(
             "user_id",
             F.lit(1).alias("requests"),

@@ -11,12 +11,16 @@ from tests.support import TEMPLATE, at, item, write_export
 
 USER_IDS = [1, 2, 3, 4, 5, 6, 7, 2**40]
 OWNERS = [*USER_IDS[:5], 1, 1, 2**40, 99]
-ARTISTS = ["Ana", "ana", " Ana\t", "Bo", "Ana Bo", "", "None", "Zoé", "Zoé", "～", "🎸", "D'Or & <Co> \"\\$1", "{{item}}\n%s"]
+ARTISTS = [
+    *("Ana", "ana", " Ana\t", "Bo", "Ana Bo", "", "None", "Zo\u00e9", "Zoe\u0301", "～", "🎸"),
+    *("D'Or & <Co> \"\\$1", "{{item}}\n%s"),
+]
 TITLES = ["One", "one", "", "Two\r\nlines ", "x" * 3000, None]
 ALBUMS = ["First", "", None]
+DAYS = ["1969-12-28", "1970-01-01", "2024-01-07", "2024-01-14", "2024-01-20", "2024-01-21", "2024-01-27", "2024-01-28"]
 TIMES = [
     at(day) + timedelta(minutes=minutes, microseconds=extra)
-    for day in ("1969-12-28", "1970-01-01", "2024-01-07", "2024-01-14", "2024-01-20", "2024-01-21", "2024-01-27", "2024-01-28")
+    for day in DAYS
     for minutes in (-30, 0, 30, 60, 100)
     for extra in (0, 0, 1)
 ]
@@ -50,10 +54,7 @@ def write_awkward_export(folder, seed=0):
     history = [_play(random) for _ in range(600)]
     pages = [_page(random, request) for request in range(260)]
     batches = [_batch(random, batch) for batch in range(60)]
-    signups = [
-        (signup, random.choice([None, None, *OWNERS]), random.choice(EMAILS), random.choice([None, *TOKENS]), random.choice(RUNS))
-        for signup in range(50)
-    ]
+    signups = [_signup(random, signup) for signup in range(50)]
     reports = [(random.choice([None, *OWNERS]), _report(random), random.choice(REPORT_DATES)) for _ in range(200)]
     return write_export(
         folder,
@@ -85,6 +86,11 @@ def _play(random):
     )
 
 
+def _signup(random, signup):
+    user, email = random.choice([None, None, *OWNERS]), random.choice(EMAILS)
+    return (signup, user, email, random.choice([None, *TOKENS]), random.choice(RUNS))
+
+
 def _time_text(random):
     if random.random() < 0.15:
         return random.choice([None, None, *BAD_TIMES])
@@ -103,7 +109,8 @@ def _item(random):
 def _page(random, request):
     run_at, slot = random.choice(RUNS), random.choice([0, 0, 1, 1, 2, 3, 11, 12, -1])
     before_ms = int(run_at.timestamp()) * 1000 - random.choice([0, 0, slot, 1]) * 7_200_000
-    body = json.dumps({"items": [_item(random) for _ in range(random.choice([1, 1, 2, 9]))]}, indent=random.choice([None, 1]))
+    items = [_item(random) for _ in range(random.choice([1, 1, 2, 9]))]
+    body = json.dumps({"items": items}, indent=random.choice([None, 1]))
     body = random.choice([*BAD_BODIES, body + "]", f"[{body}]"]) if random.random() < 0.25 else body
     status = random.choice([200] * (2 if run_at == RUNS[-1] else 12) + [None, 401, 503] * 2)
     return (request, random.choice(OWNERS), run_at, slot, before_ms, status, body)
@@ -124,5 +131,7 @@ def _report(random):
     if random.random() < 0.3:
         return random.choice(BAD_REPORTS)
     names = [random.choice(["Ana", "Ana", "Zoé", None]), *random.sample(ARTISTS, 2)][: random.choice([0, 1, 3, 3, 3])]
-    entries = [{"count": random.randrange(3), **({"artist_name": name} if name is not None or random.random() < 0.5 else {})} for name in names]
+    entries = [{"count": random.randrange(3), "artist_name": name} for name in names]
+    if None in names and random.random() < 0.5:
+        del entries[0]["artist_name"]
     return json.dumps(entries, ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5)

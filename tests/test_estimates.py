@@ -55,6 +55,19 @@ def test_artist_reach(spark, export):
     assert all(abs(found[key] - true) <= max(1, 0.05 * true) for key, true in truth.items())
 
 
+def test_a_large_reach_does_not_depend_on_order_or_repeats(spark, tmp_path):
+    history = [play(300 * day + user, time=f"2024-01-{day:02}") for day in range(1, 10) for user in range(500)]
+    once, twice = (
+        rows(estimates.approx_artist_reach(spark, export), "play_date", "listeners_7d")
+        for export in (
+            write_export(tmp_path / "once", play_history=history),
+            write_export(tmp_path / "twice", play_history=history[::-1] * 2),
+        )
+    )
+    assert once == twice
+    assert all(reach == pytest.approx(200 + 300 * min(day.day, 7), rel=0.05) for day, reach in once)
+
+
 def test_heavy_songs_among_more_songs_than_the_sketch_can_hold(spark, tmp_path):
     counts = {(f"rare {n}", "Ana", None): 1 for n in range(80_000)}
     counts |= {(f"hit {n}", "Bo", "Gold"): n for n in range(20, 200, 2)}
@@ -133,7 +146,7 @@ def test_recommendations_beat_popularity(spark, typical, warehouse):
 
 def test_all_unplayed_artists_are_suggested_when_there_are_few(spark, tmp_path):
     heard = {1: "ABC", 2: "B", 3: "BC"}
-    history = [play(user, time=f"2024-01-0{day}", artist=artist) for user in heard for day, artist in enumerate(heard[user], 1)]
+    history = [play(user, time="2024-01-01", artist=artist) for user in heard for artist in heard[user]]
     result = estimates.recommend_artists(spark, write_export(tmp_path, play_history=history))
     assert rows(result, "user_id", "rank", "artist_name") == bag((2, 1, "C"), (2, 2, "A"), (3, 1, "A"))
 
@@ -147,7 +160,8 @@ def test_segments_are_tight_and_their_centres_stored(spark, typical, warehouse):
     assert result.plays.to_dict() == plays.user_id.value_counts().to_dict()
     assert list(centres.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == result.segment).mean() >= 0.95
-    assert distances[range(len(result)), result.segment].sum() <= 0.85 * ((profiles - profiles.mean()) ** 2).values.sum()
+    spread = ((profiles - profiles.mean()) ** 2).values.sum()
+    assert distances[range(len(result)), result.segment].sum() <= 0.85 * spread
     stored = warehouse.segment_centres.read().toPandas().pivot(index="segment", columns="hour", values="share")
     np.testing.assert_allclose(stored, centres, atol=0.01)
 
@@ -188,7 +202,7 @@ def test_plays_after_the_cut_do_not_reach_a_model(spark, data_root, tmp_path, mo
         model(spark, export).toPandas().pipe(lambda result: result.sort_values(list(result)[:2], ignore_index=True))
         for export in (whole, write_export(tmp_path, play_history=earlier))
     )
-    pd.testing.assert_frame_equal(with_later, without)
+    pd.testing.assert_frame_equal(with_later, without, check_exact=True)
 
 
 @pytest.mark.parametrize(

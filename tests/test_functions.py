@@ -73,7 +73,8 @@ _VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["text", "parts", "error"]), inner),
     max_leaves=6,
 )
-_PIECES = st.builds(lambda value, start, stop: json.dumps(value)[start : -stop or None], _VALUES, *[st.integers(0, 12)] * 2)
+_CUTS = st.integers(0, 12)
+_PIECES = st.builds(lambda value, start, stop: json.dumps(value)[start : -stop or None], _VALUES, _CUTS, _CUTS)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

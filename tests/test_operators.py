@@ -1,6 +1,6 @@
 """The general operators against brute force, on inputs where one key holds much of the data."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
@@ -78,18 +78,32 @@ def test_running_folds_carry_over_from_slice_to_slice(spark):
     values = keyed_rows()
     table = frame(spark, KEYED, values).withColumn("weight", F.pmod("value", 97))
     earlier = {row: [value % 97 for user, value in values if user == row[0] and value < row[1]] for row in values}
-    for operator, fold in [(timelines.with_earlier_sum, sum), (timelines.with_earlier_max, lambda xs: max(xs, default=None))]:
+    folds = {timelines.with_earlier_sum: sum, timelines.with_earlier_max: lambda found: max(found, default=None)}
+    for operator, fold in folds.items():
         result = operator(table, floor_div(F.col("value"), 100), ["value"], "weight", "folded")
         assert rows(result, "user_id", "value", "folded") == bag(*((*row, fold(earlier[row])) for row in values))
 
 
+def test_only_users_with_a_large_share_are_heavy(spark, monkeypatch):
+    table = frame(spark, KEYED, keyed_rows())
+    assert skew.heavy_users(table) == []
+    monkeypatch.setattr(skew, "HEAVY_ROWS", (0, 1000))
+    assert skew.heavy_users(table) == [1]
+
+
+@pytest.fixture(params=[1000, 200], ids=["ordinary", "heavy"])
+def weight_limit(request, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", (request.param, request.param))
+
+
 def timeline():
     random = Random(1)
-    times = [at("1969-12-31") + timedelta(minutes=10 * step, microseconds=extra) for step in range(300) for extra in (0, 1)]
+    start = at("1969-12-31")
+    times = [start + timedelta(minutes=10 * step, microseconds=extra) for step in range(300) for extra in (0, 1)]
     return [(random.choice([1, 1, 2, 3]), "Song", random.choice(times), None, random.choice("ABC")) for _ in range(500)]
 
 
-@pytest.mark.usefixtures("slice_limit")
+@pytest.mark.usefixtures("slice_limit", "weight_limit")
 @pytest.mark.parametrize("width", [timedelta(minutes=7), timedelta(hours=1), timedelta(days=9)])
 def test_moves_do_not_depend_on_the_slices(spark, width):
     ordered = sorted({(user, time, artist) for user, _, time, _, artist in timeline()})
@@ -101,13 +115,15 @@ def test_moves_do_not_depend_on_the_slices(spark, width):
     assert rows(timelines.moves(frame(spark, PLAYS, timeline()), ["artist_name"], width=width)) == bag(*expected)
 
 
+@pytest.mark.usefixtures("weight_limit")
 def test_sessions_end_only_after_more_than_the_gap(spark):
-    expected = []
-    for user, time in sorted((user, time) for user, _, time, _, _ in timeline()):
-        goes_on = expected and expected[-1][0] == user and time - expected[-1][1] <= timelines.SESSION_GAP
-        expected.append((user, time, expected[-1][2] if goes_on else time))
-    result = timelines.with_sessions(frame(spark, PLAYS, timeline()))
-    assert rows(result, "user_id", "played_at", "started_at") == bag(*expected)
+    placed = []
+    for user, time in sorted((user, time) for user, _, time, _, _ in set(timeline())):
+        goes_on = placed and placed[-1][0] == user and time - placed[-1][1] <= timelines.SESSION_GAP
+        placed.append((user, time, placed[-1][2] if goes_on else time))
+    expected = Counter((user, start) for user, _, start in placed)
+    result = timelines.sessions(frame(spark, PLAYS, timeline()), [F.count("*")])
+    assert rows(result) == bag(*((*session, plays) for session, plays in expected.items()))
 
 
 def test_components_of_chains_stars_and_tangles(spark):
@@ -122,7 +138,8 @@ def test_components_of_chains_stars_and_tangles(spark):
     for a, b in edges:
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
-    result = graphs.connected_components(spark.range(300).toDF("node"), frame(spark, columns(a="long", b="long"), edges))
+    links = frame(spark, columns(a="long", b="long"), edges)
+    result = graphs.connected_components(spark.range(300).toDF("node"), links)
     assert rows(result, "node", "component", "component_size") == bag(
         *((node, min(group), len(group)) for node, group in groups.items())
     )
@@ -148,10 +165,8 @@ def test_page_rank_reaches_the_fixed_point_with_dead_ends_and_closed_loops(spark
 def test_similar_sets_with_many_equal_sets_and_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(similarity, "TILE", 3)
     random = Random(4)
-    sets = defaultdict(set)
-    for owner in range(60):
-        core = range(20) if owner < 20 else random.sample(range(22), 20) if owner < 35 else random.sample(range(999), 20)
-        sets[owner] = {(str(member), None) for member in core}
+    choices = [20] * 20 + [22] * 15 + [999] * 25
+    sets = {owner: {(str(n), None) for n in random.sample(range(among), 20)} for owner, among in enumerate(choices)}
     sets[60] = {(None, name) for name, _ in sets[0]}
     sets[61] = sets[62] = {("small", None)}
     members = [(owner, *member) for owner, held in sets.items() for member in held] * 2
@@ -159,4 +174,5 @@ def test_similar_sets_with_many_equal_sets_and_crowded_buckets(spark, monkeypatc
 
     table = frame(spark, columns(owner="long", title="string", artist="string"), members)
     result = similarity.similar_sets(table, "owner", ["title", "artist"], 0.5, 10, bands=60, band_size=4)
-    assert rows(result) == bag(*((*pair, both, both / either) for pair, (both, either) in overlap.items() if 2 * both >= either))
+    similar = [(*pair, both, both / either) for pair, (both, either) in overlap.items() if 2 * both >= either]
+    assert rows(result) == bag(*similar)

@@ -67,6 +67,11 @@ def test_no_product_no_single_task_and_no_python(query_plan, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InArrow", query_plan(name))
 
 
+@pytest.mark.parametrize("name", ["week_summary", "listening_sessions"])
+def test_ordinary_users_are_shuffled_once(query_plan, name):
+    assert len(re.findall(r"\) Exchange", query_plan(name))) == 1
+
+
 def test_checking_owners_does_not_shuffle_the_plays(spark, plan):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         text = plan(check_user_fk(frame(spark, PLAYS, [play(1), play(9)]), users(spark, 1)))

@@ -54,7 +54,7 @@ def test_the_cursor_moves_only_after_a_page_with_plays(spark, tmp_path):
 
 def test_a_restarted_fetch_asks_only_for_what_has_not_landed(spark, warehouse, tmp_path):
     log, landing = tmp_path / "log", str(tmp_path / "landing")
-    landed = [page(slot, [item()], run="1970-01-01 00:00:01", slot=slot, before_ms=1000 - 100 * slot) for slot in (0, 1)]
+    landed = [page(slot, [item()], 1, "1970-01-01 00:00:01", slot, 1000 - 100 * slot) for slot in (0, 1)]
     write_pages(frame(spark, PAGES, landed), f"{landing}/19700101T000001.000000")
     for _ in range(2):
         pages = fetch_pages(users(spark, 1), music_service(log), landing, RUN_AT, PAGING)

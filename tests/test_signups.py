@@ -47,6 +47,8 @@ def test_the_latest_valid_change_wins_even_across_a_stop(spark, warehouse):
         upsert_users(frame(spark, SIGNUPS, changes), warehouse)
     upsert_users(frame(spark, SIGNUPS, changes), warehouse)
     assert rows(warehouse.users.read()) == bag(
-        (1, "user1@mail.example", "fake-latest"), (2, "user2@mail.example", "fake-2"), (9, "new@mail.example", "fake-new")
+        (1, "user1@mail.example", "fake-latest"),
+        (2, "user2@mail.example", "fake-2"),
+        (9, "new@mail.example", "fake-new"),
     )
     assert rows(warehouse.rejected_signups.read(), "signup_id", "reason") == bag((3, "token_null"))

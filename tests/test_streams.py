@@ -126,6 +126,29 @@ def test_the_stored_history_can_feed_the_counts_through_a_rewrite(spark, warehou
     assert rows(warehouse.week_counts.read(), "week_end", "count") == bag((SUNDAY, 2))
 
 
+def test_a_week_takes_late_plays_until_it_is_closed(spark, warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    stream = spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in"))
+    arrivals = [
+        (["2024-01-28", "2024-02-04", "2999-01-01"], bag()),
+        (["2024-01-28", "2024-01-21 00:01", "2024-02-04 00:01"], bag((SUNDAY, 2))),
+        (["2024-01-27"], bag((SUNDAY, 2))),
+    ]
+    for number, (times, closed) in enumerate(arrivals):
+        write_file(tmp_path / f"in/{number}.parquet", PLAYS, [play(time=time) for time in times])
+        charts.stream_closed_weeks(stream, warehouse).awaitTermination()
+        assert rows(warehouse.closed_weeks.read(), "week_end", "count") == closed
+
+
+@pytest.mark.parametrize("time", ["0001-01-01 00:00:01", "9999-12-31 23:59:59"])
+def test_a_clock_at_the_end_of_the_calendar_stops_no_stream(spark, warehouse, tmp_path, time):
+    write_file(tmp_path / "in/0.parquet", PLAYS, [play(), play(time=time)])
+    stream = spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in"))
+    charts.stream_week_counts(stream, warehouse).awaitTermination()
+    charts.stream_trailing_songs(stream, warehouse).awaitTermination()
+    assert (warehouse.week_counts.read().count(), warehouse.song_charts.read().count()) == (2, 14)
+
+
 def test_the_first_sound_report_is_queued_and_never_changed(spark, warehouse):
     for text in ("not JSON", report(Bo=1), report(Ana=1)):
         warehouse.reports.append(frame(spark, REPORTS, [(1, text, SUNDAY)]))

@@ -9,7 +9,7 @@ from playtally.schemas import PLAY, PLAYS, REPORT_KEY
 from playtally.session import new_work_folder, shared_folder
 from playtally.sources.folders import Folder
 from playtally.sources.table import UnfinishedRewrite
-from tests.support import SUNDAY, bag, frame, play, rows, stopped_at, users
+from tests.support import SUNDAY, bag, frame, play, rows, stopped_at, users, write_file
 
 EARLIER = date(2024, 1, 21)
 
@@ -32,6 +32,13 @@ def test_read_added_returns_only_later_appends(spark, warehouse):
     assert rows(warehouse.history.read_added(before), *PLAY) == bag(play(), play(time=None))
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, warehouse):
+    finished_task = f"{warehouse.history.path}/_temporary/0/task_1_0001_m_000000"
+    write_file(f"{finished_task}/play_date=2024-01-23/part-0.parquet", PLAYS, [play()])
+    warehouse.history.append(frame(spark, PLAYS, [play()]))
+    assert rows(warehouse.history.read(), *PLAY) == bag(play())
+
+
 def test_fill_leaves_a_table_with_data_alone(spark, warehouse):
     warehouse.users.fill(users(spark, 1)).fill(users(spark, 2))
     assert rows(warehouse.users.read(), "id") == bag((1,))

@@ -12,7 +12,7 @@ from playtally.sources.database import Database, bounds_of
 from playtally.sources.folders import Folder
 from tests.support import SUNDAY, bag, frame, play, rows, stopped_at, users
 
-DISTINCT = [play(), play(artist="ana"), play(None, None, None, None, None), play(2**40, "x" * 40_000 + " ", "2024-01-25", "")]
+DISTINCT = [play(), play(artist="ana"), (None,) * 5, play(2**40, "x" * 40_000 + " ", "2024-01-25", "")]
 
 
 def test_a_second_set_up_neither_empties_nor_doubles(spark, warehouse):
