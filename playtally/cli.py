@@ -5,14 +5,16 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, time
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
+from playtally.functions.html import Layout
 from playtally.functions.times import today
-from playtally.operators.reports import Mailing
+from playtally.operators.reports import REPORT_TEMPLATE, Mailing
 from playtally.plans import delivery, fetch, ingest, maintenance, reporting, setup, signups
 from playtally.queries import all_queries
 from playtally.session import build_session
@@ -53,7 +55,15 @@ _OPTIONS = {
     "--append": {"action": "store_true", "help": "append without comparing with the stored plays"},
     "--multiline": {"action": "store_true", "help": "each file holds one JSON array"},
     "--pooled": {"action": "store_true", "help": "one chart over everybody's plays, for the default user"},
-    "--table": {"default": "history", "help": "name of the database table"},
+    "file": {"type": Path, "help": "local file that holds the template"},
+    "source": {"choices": ["play_history", "users", "stored_reports", "templates"], "help": "the table to copy"},
+    "--table": {"required": True, "help": "its name in the database"},
+    "--tables": {
+        "required": True,
+        "nargs": 4,
+        "metavar": ("HISTORY", "USERS", "REPORTS", "TEMPLATES"),
+        "help": "their names in the database",
+    },
     "--connections": {"type": int, "default": Database.connections, "help": "most connections at once"},
     "--every": {"help": "keep running at this interval, like '5 minutes'; else end once caught up"},
 }
@@ -79,6 +89,24 @@ def _create_tables(warehouse: Warehouse, args: Args) -> None:
     setup.create_tables(sources, warehouse, args.database).show(truncate=False)
 
 
+@_job("--tables", "--connections", "--database")
+def _import_tables(warehouse: Warehouse, args: Args) -> None:
+    """Create the core tables and fill the blank ones from the database in PLAYTALLY_JDBC_URL."""
+    database = _database(warehouse, args)
+    split_by = {"play_history": "user_id", "users": "id", "stored_reports": "user_id"}
+    names = zip(core_tables(warehouse), args.tables)
+    sources = {name: database.read(table, split_by.get(name)) for name, table in names}
+    setup.create_tables(sources, warehouse, args.database).show(truncate=False)
+
+
+@_job("file")
+def _set_template(warehouse: Warehouse, args: Args) -> None:
+    """Check a template and make it the one that reports are rendered with."""
+    template = args.file.read_text(encoding="utf-8")
+    Layout.from_template(template)
+    warehouse.templates.upsert(warehouse.templates.rows([(REPORT_TEMPLATE, template)]), ["name"])
+
+
 @_job("--database")
 def _refresh_catalog(warehouse: Warehouse, args: Args) -> None:
     """Tell the catalog about the partitions that jobs have added."""
@@ -179,11 +207,11 @@ def _compact(warehouse: Warehouse, _: Args) -> None:
     maintenance.compact_history(warehouse).groupBy().sum("rows_before", "rows_after").show()
 
 
-@_job("--table", "--connections")
-def _export_history(warehouse: Warehouse, args: Args) -> None:
-    """Append the history to the database whose JDBC URL is in PLAYTALLY_JDBC_URL."""
-    database = Database(warehouse.spark, os.environ["PLAYTALLY_JDBC_URL"], args.connections)
-    setup.export_history(warehouse.history.read(), database, args.table)
+@_job("source", "--table", "--connections")
+def _export_table(warehouse: Warehouse, args: Args) -> None:
+    """Append a core table to the database whose JDBC URL is in PLAYTALLY_JDBC_URL."""
+    source = core_tables(warehouse)[args.source]
+    setup.export_rows(source.read().select(*source.schema.fieldNames()), _database(warehouse, args), args.table)
 
 
 @_job("--landing", "--every")
@@ -240,6 +268,10 @@ def _arriving_plays(warehouse: Warehouse, args: Args) -> DataFrame:
     return warehouse.spark.readStream.schema(schemas.PLAYS).parquet(args.plays, recursiveFileLookup=True)
 
 
+def _database(warehouse: Warehouse, args: Args) -> Database:
+    return Database(warehouse.spark, os.environ["PLAYTALLY_JDBC_URL"], args.connections)
+
+
 def _mailing(warehouse: Warehouse, args: Args) -> Mailing:
     return Mailing.load(warehouse.templates.read(), args.sender, args.subject)
 

@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Left to itself, the decoder takes a string of over 20 million characters for malformed.
+MAX_TEXT_LENGTH = 2**31 - 1
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(MAX_TEXT_LENGTH),
     "columnNameOfCorruptRecord": "error",
 }
 _SEAL = "playtally: end of text"

@@ -23,7 +23,7 @@ from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
 from playtally.plans.ingest import daily_ingest
 from playtally.schemas import DEFAULT_USER, PLAY, REPORT_KEY
-from playtally.session import cut_lineage
+from playtally.session import cut_lineage, side_by_side
 from playtally.sources.warehouse import Warehouse
 
 
@@ -80,8 +80,12 @@ def queue_messages(reports: DataFrame, users: DataFrame, warehouse: Warehouse, m
     """
     reason = F.coalesce("reason", F.when(F.col("to_email").isNull(), "no_address"))
     addressed = cut_lineage(attach_email(screen_reports(reports), users).withColumn("reason", reason))
-    warehouse.rejected_reports.append_distinct(having(addressed, "reason"))
-    warehouse.outbox.append_new(build_outbox(addressed.where(F.col("reason").isNull()), mailing), REPORT_KEY)
+    messages = build_outbox(addressed.where(F.col("reason").isNull()), mailing)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.outbox.append_new(messages, REPORT_KEY),
+        lambda: warehouse.rejected_reports.append_distinct(having(addressed, "reason")),
+    )
 
 
 def backfill_weeks(history: DataFrame, warehouse: Warehouse, weeks: tuple[date, date] | None = None) -> None:

@@ -1,13 +1,14 @@
-"""Setting up a warehouse from existing data, and copying the history out to a relational database."""
+"""Setting up a warehouse from existing data, and copying its tables out to a relational database."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.constraints import too_long
 from playtally.operators.sets import union_batches
-from playtally.schemas import PLAY
+from playtally.session import side_by_side
 from playtally.sources.catalog import LIMITED_COLUMNS, core_tables, qualified_name, register_tables
 from playtally.sources.database import Database
 from playtally.sources.warehouse import Warehouse
@@ -25,12 +26,14 @@ def create_tables(sources: Mapping[str, DataFrame], warehouse: Warehouse, databa
     """
     tables = core_tables(warehouse)
     quarantines = {"users": warehouse.rejected_users, "templates": warehouse.rejected_templates}
-    for name, rows in sources.items():
-        if name in LIMITED_COLUMNS:
-            column = LIMITED_COLUMNS[name]
+
+    def fill(name: str, rows: DataFrame) -> None:
+        if column := LIMITED_COLUMNS.get(name):
             quarantines[name].fill(rows.where(too_long(column)).withColumn("reason", F.lit(f"{column}_too_long")))
             rows = rows.where(~too_long(column))
         tables[name].fill(rows)
+
+    side_by_side(warehouse.spark, *(partial(fill, name, rows) for name, rows in sources.items()))
     register_tables(warehouse, database)
     return union_batches(
         *(_census(warehouse.spark, database, name, table.schema.fieldNames()) for name, table in tables.items())
@@ -51,15 +54,15 @@ def _census(spark: SparkSession, database: str, name: str, columns: list[str]) -
     return spark.table(qualified_name(database, name)).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def export_history(history: DataFrame, database: Database, table: str) -> int:
-    """Append plays to a database table, check that it gained exactly that many rows and return the number.
+def export_rows(rows: DataFrame, database: Database, table: str) -> int:
+    """Append `rows` to a database table, check that it gained exactly that many and return the number.
 
     The check also catches a task that was run again after its transaction had gone through.
     """
-    plays = history.select(*PLAY)
-    database.append(plays.where(F.lit(False)), table)
-    held, sent = database.count(table), plays.count()
-    database.append(plays, table)
+    # Appending nothing creates the table if it is absent, so that it can be counted.
+    database.append(rows.where(F.lit(False)), table)
+    held, sent = database.count(table), rows.count()
+    database.append(rows, table)
     gained = database.count(table) - held
     if gained != sent:
         raise RowCountMismatch(f"{sent} rows were sent to {table}, but it gained {gained}")

@@ -2,10 +2,10 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reports import Mailing
-from playtally.session import new_work_folder
+from playtally.session import new_work_folder, side_by_side
 from playtally.sources.export import Export
 from playtally.sources.folders import Folder
 from playtally.sources.landing import write_pages
@@ -33,3 +33,11 @@ def landing_folder(export: Export, warehouse: Warehouse) -> str:
     if not (folder / "_SUCCESS").exists():
         write_pages(export.pages, folder.path)
     return folder.path
+
+
+def history_and_landing(export: Export, warehouse: Warehouse) -> tuple[DataFrame, str]:
+    """What a load starts from: the stored history, which begins as the export's, and the landing folder."""
+    history, landing = side_by_side(
+        export.spark, lambda: warehouse.history.fill(export.history).read(), lambda: landing_folder(export, warehouse)
+    )
+    return history, landing

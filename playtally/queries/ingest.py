@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.plays import having
 from playtally.plans import ingest
 from playtally.queries import sql_parts as sql
-from playtally.queries.defaults import landing_folder, workspace
+from playtally.queries.defaults import history_and_landing, landing_folder, workspace
 from playtally.schemas import PLAY
 from playtally.sources.landing import read_records
 
@@ -13,8 +13,8 @@ from playtally.sources.landing import read_records
 def daily_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the landed pages into the history, and return the plays that this added."""
     export, warehouse = workspace(spark, data_dir, root)
-    before = warehouse.history.fill(export.history).read()
-    ingest.daily_ingest(landing_folder(export, warehouse), export.users, warehouse)
+    before, landing = history_and_landing(export, warehouse)
+    ingest.daily_ingest(landing, export.users, warehouse)
     return warehouse.history.read_added(before).select(*PLAY)
 
 

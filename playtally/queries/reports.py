@@ -9,7 +9,7 @@ from playtally.functions.times import WEEK
 from playtally.operators import reports
 from playtally.plans import reporting
 from playtally.queries import sql_parts as sql
-from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, landing_folder, mailing, workspace
+from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, history_and_landing, mailing, workspace
 from playtally.schemas import REPORT_KEY
 from playtally.sources.export import Export
 from playtally.sources.warehouse import Warehouse
@@ -59,8 +59,8 @@ def ingest_then_report(
 ) -> DataFrame:
     """Load the landed pages and then report; return each user's added plays, report and whether it is queued."""
     export, warehouse = workspace(spark, data_dir, root)
-    before = warehouse.history.fill(export.history).read()
-    reporting.ingest_then_report(landing_folder(export, warehouse), export.users, warehouse, mailing(export), as_of)
+    before, landing = history_and_landing(export, warehouse)
+    reporting.ingest_then_report(landing, export.users, warehouse, mailing(export), as_of)
     added = warehouse.history.read_added(before).groupBy("user_id").count()
     outcome = _reports_with_messages(warehouse, as_of).join(added, "user_id", "left")
     queued = F.col("to_email").isNotNull().alias("queued")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.queries import sql_parts as sql
-from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, landing_folder, mailing, workspace
+from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, history_and_landing, mailing, workspace
 from playtally.schemas import PLAY, REPORT_KEY, SONG
 from playtally.sources.landing import stream_pages
 from playtally.streaming import charts, pipeline
@@ -14,9 +14,8 @@ from playtally.streaming import charts, pipeline
 def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the pages that have landed since the last run, and return the plays that this added."""
     export, warehouse = workspace(spark, data_dir, root)
-    before = warehouse.history.fill(export.history).read()
-    pages = stream_pages(spark, landing_folder(export, warehouse))
-    pipeline.stream_ingest(pages, lambda: export.users, warehouse).awaitTermination()
+    before, landing = history_and_landing(export, warehouse)
+    pipeline.stream_ingest(stream_pages(spark, landing), lambda: export.users, warehouse).awaitTermination()
     return warehouse.history.read_added(before).select(*PLAY)
 
 

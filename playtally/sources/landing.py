@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.strict_json import MAX_TEXT_LENGTH
 from playtally.schemas import PAGES, RECORDS, extended
 from playtally.sources.commits import own_staging
 
@@ -13,7 +14,8 @@ _WRITE = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_READ_PAGES = {"recursiveFileLookup": "true", "timeZone": "UTC", "columnNameOfCorruptRecord": "damaged_line"}
+_READ = {"timeZone": "UTC", "maxStringLen": MAX_TEXT_LENGTH}
+_READ_PAGES = {**_READ, "recursiveFileLookup": "true", "columnNameOfCorruptRecord": "damaged_line"}
 _PAGE_LINES = extended(PAGES, damaged_line="string")
 
 
@@ -43,7 +45,7 @@ def write_records(records: DataFrame, folder: str) -> None:
 
 def read_records(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Read flat records, one to a line or, with `multiline`, one JSON array to a file."""
-    return spark.read.schema(RECORDS).json(folder, multiLine=multiline, mode="FAILFAST")
+    return spark.read.schema(RECORDS).options(**_READ).json(folder, multiLine=multiline, mode="FAILFAST")
 
 
 def _as_pages(lines: DataFrame) -> DataFrame:

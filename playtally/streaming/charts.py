@@ -15,6 +15,7 @@ from playtally.operators.charts import (
     chart,
     sliding_counts,
     song_counts,
+    week_charts,
     week_counts,
     with_day_end,
 )
@@ -45,18 +46,18 @@ def stream_closed_weeks(
     a closed week changes no stored chart; `stream_week_counts` is the job that counts those too.
     """
     # A clock that runs ahead must not close weeks early.
-    past = having(plays, "user_id").where(F.col("played_at") <= F.current_timestamp()).select(*PLAY)
+    past = having(plays, "user_id").where(F.col("played_at") <= F.current_timestamp())
     # Event time is the end of the week, so a week is open or closed as a whole. The watermark starts at
     # the epoch, so weeks of reset clocks are put just after it.
-    ends_at = F.timestamp_micros(F.greatest(F.unix_date("week_end"), F.lit(1)) * micros(DAY))
-    dated = past.withColumn("week_end", week_end("played_at")).withColumn("ends_at", ends_at)
-    once = dated.withWatermark("ends_at", f"{grace_weeks + 1} weeks").dropDuplicates()
-    counts = artist_counts(once, ["ends_at", "week_end", "user_id"])
+    ends_at = F.timestamp_micros(F.greatest(F.unix_date(week_end("played_at")), F.lit(1)) * micros(DAY))
+    dated = past.withColumn("ends_at", ends_at)
+    # Unlike dropDuplicates on a stream, an aggregation collapses copies before its shuffle.
+    once = dated.withWatermark("ends_at", f"{grace_weeks + 1} weeks").groupBy("ends_at", *PLAY).count()
 
     def handle(closed: DataFrame, _: str) -> None:
-        warehouse.closed_weeks.replace(chart(closed, ["user_id", "week_end"], ARTIST))
+        warehouse.closed_weeks.replace(week_charts(closed))
 
-    return start(counts, handle, warehouse.checkpoint("closed_weeks"), every)
+    return start(once, handle, warehouse.checkpoint("closed_weeks"), every)
 
 
 def stream_top_artists(

@@ -6,8 +6,10 @@ import pytest
 
 from playtally.cli import main
 from playtally.sources.calls import ship_with_tasks
+from playtally.sources.catalog import core_tables
 from playtally.sources.database import Database
-from tests.support import SUNDAY, at, bag, play, report, rows, write_export
+from playtally.sources.warehouse import Warehouse
+from tests.support import SUNDAY, TEMPLATE, at, bag, play, report, rows, write_export
 
 ship_with_tasks(__name__)
 
@@ -70,16 +72,26 @@ def test_correcting_past_weeks(run, warehouse, export):
     assert rows(warehouse.week_charts.read(), "artist_name", "count") == bag(("Ana", 2), ("Cy", 1))
 
 
-def test_separate_steps_and_the_database(spark, run, warehouse, tmp_path, monkeypatch):
-    database = Database.embedded(spark, str(tmp_path / "db"))
-    monkeypatch.setenv("PLAYTALLY_JDBC_URL", database.url)
+def test_loading_in_separate_steps(spark, run, tmp_path):
     fetch_into(run, tmp_path / "landing")
     run("transform", "--landing", tmp_path / "landing", "--records", tmp_path / "records")
     run("load-records", "--records", tmp_path / "records")
     run("ingest", "--landing", tmp_path / "landing")
     run("refresh-catalog", "--database", tmp_path.name)
-    run("export-history")
-    assert database.count("history") == spark.table(f"{tmp_path.name}.play_history").count() == 4
+    assert spark.table(f"{tmp_path.name}.play_history").count() == 4
+
+
+def test_a_warehouse_moves_through_a_database_unchanged(spark, run, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setenv("PLAYTALLY_JDBC_URL", Database.embedded(spark, str(tmp_path / "db")).url)
+    (tmp_path / "new.html").write_text("New: " + TEMPLATE)
+    run("set-template", tmp_path / "new.html")
+    for name in core_tables(warehouse):
+        run("export-table", name, "--table", name)
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    main(["import-tables", "--warehouse", copy.root, "--tables", *core_tables(copy), "--connections", "2"], spark)
+    for original, imported in zip(core_tables(warehouse).values(), core_tables(copy).values()):
+        assert rows(imported.read()) == rows(original.read())
+    assert rows(copy.templates.read(), "template") == bag(("New: " + TEMPLATE,))
 
 
 def test_streams(run, warehouse, tmp_path):
@@ -89,6 +101,7 @@ def test_streams(run, warehouse, tmp_path):
     run("stream-week-counts", "--plays", warehouse.history.path)
     run("stream-top-artists", "--plays", warehouse.history.path, "--as-of", SUNDAY)
     run("stream-trailing-songs", "--plays", warehouse.history.path)
+    run("stream-closed-weeks", "--plays", warehouse.history.path)
     run("stream-outbox", *MAIL)
     assert rows(warehouse.fetch_state.read(), "user_id", "requests") == bag((1, 2))
     assert rows(warehouse.week_counts.read(), "artist_name", "count") == bag(("Ana", 1), ("Bo", 2))

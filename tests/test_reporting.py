@@ -1,4 +1,4 @@
-"""Charts, the Sunday job and the jobs on past weeks."""
+"""Charts, the Sunday job and the jobs on past weeks. Tokens and broken reports are made up for the tests."""
 
 import json
 from datetime import date

@@ -1,4 +1,4 @@
-"""Each stream is fed out of order in three runs, is stopped in the middle of one, and must still match the SQL."""
+"""Streams that are fed out of order, stopped and started again. Broken reports are made up for the tests."""
 
 import pyarrow.parquet as pq
 import pytest

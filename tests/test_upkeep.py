@@ -8,7 +8,7 @@ from playtally.operators.plays import trailing_window
 from playtally.plans import maintenance, setup
 from playtally.schemas import PLAY, PLAYS, REPORTS, TEMPLATES, USERS
 from playtally.sources.catalog import database_for, register_tables
-from playtally.sources.database import Database, bounds_of
+from playtally.sources.database import Database
 from playtally.sources.folders import Folder
 from tests.support import SUNDAY, bag, frame, play, rows, stopped_at, users
 
@@ -36,9 +36,9 @@ def test_a_second_set_up_neither_empties_nor_doubles(spark, warehouse):
 
 def test_plays_come_back_from_a_database_unchanged(spark, tmp_path):
     database, history = Database.embedded(spark, str(tmp_path / "db")), frame(spark, PLAYS, DISTINCT)
-    assert setup.export_history(history, database, "history") == len(DISTINCT)
+    assert setup.export_rows(history, database, "history") == len(DISTINCT)
     database.append(history.select(*reversed(PLAY)), "history")
-    stored = database.read("history", "played_at", bounds_of(history, "played_at"))
+    stored = database.read("history", "played_at")
     assert stored.rdd.getNumPartitions() == database.connections
     assert rows(stored) == bag(*DISTINCT * 2)
     assert trailing_window(stored, SUNDAY).count() == 6
@@ -47,7 +47,7 @@ def test_plays_come_back_from_a_database_unchanged(spark, tmp_path):
 def test_an_export_that_loses_rows_fails(spark):
     database = mock.Mock(count=mock.Mock(side_effect=[5, 8]))
     with pytest.raises(setup.RowCountMismatch):
-        setup.export_history(frame(spark, PLAYS, DISTINCT), database, "history")
+        setup.export_rows(frame(spark, PLAYS, DISTINCT), database, "history")
 
 
 @pytest.mark.parametrize("rename", [0, 2, 3])
