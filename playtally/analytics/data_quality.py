@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.names import spelling_key
+from playtally.functions.keys import spelling_key
 from playtally.functions.times import utc_date
 from playtally.operators.charts import CHART_LENGTH
 from playtally.operators.pages import sound_items

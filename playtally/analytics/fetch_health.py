@@ -19,7 +19,7 @@ _HOUR_MS = 3_600_000
 
 def ingest_funnel(pages: DataFrame) -> DataFrame:
     """For each day of fetching: its runs, its pages by state, and how many items were distinct plays."""
-    rows = flatten_plays(unnest_pages_and_items(parse_pages(pages).withColumn("n_items", F.size("items"))))
+    rows = flatten_plays(unnest_pages_and_items(parse_pages(pages).withColumn("n_items", F.array_size("items"))))
     is_page, is_sound = F.col("pos").isNull(), F.col("reason").isNull()
     # Each row keeps only what identifies its page, its refused item or its play, so repeats fall away.
     facts = rows.select(

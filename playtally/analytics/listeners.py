@@ -160,6 +160,5 @@ def similar_listeners(
     The figures of a reported pair are exact. With the default bands, a pair of similarity 0.5 is found
     98 times in 100, one of 0.6 is missed once in 7,000 times and one of 0.8 practically never.
     """
-    plays = having(history, "user_id", "name")
-    pairs = similar_sets(plays, "user_id", SONG, threshold, min_songs, bands, band_size)
+    pairs = similar_sets(having(history, "name"), SONG, threshold, min_songs, bands, band_size)
     return pairs.toDF("user_a", "user_b", "shared_songs", "similarity")

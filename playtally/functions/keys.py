@@ -1,4 +1,4 @@
-"""Keys under which differently written names and addresses meet."""
+"""Keys under which equal rows, and differently written names and addresses, meet."""
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,3 +22,8 @@ def spelling_key(name: Column) -> Column:
 def address_key(email: Column) -> Column:
     """`email` in lower case without spaces at either end."""
     return F.lower(F.trim(email))
+
+
+def row_hash(*names: str) -> Column:
+    """A 64-bit hash of the named columns. Spark's hashes skip nulls, so which are null is hashed too."""
+    return F.xxhash64(*names, *(F.col(name).isNull() for name in names))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.names import address_key
+from playtally.functions.keys import address_key
 from playtally.operators.constraints import too_long
 from playtally.operators.graphs import connected_components
 from playtally.operators.ranking import number_rows, top_k

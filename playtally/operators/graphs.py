@@ -11,6 +11,7 @@ from playtally.session import cut_lineage
 
 # The columns that hold a node's scores after the latest PageRank steps, newest first.
 _TRAIL = [f"score_{age}" for age in range(11)]
+_MAX_CHECKPOINTS = 100
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -72,14 +73,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     step = [(1 + damping * F.sum(F.col("share") * F.col(_TRAIL[0]))).alias(_TRAIL[0])]
     step += [F.max(F.when(own, F.col(newer))).alias(older) for newer, older in pairwise(_TRAIL)]
     trail, estimate = ids, F.lit(1.0)
-    while True:
+    for _ in range(_MAX_CHECKPOINTS):
         trail = trail.select("id", estimate.alias(_TRAIL[0]))
         for length in range(2, len(_TRAIL) + 1):
-            trail = flows.join(trail, "id").groupBy(F.col("to").alias("id")).agg(*step[:length])
+            # A hash join spares sorting all the edges at every step.
+            sent = flows.join(trail.hint("shuffle_hash"), "id")
+            trail = sent.groupBy(F.col("to").alias("id")).agg(*step[:length])
         trail = cut_lineage(trail)
         estimate, total, change = _extrapolate(trail)
         if 2 * change * damping / (1 - damping) <= tolerance * total:
             return numbered.join(trail.select("id", (estimate / total).alias("score")), "id").drop("id")
+    raise ArithmeticError(f"the scores did not settle to within {tolerance}")
 
 
 def _extrapolate(trail: DataFrame) -> tuple[Column, float, float]:

@@ -1,35 +1,34 @@
-"""Jaccard similarity between artists by their fans, and between sets of any size."""
+"""Jaccard similarity: of artists by their fans, and of users by sets of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import with_group_totals
+from playtally.functions.keys import row_hash
+from playtally.operators.skew import per_user, with_group_totals
 from playtally.session import cut_lineage
 
-_BANDS_PER_ROW = 8
 TILE = 1000
+_BANDS_PER_ROW = 8
 
 
-def jaccard(shared: Column | str, size_a: Column | str, size_b: Column | str) -> Column:
+def jaccard(shared: str, size_a: str, size_b: str) -> Column:
     """The members in both sets divided by the members in either."""
-    shared, size_a, size_b = (F.col(c) if isinstance(c, str) else c for c in (shared, size_a, size_b))
-    return shared / (size_a + size_b - shared)
+    return F.col(shared) / (F.col(size_a) + F.col(size_b) - F.col(shared))
 
 
 def fan_overlap(fans: DataFrame, min_shared: int = 1) -> DataFrame:
     """For artists with `min_shared` fans in common: artist_name, other_artist, shared_fans, similarity.
 
     `fans` holds distinct (user_id, artist_name) rows. What makes a fan must bound the artists of one
-    user, as a place in a chart or a share of the plays does; the work is then linear in the users.
+    user, as a place in a chart or a share of the plays does. The work is then linear in the users; an
+    artist's fans, who may be a third of all users, are only ever counted.
     """
     tastes = fans.groupBy("user_id").agg(F.sort_array(F.collect_list("artist_name")).alias("artists"))
+    each = tastes.select("artists", F.posexplode("artists").alias("place", "a"))
     later = F.slice("artists", F.col("place") + 2, F.size("artists"))
-    pairs = tastes.select("artists", F.posexplode("artists").alias("place", "a")).select(
-        "a", F.explode(later).alias("b")
-    )
-    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared_fans"))
+    shared = each.select("a", F.explode(later).alias("b")).groupBy("a", "b").agg(F.count("*").alias("shared_fans"))
     sizes = fans.groupBy("artist_name").count()
     scored = (
         shared.where(F.col("shared_fans") >= min_shared)
@@ -44,96 +43,77 @@ def fan_overlap(fans: DataFrame, min_shared: int = 1) -> DataFrame:
 
 
 def similar_sets(
-    rows: DataFrame,
-    owner: str,
-    member: Sequence[str],
-    threshold: float,
-    min_size: int,
-    bands: int,
-    band_size: int,
+    rows: DataFrame, member: Sequence[str], threshold: float, min_size: int, bands: int, band_size: int
 ) -> DataFrame:
-    """Pairs of owners `a` < `b` whose sets reach `threshold`, with exact `shared` and `similarity`.
+    """Users `a` < `b` whose sets of `member` values reach `threshold`, with exact `shared` and `similarity`.
 
     MinHash bands propose the pairs, and one of similarity s is proposed with probability
     1 - (1 - s ** band_size) ** bands. Every proposal is then counted on the members themselves. Sets
-    stay rows throughout, and owners of equal sets go through the search as one.
+    stay rows throughout, and users with equal sets go through the search as one.
     """
-    members = rows.select(F.col(owner).alias("owner"), F.struct(*member).alias("member")).distinct()
-    members = cut_lineage(members.withColumn("hash", F.xxhash64("member", _null_marks(member))))
-    owners = cut_lineage(_owners(members, min_size))
-    leaders = owners.where(F.col("owner") == F.col("leader")).select("owner", "size")
-
-    buckets = _band_buckets(members, bands, band_size).join(leaders, "owner")
-    proposed = _bucket_mates(cut_lineage(buckets), threshold)
+    held = rows.select("user_id", F.struct(*member).alias("member"))
+    member_hash = row_hash(*(f"member.{name}" for name in member))
+    # With each user's members in one place, signatures are complete before they are shuffled.
+    members = cut_lineage(per_user(held, lambda own: own.distinct()).withColumn("hash", member_hash))
+    users = cut_lineage(_with_leaders(members, min_size))
+    leaders = users.where(F.col("user_id") == F.col("leader")).select("user_id", "size")
+
+    buckets = cut_lineage(_band_buckets(members, leaders, bands, band_size))
     shared = (
-        proposed.join(members.select(F.col("owner").alias("a"), "member"), "a")
-        .join(members.select(F.col("owner").alias("b"), "member"), ["b", "member"])
+        _bucket_mates(buckets, threshold)
+        .join(members.select(F.col("user_id").alias("a"), "member"), "a")
+        .join(members.select(F.col("user_id").alias("b"), "member"), ["b", "member"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
     )
     scored = shared.select("a", "b", "shared", jaccard("shared", "size_a", "size_b").alias("similarity"))
-    equal = leaders.select("owner", "owner", "size", F.lit(1.0))
-
-    followers = owners.select("leader", "owner")
-    pairs = (
-        scored.where(F.col("similarity") >= threshold)
-        .union(equal)
-        .join(followers.toDF("a", "one"), "a")
-        .join(followers.toDF("b", "other"), "b")
-        .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
-    )
-    return pairs.select(
-        F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "shared", "similarity"
-    )
-
-
-def _null_marks(member: Sequence[str]) -> Column:
-    """Hash functions skip nulls, so which fields are null has to be hashed too."""
-    return F.struct(*(F.col("member")[name].isNull() for name in member))
+    equal = leaders.select("user_id", "user_id", "size", F.lit(1.0))
+    return _for_followers(scored.where(F.col("similarity") >= threshold).union(equal), users)
 
 
-def _owners(members: DataFrame, min_size: int) -> DataFrame:
-    """Each owner with the `size` of their set and its `leader`, the first owner of an equal set."""
-    sets = members.groupBy("owner").agg(
+def _with_leaders(members: DataFrame, min_size: int) -> DataFrame:
+    """Each user's set `size` and `leader`: the first user whose set has that size and 128-bit fingerprint."""
+    sets = members.groupBy("user_id").agg(
         F.count("*").alias("size"),
         F.bit_xor("hash").alias("print_1"),
         F.bit_xor(F.xxhash64("hash", "member")).alias("print_2"),
     )
     large = sets.where(F.col("size") >= min_size)
-    led = with_group_totals(large, ["size", "print_1", "print_2"], "owner", leader=(F.min, "owner"))
-    return led.select("owner", "size", "leader")
+    led = with_group_totals(large, ["size", "print_1", "print_2"], "user_id", leader=(F.min, "user_id"))
+    return led.select("user_id", "size", "leader")
 
 
-def _band_buckets(members: DataFrame, bands: int, band_size: int) -> DataFrame:
-    """One `bucket` for each owner and band. A row takes a few bands, which keeps generated code small."""
+def _band_buckets(members: DataFrame, leaders: DataFrame, bands: int, band_size: int) -> DataFrame:
+    """One `bucket` for each leader and band. A row takes a few bands, which keeps generated code small."""
     rows = members.withColumn("first_band", F.explode(F.lit(list(range(0, bands, _BANDS_PER_ROW)))))
+    minima = [F.min(F.xxhash64("seeded", F.lit(number))) for number in range(_BANDS_PER_ROW * band_size)]
+    buckets = (F.xxhash64(*minima[band::_BANDS_PER_ROW]) for band in range(_BANDS_PER_ROW))
     seeded = rows.withColumn("seeded", F.xxhash64("hash", "first_band"))
-
-    def bucket(band: int) -> Column:
-        return F.xxhash64(*(F.min(F.xxhash64("seeded", F.lit(band * band_size + i))) for i in range(band_size)))
-
-    signed = seeded.groupBy("owner", "first_band").agg(
-        F.array(*(bucket(band) for band in range(_BANDS_PER_ROW))).alias("buckets")
-    )
-    return signed.select("owner", F.explode(F.slice("buckets", 1, bands - F.col("first_band"))).alias("bucket"))
+    signed = seeded.groupBy("user_id", "first_band").agg(F.array(*buckets).alias("buckets"))
+    wanted = F.slice("buckets", 1, bands - F.col("first_band"))
+    return signed.join(leaders, "user_id").select("user_id", "size", F.explode(wanted).alias("bucket"))
 
 
 def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Owners who share a bucket and whose sizes allow `threshold`.
+    """Users who share a bucket and whose sizes allow `threshold`.
 
-    A crowded bucket is cut into tiles of about `TILE` owners, and each pair of tiles is its own join key.
+    A crowded bucket is cut into tiles of about `TILE` users, and each pair of tiles is its own join key.
     """
-    counted = with_group_totals(buckets, ["bucket"], "owner", crowd=(F.sum, F.lit(1)))
+    counted = with_group_totals(buckets, ["bucket"], "user_id", crowd=(F.sum, F.lit(1)))
     tiles = F.ceil(F.col("crowd") / TILE)
-    tiled = counted.where(F.col("crowd") > 1).select(
-        "bucket",
-        F.pmod(F.xxhash64("owner"), tiles),
-        F.explode(F.sequence(F.lit(0), tiles - 1)),
-        "owner",
-        "size",
-    )
+    own_tile, any_tile = F.pmod(F.xxhash64("user_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    tiled = cut_lineage(counted.where(F.col("crowd") > 1)).select("bucket", own_tile, any_tile, "user_id", "size")
     left = tiled.toDF("bucket", "tile_a", "tile_b", "a", "size_a")
     right = tiled.toDF("bucket", "tile_b", "tile_a", "b", "size_b")
     comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     mates = left.join(right, ["bucket", "tile_a", "tile_b"]).where((F.col("a") < F.col("b")) & comparable)
     return mates.select("a", "b", "size_a", "size_b").distinct()
+
+
+def _for_followers(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into the pairs of all users whom they stand for."""
+    followers = users.select("leader", "user_id")
+    named = pairs.join(followers.toDF("a", "one"), "a").join(followers.toDF("b", "other"), "b")
+    return named.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "shared", "similarity"
+    )

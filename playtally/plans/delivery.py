@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.schemas import REPORT_KEY
-from playtally.sources.calls import in_short_tasks
+from playtally.sources.calls import task_count
 from playtally.sources.mail_service import DEFERRED, MailService, Retries, send_messages
 from playtally.sources.table import Dates
 from playtally.sources.warehouse import Warehouse
@@ -26,7 +26,8 @@ def deliver_outbox(
     """
     outbox = warehouse.outbox.read(dates)
     waiting = _with_status(outbox, warehouse.receipts.read(dates)).where(F.col("outcome").isin(QUEUED, DEFERRED))
-    spread = in_short_tasks(waiting, REPORT_KEY, outbox.count(), messages_per_task)
+    # In ranges, a task has messages of one or two dates, and so writes one or two files of receipts.
+    spread = waiting.repartitionByRange(task_count(outbox, messages_per_task), "time_added", "user_id")
     warehouse.receipts.append_from_tasks(send_messages(spread, service, retries))
 
 

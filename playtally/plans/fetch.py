@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.pages import parse_pages
-from playtally.sources.calls import in_short_tasks
+from playtally.sources.calls import task_count
 from playtally.sources.commits import COMMIT_EACH_TASK
 from playtally.sources.folders import Folder
 from playtally.sources.landing import read_pages, write_pages
@@ -37,6 +37,6 @@ def fetch_pages(
     progress = users.join(landed.agg(F.collect_set(page).alias("landed")), "id", "left")
     unfinished = progress.where(F.col("landed").isNull() | (F.size("landed") < paging.slots))
 
-    spread = in_short_tasks(unfinished, ["id"], users.count(), users_per_task)
+    spread = unfinished.repartition(task_count(users, users_per_task), "id")
     write_pages(request_pages(spread, "landed", service, run_at, paging), folder.path, COMMIT_EACH_TASK)
     return read_pages(spark, folder.path)

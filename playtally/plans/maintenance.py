@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.keys import row_hash
 from playtally.operators.constraints import check_report_json, check_user_fk
 from playtally.operators.plays import dedup_plays
 from playtally.schemas import PLAY, extended
@@ -17,7 +18,7 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     """
     history = warehouse.history.prepare()
     # Hashes find the days to rewrite at a fraction of the shuffle; the rewrite compares whole rows.
-    copies = history.read().groupBy("play_date", "user_id", F.xxhash64(*PLAY)).count()
+    copies = history.read().groupBy("play_date", "user_id", row_hash(*PLAY)).count()
     before = cut_lineage(
         copies.groupBy("play_date", "user_id").agg(F.sum("count").alias("before"), F.max("count").alias("copies"))
     )

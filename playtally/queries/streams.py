@@ -69,11 +69,13 @@ def stream_closed_weeks(spark: SparkSession, data_dir: str, root: str | None = N
     """Store each user's final chart of every week but the newest and the one before, and return the charts."""
     export, warehouse = workspace(spark, data_dir, root)
     charts.stream_closed_weeks(export.stream("play_history"), warehouse).awaitTermination()
-    return warehouse.closed_weeks.read().select("user_id", "week_end", "rank", "artist_name", "count")
+    return warehouse.week_charts.read().select("user_id", "week_end", "rank", "artist_name", "count")
 
 
 STREAM_CLOSED_WEEKS_SQL = f"""
-WITH dated AS (SELECT *, {sql.WEEK_END} AS week_end FROM {sql.TIMED_PLAYS} WHERE played_at <= now()),
+WITH dated AS (
+    SELECT *, {sql.WEEK_END} AS week_end FROM play_history WHERE user_id IS NOT NULL AND played_at <= now()
+),
 closed AS (FROM dated WHERE week_end + 14 <= (SELECT max(week_end) FROM dated))
 {sql.artist_chart("closed", "user_id, week_end")}"""
 

@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,10 +16,9 @@ def ship_with_tasks(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
-def in_short_tasks(rows: DataFrame, key: Sequence[str], expected_rows: int, rows_per_task: int) -> DataFrame:
-    """Spread `rows` over all cores, in tasks small enough that losing one repeats few calls."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(expected_rows / rows_per_task)), *key)
+def task_count(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks for `rows` to use all cores, and for the loss of one task to repeat few calls."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
 
 
 def call_for_rows(

@@ -73,7 +73,6 @@ class Warehouse:
 
     # Results kept ready to serve.
     week_charts = _table("week_charts", extended(_RANKED_ARTISTS, week_end="date"), "week_end")
-    closed_weeks = _table("closed_weeks", extended(_RANKED_ARTISTS, week_end="date"), "week_end")
     current_charts = _table("current_charts", extended(_RANKED_ARTISTS, as_of="date"), "as_of")
     song_charts = _table("song_charts", extended(_SONG_COUNTS, as_of="date", rank="integer"))
     listener_sketches = _table(

@@ -15,7 +15,6 @@ from playtally.operators.charts import (
     chart,
     sliding_counts,
     song_counts,
-    week_charts,
     week_counts,
     with_day_end,
 )
@@ -31,7 +30,7 @@ def stream_week_counts(plays: DataFrame, warehouse: Warehouse, every: str | None
     add_up = partial(_add_up, by=["user_id", "week_end", *ARTIST])
 
     def handle(rows: DataFrame, batch: str) -> None:
-        fresh = first_arrivals(rows, warehouse.seen_plays, batch)
+        fresh = first_arrivals(rows.select(*PLAY), warehouse.seen_plays, batch)
         merge_once(week_counts(fresh), warehouse.week_counts, add_up, batch)
 
     return start(having(plays, "user_id", "played_at"), handle, warehouse.checkpoint("week_counts"), every)
@@ -40,24 +39,24 @@ def stream_week_counts(plays: DataFrame, warehouse: Warehouse, every: str | None
 def stream_closed_weeks(
     plays: DataFrame, warehouse: Warehouse, grace_weeks: int = 1, every: str | None = None
 ) -> StreamingQuery:
-    """Store each user's chart of distinct plays once, when a play shows that the week's grace has run out.
+    """Store each user's chart of a week once, when a play shows that the week's grace has run out.
 
-    Until then the week lives in Spark's state, and then the watermark clears it. A play that arrives for
-    a closed week changes no stored chart; `stream_week_counts` is the job that counts those too.
+    Until then the week's counts live in Spark's state, and then the watermark clears them. A play that
+    arrives for a closed week changes no stored chart; a backfill of that week counts it.
     """
     # A clock that runs ahead must not close weeks early.
     past = having(plays, "user_id").where(F.col("played_at") <= F.current_timestamp())
     # Event time is the end of the week, so a week is open or closed as a whole. The watermark starts at
     # the epoch, so weeks of reset clocks are put just after it.
     ends_at = F.timestamp_micros(F.greatest(F.unix_date(week_end("played_at")), F.lit(1)) * micros(DAY))
-    dated = past.withColumn("ends_at", ends_at)
-    # Unlike dropDuplicates on a stream, an aggregation collapses copies before its shuffle.
-    once = dated.withWatermark("ends_at", f"{grace_weeks + 1} weeks").groupBy("ends_at", *PLAY).count()
+    dated = past.withColumns({"ends_at": ends_at, "week_end": week_end("played_at")})
+    watched = dated.withWatermark("ends_at", f"{grace_weeks + 1} weeks")
 
     def handle(closed: DataFrame, _: str) -> None:
-        warehouse.closed_weeks.replace(week_charts(closed))
+        warehouse.week_charts.replace(chart(closed, ["user_id", "week_end"], ARTIST))
 
-    return start(once, handle, warehouse.checkpoint("closed_weeks"), every)
+    counts = artist_counts(watched, ["ends_at", "week_end", "user_id"])
+    return start(counts, handle, warehouse.checkpoint("closed_weeks"), every)
 
 
 def stream_top_artists(

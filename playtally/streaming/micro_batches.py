@@ -37,10 +37,9 @@ def start(
 
 
 def first_arrivals(rows: DataFrame, seen: Table, batch: str) -> DataFrame:
-    """Record `rows` in `seen` and return, once each, those that no other batch has brought."""
-    arrived = cut_lineage(rows)
-    dates = seen.prepare().dates_of(arrived)
-    seen.append(missing_from(seen.read(dates), arrived, rows.columns).withColumn("batch", F.lit(batch)))
+    """Record `rows`, which are read twice, in `seen`; return, once each, those that no other batch has brought."""
+    dates = seen.prepare().dates_of(rows)
+    seen.append(missing_from(seen.read(dates), rows, rows.columns).withColumn("batch", F.lit(batch)))
     return seen.read(dates).where(F.col("batch") == batch).select(*rows.columns)
 
 

@@ -12,6 +12,7 @@ from playtally.operators.pages import parse_pages
 from playtally.operators.reports import Mailing
 from playtally.plans.ingest import load_pages
 from playtally.plans.reporting import queue_messages
+from playtally.session import cut_lineage
 from playtally.sources.warehouse import Warehouse
 from playtally.streaming.micro_batches import first_arrivals, merge_once, start
 
@@ -48,7 +49,7 @@ def stream_fetch_state(pages: DataFrame, warehouse: Warehouse, every: str | None
     """Keep one row for each user: requests, failures, the last request and the newest play fetched."""
 
     def handle(rows: DataFrame, batch: str) -> None:
-        requests = first_arrivals(_summarise_pages(rows), warehouse.seen_requests, batch)
+        requests = first_arrivals(cut_lineage(_summarise_pages(rows)), warehouse.seen_requests, batch)
         states = requests.select(
             "user_id",
             F.lit(1).alias("requests"),

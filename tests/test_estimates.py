@@ -6,13 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from playtally.functions.times import DAY, WEEK
 from playtally.queries import catalogue, estimates, listeners
 from playtally.schemas import SONG
 from tests.awkward_export import write_awkward_export
 from tests.support import bag, duck, play, rows, write_export
 
 CUT = pd.Timestamp(estimates.TRAINING_CUT, tz="UTC")
-WEEK = pd.Timedelta(days=7)
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +30,17 @@ def export(request):
     return request.getfixturevalue(request.param)
 
 
-def plays_in(export, condition="true", distinct="DISTINCT"):
-    query = f"SELECT {distinct} * FROM play_history WHERE user_id IS NOT NULL AND played_at IS NOT NULL AND {condition}"
-    plays = duck(export).sql(query).df()
-    return plays.assign(played_at=plays.played_at.dt.tz_convert("UTC"))
+def history_of(export):
+    return pd.read_parquet(f"{export}/play_history.parquet")
+
+
+def plays_in(export):
+    """The distinct plays that have a user and a time."""
+    return history_of(export).dropna(subset=["user_id", "played_at"]).drop_duplicates().astype({"user_id": int})
+
+
+def credited(plays):
+    return plays[plays.artist_name.fillna("") != ""]
 
 
 def scores(warehouse):
@@ -41,15 +48,12 @@ def scores(warehouse):
 
 
 def test_artist_reach(spark, export):
-    exact = duck(export).sql("""
-        WITH days AS (
-            SELECT artist_name, make_timestamp(epoch_us(played_at))::DATE AS day, user_id FROM play_history
-            WHERE user_id IS NOT NULL AND played_at IS NOT NULL AND artist_name <> '')
-        SELECT this.artist_name, this.day, n_rows, count(DISTINCT user_id)
-        FROM (SELECT artist_name, day, count(*) AS n_rows FROM days GROUP BY ALL) this
-        JOIN days ON days.artist_name = this.artist_name AND days.day BETWEEN this.day - 6 AND this.day
-        GROUP BY ALL""")
-    truth = {row[:3]: row[3] for row in exact.fetchall()}
+    plays = credited(history_of(export).dropna(subset=["user_id", "played_at"]))
+    heard = plays.groupby(["artist_name", plays.played_at.dt.date]).user_id.agg(list).to_dict()
+    truth = {
+        (artist, day, len(users)): len({fan for back in range(7) for fan in heard.get((artist, day - back * DAY), ())})
+        for (artist, day), users in heard.items()
+    }
     found = {row[:3]: row[3] for row in rows(estimates.approx_artist_reach(spark, export))}
     assert found.keys() == truth.keys()
     assert all(abs(found[key] - true) <= max(1, 0.05 * true) for key, true in truth.items())
@@ -97,10 +101,9 @@ def test_play_quantiles(spark, export):
 
 
 def test_similar_listeners(spark, export):
-    held = duck(export).sql(f"""
-        SELECT user_id, list(DISTINCT ({", ".join(SONG)})) FROM play_history
-        WHERE user_id IS NOT NULL AND name IS NOT NULL GROUP BY ALL ORDER BY user_id""")
-    songs = {user: set(found) for user, found in held.fetchall() if len(found) >= 10}
+    titled = history_of(export).dropna(subset=["name"]).groupby("user_id")
+    held = {user: set(plays[list(SONG)].itertuples(index=False)) for user, plays in titled}
+    songs = {user: found for user, found in held.items() if len(found) >= 10}
     overlaps = ((a, b, len(songs[a] & songs[b])) for a, b in combinations(songs, 2))
     exact = {(a, b, both, both / (len(songs[a]) + len(songs[b]) - both)) for a, b, both in overlaps}
     similar = {pair for pair in exact if pair[3] >= 0.5}
@@ -110,7 +113,7 @@ def test_similar_listeners(spark, export):
 
 
 def test_artist_flow_rank(spark, export):
-    plays = plays_in(export, "artist_name <> ''").sort_values(["user_id", "played_at", "artist_name"])
+    plays = credited(plays_in(export)).sort_values(["user_id", "played_at", "artist_name"])
     plays["artist"], names = pd.factorize(plays.artist_name)
     after = plays.groupby("user_id")[["played_at", "artist"]].shift(-1)
     moved = (after.played_at - plays.played_at <= pd.Timedelta(minutes=30)) & (after.artist != plays.artist)
@@ -129,7 +132,7 @@ def test_artist_flow_rank(spark, export):
 
 
 def test_recommendations_beat_popularity(spark, typical, warehouse):
-    plays = plays_in(typical, "artist_name <> ''")
+    plays = credited(plays_in(typical))
     known, later = (set(zip(part.user_id, part.artist_name)) for _, part in plays.groupby(plays.played_at > CUT))
     fans = pd.Series([artist for _, artist in known]).value_counts()
     popular = sorted(fans.index, key=lambda artist: (-fans[artist], artist))
@@ -177,7 +180,7 @@ def test_idle_listeners_are_told_from_active_ones(spark, typical, warehouse):
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, typical, warehouse):
-    plays = plays_in(typical, "artist_name <> ''")
+    plays = credited(plays_in(typical))
     result = estimates.forecast_artist_plays(spark, typical, warehouse.root).toPandas().set_index("artist_name")
     last, coming = (
         plays.artist_name[plays.played_at.between(start, start + WEEK, inclusive="right")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions import times
 from playtally.functions.html import Layout, TemplateError, render_html
-from playtally.functions.names import address_key, spelling_key
+from playtally.functions.keys import address_key, spelling_key
 from playtally.functions.reports import report_from_json, report_to_json
 from playtally.functions.strict_json import is_strict_json
 from playtally.schemas import columns

@@ -172,7 +172,14 @@ def test_similar_sets_with_many_equal_sets_and_crowded_buckets(spark, monkeypatc
     members = [(owner, *member) for owner, held in sets.items() for member in held] * 2
     overlap = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(61), 2)}
 
-    table = frame(spark, columns(owner="long", title="string", artist="string"), members)
-    result = similarity.similar_sets(table, "owner", ["title", "artist"], 0.5, 10, bands=60, band_size=4)
+    table = frame(spark, columns(user_id="long", title="string", artist="string"), members)
+    result = similarity.similar_sets(table, ["title", "artist"], 0.5, 10, bands=60, band_size=4)
     similar = [(*pair, both, both / either) for pair, (both, either) in overlap.items() if 2 * both >= either]
     assert rows(result) == bag(*similar)
+
+
+def test_nearly_all_pairs_right_at_the_threshold_are_found(spark):
+    members = [(user, 100 * (user // 2) + 5 * (user % 2) + n) for user in range(1000) for n in range(15)]
+    found = rows(similarity.similar_sets(frame(spark, KEYED, members), ["value"], 0.5, 10, bands=64, band_size=4))
+    assert set(found) <= {(user, user + 1, 10, 0.5) for user in range(0, 1000, 2)}
+    assert len(found) >= 480

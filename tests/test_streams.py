@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.plans.reporting import backfill_weeks
 from playtally.queries import streams as expected
 from playtally.queries.defaults import RUN_DATE, mailing
 from playtally.schemas import PAGES, PLAY, PLAYS, REPORTS
@@ -131,13 +132,15 @@ def test_a_week_takes_late_plays_until_it_is_closed(spark, warehouse, tmp_path):
     stream = spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in"))
     arrivals = [
         (["2024-01-28", "2024-02-04", "2999-01-01"], bag()),
-        (["2024-01-28", "2024-01-21 00:01", "2024-02-04 00:01"], bag((SUNDAY, 2))),
+        (["2024-01-21 00:01", "2024-02-04 00:01"], bag((SUNDAY, 2))),
         (["2024-01-27"], bag((SUNDAY, 2))),
     ]
     for number, (times, closed) in enumerate(arrivals):
         write_file(tmp_path / f"in/{number}.parquet", PLAYS, [play(time=time) for time in times])
         charts.stream_closed_weeks(stream, warehouse).awaitTermination()
-        assert rows(warehouse.closed_weeks.read(), "week_end", "count") == closed
+        assert rows(warehouse.week_charts.read(), "week_end", "count") == closed
+    backfill_weeks(spark.read.parquet(str(tmp_path / "in")), warehouse, (SUNDAY, SUNDAY))
+    assert rows(warehouse.week_charts.read(), "week_end", "count") == bag((SUNDAY, 3))
 
 
 @pytest.mark.parametrize("time", ["0001-01-01 00:00:01", "9999-12-31 23:59:59"])
