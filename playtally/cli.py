@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job, for a scheduler to call."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -65,6 +66,7 @@ _OPTIONS = {
         "help": "their names in the database",
     },
     "--connections": {"type": int, "default": Database.connections, "help": "most connections at once"},
+    "--files-per-batch": {"type": int, "default": 10_000, "help": "most files that one batch takes"},
     "--every": {"help": "keep running at this interval, like '5 minutes'; else end once caught up"},
 }
 
@@ -214,17 +216,17 @@ def _export_table(warehouse: Warehouse, args: Args) -> None:
     setup.export_rows(source.read().select(*source.schema.fieldNames()), _database(warehouse, args), args.table)
 
 
-@_job("--landing", "--every")
+@_job("--landing", "--files-per-batch", "--every")
 def _stream_ingest(warehouse: Warehouse, args: Args) -> None:
     """Load pages as they land."""
-    pages = stream_pages(warehouse.spark, args.landing)
+    pages = stream_pages(warehouse.spark, args.landing, args.files_per_batch)
     pipeline.stream_ingest(pages, warehouse.users.read, warehouse, args.every).awaitTermination()
 
 
-@_job("--landing", "--every")
+@_job("--landing", "--files-per-batch", "--every")
 def _stream_fetch_state(warehouse: Warehouse, args: Args) -> None:
     """Track each user's requests, failures and newest play as pages land."""
-    pages = stream_pages(warehouse.spark, args.landing)
+    pages = stream_pages(warehouse.spark, args.landing, args.files_per_batch)
     pipeline.stream_fetch_state(pages, warehouse, args.every).awaitTermination()
 
 
@@ -235,26 +237,26 @@ def _stream_outbox(warehouse: Warehouse, args: Args) -> None:
     pipeline.stream_outbox(reports, warehouse.users.read, warehouse, mailing, args.every).awaitTermination()
 
 
-@_job("--plays", "--every")
+@_job("--plays", "--files-per-batch", "--every")
 def _stream_week_counts(warehouse: Warehouse, args: Args) -> None:
     """Keep each user's artist counts for every week."""
     charts.stream_week_counts(_arriving_plays(warehouse, args), warehouse, args.every).awaitTermination()
 
 
-@_job("--plays", "--every")
+@_job("--plays", "--files-per-batch", "--every")
 def _stream_closed_weeks(warehouse: Warehouse, args: Args) -> None:
     """Store each user's chart of a week once that week is closed."""
     charts.stream_closed_weeks(_arriving_plays(warehouse, args), warehouse, every=args.every).awaitTermination()
 
 
-@_job("--plays", "--as-of", "--every")
+@_job("--plays", "--as-of", "--files-per-batch", "--every")
 def _stream_top_artists(warehouse: Warehouse, args: Args) -> None:
     """Keep every user's current artist chart."""
     plays = _arriving_plays(warehouse, args)
     charts.stream_top_artists(plays, warehouse, args.as_of, args.every).awaitTermination()
 
 
-@_job("--plays", "--every")
+@_job("--plays", "--files-per-batch", "--every")
 def _stream_trailing_songs(warehouse: Warehouse, args: Args) -> None:
     """Keep the seven-day song chart of every day."""
     charts.stream_trailing_songs(_arriving_plays(warehouse, args), warehouse, every=args.every).awaitTermination()
@@ -265,7 +267,8 @@ def _parquet(warehouse: Warehouse, schema: StructType, path: str) -> DataFrame:
 
 
 def _arriving_plays(warehouse: Warehouse, args: Args) -> DataFrame:
-    return warehouse.spark.readStream.schema(schemas.PLAYS).parquet(args.plays, recursiveFileLookup=True)
+    reader = warehouse.spark.readStream.schema(schemas.PLAYS).option("maxFilesPerTrigger", args.files_per_batch)
+    return reader.parquet(args.plays, recursiveFileLookup=True)
 
 
 def _database(warehouse: Warehouse, args: Args) -> Database:
@@ -277,7 +280,11 @@ def _mailing(warehouse: Warehouse, args: Args) -> Mailing:
 
 
 def _run_query(spark: SparkSession, args: Args) -> None:
-    result = all_queries()[args.name](spark, args.export)
+    query = all_queries()[args.name]
+    given = {name: value for name in ("as_of", "cut", "root") if (value := getattr(args, name))}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
+    result = query(spark, args.export, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -292,9 +299,12 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in ("--warehouse", *options):
             command.add_argument(option, **_OPTIONS[option])
-    query = commands.add_parser("query", help="Run one named query on an export.")
+    query = commands.add_parser("query", help="Run one named query on an export or a warehouse.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--export", **_OPTIONS["--export"])
+    query.add_argument("--as-of", **_DATE, help="run date, for a query that has one")
+    query.add_argument("--cut", **_DATE, help="a model learns from the plays up to this midnight")
+    query.add_argument("--root", help="warehouse for what the query writes; a new one if left out")
     query.add_argument("--output", help="new folder for the whole result; else its first rows are shown")
     return parser
 

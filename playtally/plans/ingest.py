@@ -15,20 +15,19 @@ from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
 
 
-def daily_ingest(landing: str, users: DataFrame, warehouse: Warehouse) -> None:
-    """Load the pages in a landing folder into the history, storing each play once."""
-    load_pages(read_pages(warehouse.spark, landing), users, warehouse)
+def daily_ingest(landing: str, users: DataFrame, warehouse: Warehouse, target: Table | None = None) -> None:
+    """Load the pages in a landing folder into `target`, by default the warehouse's history, each play once."""
+    load_pages(read_pages(warehouse.spark, landing), users, target or warehouse.history, warehouse.rejected_items)
 
 
-def load_pages(pages: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
-    """Add the plays on `pages` that the history lacks.
+def load_pages(pages: DataFrame, users: DataFrame, history: Table, quarantine: Table) -> None:
+    """Add the plays on `pages` that `history` lacks, creating it if absent.
 
     Only the days that the pages touch are compared. As the history itself says what is left to do, the
     load can be repeated, or stopped anywhere and started again.
     """
-    history = warehouse.history.prepare()
-    plays = _accept(_screen_for_load(pages, users), warehouse.rejected_items)
-    history.append(new_plays(plays, history.read(history.dates_of(plays))))
+    plays = _accept(_screen_for_load(pages, users), quarantine)
+    history.append(new_plays(plays, history.prepare().read(history.dates_of(plays))))
 
 
 def daily_ingest_append(landing: str, users: DataFrame, warehouse: Warehouse) -> None:

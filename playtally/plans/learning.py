@@ -15,7 +15,7 @@ from playtally.models.idleness import area_under_roc, predict_idle
 from playtally.models.recommendations import Recommender, count_hits
 from playtally.models.segments import daily_profiles, find_segments
 from playtally.operators.plays import played_between
-from playtally.session import cut_lineage
+from playtally.session import cut_lineage, side_by_side
 from playtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,9 +24,11 @@ log = logging.getLogger(__name__)
 def recommend_artists(history: DataFrame, warehouse: Warehouse, cut: date, k: int = 10) -> DataFrame:
     """Suggest `k` unplayed artists to each user; record their hits and those of plain popularity."""
     model = Recommender.fit(played_between(history, None, cut))
-    suggestions = cut_lineage(model.suggest(k))
     later = played_between(history, cut, None)
-    hits, baseline_hits = count_hits(suggestions, later), count_hits(model.suggest_popular(k), later)
+    suggestions, baseline_hits = side_by_side(
+        warehouse.spark, lambda: cut_lineage(model.suggest(k)), lambda: count_hits(model.suggest_popular(k), later)
+    )
+    hits = count_hits(suggestions, later)
     _record(warehouse, "recommend_artists", cut, hits=hits, baseline_hits=baseline_hits)
     return suggestions
 

@@ -81,7 +81,7 @@ NEW_PLAYS_SQL = f"FROM ({UNION_BATCHES_SQL}) EXCEPT SELECT {sql.PLAY_COLUMNS} FR
 
 def trailing_window(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The stored plays that the reports of `as_of` count."""
-    return plays.trailing_window(Export(spark, data_dir).history, as_of)
+    return plays.trailing_window(Export(spark, data_dir).history, as_of).select(*PLAY)
 
 
 TRAILING_WINDOW_SQL = f"SELECT {sql.PLAY_COLUMNS} FROM play_history WHERE {sql.IN_WINDOW}"

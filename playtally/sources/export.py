@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import schemas
+from playtally.sources.catalog import core_tables
 from playtally.sources.folders import Folder
+from playtally.sources.table import Table
+from playtally.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "play_history": schemas.PLAYS,
@@ -22,18 +25,27 @@ _BYTES_PER_CORE = 2 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Export:
-    """Read-only access to the tables in `folder`."""
+    """Read-only access to the tables in `folder`. A warehouse serves as an export of its core tables."""
 
     spark: SparkSession
     folder: str
 
     def read(self, name: str) -> DataFrame:
+        if table := self._in_warehouse(name):
+            return table.read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
+        if table := self._in_warehouse(name):
+            return table.stream()
         # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
         return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def _in_warehouse(self, name: str) -> Table | None:
+        table = core_tables(Warehouse(self.spark, self.folder)).get(name)
+        exported = Folder(self.spark, f"{self.folder}/{name}.parquet").exists()
+        return table if table and not exported and Folder(self.spark, table.path).exists() else None
+
     def for_decoding(self, name: str, streaming: bool = False) -> DataFrame:
         """A table of JSON texts, spread over all cores if it is too small for its splits to fill them.
 
@@ -41,8 +53,8 @@ class Export:
         """
         rows = self.stream(name) if streaming else self.read(name)
         cores = self.spark.sparkContext.defaultParallelism
-        small = Folder(self.spark, f"{self.folder}/{name}.parquet").size() < cores * _BYTES_PER_CORE
-        return rows.repartition(cores) if small else rows
+        files = Folder(self.spark, f"{self.folder}/{name}.parquet")
+        return rows.repartition(cores) if files.exists() and files.size() < cores * _BYTES_PER_CORE else rows
 
     @property
     def history(self) -> DataFrame:

@@ -14,6 +14,8 @@ _WRITE = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# Pages repeat each other and compress well. A compressed file cannot be split, so files are kept small.
+_WRITE_PAGES = {**_WRITE, "compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 20_000}
 _READ = {"timeZone": "UTC", "maxStringLen": MAX_TEXT_LENGTH}
 _READ_PAGES = {**_READ, "recursiveFileLookup": "true", "columnNameOfCorruptRecord": "damaged_line"}
 _PAGE_LINES = extended(PAGES, damaged_line="string")
@@ -21,12 +23,12 @@ _PAGE_LINES = extended(PAGES, damaged_line="string")
 
 def write_pages(pages: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> None:
     """Add response pages to a landing folder."""
-    writer = pages.select(*PAGES.fieldNames()).write.options(**_WRITE, **own_staging(), **(options or {}))
+    writer = pages.select(*PAGES.fieldNames()).write.options(**_WRITE_PAGES, **own_staging(), **(options or {}))
     writer.json(folder, mode="append")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages in `folder` and its subfolders."""
+    """The pages in `folder` and its subfolders, whose files may be plain or compressed."""
     return _as_pages(spark.read.schema(_PAGE_LINES).options(**_READ_PAGES).json(folder))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.sets import missing_from
+from playtally.operators.skew import narrowed
 from playtally.session import cut_lineage
 from playtally.sources.table import Dates, Table
 
@@ -37,9 +38,10 @@ def start(
 
 
 def first_arrivals(rows: DataFrame, seen: Table, batch: str) -> DataFrame:
-    """Record `rows`, which are read twice, in `seen`; return, once each, those that no other batch has brought."""
+    """Record `rows` in `seen` and return, once each, those that no other batch has brought."""
     dates = seen.prepare().dates_of(rows)
-    seen.append(missing_from(seen.read(dates), rows, rows.columns).withColumn("batch", F.lit(batch)))
+    earlier = seen.read() if seen.is_blank() else narrowed(seen.read(dates), rows.select("user_id"))
+    seen.append(missing_from(earlier, rows, rows.columns).withColumn("batch", F.lit(batch)))
     return seen.read(dates).where(F.col("batch") == batch).select(*rows.columns)
 
 

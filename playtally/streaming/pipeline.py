@@ -29,7 +29,7 @@ def stream_ingest(
     """Load pages into the history as they land. Loading twice adds nothing, so neither does a replay."""
 
     def handle(rows: DataFrame, _: str) -> None:
-        load_pages(rows, users(), warehouse)
+        load_pages(rows, users(), warehouse.history, warehouse.rejected_items)
 
     return start(pages, handle, warehouse.checkpoint("ingest"), every)
 

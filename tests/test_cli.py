@@ -98,7 +98,7 @@ def test_streams(run, warehouse, tmp_path):
     fetch_into(run, tmp_path / "landing")
     run("stream-ingest", "--landing", tmp_path / "landing")
     run("stream-fetch-state", "--landing", tmp_path / "landing")
-    run("stream-week-counts", "--plays", warehouse.history.path)
+    run("stream-week-counts", "--plays", warehouse.history.path, "--files-per-batch", 1)
     run("stream-top-artists", "--plays", warehouse.history.path, "--as-of", SUNDAY)
     run("stream-trailing-songs", "--plays", warehouse.history.path)
     run("stream-closed-weeks", "--plays", warehouse.history.path)
@@ -109,6 +109,15 @@ def test_streams(run, warehouse, tmp_path):
     assert (SUNDAY, 2, "Bo") in rows(warehouse.song_charts.read(), "as_of", "rank", "artist_name")
 
 
+def test_a_query_reads_a_warehouse_at_a_given_date(spark, run, warehouse, tmp_path):
+    for as_of, chart in [("2024-01-30", bag(("Ana", 2))), ("2024-01-31", bag())]:
+        output = str(tmp_path / as_of)
+        main(["query", "top_artists", "--export", warehouse.root, "--as-of", as_of, "--output", output], spark)
+        assert rows(spark.read.parquet(output)) == chart
+    with pytest.raises(SystemExit, match="takes no as_of"):
+        main(["query", "song_counts", "--export", warehouse.root, "--as-of", "2024-01-30"], spark)
+
+
 def test_a_named_query_is_shown_or_written(spark, export, tmp_path, capsys):
     main(["query", "top_artists", "--export", export], spark)
     main(["query", "top_artists", "--export", export, "--output", f"{tmp_path}/out"], spark)

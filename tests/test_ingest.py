@@ -1,6 +1,7 @@
 """The transform and load steps. The pages, broken ones included, are made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -77,6 +78,12 @@ def test_a_load_stopped_between_its_writes_is_finished_by_the_next(spark, wareho
     assert rejects(warehouse) == REJECTS
 
 
+def test_a_load_can_go_to_another_table(spark, warehouse, landing, tmp_path):
+    target = replace(warehouse.history, path=str(tmp_path / "elsewhere"))
+    ingest.daily_ingest(landing, users(spark, 1, 2), warehouse, target)
+    assert rows(target.read(), *PLAY) == bag(*PLAY_ROWS) and warehouse.history.is_blank()
+
+
 def test_an_empty_landing_folder_writes_no_files(spark, warehouse, tmp_path):
     (tmp_path / "nothing").mkdir()
     ingest.daily_ingest(str(tmp_path / "nothing"), users(spark, 1), warehouse)

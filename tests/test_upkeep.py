@@ -35,7 +35,7 @@ def test_a_second_set_up_neither_empties_nor_doubles(spark, warehouse):
 
 
 def test_plays_come_back_from_a_database_unchanged(spark, tmp_path):
-    database, history = Database.embedded(spark, str(tmp_path / "db")), frame(spark, PLAYS, DISTINCT)
+    database, history = Database.embedded(spark, (tmp_path / "db").as_uri()), frame(spark, PLAYS, DISTINCT)
     assert setup.export_rows(history, database, "history") == len(DISTINCT)
     database.append(history.select(*reversed(PLAY)), "history")
     stored = database.read("history", "played_at")
