@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.keys import row_hash
+from playtally.operators.ranking import number_rows
 from playtally.operators.skew import per_user, with_group_totals
 from playtally.session import cut_lineage
 
+# The most users in a bucket that is not split.
+CROWD = 32
+# About how many users of a bucket one join key has on either side.
 TILE = 1000
+
 _BANDS_PER_ROW = 8
 
 
@@ -58,7 +63,13 @@ def similar_sets(
     users = cut_lineage(_with_leaders(members, min_size))
     leaders = users.where(F.col("user_id") == F.col("leader")).select("user_id", "size")
 
-    buckets = cut_lineage(_band_buckets(members, leaders, bands, band_size))
+    signed = cut_lineage(_band_buckets(members, leaders, bands, band_size))
+    buckets = _shared_buckets(signed.withColumn("seeks", F.lit(True)))
+    crowded = buckets.where(F.col("crowd") > CROWD)
+    if not crowded.isEmpty():
+        split = _shared_buckets(_split_by_rare_members(crowded, members, threshold))
+        buckets = buckets.where(F.col("crowd") <= CROWD).unionByName(split)
+
     shared = (
         _bucket_mates(buckets, threshold)
         .join(members.select(F.col("user_id").alias("a"), "member"), "a")
@@ -94,19 +105,48 @@ def _band_buckets(members: DataFrame, leaders: DataFrame, bands: int, band_size:
     return signed.join(leaders, "user_id").select("user_id", "size", F.explode(wanted).alias("bucket"))
 
 
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries of buckets in which a user who `seeks` a partner has company, with the counts of both."""
+    counts = {"crowd": (F.sum, F.lit(1)), "seekers": (F.sum, F.col("seeks").cast("int"))}
+    counted = with_group_totals(entries, ["bucket"], "user_id", **counts)
+    return cut_lineage(counted.where((F.col("crowd") > 1) & (F.col("seekers") > 0)))
+
+
+def _split_by_rare_members(crowded: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Split crowded buckets into one for each rare member, which parts no pair that reaches `threshold`.
+
+    A bucket is crowded by members that everybody has, such as a hit playlist. But with members ordered
+    rarest first, two similar sets share one so early that enough of both is left to make up their
+    overlap: the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+    (2008). More has to be left of the smaller set, which is the one that `seeks`.
+    """
+    held = members.select("user_id", "hash").join(crowded.select("user_id"), "user_id", "left_semi")
+    rated = with_group_totals(held, ["hash"], "user_id", holders=(F.sum, F.lit(1)))
+    placed = number_rows(rated, ["user_id"], ["holders", "hash"], "rarity").join(crowded, "user_id")
+    share_left = (F.col("size") - F.col("rarity") + 1) / F.col("size") + 1e-9
+    return placed.where(share_left >= threshold).select(
+        F.xxhash64("bucket", "hash").alias("bucket"),
+        "user_id",
+        "size",
+        (share_left >= 2 * threshold / (1 + threshold)).alias("seeks"),
+    )
+
+
 def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Users who share a bucket and whose sizes allow `threshold`.
+    """Each seeker `a` with the users `b` in its bucket whose sets are larger, yet small enough for `threshold`.
 
-    A crowded bucket is cut into tiles of about `TILE` users, and each pair of tiles is its own join key.
+    Both sides of a bucket are cut into tiles, and each pair of tiles is its own join key.
     """
-    counted = with_group_totals(buckets, ["bucket"], "user_id", crowd=(F.sum, F.lit(1)))
-    tiles = F.ceil(F.col("crowd") / TILE)
-    own_tile, any_tile = F.pmod(F.xxhash64("user_id"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    tiled = cut_lineage(counted.where(F.col("crowd") > 1)).select("bucket", own_tile, any_tile, "user_id", "size")
-    left = tiled.toDF("bucket", "tile_a", "tile_b", "a", "size_a")
-    right = tiled.toDF("bucket", "tile_b", "tile_a", "b", "size_b")
-    comparable = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    mates = left.join(right, ["bucket", "tile_a", "tile_b"]).where((F.col("a") < F.col("b")) & comparable)
+
+    def tiled(entries: DataFrame, own_side: str, other_side: str) -> DataFrame:
+        own_tile = F.pmod(F.xxhash64("user_id"), F.ceil(F.col(own_side) / TILE))
+        other_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other_side) / TILE) - 1))
+        return entries.select("bucket", own_tile, other_tile, "user_id", "size")
+
+    left = tiled(buckets.where("seeks"), "seekers", "crowd").toDF("bucket", "tile_a", "tile_b", "a", "size_a")
+    right = tiled(buckets, "crowd", "seekers").toDF("bucket", "tile_b", "tile_a", "b", "size_b")
+    fitting = (F.array("size_a", "a") < F.array("size_b", "b")) & (F.col("size_a") / F.col("size_b") >= threshold)
+    mates = left.join(right, ["bucket", "tile_a", "tile_b"]).where(fitting)
     return mates.select("a", "b", "size_a", "size_b").distinct()
 
 

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -162,7 +163,9 @@ def test_page_rank_reaches_the_fixed_point_with_dead_ends_and_closed_loops(spark
     assert sum(abs(scores[node] - exact[node]) for node in range(size)) < 1e-8
 
 
-def test_similar_sets_with_many_equal_sets_and_crowded_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [2, 100])
+def test_similar_sets_with_many_equal_sets_and_crowded_buckets(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     monkeypatch.setattr(similarity, "TILE", 3)
     random = Random(4)
     choices = [20] * 20 + [22] * 15 + [999] * 25
@@ -178,6 +181,25 @@ def test_similar_sets_with_many_equal_sets_and_crowded_buckets(spark, monkeypatc
     assert rows(result) == bag(*similar)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.6])
+def test_splitting_buckets_loses_no_pair(spark, monkeypatch, threshold):
+    random = Random(5)
+    members = [(user, n) for user in range(150) for n in random.sample(range(24), random.randrange(6, 22))]
+    table = frame(spark, KEYED, members)
+    found = []
+    for crowd in (1, 1000):
+        monkeypatch.setattr(similarity, "CROWD", crowd)
+        found.append(rows(similarity.similar_sets(table, ["value"], threshold, 1, bands=16, band_size=4)))
+    assert found[0] == found[1] and any(pair[3] == threshold for pair in found[0])
+
+
+def test_a_playlist_that_everybody_has_proposes_few_pairs(spark):
+    members = [(user, n if n < 16 else 100 * (user + 1) + n) for user in range(1500) for n in range(30)]
+    with mock.patch.object(similarity, "_bucket_mates", wraps=similarity._bucket_mates) as mates:
+        assert similarity.similar_sets(frame(spark, KEYED, members), ["value"], 0.5, 10, 64, 4).isEmpty()
+    assert similarity._bucket_mates(*mates.call_args.args).count() <= 64 * similarity.CROWD**2 / 2
+
+
 def test_nearly_all_pairs_right_at_the_threshold_are_found(spark):
     members = [(user, 100 * (user // 2) + 5 * (user % 2) + n) for user in range(1000) for n in range(15)]
     found = rows(similarity.similar_sets(frame(spark, KEYED, members), ["value"], 0.5, 10, bands=64, band_size=4))
