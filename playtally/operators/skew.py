@@ -14,6 +14,7 @@ Step = Callable[[DataFrame], DataFrame]
 SALTS = 1024
 MAX_BROADCAST_KEYS = 2_000_000
 HOT_KEYS = 10_000
+ROWS_PER_SALT = 256
 
 # A user with fewer rows than the first figure is never heavy, and one with more than the second always is.
 HEAVY_ROWS = (2_000, 2_000_000)
@@ -58,6 +59,38 @@ def with_group_totals(rows: DataFrame, by: Sequence[str], spread: str, **totals:
     return salted.join(whole, [*by, "salt"]).drop("salt")
 
 
+def salt_for_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread: str, rows_per_salt: int = ROWS_PER_SALT
+) -> tuple[DataFrame, DataFrame]:
+    """Give both tables a `salt`, such that a join on `keys` and `salt` equals the join on `keys` alone.
+
+    A key with more than `rows_per_salt` of `rows` is dealt over up to `SALTS` salts by `spread`, a column
+    that varies within it, and its rows of `other` are repeated for each. Only the `HOT_KEYS` largest
+    keys are broadcast for this; any further key holds less than one in `HOT_KEYS` of the rows. `rows` is
+    read a second time to count its keys, so store it first if it is costly.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > rows_per_salt)
+    width = F.least(F.ceil(F.col("key_rows") / rows_per_salt), F.lit(SALTS)).alias("salts")
+    hot = F.broadcast(sizes.orderBy(F.desc("key_rows"), *keys).limit(HOT_KEYS).select(*keys, width))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread), salts))
+    repeated = other.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("salts"), repeated.drop("salts")
+
+
+def split_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner or left join in which no key, however many of `rows` it holds, falls to a single task."""
+    dealt, repeated = salt_for_join(rows, other, keys, spread, rows_per_salt)
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
+
+
 def narrowed(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Spare a later shuffle the rows whose key is not in `keys`, which has that one column.
 
