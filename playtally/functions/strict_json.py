@@ -1,48 +1,62 @@
 """JSON decoding that accepts RFC 8259 and nothing else."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Left to itself, the decoder takes a string of over 20 million characters for malformed.
+# Left to itself, the decoder takes a string of over 20 million characters, a number of over 1,000 digits and
+# nesting over 1,000 deep for malformed.
 MAX_TEXT_LENGTH = 2**31 - 1
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(MAX_TEXT_LENGTH),
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(MAX_TEXT_LENGTH)),
     "columnNameOfCorruptRecord": "error",
 }
-_SEAL = "playtally: end of text"
 
 
 def from_strict_json(text: Column, data_type: str) -> Column:
-    """Decode `text` as `data_type`; null unless all of it is one well-formed value of that type."""
-    return _boxed(text, data_type)[0]
+    """Decode `text` as `data_type`; null unless all of it is one well-formed value of that type.
 
+    `from_json` stops after the first value and overlooks whatever follows it. So the text is decoded
+    inside an envelope, whose seal comes next after the first value only if the text holds nothing more.
+    The seal is the text's own SHA-256, which a text cannot contain.
+    """
 
-def is_strict_json(text: Column) -> Column:
-    """Whether `text` is exactly one well-formed JSON value of any shape."""
-    return _boxed(text, "STRING").isNotNull()
+    def decode(seal: Column) -> Column:
+        envelope = F.concat(F.lit('{"parts":{"text":['), text, F.lit('],"'), seal, F.lit('":[]}}'))
+        decoded = F.from_json(envelope, f"parts MAP<STRING, ARRAY<{data_type}>>, error STRING", _STRICT)
+        return _using(decoded, lambda found: unwrap(found, seal))
 
+    def unwrap(found: Column, seal: Column) -> Column:
+        values = found["parts"]["text"]
+        sealed = F.map_keys(found["parts"]) == F.array(F.lit("text"), seal)
+        return F.when(found["error"].isNull() & sealed & (F.size(values) == 1), values[0])
 
-def to_full_json(value: Column) -> Column:
-    """Compact JSON in which null members are written out."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    return _using(F.sha2(text, 256), decode)
 
 
-def _boxed(text: Column, data_type: str) -> Column:
-    """The decoded value in an array of one, which tells a JSON `null` from a failure.
+def is_strict_json(text: Column) -> Column:
+    """Whether `text` is exactly one well-formed JSON value of any shape.
 
-    `from_json` stops after the first value and overlooks whatever follows it. So the text is decoded
-    inside an envelope, whose seal comes next after the first value only if the text holds nothing more.
+    Nothing else is well-formed both inside an array and as the value of a member, since each goes on and
+    ends in a way that the other does not allow. The decoder only skips over the text, however deep it is.
     """
-    envelope = F.concat(F.lit('{"parts":{"text":['), text, F.lit('],"' + _SEAL + '":[]}}'))
-    decoded = F.from_json(envelope, f"parts MAP<STRING, ARRAY<{data_type}>>, error STRING", _STRICT)
 
-    def unwrap(found: Column) -> Column:
-        values = found["parts"]["text"]
-        sealed = F.map_keys(found["parts"]) == F.lit(["text", _SEAL])
-        return F.when(found["error"].isNull() & sealed & (F.size(values) == 1), values)
+    def fits(opening: str, closing: str) -> Column:
+        envelope = F.concat(F.lit(opening), text, F.lit(closing))
+        return F.from_json(envelope, "unused INT, error STRING", _STRICT)["error"].isNull()
+
+    return text.isNotNull() & fits('{"text":[', "]}") & fits('{"text":', "}")
+
+
+def to_full_json(value: Column) -> Column:
+    """Compact JSON in which null members are written out."""
+    return F.to_json(value, {"ignoreNullFields": "false"})
+
 
-    # Going through a lambda decodes once, however often `unwrap` looks at the result.
-    return F.transform(F.array(decoded), unwrap)[0]
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Going through a lambda computes `value` once, however often `use` looks at it."""
+    return F.transform(F.array(value), use)[0]

@@ -68,6 +68,14 @@ def test_only_one_whole_json_value_is_well_formed(spark):
     assert evaluate(spark, is_strict_json, good + bad) == [True] * len(good) + [False] * len(bad)
 
 
+def test_no_text_can_close_the_envelope_and_none_is_too_deep_or_long(spark):
+    forged = [f'{report(A=1)}],"{seal}":[]}}}} junk' for seal in ("playtally: end of text", "0" * 64)]
+    forged += ["1]} junk", "1} junk", '1,"x":2', "]}", "}"]
+    extreme = ["[" * 50_000 + "]" * 50_000, "1" * 50_000, '{"a":' * 2000 + "1" + "}" * 2000]
+    assert evaluate(spark, is_strict_json, forged + extreme) == [False] * len(forged) + [True] * len(extreme)
+    assert set(evaluate(spark, report_from_json, forged + extreme)) == {None}
+
+
 _VALUES = st.recursive(
     st.none() | st.integers() | st.text('a"\\]}é', max_size=3),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from(["text", "parts", "error"]), inner),
