@@ -1,18 +1,22 @@
 """Graph algorithms over edge tables. Each pass is stored in the shared folder, so plans stay short."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import with_group_totals
+from playtally.operators.skew import SALTS, look_up, with_group_totals
 from playtally.session import cut_lineage
 
 # The columns that hold a node's scores after the latest PageRank steps, newest first.
 _TRAIL = [f"score_{age}" for age in range(11)]
 _MAX_CHECKPOINTS = 100
 
+# A node with more edges out than this is a hub, whose edges are dealt over several tasks.
+HUB_EDGES = 20_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each `node` its `component`, the smallest node it is connected to, and `component_size`.
@@ -53,6 +57,56 @@ def _only_stars(links: DataFrame) -> bool:
     return around.where((F.col("least") < F.col("centre")) & (F.col("n") > 1)).isEmpty()
 
 
+def sender(flows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins a table of nodes (id, ...) to the stored `flows` (id, to, ...) that leave them.
+
+    The edges of hubs are salted once, here, and a hub's row is repeated for each of its salts. A hash
+    join spares sorting all the edges at every step.
+    """
+    salts = F.least(F.ceil(F.count("*") / HUB_EDGES), F.lit(SALTS)).alias("salts")
+    hubs = cut_lineage(flows.groupBy("id").agg(salts).where(F.col("salts") > 1))
+    if hubs.isEmpty():
+        return lambda nodes: flows.join(nodes.hint("shuffle_hash"), "id")
+    width = F.coalesce("salts", F.lit(1))
+    salted = look_up(flows, hubs, ["id"], "to", "left").withColumn("salt", F.pmod(F.xxhash64("to"), width))
+    salted = cut_lineage(salted.drop("salts"))
+
+    def send(nodes: DataFrame) -> DataFrame:
+        copies = nodes.join(hubs, "id", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), width - 1)))
+        return salted.join(copies.hint("shuffle_hash"), ["id", "salt"]).drop("salt", "salts")
+
+    return send
+
+
+def communities(edges: DataFrame, passes: int = 4) -> DataFrame:
+    """Give each `id` at an end of `edges` (a, b, weight) a `community`, by label propagation over all edges.
+
+    In each pass a node joins the neighbouring community to which it has the most weight beyond what
+    chance would give (Barber and Clark, 2009), or stays if there is none. In the first it may only follow
+    a smaller id, so that two nodes do not merely swap. Weights are whole numbers, and ids are not null.
+    """
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("id", "to"), "weight")
+    nodes = cut_lineage(both_ways.groupBy("id").agg(F.sum("weight").alias("degree")))
+    (total,) = nodes.agg(F.sum("degree")).first()
+    # A loop without weight brings each node its own degree and community.
+    send = sender(cut_lineage(both_ways.union(nodes.select("id", "id", F.lit(0)))))
+
+    state, own = nodes.withColumns({"community": F.col("id"), "volume": F.col("degree")}), F.col("is_own")
+    for done in range(passes):
+        if done:
+            state = with_group_totals(state, ["community"], "id", volume=(F.sum, "degree"))
+        offers = send(state).groupBy("to", "community", "volume").agg(
+            F.sum("weight").alias("weight"), F.bool_or(F.col("id") == F.col("to")).alias("is_own")
+        )
+        offers = look_up(offers.withColumnRenamed("to", "id"), nodes, ["id"], "community")
+        rest = F.col("volume") - F.when(own, F.col("degree")).otherwise(0)
+        gain = F.greatest(F.col("weight") - F.col("degree") / total * rest, F.lit(0.0))
+        allowed = offers if done else offers.where(F.col("community") <= F.col("id"))
+        best = F.min_by("community", F.struct(-gain, ~own, "community"))
+        state = cut_lineage(allowed.groupBy("id", "degree").agg(best.alias("community")))
+    return state.select("id", "community")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Add to each `node` its PageRank `score`; the errors of all scores add up to less than `tolerance`.
 
@@ -65,9 +119,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if numbered.isEmpty():
         return nodes.withColumn("score", F.lit(0.0))
     ids = numbered.select("node", "id")
-    links = edges.join(ids.toDF("source", "id"), "source").join(ids.toDF("target", "to"), "target")
+    links = look_up(edges, ids.toDF("source", "id"), ["source"], "target")
+    links = look_up(links, ids.toDF("target", "to"), ["target"], "source")
     # A loop without weight keeps every node in the sums, and carries its earlier scores along.
-    flows = cut_lineage(links.select("id", "to", "share").union(ids.select("id", "id", F.lit(0.0))))
+    send = sender(cut_lineage(links.select("id", "to", "share").union(ids.select("id", "id", F.lit(0.0)))))
 
     own = F.col("id") == F.col("to")
     step = [(1 + damping * F.sum(F.col("share") * F.col(_TRAIL[0]))).alias(_TRAIL[0])]
@@ -76,9 +131,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     for _ in range(_MAX_CHECKPOINTS):
         trail = trail.select("id", estimate.alias(_TRAIL[0]))
         for length in range(2, len(_TRAIL) + 1):
-            # A hash join spares sorting all the edges at every step.
-            sent = flows.join(trail.hint("shuffle_hash"), "id")
-            trail = sent.groupBy(F.col("to").alias("id")).agg(*step[:length])
+            trail = send(trail).groupBy(F.col("to").alias("id")).agg(*step[:length])
         trail = cut_lineage(trail)
         estimate, total, change = _extrapolate(trail)
         if 2 * change * damping / (1 - damping) <= tolerance * total:

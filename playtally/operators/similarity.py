@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from playtally.functions.keys import row_hash
 from playtally.operators.ranking import number_rows
-from playtally.operators.skew import per_user, with_group_totals
+from playtally.operators.skew import per_user, split_join, with_group_totals
 from playtally.session import cut_lineage
 
 # The most users in a bucket that is not split.
 CROWD = 32
 # About how many users of a bucket one join key has on either side.
-TILE = 1000
+TILE = 250
+# About how many of one user's members meet that user's candidates in one task.
+MEMBERS_PER_TASK = 10_000
 
 _BANDS_PER_ROW = 8
 
@@ -70,9 +72,9 @@ def similar_sets(
         split = _shared_buckets(_split_by_rare_members(crowded, members, threshold))
         buckets = buckets.where(F.col("crowd") <= CROWD).unionByName(split)
 
+    of_a = members.select(F.col("user_id").alias("a"), "member", "hash")
     shared = (
-        _bucket_mates(buckets, threshold)
-        .join(members.select(F.col("user_id").alias("a"), "member"), "a")
+        split_join(of_a, _bucket_mates(buckets, threshold), ["a"], "hash", rows_per_salt=MEMBERS_PER_TASK)
         .join(members.select(F.col("user_id").alias("b"), "member"), ["b", "member"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
@@ -83,15 +85,16 @@ def similar_sets(
 
 
 def _with_leaders(members: DataFrame, min_size: int) -> DataFrame:
-    """Each user's set `size` and `leader`: the first user whose set has that size and 128-bit fingerprint."""
+    """Each user's set `size`, the number of `equals` with that size and 128-bit fingerprint, and their `leader`."""
     sets = members.groupBy("user_id").agg(
         F.count("*").alias("size"),
         F.bit_xor("hash").alias("print_1"),
         F.bit_xor(F.xxhash64("hash", "member")).alias("print_2"),
     )
     large = sets.where(F.col("size") >= min_size)
-    led = with_group_totals(large, ["size", "print_1", "print_2"], "user_id", leader=(F.min, "user_id"))
-    return led.select("user_id", "size", "leader")
+    totals = {"leader": (F.min, "user_id"), "equals": (F.sum, F.lit(1))}
+    led = with_group_totals(large, ["size", "print_1", "print_2"], "user_id", **totals)
+    return led.select("user_id", "size", *totals)
 
 
 def _band_buckets(members: DataFrame, leaders: DataFrame, bands: int, band_size: int) -> DataFrame:
@@ -151,9 +154,18 @@ def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _for_followers(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """Turn pairs of leaders into the pairs of all users whom they stand for."""
-    followers = users.select("leader", "user_id")
-    named = pairs.join(followers.toDF("a", "one"), "a").join(followers.toDF("b", "other"), "b")
+    """Turn pairs of leaders into the pairs of all users whom they stand for.
+
+    A leader's followers are cut into tiles, and a row stands for a pair of tiles until it has been dealt
+    out. The number of tasks is stated, since Spark would gather such few rows into one, however many they make.
+    """
+    tile = F.pmod(F.xxhash64("user_id"), F.ceil(F.col("equals") / TILE)).alias("tile")
+    tiles = cut_lineage(users.groupBy("leader", tile).agg(F.collect_list("user_id").alias("followers")))
+    of_a = pairs.join(tiles.toDF("a", "tile_a", "ones"), "a")
+    tile_pairs = of_a.join(tiles.toDF("b", "tile_b", "others"), "b")
+    tasks = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = tile_pairs.repartition(tasks, "a", "b", "tile_a", "tile_b")
+    named = dealt.withColumn("one", F.explode("ones")).withColumn("other", F.explode("others"))
     return named.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "shared", "similarity"
     )

@@ -13,6 +13,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 SALTS = 1024
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 256
 
@@ -70,12 +71,12 @@ def salt_for_join(
     read a second time to count its keys, so store it first if it is costly.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > rows_per_salt)
-    width = F.least(F.ceil(F.col("key_rows") / rows_per_salt), F.lit(SALTS)).alias("salts")
+    width = F.least(F.ceil(F.col("key_rows") / rows_per_salt), F.lit(SALTS)).alias("key_salts")
     hot = F.broadcast(sizes.orderBy(F.desc("key_rows"), *keys).limit(HOT_KEYS).select(*keys, width))
-    salts = F.coalesce("salts", F.lit(1))
+    salts = F.coalesce("key_salts", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").withColumn("salt", F.pmod(F.xxhash64(spread), salts))
     repeated = other.join(hot, list(keys), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("salts"), repeated.drop("salts")
+    return dealt.drop("key_salts"), repeated.drop("key_salts")
 
 
 def split_join(
@@ -91,6 +92,13 @@ def split_join(
     return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
+    """Join a stored `table` of short rows: by broadcast if a count shows that they are few, else by `split_join`."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return split_join(rows, table, keys, spread, how)
+
+
 def narrowed(rows: DataFrame, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Spare a later shuffle the rows whose key is not in `keys`, which has that one column.
 

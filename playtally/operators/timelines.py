@@ -12,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.keys import row_hash
 from playtally.functions.times import HOUR, floor_div, micros, time_slice
 from playtally.operators.plays import dedup_plays, having
 from playtally.operators.ranking import number_rows
-from playtally.operators.skew import HOT_KEYS, per_user
+from playtally.operators.skew import HOT_KEYS, per_user, split_join
+from playtally.schemas import PLAY
 
 # The longest pause within continuous listening.
 SESSION_GAP = timedelta(minutes=30)
@@ -72,7 +74,10 @@ def sessions(plays: DataFrame, totals: Sequence[Column], gap: timedelta = SESSIO
     def among_slices(rows: DataFrame) -> DataFrame:
         part = time_slice("played_at", gap).alias("slice")
         slices = rows.groupBy("user_id", part).agg(F.min("played_at").alias("first"), F.max("played_at").alias("last"))
-        placed = dedup_plays(rows).select("*", part).join(with_start(slices, "first", "last"), ["user_id", "slice"])
+        # After a reset clock, any number of plays share one slice.
+        plays = dedup_plays(rows).select("*", part, row_hash(*PLAY).alias("play"))
+        starts = with_start(slices, "first", "last")
+        placed = split_join(plays, starts, ["user_id", "slice"], "play", rows_per_salt=MAX_SLICE_ROWS)
         return placed.groupBy("user_id", "started_at").agg(*totals)
 
     return per_user(having(plays, "played_at"), among_plays, among_slices)

@@ -147,7 +147,9 @@ def test_components_of_chains_stars_and_tangles(spark):
 
 
 @pytest.mark.parametrize("links", [0, 150])
-def test_page_rank_reaches_the_fixed_point_with_dead_ends_and_closed_loops(spark, links):
+@pytest.mark.parametrize("hub_edges", [2, 1000])
+def test_page_rank_reaches_the_fixed_point_with_dead_ends_and_closed_loops(spark, monkeypatch, links, hub_edges):
+    monkeypatch.setattr(graphs, "HUB_EDGES", hub_edges)
     random, size = Random(3), 60
     flow = np.zeros((size, size))
     for _ in range(links):
@@ -205,3 +207,36 @@ def test_nearly_all_pairs_right_at_the_threshold_are_found(spark):
     found = rows(similarity.similar_sets(frame(spark, KEYED, members), ["value"], 0.5, 10, bands=64, band_size=4))
     assert set(found) <= {(user, user + 1, 10, 0.5) for user in range(0, 1000, 2)}
     assert len(found) >= 480
+
+
+def rows_by_task(result):
+    return [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_the_pairs_of_many_equal_sets_come_from_several_tasks(spark):
+    members = frame(spark, KEYED, [(user, value) for user in range(2000) for value in range(10)])
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        sizes = rows_by_task(similarity.similar_sets(members, ["value"], 0.5, 10, bands=8, band_size=4))
+    assert sum(sizes) == 1_999_000 and max(sizes) < sum(sizes) / 2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_split_join_equals_the_plain_join_and_spreads_its_hot_key(spark, many_tasks, how):
+    many = frame(spark, KEYED, [(1 if n % 10 else n % 7 or None, n) for n in range(20_000)])
+    few = frame(spark, columns(user_id="long", label="string"), [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")])
+    joined = skew.split_join(many, few, ["user_id"], "value", how)
+    assert rows(joined) == rows(many.join(few, "user_id", how))
+    assert max(rows_by_task(joined)) < joined.count() / 2
+
+
+def test_the_edges_of_a_hub_are_spread(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(graphs, "HUB_EDGES", 100)
+    send = graphs.sender(spark.range(5000).select(F.lit(0).alias("id"), F.col("id").alias("to")))
+    sizes = rows_by_task(send(spark.range(3)))
+    assert sum(sizes) == 5000 and max(sizes) < 2500
+
+
+def test_two_cliques_with_a_bridge_are_two_communities(spark):
+    edges = [(a, b, 5) for clique in ([1, 3, 5, 7], [2, 4, 6, 8]) for a, b in combinations(clique, 2)] + [(7, 8, 1)]
+    found = rows(graphs.communities(frame(spark, columns(a="long", b="long", weight="long"), edges)))
+    assert found == bag(*((node, 2 - node % 2) for node in range(1, 9)))
