@@ -1,4 +1,4 @@
-"""Each artist's plays in the coming week, as a smoothed and scaled mean of the weeks before."""
+"""Each artist's plays in the coming week, as a smoothed and scaled mean of all the weeks before."""
 
 from datetime import date
 from itertools import product
@@ -12,7 +12,7 @@ from playtally.operators.plays import credited, dedup_plays, having, played_betw
 from playtally.session import cut_lineage
 
 # The settings that are tried: the weight of a week against the one after it, and the factor on the mean.
-_DECAYS = (0.0, 0.3, 0.5, 0.7, 0.85, 1.0)
+_DECAYS = (0.1, 0.3, 0.5, 0.7, 0.85, 0.95)
 _SCALES = (0.8, 0.85, 0.9, 0.95, 1.0, 1.05, 1.1)
 
 
@@ -21,35 +21,44 @@ def countable_plays(history: DataFrame) -> DataFrame:
     return dedup_plays(credited(having(history, "user_id", "played_at")))
 
 
-def forecast_plays(history: DataFrame, cut: date, memory_weeks: int = 8, trial_weeks: int = 2) -> DataFrame:
+def forecast_plays(history: DataFrame, cut: date, trial_weeks: int = 2) -> DataFrame:
     """For each artist with a play by midnight of `cut`: `last_week_plays` and the next week's `forecast`.
 
-    The setting is the one with the least absolute error in forecasting the last `trial_weeks` weeks
-    before the cut. All settings are tried in one pass over the artists.
+    Every week counts, with a weight that decays with its age. The setting is the one with the least
+    absolute error in forecasting the last `trial_weeks` weeks before the cut, each from all weeks before it.
     """
-    span = memory_weeks + trial_weeks
-    weeks_back = floor_div(F.datediff(F.lit(cut), day_end("played_at")), 7)
-    plays = countable_plays(played_between(history, None, cut)).withColumn("weeks_back", weeks_back)
-    counts = (F.count_if(F.col("weeks_back") == week).alias(f"week_{week}") for week in range(span))
-    series = cut_lineage(plays.groupBy(*ARTIST).agg(*counts))
+    weeks_back = floor_div(F.datediff(F.lit(cut), day_end("played_at")), 7).alias("weeks_back")
+    counts = countable_plays(played_between(history, None, cut)).groupBy(*ARTIST, weeks_back).count()
+    # An artist has at most one entry for each week of the calendar. Their order fixes the order of adding.
+    weeks = F.sort_array(F.collect_list(F.struct("weeks_back", "count")))
+    series = cut_lineage(counts.groupBy(*ARTIST).agg(weeks.alias("weeks")))
     # Weeks in which nobody played lie before the service began or were not loaded; they say nothing.
-    totals = series.agg(*(F.sum(f"week_{week}") for week in range(span))).first()
-    known = [week for week, total in enumerate(totals) if total]
+    known = sorted(week for (week,) in series.select(F.explode("weeks.weeks_back")).distinct().collect())
 
-    def estimate(target: int, decay: Column, scale: Column) -> Column:
-        earlier = [week for week in known if target < week <= target + memory_weeks]
+    def plays_in(target: int) -> Column:
+        return F.zeroifnull(F.map_from_entries("weeks")[target])
+
+    def mean_before(target: int, decay: float) -> Column:
+        earlier = [week for week in known if week > target]
         if not earlier:
             return F.lit(0.0)
-        weights = {f"week_{week}": F.pow(decay, age) for age, week in enumerate(earlier)}
-        return scale * sum(F.col(name) * weight for name, weight in weights.items()) / sum(weights.values())
+        total = F.aggregate(
+            F.filter("weeks", lambda week: week["weeks_back"] > target),
+            F.lit(0.0),
+            lambda so_far, week: so_far + week["count"] * F.pow(decay, week["weeks_back"] - earlier[0]),
+        )
+        return total / sum(decay ** (week - earlier[0]) for week in earlier)
 
-    settings = [F.struct(F.lit(d).alias("decay"), F.lit(s).alias("scale")) for d, s in product(_DECAYS, _SCALES)]
-    error = sum(F.abs(estimate(w, F.col("decay"), F.col("scale")) - F.col(f"week_{w}")) for w in range(trial_weeks))
-    trials = series.select("*", F.inline(F.array(*settings))).groupBy("decay", "scale").agg(F.sum(error).alias("error"))
-    best = trials.orderBy(F.bround("error", 3), F.abs(F.col("scale") - 1), F.desc("decay")).first()
+    trials = (
+        F.struct(F.lit(decay).alias("decay"), mean_before(week, decay).alias("mean"), plays_in(week).alias("actual"))
+        for decay, week in product(_DECAYS, range(trial_weeks))
+    )
+    scaled = series.select(F.inline(F.array(*trials))).withColumn("scale", F.explode(F.lit(list(_SCALES))))
+    errors = scaled.groupBy("decay", "scale").agg(F.expr("sum(abs(scale * mean - actual))").alias("error"))
+    best = errors.orderBy(F.bround("error", 3), F.abs(F.col("scale") - 1), "scale", F.desc("decay")).first()
     decay, scale = (best["decay"], best["scale"]) if best else (1.0, 1.0)
-    forecast = estimate(-1, F.lit(decay), F.lit(scale))
-    return series.select(*ARTIST, F.col("week_0").alias("last_week_plays"), forecast.alias("forecast"))
+    forecast = scale * mean_before(-1, decay)
+    return series.select(*ARTIST, plays_in(0).alias("last_week_plays"), forecast.alias("forecast"))
 
 
 def absolute_errors(forecasts: DataFrame, next_week: DataFrame) -> tuple[float | None, float | None]:

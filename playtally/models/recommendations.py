@@ -1,7 +1,9 @@
 """Artists that a user has not played yet and is likely to.
 
-The model is an artist's nearest neighbours, learned from which artists listeners play one after the
-other. That evidence grows with the plays, not with pairs of artists or with users times artists.
+Artists are put into taste groups, learned from every pair that listeners play one after the other. An
+artist's score for a user is the user's liking for its group times the artist's share of that group's
+listeners. Within a group that is the order of popularity, so each user's best artists are found exactly
+from a few candidates for each group they know, without scoring all artists for all users.
 """
 
 from dataclasses import dataclass
@@ -11,14 +13,17 @@ from pyspark.sql import functions as F
 
 from playtally.analytics.listeners import artist_plays
 from playtally.operators.charts import ARTIST
+from playtally.operators.graphs import communities
 from playtally.operators.plays import credited, having
 from playtally.operators.ranking import best_first, number_rows, top_k
-from playtally.operators.skew import with_group_totals
+from playtally.operators.skew import look_up, with_group_totals
 from playtally.operators.timelines import moves
 from playtally.session import cut_lineage
 
 _RANGE_CHUNK = 10_000
 _UNIT = 1_000_000
+# Each group is taken to have this share of all listeners more than it has, which weakens very small groups.
+_GROUP_PRIOR = 0.01
 
 
 @dataclass(frozen=True)
@@ -27,30 +32,39 @@ class Recommender:
 
     artists: DataFrame
     tastes: DataFrame
-    neighbours: DataFrame
+    groups: DataFrame
 
     @classmethod
-    def fit(cls, plays: DataFrame, neighbours: int = 25) -> "Recommender":
+    def fit(cls, plays: DataFrame) -> "Recommender":
         plays = credited(having(plays, "user_id", "played_at"))
         counts = cut_lineage(artist_plays(plays))
-        artists = number_rows(counts.groupBy(*ARTIST).count(), [], best_first("count", *ARTIST), "artist").drop("count")
-        nearest = (
-            _nearest(plays, counts, neighbours)
-            .join(artists.toDF("a", "artist"), "a")
-            .join(artists.toDF("b", "neighbour"), "b")
-            .select("artist", "neighbour", "closeness")
-        )
-        tastes = counts.join(artists, "artist_name").select("user_id", "artist", "plays")
-        return cls(artists, cut_lineage(tastes), cut_lineage(nearest))
+        listeners = counts.groupBy(*ARTIST).agg(F.count("*").alias("listeners"))
+        artists = number_rows(listeners, [], best_first("listeners", *ARTIST), "artist")
+        numbers = artists.select(*ARTIST, "artist")
+
+        links = cut_lineage(_links(plays, counts))
+        links = look_up(links, numbers.toDF("one", "a"), ["one"], "other")
+        links = look_up(links, numbers.toDF("other", "b"), ["other"], "one")
+        grouped = artists.join(communities(links).toDF("artist", "group"), "artist", "left")
+        grouped = grouped.select("artist", "listeners", F.coalesce("group", "artist").alias("group"))
+        sized = with_group_totals(grouped, ["group"], "artist", size=(F.sum, F.lit(1)), audience=(F.sum, "listeners"))
+        share = F.col("listeners") / (F.col("audience") + _GROUP_PRIOR * counts.count())
+        shares = sized.select("artist", "group", "size", share.alias("share"))
+        groups = number_rows(shares, ["group"], ["artist"], "place")
+        tastes = look_up(counts, numbers, ARTIST, "user_id").select("user_id", "artist", "plays")
+        return cls(numbers, cut_lineage(tastes), cut_lineage(groups))
 
     def suggest(self, k: int = 10) -> DataFrame:
-        """Each user's `k` unplayed artists that lie closest to what they play.
+        """Each user's `k` unplayed artists with the best scores.
 
-        Every unplayed artist can be suggested: those that no played one points to score 0 and follow in
-        the order of most listeners.
+        Every unplayed artist can be suggested: those of groups that the user has never played score 0 and
+        follow in the order of most listeners.
         """
-        vote = _in_units(F.log1p("plays") * F.col("closeness"))
-        votes = self.tastes.join(self.neighbours, "artist").select("user_id", "neighbour", vote, F.lit(False))
+        likings = look_up(self.tastes, self.groups, ["artist"], "user_id").groupBy("user_id", "group").agg(
+            F.sum(_in_units(F.log1p("plays"))).alias("liking"), F.least(F.count("*") + k, F.max("size")).alias("last")
+        )
+        candidates = look_up(_places_up_to_last(likings), self.groups, ["group", "place"], "user_id")
+        votes = candidates.select("user_id", "artist", F.col("liking") * F.col("share") / _UNIT, F.lit(False))
         return self._best_unplayed(self._played_and_popular(k).union(votes), k)
 
     def suggest_popular(self, k: int = 10) -> DataFrame:
@@ -60,38 +74,36 @@ class Recommender:
     def _played_and_popular(self, k: int) -> DataFrame:
         """A user who has played n artists finds at least `k` others among the n + `k` most popular."""
         reach = self.tastes.groupBy("user_id").agg((F.count("*") + k).alias("last"))
-        chunks = reach.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANGE_CHUNK))))
-        places = F.sequence("first", F.least("last", F.col("first") + _RANGE_CHUNK - 1))
-        popular = chunks.select("user_id", F.explode(places), F.lit(0), F.lit(False))
-        played = self.tastes.select("user_id", "artist", F.lit(0).alias("vote"), F.lit(True).alias("played"))
+        popular = _places_up_to_last(reach).select("user_id", "place", F.lit(0.0), F.lit(False))
+        played = self.tastes.select("user_id", "artist", F.lit(0.0).alias("score"), F.lit(True).alias("played"))
         return played.union(popular)
 
     def _best_unplayed(self, votes: DataFrame, k: int) -> DataFrame:
-        totals = votes.groupBy("user_id", "artist").agg(
-            (F.sum("vote") / _UNIT).alias("score"), F.max("played").alias("played")
-        )
+        totals = votes.groupBy("user_id", "artist").agg(F.max("score").alias("score"), F.max("played").alias("played"))
         best = top_k(totals.where(~F.col("played")), ["user_id"], best_first("score", "artist"), k)
-        return best.join(self.artists, "artist").select("user_id", "rank", *ARTIST, "score")
+        return look_up(best, self.artists, ["artist"], "user_id").select("user_id", "rank", *ARTIST, "score")
+
+
+def _places_up_to_last(rows: DataFrame) -> DataFrame:
+    """Each row once for every `place` from 1 to its `last`, without making a long array."""
+    chunks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANGE_CHUNK))))
+    places = F.sequence("first", F.least("last", F.col("first") + _RANGE_CHUNK - 1))
+    return chunks.withColumn("place", F.explode(places))
 
 
 def _in_units(weight: Column) -> Column:
     """Weights are added as whole numbers, so that the order of adding cannot change a ranking."""
-    return (weight * _UNIT).cast("long")
+    return F.ceil(weight * _UNIT)
 
 
-def _nearest(plays: DataFrame, counts: DataFrame, k: int) -> DataFrame:
-    """For each artist `a`, the `k` artists `b` that most listeners play next to it."""
+def _links(plays: DataFrame, counts: DataFrame) -> DataFrame:
+    """The `weight` of each pair of artists, `one` and `other`, that listeners play next to each other."""
     ends = ("artist_name", "next_artist_name")
-    links = moves(plays, ARTIST).select("user_id", F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    links = moves(plays, ARTIST).select("user_id", F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
     # A listener who plays a great deal says less about any one pair.
     voice = _in_units(1 / F.sqrt("all_plays"))
-    listeners = with_group_totals(counts.toDF("user_id", "a", "plays"), ["user_id"], "a", all_plays=(F.sum, "plays"))
-    weights = links.distinct().join(listeners, ["user_id", "a"]).groupBy("a", "b").agg(F.sum(voice).alias("weight"))
-    pairs = cut_lineage(weights).select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "weight")
-    evidence = pairs.groupBy("a").agg(F.sum("weight").alias("total"))
-    nearest = top_k(pairs, ["a"], best_first("weight", "b"), k).join(evidence, "a")
-    # The added unit weakens the neighbours of artists about which little is known.
-    return nearest.select("a", "b", (F.col("weight") / (F.col("total") + _UNIT)).alias("closeness"))
+    played = with_group_totals(counts.toDF("user_id", "one", "plays"), ["user_id"], "one", all_plays=(F.sum, "plays"))
+    return links.distinct().join(played, ["user_id", "one"]).groupBy("one", "other").agg(F.sum(voice).alias("weight"))
 
 
 def count_hits(suggestions: DataFrame, later_plays: DataFrame) -> int:

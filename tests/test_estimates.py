@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from playtally.functions.times import DAY, WEEK
+from playtally.models.recommendations import Recommender
+from playtally.operators import graphs, skew
 from playtally.queries import catalogue, estimates, listeners
 from playtally.schemas import SONG
 from tests.awkward_export import write_awkward_export
@@ -214,3 +216,34 @@ def test_plays_after_the_cut_do_not_reach_a_model(spark, data_root, tmp_path, mo
 def test_a_single_play_is_enough_for_an_answer(spark, tmp_path, model):
     (answer,) = rows(model(spark, write_export(tmp_path, play_history=[play(time="2024-01-20")] * 2)))
     assert answer[1] == 1 and 0 <= answer[2] <= 1
+
+
+def test_plays_of_any_age_count_for_the_forecast(spark, tmp_path):
+    random = np.random.default_rng(0)
+    counts = {(f"Steady {n}", week): random.poisson(6) for n in range(40) for week in range(30)}
+    counts |= {("Older", 28): 50, ("Old", 14): 50}
+    history = [
+        play(user, time=str(estimates.TRAINING_CUT - week * WEEK), artist=artist)
+        for (artist, week), count in counts.items()
+        for user in range(count)
+    ]
+    result = estimates.forecast_artist_plays(spark, write_export(tmp_path, play_history=history))
+    forecast = dict(rows(result, "artist_name", "forecast").keys())
+    assert forecast["Old"] > forecast["Older"] > 0
+    assert np.mean([forecast[f"Steady {n}"] for n in range(40)]) == pytest.approx(6, rel=0.15)
+
+
+def test_suggestions_are_the_best_of_all_artists_whether_or_not_keys_are_split(spark, data_root, monkeypatch):
+    history = spark.read.parquet(f"{data_root}/sf0.001/play_history.parquet")
+    model = Recommender.fit(history)
+    suggested = model.suggest().toPandas().sort_values(["user_id", "rank"], ignore_index=True)
+    groups = model.groups.toPandas().set_index("artist")
+    for user, played in model.tastes.toPandas().set_index("artist").groupby("user_id"):
+        likings = np.log1p(played.plays).groupby(groups.group).sum()
+        scores = (groups.share * groups.group.map(likings).fillna(0)).drop(played.index)
+        np.testing.assert_allclose(suggested.score[suggested.user_id == user], scores.nlargest(10), rtol=1e-5)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(graphs, "HUB_EDGES", 5)
+    split = Recommender.fit(history).suggest().toPandas().sort_values(["user_id", "rank"], ignore_index=True)
+    pd.testing.assert_frame_equal(split, suggested, check_exact=True)
