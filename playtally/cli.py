@@ -16,7 +16,7 @@ from playtally import schemas
 from playtally.functions.html import Layout
 from playtally.functions.times import today
 from playtally.operators.reports import REPORT_TEMPLATE, Mailing
-from playtally.plans import delivery, fetch, ingest, maintenance, reporting, setup, signups
+from playtally.plans import delivery, exporting, fetch, ingest, maintenance, reporting, setup, signups
 from playtally.queries import all_queries
 from playtally.session import build_session
 from playtally.sources.catalog import core_tables, register_tables
@@ -39,13 +39,14 @@ _OPTIONS = {
     "--records": {"required": True, "help": "folder of flat records as JSON"},
     "--batches": {"required": True, "help": "Parquet path of staged batches"},
     "--signups": {"required": True, "help": "Parquet path of sign-ups"},
+    "--reports": {"required": True, "help": "Parquet path of reports"},
     "--plays": {"required": True, "help": "folder in which Parquet files of plays arrive"},
     "--database": {"default": "playtally", "help": "catalog database that names the tables"},
     "--service": {"required": True, "type": resolve_name, "metavar": "MODULE:FUNCTION", "help": "the client"},
     "--sender": {"required": True, "help": "address that messages come from"},
     "--subject": {"required": True, "help": "subject of the messages"},
     "--as-of": {**_DATE, "help": "run date; today if left out"},
-    "--dates": {**_DATE, "nargs": "+", "help": "report dates; all if left out"},
+    "--dates": {**_DATE, "nargs": "+", "help": "the dates to work on; all if left out"},
     "--weeks": {**_DATE, "nargs": 2, "help": "first and last Sunday; all weeks if left out"},
     "first": {**_DATE, "help": "first Sunday"},
     "last": {**_DATE, "help": "last Sunday"},
@@ -152,7 +153,7 @@ def _load_records(warehouse: Warehouse, args: Args) -> None:
 
 @_job("--batches")
 def _load_batches(warehouse: Warehouse, args: Args) -> None:
-    """Append staged batches to the history."""
+    """Append the staged batches that have not been loaded yet to the history."""
     ingest.load_records(_parquet(warehouse, schemas.BATCHES, args.batches), warehouse.users.read(), warehouse)
 
 
@@ -170,6 +171,13 @@ def _ingest_then_report(warehouse: Warehouse, args: Args) -> None:
     reporting.ingest_then_report(args.landing, warehouse.users.read(), warehouse, mailing, args.as_of)
 
 
+@_job("--reports", "--as-of")
+def _store_reports(warehouse: Warehouse, args: Args) -> None:
+    """Append reports that were made elsewhere, refusing malformed ones and those of unknown users."""
+    offered, users = _parquet(warehouse, schemas.REPORTS, args.reports), warehouse.users.read()
+    reporting.store_checked_reports(offered, users, warehouse.reports, warehouse.refused_reports, args.as_of)
+
+
 @_job("--sender", "--subject", "--dates")
 def _queue(warehouse: Warehouse, args: Args) -> None:
     """Queue a message for each stored report that has none."""
@@ -209,11 +217,13 @@ def _compact(warehouse: Warehouse, _: Args) -> None:
     maintenance.compact_history(warehouse).groupBy().sum("rows_before", "rows_after").show()
 
 
-@_job("source", "--table", "--connections")
+@_job("source", "--table", "--dates", "--connections")
 def _export_table(warehouse: Warehouse, args: Args) -> None:
-    """Append a core table to the database whose JDBC URL is in PLAYTALLY_JDBC_URL."""
+    """Send the database whose JDBC URL is in PLAYTALLY_JDBC_URL the rows of a core table that it lacks."""
     source = core_tables(warehouse)[args.source]
-    setup.export_rows(source.read().select(*source.schema.fieldNames()), _database(warehouse, args), args.table)
+    if args.dates and not source.partition:
+        raise SystemExit(f"{args.source} has no dates")
+    exporting.export_new_rows(source, _database(warehouse, args), args.table, warehouse.exported_dates, args.dates)
 
 
 @_job("--landing", "--files-per-batch", "--every")
@@ -281,10 +291,11 @@ def _mailing(warehouse: Warehouse, args: Args) -> Mailing:
 
 def _run_query(spark: SparkSession, args: Args) -> None:
     query = all_queries()[args.name]
+    taken = inspect.signature(query).parameters.keys()
     given = {name: value for name in ("as_of", "cut", "root") if (value := getattr(args, name))}
-    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+    if unknown := given.keys() - taken:
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
-    result = query(spark, args.export, **given)
+    result = query(spark, args.export, **dict.fromkeys(taken & {"as_of", "cut"}, today()) | given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -302,8 +313,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run one named query on an export or a warehouse.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--export", **_OPTIONS["--export"])
-    query.add_argument("--as-of", **_DATE, help="run date, for a query that has one")
-    query.add_argument("--cut", **_DATE, help="a model learns from the plays up to this midnight")
+    query.add_argument("--as-of", **_DATE, help="run date, for a query that has one; today if left out")
+    query.add_argument("--cut", **_DATE, help="a model learns from the plays up to this midnight; today if left out")
     query.add_argument("--root", help="warehouse for what the query writes; a new one if left out")
     query.add_argument("--output", help="new folder for the whole result; else its first rows are shown")
     return parser

@@ -23,12 +23,17 @@ def assign_user_ids(signups: DataFrame, last_id: int) -> DataFrame:
     return numbered.select((F.col("place_in_line") + last_id).alias("id"), "signup_id")
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each user's change that was received last; of several at one instant, the one submitted last."""
+    return top_k(changes, ["user_id"], [F.desc("received_at"), F.desc("signup_id")], 1).drop("rank")
+
+
 def merge_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply each user's latest change, with the `action` taken: 'updated', 'inserted' or 'kept'.
 
     A change always replaces the token, and replaces the address unless it has none.
     """
-    latest = top_k(changes, ["user_id"], [F.desc("received_at"), F.desc("signup_id")], 1)
+    latest = latest_changes(changes)
     incoming = latest.select(F.col("user_id").alias("id"), F.struct("email", "refresh_token").alias("change"))
     merged = users.withColumn("known", F.lit(True)).join(incoming, "id", "full")
     action = F.when(F.col("change").isNull(), "kept").when(F.col("known"), "updated").otherwise("inserted")

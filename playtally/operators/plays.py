@@ -1,13 +1,23 @@
 """Selecting, combining and de-duplicating plays."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.times import days_around, midnight, on_dates, today, utc_date, week_end, window_start
+from playtally.functions.times import (
+    DAY,
+    EPOCH,
+    days_around,
+    midnight,
+    on_dates,
+    today,
+    utc_date,
+    week_end,
+    window_start,
+)
 from playtally.operators.ranking import top_k
 from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
@@ -45,6 +55,30 @@ def new_plays(batch: DataFrame, history: DataFrame) -> DataFrame:
     return missing_from(narrowed(history, batch.select("user_id")), batch, PLAY)
 
 
+def dates_in(rows: DataFrame, day: Column) -> list[date | None] | None:
+    """The values that `day` takes, at most one for each day of the calendar.
+
+    None stands for all dates: a broken clock has given a year that Python's dates cannot hold.
+    """
+    return dates_from(number for (number,) in rows.select(F.unix_date(day)).distinct().collect())
+
+
+def dates_from(numbers: Iterable[int | None]) -> list[date | None] | None:
+    """Days since the epoch in the form that `dates_in` returns."""
+    try:
+        return [None if number is None else EPOCH + number * DAY for number in numbers]
+    except OverflowError:
+        return None
+
+
+def played_on(plays: DataFrame, dates: Collection[date | None] | None) -> DataFrame:
+    """The plays of these UTC dates, where None is for those without a time; a stored history opens no other day."""
+    if dates is None:
+        return plays
+    day = F.col("play_date") if "play_date" in plays.columns else utc_date("played_at")
+    return plays.where(on_dates(day, filter(None, dates)) | (day.isNull() & (None in dates)))
+
+
 def played_between(plays: DataFrame, after: date | None, through: date | None) -> DataFrame:
     """The plays strictly after one UTC midnight and up to and including another; None leaves a side open.
 

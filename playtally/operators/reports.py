@@ -86,12 +86,13 @@ def attach_email(reports: DataFrame, users: DataFrame) -> DataFrame:
     return reports.join(addresses, "user_id", "left")
 
 
-def build_outbox(addressed: DataFrame, mailing: Mailing) -> DataFrame:
-    """Add sender, subject and rendered `html` to reports that have their `entries`."""
+def build_outbox(addressed: DataFrame, mailing: Mailing, pooled: bool = False) -> DataFrame:
+    """Add sender, subject, rendered `html` and the mark `pooled` to reports that have their `entries`."""
     return addressed.withColumns(
         {
             "from_email": F.lit(mailing.from_email),
             "subject": F.lit(mailing.subject),
             "html": render_html(mailing.layout, F.col("entries")),
+            "pooled": F.lit(pooled),
         }
     )

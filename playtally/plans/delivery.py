@@ -1,10 +1,14 @@
 """Sending what the outbox holds."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.schemas import REPORT_KEY
+from playtally.schemas import MESSAGE_KEY, RECEIPTS
 from playtally.sources.calls import task_count
+from playtally.sources.folders import Folder
+from playtally.sources.journal import Journal
 from playtally.sources.mail_service import DEFERRED, MailService, Retries, send_messages
 from playtally.sources.table import Dates
 from playtally.sources.warehouse import Warehouse
@@ -21,26 +25,39 @@ def deliver_outbox(
 ) -> None:
     """Send the messages, of all `dates` by default, that are neither sent nor refused, and record each answer.
 
-    A message whose receipt is stored is never sent again. Receipts are stored as each task ends; the
-    messages of a task that is lost before that are handed over again under the same `Message.key`.
+    Tasks write each answer to a journal as it comes, and the journal is folded into the receipts at the end
+    of this run or, after a stop, at the start of the next. So no message that has been answered is handed
+    over again. Only a call in flight when its task died is repeated, under the same `Message.key`.
     """
+    journals = Folder(warehouse.spark, warehouse.root) / "journals"
+    _store_receipts(journals, warehouse)
     outbox = warehouse.outbox.read(dates)
     waiting = _with_status(outbox, warehouse.receipts.read(dates)).where(F.col("outcome").isin(QUEUED, DEFERRED))
-    # In ranges, a task has messages of one or two dates, and so writes one or two files of receipts.
-    spread = waiting.repartitionByRange(task_count(outbox, messages_per_task), "time_added", "user_id")
-    warehouse.receipts.append_from_tasks(send_messages(spread, service, retries))
+    # Dealt by key, a task that is run again gets the same messages.
+    spread = waiting.repartition(task_count(outbox, messages_per_task), *MESSAGE_KEY)
+    send_messages(spread, service, retries, Journal((journals / "open" / uuid.uuid4().hex).uri()))
+    _store_receipts(journals, warehouse)
+
+
+def _store_receipts(journals: Folder, warehouse: Warehouse) -> None:
+    (journals / "stored").create()
+    for run in (journals / "open").names():
+        warehouse.receipts.append_distinct(Journal((journals / "open" / run).uri()).read(warehouse.spark, RECEIPTS))
+        (journals / "open" / run).rename(journals / "stored" / run)
 
 
 def delivery_status(warehouse: Warehouse, dates: Dates | None = None) -> DataFrame:
     """For each message: its `attempts`, the last `status`, and 'queued', 'deferred', 'sent' or 'refused'."""
-    messages = warehouse.outbox.read(dates).select(*REPORT_KEY, "to_email")
+    messages = warehouse.outbox.read(dates).select(*MESSAGE_KEY, "to_email")
     return _with_status(messages, warehouse.receipts.read(dates))
 
 
 def _with_status(messages: DataFrame, receipts: DataFrame) -> DataFrame:
-    latest = receipts.groupBy(*REPORT_KEY).agg(
+    # Files from before there were pooled messages lack that column.
+    messages, receipts = (rows.fillna({"pooled": False}) for rows in (messages, receipts))
+    latest = receipts.groupBy(*MESSAGE_KEY).agg(
         F.max("attempt").alias("attempts"),
         F.max_by("status", "attempt").alias("status"),
         F.max_by("outcome", "attempt").alias("outcome"),
     )
-    return messages.join(latest, list(REPORT_KEY), "left").fillna({"attempts": 0, "outcome": QUEUED})
+    return messages.join(latest, list(MESSAGE_KEY), "left").fillna({"attempts": 0, "outcome": QUEUED})

@@ -1,96 +1,144 @@
 """The transform and load steps of the daily job. Whatever is refused goes to quarantine with a reason."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.strict_json import to_full_json
+from playtally.functions.times import utc_date
 from playtally.operators.constraints import check_user_fk
 from playtally.operators.pages import flatten_plays, parse_pages, unnest_pages_and_items
-from playtally.operators.plays import having, new_plays
+from playtally.operators.plays import dates_from, having
 from playtally.operators.records import flatten_batches, flatten_records
+from playtally.operators.sets import missing_from
+from playtally.operators.skew import MAX_BROADCAST_KEYS
 from playtally.schemas import PLAY
-from playtally.session import cut_lineage
+from playtally.session import cut_lineage, side_by_side
 from playtally.sources.landing import read_pages, read_records, write_records
 from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
 
 
-def daily_ingest(landing: str, users: DataFrame, warehouse: Warehouse, target: Table | None = None) -> None:
-    """Load the pages in a landing folder into `target`, by default the warehouse's history, each play once."""
-    load_pages(read_pages(warehouse.spark, landing), users, target or warehouse.history, warehouse.rejected_items)
+def daily_ingest(landing: str, users: DataFrame, warehouse: Warehouse, target: Table | None = None) -> DataFrame:
+    """Load a landing folder into `target`, by default the warehouse's history, and return the added plays."""
+    pages = read_pages(warehouse.spark, landing)
+    return load_pages(pages, users, target or warehouse.history, warehouse.rejected_items)
 
 
-def load_pages(pages: DataFrame, users: DataFrame, history: Table, quarantine: Table) -> None:
-    """Add the plays on `pages` that `history` lacks, creating it if absent.
+def load_pages(pages: DataFrame, users: DataFrame, history: Table, quarantine: Table) -> DataFrame:
+    """Add the plays on `pages` that `history` lacks, creating it if absent, and return them as stored.
 
-    Only the days that the pages touch are compared. As the history itself says what is left to do, the
-    load can be repeated, or stopped anywhere and started again.
+    The pages are read and decoded once. One aggregate over their items gives the owners to check and the
+    days to compare, and no other day of the history is listed. As the history itself says what is left to
+    do, the load can be repeated, or stopped anywhere and started again.
     """
-    plays = _accept(_screen_for_load(pages, users), quarantine)
-    history.append(new_plays(plays, history.prepare().read(history.dates_of(plays))))
+    items = cut_lineage(_screen(pages))
+    # A struct keeps the null date, which a set would drop. A user has no more days than the calendar.
+    day = F.when(F.col("reason").isNull(), F.struct(F.unix_date(utc_date("played_at"))))
+    known = users.select(F.col("id").alias("user_id"), F.lit(False).alias("orphan"))
+    owners = cut_lineage(items.groupBy("user_id").agg(F.collect_set(day).alias("days")).join(known, "user_id"))
+    n_owners, days = (
+        owners.select(F.posexplode_outer("days").alias("place", "day"))
+        .agg(F.count_if(F.zeroifnull("place") == 0), F.collect_set("day"))
+        .first()
+    )
+    dates = dates_from(number for (number,) in days)
+
+    compared = stored = history.prepare().read(dates)
+    if n_owners <= MAX_BROADCAST_KEYS:
+        listed = F.broadcast(owners.drop("days"))
+        items = items.join(listed, "user_id", "left")
+        items = items.withColumn("orphan", F.coalesce("orphan", F.col("user_id").isNotNull()))
+        compared = stored.join(listed, "user_id", "left").where(~F.col("orphan") | F.col("user_id").isNull())
+    else:
+        items = check_user_fk(items, users)
+    checked = _refuse_orphans(items)
+    side_by_side(
+        history.spark,
+        lambda: _quarantine(checked, quarantine),
+        lambda: history.append(missing_from(compared, _accepted(checked), PLAY)),
+    )
+    return history.read_added(stored, dates).select(*PLAY)
 
 
 def daily_ingest_append(landing: str, users: DataFrame, warehouse: Warehouse) -> None:
     """Append each run's distinct items without a look at the history; what two runs fetch is stored twice."""
-    pages = read_pages(warehouse.spark, landing)
-    warehouse.history.append(_accept(_screen_for_load(pages, users), warehouse.rejected_items))
+    checked = quarantine_rejects(read_pages(warehouse.spark, landing), users, warehouse)
+    warehouse.history.append(_distinct_in_run(_accepted(checked)))
 
 
-def quarantine_rejects(pages: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
-    """Record the pages and items that a load would refuse, and load nothing."""
-    warehouse.rejected_items.append_distinct(cut_lineage(having(_screen_for_load(pages, users), "reason")))
+def quarantine_rejects(pages: DataFrame, users: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Record the pages and items that a load would refuse, load nothing, and return all with their `reason`."""
+    checked = _refuse_orphans(check_user_fk(cut_lineage(_screen(pages)), users))
+    _quarantine(checked, warehouse.rejected_items)
+    return checked
 
 
 def transform_pages(pages: DataFrame, folder: str, warehouse: Warehouse) -> None:
     """Write each run's distinct flat records to a new folder. Times and users are left for the load to check."""
-    records = _accept(_screen(pages, F.nullif("reason", F.lit("bad_time"))), warehouse.rejected_items)
-    write_records(records.withColumn("played_at", F.col("played_text")), folder)
+    items = cut_lineage(_screen(pages)).withColumn("reason", F.nullif("reason", F.lit("bad_time")))
+    _quarantine(items, warehouse.rejected_items)
+    write_records(_distinct_in_run(_accepted(items)).withColumn("played_at", F.col("played_text")), folder)
 
 
 def load_records(batches: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
-    """Append the records of staged batches to the history: each batch once, but every repeat in them."""
-    _load_flat(flatten_batches(batches.distinct()), users, warehouse)
+    """Append the records of staged batches to the history: each batch once and for all, but every repeat in them.
+
+    The batches are noted under the load's name before its plays are added, all or none, under that name.
+    They count as loaded only if the history knows the name, so a stop at any point loses and doubles nothing.
+    """
+    history, ledger, load = warehouse.history, warehouse.loaded_batches.prepare(), uuid.uuid4().hex
+    loaded = ledger.read().where(F.col("load").isin(history.named_appends())).select("batch_id")
+    waiting = batches.dropDuplicates(["batch_id"]).join(loaded, "batch_id", "left_anti")
+    plays = _check_flat(flatten_batches(waiting), users, warehouse)
+    ledger.append(waiting.withColumn("load", F.lit(load)))
+    history.append_as(load, plays)
 
 
 def load_record_files(folder: str, users: DataFrame, warehouse: Warehouse, multiline: bool = False) -> None:
     """Append the flat records in a folder, such as `transform_pages` writes, to the history."""
-    _load_flat(flatten_records(read_records(warehouse.spark, folder, multiline)), users, warehouse)
+    records = flatten_records(read_records(warehouse.spark, folder, multiline))
+    warehouse.history.append(_check_flat(records, users, warehouse))
 
 
-def _load_flat(records: DataFrame, users: DataFrame, warehouse: Warehouse) -> None:
+def _check_flat(records: DataFrame, users: DataFrame, warehouse: Warehouse) -> DataFrame:
     record = F.struct("name", F.col("played_text").alias("played_at"), "album_name", "artist_name")
-    checked = check_user_fk(cut_lineage(records), users).withColumn("reason", _reason_or_unknown_user())
+    checked = _refuse_orphans(check_user_fk(cut_lineage(records), users))
     refused = having(checked, "reason").withColumn("content", F.coalesce("records", F.to_json(record)))
     warehouse.rejected_records.append_distinct(refused)
-    warehouse.history.append(checked.where(F.col("reason").isNull()))
+    return _accepted(checked)
 
 
-def _reason_or_unknown_user() -> Column:
-    return F.coalesce("reason", F.when(F.col("orphan"), "unknown_user"))
+def _screen(pages: DataFrame) -> DataFrame:
+    """Each item with its play and place, and each bad page. What is bad has a `reason` and its `content`."""
+    is_page = F.col("pos").isNull()
+    rows = unnest_pages_and_items(parse_pages(pages)).where(~is_page | F.col("state").isin("failed", "malformed"))
+    reason = F.when(is_page, F.concat("state", F.lit("_page"))).otherwise(F.col("reason"))
+    content = F.when(is_page, F.col("body")).when(F.col("reason").isNotNull(), to_full_json(F.col("item")))
+    kept = ("played_text", "artists", "run_at", "request_id", "pos", "status")
+    return flatten_plays(rows).select(*PLAY, *kept, reason.alias("reason"), content.alias("content"))
 
 
-def _screen_for_load(pages: DataFrame, users: DataFrame) -> DataFrame:
-    return _screen(check_user_fk(pages, users), _reason_or_unknown_user())
+def _refuse_orphans(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reason", F.coalesce("reason", F.when(F.col("orphan"), "unknown_user")))
 
 
-def _screen(pages: DataFrame, item_reason: Column) -> DataFrame:
-    """Each run's distinct good items, and each bad item or page with its `reason`, place and `content`.
+def _accepted(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reason").isNull())
 
-    The pages of a run overlap heavily. Good items lose their place, so their repeats fall away in the
-    task that decodes them.
-    """
-    is_page = F.col("pos").isNull()
-    rows = unnest_pages_and_items(parse_pages(pages)).where(~is_page | F.col("state").isin("failed", "malformed"))
-    reason = F.when(is_page, F.concat("state", F.lit("_page"))).otherwise(item_reason)
-    content = F.when(is_page, F.col("body")).otherwise(to_full_json(F.col("item")))
-    evidence = {"request_id": F.col("request_id"), "pos": F.col("pos"), "status": F.col("status"), "content": content}
-    if_refused = (F.when(F.col("reason").isNotNull(), value).alias(name) for name, value in evidence.items())
-    screened = flatten_plays(rows).withColumn("reason", reason)
-    return screened.select(*PLAY, "played_text", "run_at", "reason", *if_refused).distinct()
-
-
-def _accept(screened: DataFrame, quarantine: Table) -> DataFrame:
-    """Compute `screened` once, record the rows that have a `reason` and return the others."""
-    screened = cut_lineage(screened)
-    quarantine.append_distinct(having(screened, "reason"))
-    return screened.where(F.col("reason").isNull())
+
+def _distinct_in_run(items: DataFrame) -> DataFrame:
+    return items.select(*PLAY, "played_text", "run_at").distinct()
+
+
+def _quarantine(items: DataFrame, quarantine: Table) -> None:
+    """Record what has a `reason`. A sound item of an unknown user is written out again from its parts."""
+
+    def named(name: Column) -> Column:
+        return F.struct(name.alias("name"))
+
+    track = F.struct("name", named(F.col("album_name")).alias("album"), F.transform("artists", named).alias("artists"))
+    item = to_full_json(F.struct(F.col("played_text").alias("played_at"), track.alias("track")))
+    content = F.when(F.col("reason") == "unknown_user", item).otherwise(F.col("content"))
+    quarantine.append_distinct(having(items, "reason").withColumn("content", content))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.functions.reports import report_to_json
 from playtally.functions.times import WEEK, sundays, today, week_end
 from playtally.operators.charts import ARTIST, chart, top_artists, top_artists_per_user, week_charts, week_counts
+from playtally.operators.constraints import check_report_json, check_user_fk
 from playtally.operators.plays import dedup_plays, having, played_between, played_in_weeks
 from playtally.operators.records import sound_records
 from playtally.operators.reports import (
@@ -22,8 +23,9 @@ from playtally.operators.reports import (
 from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
 from playtally.plans.ingest import daily_ingest
-from playtally.schemas import DEFAULT_USER, PLAY, REPORT_KEY
+from playtally.schemas import DEFAULT_USER, MESSAGE_KEY, PLAY, REPORT_KEY
 from playtally.session import cut_lineage, side_by_side
+from playtally.sources.table import Table
 from playtally.sources.warehouse import Warehouse
 
 
@@ -37,7 +39,7 @@ def week_report(
     """
     as_of = as_of or today()
     ranked = top_artists_per_user(history, as_of).withColumn("time_added", F.lit(as_of))
-    append_reports(make_reports(_due(users, [as_of]), ranked), warehouse)
+    warehouse.reports.append_new(make_reports(_due(users, [as_of]), ranked), REPORT_KEY)
     queue_messages(warehouse.reports.read([as_of]), users, warehouse, mailing)
 
 
@@ -48,29 +50,48 @@ def week_report_global(
     mailing: Mailing,
     as_of: date | None = None,
     owner: int = DEFAULT_USER,
-) -> None:
-    """Store one chart over everybody's plays as the report of `owner`, and queue its message."""
+) -> DataFrame:
+    """Append one chart over everybody's plays as a report of `owner`, and return it addressed and rendered.
+
+    The report joins any that the owner has for that date. Its message is queued, beside the owner's own,
+    if there is an address and no earlier run of that date has queued one.
+    """
     as_of = as_of or today()
     report = collect_report(top_artists(history, as_of)).withColumns(
-        {"user_id": F.lit(owner), "time_added": F.lit(as_of), "wrapped": report_to_json(F.col("entries"))}
+        {"user_id": F.lit(owner).cast("long"), "time_added": F.lit(as_of), "wrapped": report_to_json(F.col("entries"))}
     )
-    append_reports(report, warehouse)
-    stored = warehouse.reports.read([as_of]).where(F.col("user_id") == owner)
-    queue_messages(stored, user_email(users, owner), warehouse, mailing)
+    message = cut_lineage(build_outbox(attach_email(report, user_email(users, owner)), mailing, pooled=True))
+    append_reports(message, warehouse.reports)
+    warehouse.outbox.append_new(having(message, "to_email"), MESSAGE_KEY)
+    return message
 
 
 def ingest_then_report(
     landing: str, users: DataFrame, warehouse: Warehouse, mailing: Mailing, as_of: date | None = None
-) -> None:
-    """The whole Sunday run: load the landed pages first, so that the newest plays count, and then report."""
-    daily_ingest(landing, users, warehouse)
+) -> DataFrame:
+    """The whole Sunday run: load first, so that the newest plays count, then report. It returns the added plays."""
+    added = daily_ingest(landing, users, warehouse)
     week_report(warehouse.history.read(), users, warehouse, mailing, as_of)
+    return added
+
 
+def append_reports(reports: DataFrame, table: Table, as_of: date | None = None) -> None:
+    """Add all of `reports` to a report table, whatever it holds. A missing date becomes `as_of`, today by default."""
+    given = F.col("time_added") if "time_added" in reports.columns else F.lit(None)
+    table.append(reports.withColumn("time_added", F.coalesce(given, F.lit(as_of or today()))))
 
-def append_reports(reports: DataFrame, warehouse: Warehouse) -> None:
-    """Store the reports of users and dates that have none yet. Without a date column, the date is today."""
-    dated = reports if "time_added" in reports.columns else reports.withColumn("time_added", F.lit(today()))
-    warehouse.reports.append_new(dated, REPORT_KEY)
+
+def store_checked_reports(
+    reports: DataFrame, users: DataFrame, table: Table, quarantine: Table, as_of: date | None = None
+) -> None:
+    """Like `append_reports`, but reports that are not JSON or have an unknown owner go unchanged to `quarantine`."""
+    reason = F.when(F.col("malformed"), "bad_json").when(F.col("orphan"), "unknown_user")
+    checked = cut_lineage(check_report_json(check_user_fk(reports, users)).withColumn("reason", reason))
+    side_by_side(
+        table.spark,
+        lambda: quarantine.append(having(checked, "reason")),
+        lambda: append_reports(checked.where(F.col("reason").isNull()), table, as_of),
+    )
 
 
 def queue_messages(reports: DataFrame, users: DataFrame, warehouse: Warehouse, mailing: Mailing) -> None:
@@ -97,13 +118,14 @@ def backfill_weeks(history: DataFrame, warehouse: Warehouse, weeks: tuple[date,
     warehouse.week_charts.replace(week_charts(played_between(history, first - WEEK, last)), sundays(first, last))
 
 
-def catch_up_reports(history: DataFrame, users: DataFrame, warehouse: Warehouse, first: date, last: date) -> None:
-    """Store the reports that are missing from one Sunday through another, each over its own week."""
+def catch_up_reports(history: DataFrame, users: DataFrame, warehouse: Warehouse, first: date, last: date) -> DataFrame:
+    """Store and return the reports that are missing from one Sunday through another, each over its own week."""
     weeks = sundays(first, last)
-    stored = warehouse.reports.prepare().read(weeks).select(*REPORT_KEY).distinct()
-    missing = cut_lineage(_due(users, weeks).join(stored, list(REPORT_KEY), "left_anti"))
+    stored = warehouse.reports.prepare().read(weeks)
+    missing = cut_lineage(_due(users, weeks).join(stored.select(*REPORT_KEY).distinct(), list(REPORT_KEY), "left_anti"))
     plays = played_in_weeks(history, warehouse.reports.dates_of(missing))
-    warehouse.reports.append(_reports_of_weeks(missing, plays))
+    warehouse.reports.append(_reports_of_weeks(missing, narrowed(plays, missing.select("user_id"))))
+    return warehouse.reports.read_added(stored, weeks)
 
 
 def restate_late_weeks(batches: DataFrame, history: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -134,4 +156,4 @@ def _due(users: DataFrame, dates: list[date]) -> DataFrame:
 def _reports_of_weeks(due: DataFrame, plays: DataFrame) -> DataFrame:
     """The report of each user and Sunday in `due`, over the week that ends on that Sunday."""
     counts = week_counts(plays).withColumnRenamed("week_end", "time_added")
-    return make_reports(due, chart(counts, REPORT_KEY, ARTIST))
+    return make_reports(due, chart(counts.join(due, list(REPORT_KEY), "left_semi"), REPORT_KEY, ARTIST))

@@ -1,4 +1,4 @@
-"""Setting up a warehouse from existing data, and copying its tables out to a relational database."""
+"""Setting up a warehouse from existing data."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -10,14 +10,9 @@ from playtally.operators.constraints import too_long
 from playtally.operators.sets import union_batches
 from playtally.session import side_by_side
 from playtally.sources.catalog import LIMITED_COLUMNS, core_tables, qualified_name, register_tables
-from playtally.sources.database import Database
 from playtally.sources.warehouse import Warehouse
 
 
-class RowCountMismatch(RuntimeError):
-    """A database did not gain as many rows as were sent to it."""
-
-
 def create_tables(sources: Mapping[str, DataFrame], warehouse: Warehouse, database: str) -> DataFrame:
     """Create the core tables, fill the blank ones from `sources` and count what they hold, by column.
 
@@ -52,18 +47,3 @@ def _census(spark: SparkSession, database: str, name: str, columns: list[str]) -
         for position, column in enumerate(columns, start=1)
     )
     return spark.table(qualified_name(database, name)).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-
-
-def export_rows(rows: DataFrame, database: Database, table: str) -> int:
-    """Append `rows` to a database table, check that it gained exactly that many and return the number.
-
-    The check also catches a task that was run again after its transaction had gone through.
-    """
-    # Appending nothing creates the table if it is absent, so that it can be counted.
-    database.append(rows.where(F.lit(False)), table)
-    held, sent = database.count(table), rows.count()
-    database.append(rows, table)
-    gained = database.count(table) - held
-    if gained != sent:
-        raise RowCountMismatch(f"{sent} rows were sent to {table}, but it gained {gained}")
-    return sent

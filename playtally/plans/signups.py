@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.accounts import assign_user_ids, merge_users, screen_signups
+from playtally.operators.accounts import assign_user_ids, latest_changes, merge_users, screen_signups
 from playtally.operators.plays import having
 from playtally.session import cut_lineage
 from playtally.sources.warehouse import Warehouse
@@ -27,9 +27,16 @@ def register_users(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def upsert_users(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge renewed authorisations into the users, and return every user with the `action` taken."""
-    users = warehouse.users.prepare()
-    merged = cut_lineage(merge_users(users.read(), _accept(having(signups, "user_id"), warehouse)))
+    """Merge renewed authorisations into the users, and return every user with the `action` taken.
+
+    Which change is each user's latest is recorded first, and kept from run to run. A change that arrives
+    after a newer one therefore replaces nothing, and its user is 'kept'.
+    """
+    users, latest = warehouse.users.prepare(), warehouse.latest_changes.prepare()
+    changes = _accept(having(signups, "user_id"), warehouse)
+    latest.replace(latest_changes(latest.read().unionByName(changes.select(*latest.schema.fieldNames()))))
+    current = changes.join(latest.read(), ["user_id", "signup_id"], "left_semi")
+    merged = cut_lineage(merge_users(users.read(), current))
     users.replace(merged)
     return merged
 

@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from playtally.operators.reports import Mailing
 from playtally.session import new_work_folder, side_by_side
@@ -35,9 +35,9 @@ def landing_folder(export: Export, warehouse: Warehouse) -> str:
     return folder.path
 
 
-def history_and_landing(export: Export, warehouse: Warehouse) -> tuple[DataFrame, str]:
-    """What a load starts from: the stored history, which begins as the export's, and the landing folder."""
-    history, landing = side_by_side(
-        export.spark, lambda: warehouse.history.fill(export.history).read(), lambda: landing_folder(export, warehouse)
+def prepare_load(export: Export, warehouse: Warehouse) -> str:
+    """Start the stored history as the export's, if it is blank, and return the landing folder."""
+    _, landing = side_by_side(
+        export.spark, lambda: warehouse.history.fill(export.history), lambda: landing_folder(export, warehouse)
     )
-    return history, landing
+    return landing

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.plays import having
 from playtally.plans import ingest
 from playtally.queries import sql_parts as sql
-from playtally.queries.defaults import history_and_landing, landing_folder, workspace
+from playtally.queries.defaults import landing_folder, prepare_load, workspace
 from playtally.schemas import PLAY
 from playtally.sources.landing import read_records
 
@@ -13,9 +13,7 @@ from playtally.sources.landing import read_records
 def daily_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the landed pages into the history, and return the plays that this added."""
     export, warehouse = workspace(spark, data_dir, root)
-    before, landing = history_and_landing(export, warehouse)
-    ingest.daily_ingest(landing, export.users, warehouse)
-    return warehouse.history.read_added(before).select(*PLAY)
+    return ingest.daily_ingest(prepare_load(export, warehouse), export.users, warehouse)
 
 
 DAILY_INGEST_SQL = f"WITH {sql.ITEMS}, {sql.ADDED} SELECT * FROM added"
@@ -49,7 +47,7 @@ FROM items WHERE reason IS NULL OR reason = 'bad_time'"""
 
 
 def load_records(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Append the staged batches to the history, and return the history."""
+    """Append the staged batches that have not been loaded yet to the history, and return the history."""
     export, warehouse = workspace(spark, data_dir, root)
     ingest.load_records(export.read("staged_batches"), export.users, warehouse)
     return warehouse.history.read().select(*PLAY)

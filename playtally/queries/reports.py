@@ -9,7 +9,7 @@ from playtally.functions.times import WEEK
 from playtally.operators import reports
 from playtally.plans import reporting
 from playtally.queries import sql_parts as sql
-from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, history_and_landing, mailing, workspace
+from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, mailing, prepare_load, workspace
 from playtally.schemas import REPORT_KEY
 from playtally.sources.export import Export
 from playtally.sources.warehouse import Warehouse
@@ -18,7 +18,7 @@ _FIRST_DUE = RUN_DATE - 7 * WEEK
 
 
 def _reports_with_messages(warehouse: Warehouse, as_of: date) -> DataFrame:
-    messages = warehouse.outbox.read([as_of]).select(*REPORT_KEY, "to_email", "html")
+    messages = warehouse.outbox.read([as_of]).where(~F.col("pooled")).select(*REPORT_KEY, "to_email", "html")
     return warehouse.reports.read([as_of]).join(messages, list(REPORT_KEY), "left")
 
 
@@ -39,10 +39,10 @@ FROM users LEFT JOIN charts ON charts.user_id = id, layout"""
 def week_report_global(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = RUN_DATE
 ) -> DataFrame:
-    """Store one chart over all plays for the default user, and return it with its message."""
+    """Store one chart over all plays for the default user, and return it rendered, with any address."""
     export, warehouse = workspace(spark, data_dir, root)
-    reporting.week_report_global(export.history, export.users, warehouse, mailing(export), as_of)
-    return _reports_with_messages(warehouse, as_of)
+    report = reporting.week_report_global(export.history, export.users, warehouse, mailing(export), as_of)
+    return report.select(*REPORT_KEY, "wrapped", "to_email", "html")
 
 
 WEEK_REPORT_GLOBAL_SQL = f"""
@@ -50,7 +50,7 @@ WITH {sql.LAYOUT},
 pooled AS (SELECT 1 AS id, artist_name FROM play_history WHERE {sql.IN_WINDOW}),
 charts AS ({sql.chart_entries("pooled", "id")})
 SELECT id AS user_id, DATE '{RUN_DATE}' AS time_added, {sql.WRAPPED} AS wrapped,
-    nullif(email, '') AS to_email, CASE WHEN email <> '' THEN {sql.HTML} END AS html
+    nullif(email, '') AS to_email, {sql.HTML} AS html
 FROM (SELECT 1::BIGINT AS id) LEFT JOIN users USING (id) LEFT JOIN charts USING (id), layout"""
 
 
@@ -59,10 +59,9 @@ def ingest_then_report(
 ) -> DataFrame:
     """Load the landed pages and then report; return each user's added plays, report and whether it is queued."""
     export, warehouse = workspace(spark, data_dir, root)
-    before, landing = history_and_landing(export, warehouse)
-    reporting.ingest_then_report(landing, export.users, warehouse, mailing(export), as_of)
-    added = warehouse.history.read_added(before).groupBy("user_id").count()
-    outcome = _reports_with_messages(warehouse, as_of).join(added, "user_id", "left")
+    landing = prepare_load(export, warehouse)
+    added = reporting.ingest_then_report(landing, export.users, warehouse, mailing(export), as_of)
+    outcome = _reports_with_messages(warehouse, as_of).join(added.groupBy("user_id").count(), "user_id", "left")
     queued = F.col("to_email").isNotNull().alias("queued")
     return outcome.select(*REPORT_KEY, F.zeroifnull("count").alias("plays_added"), "wrapped", queued)
 
@@ -98,9 +97,9 @@ def catch_up_reports(
 ) -> DataFrame:
     """Store the reports that Sunday runs from `first` through `last` left out, and return them."""
     export, warehouse = workspace(spark, data_dir, root)
-    before = warehouse.reports.fill(export.read("stored_reports")).read()
-    reporting.catch_up_reports(export.history, export.users, warehouse, first, last)
-    return warehouse.reports.read_added(before).select(*REPORT_KEY, "wrapped")
+    warehouse.reports.fill(export.read("stored_reports"))
+    added = reporting.catch_up_reports(export.history, export.users, warehouse, first, last)
+    return added.select(*REPORT_KEY, "wrapped")
 
 
 CATCH_UP_REPORTS_SQL = f"""
@@ -136,6 +135,26 @@ SELECT user_id, time_added, late_plays, {sql.WRAPPED} AS wrapped, coalesce(n_row
 FROM touched JOIN charts USING (user_id, time_added) LEFT JOIN earlier USING (user_id, time_added)"""
 
 
+def store_checked_reports(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Offer the export's reports to a report table that checks them; return each as stored or refused, and why."""
+    export, warehouse = workspace(spark, data_dir, root)
+    table, quarantine = warehouse.reports, warehouse.refused_reports
+    reporting.store_checked_reports(export.reports, export.users, table, quarantine, as_of)
+    refused = quarantine.read().withColumnRenamed("reason", "outcome")
+    return refused.unionByName(table.read().withColumn("outcome", F.lit("stored")))
+
+
+STORE_CHECKED_REPORTS_SQL = f"""
+SELECT user_id, wrapped, coalesce(time_added, CASE outcome WHEN 'stored' THEN DATE '{RUN_DATE}' END) AS time_added,
+    outcome
+FROM (SELECT *, CASE WHEN NOT json_valid(wrapped) THEN 'bad_json'
+                     WHEN user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM users) THEN 'unknown_user'
+                     ELSE 'stored' END AS outcome
+      FROM stored_reports)"""
+
+
 def report_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reports as a table of ranked artists."""
     return reports.report_entries(Export(spark, data_dir).reports)

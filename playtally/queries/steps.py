@@ -1,4 +1,4 @@
-"""Single steps of the daily and the Sunday job, for looking at what a run would do. Nothing is written."""
+"""Single steps of the daily and the Sunday job, for looking at what a run would do. No table is written."""
 
 from datetime import date
 
@@ -12,6 +12,7 @@ from playtally.operators.records import sound_records
 from playtally.queries import sql_parts as sql
 from playtally.queries.defaults import RUN_DATE, mailing
 from playtally.schemas import PLAY, REPORT_KEY
+from playtally.session import cut_lineage
 from playtally.sources.export import Export
 from playtally.sources.music_service import Paging
 
@@ -72,8 +73,9 @@ DEDUP_PLAYS_SQL = f"SELECT DISTINCT * FROM ({UNION_BATCHES_SQL})"
 
 def new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting plays that the history lacks, whether or not their users are known."""
-    export = Export(spark, data_dir)
-    return sets.missing_from(export.history, _waiting(pages.sound_items(export.pages), export.batches), PLAY)
+    waiting = cut_lineage(dedup_plays(spark, data_dir))
+    dates = plays.dates_in(waiting, times.utc_date("played_at"))
+    return plays.new_plays(waiting, plays.played_on(Export(spark, data_dir).history, dates))
 
 
 NEW_PLAYS_SQL = f"FROM ({UNION_BATCHES_SQL}) EXCEPT SELECT {sql.PLAY_COLUMNS} FROM play_history"

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.sets import union_batches
 from playtally.queries import sql_parts as sql
-from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, history_and_landing, mailing, workspace
-from playtally.schemas import PLAY, REPORT_KEY, SONG
+from playtally.queries.defaults import RUN_DATE, SENDER, SUBJECT, mailing, prepare_load, workspace
+from playtally.schemas import REPORT_KEY, SONG
 from playtally.sources.landing import stream_pages
 from playtally.streaming import charts, pipeline
 
@@ -14,9 +15,9 @@ from playtally.streaming import charts, pipeline
 def stream_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the pages that have landed since the last run, and return the plays that this added."""
     export, warehouse = workspace(spark, data_dir, root)
-    before, landing = history_and_landing(export, warehouse)
-    pipeline.stream_ingest(stream_pages(spark, landing), lambda: export.users, warehouse).awaitTermination()
-    return warehouse.history.read_added(before).select(*PLAY)
+    pages, added = stream_pages(spark, prepare_load(export, warehouse)), [warehouse.history.rows([])]
+    pipeline.stream_ingest(pages, lambda: export.users, warehouse, on_added=added.append).awaitTermination()
+    return union_batches(*added)
 
 
 STREAM_INGEST_SQL = f"WITH {sql.ITEMS}, {sql.ADDED} SELECT * FROM added"
@@ -42,7 +43,7 @@ def stream_fetch_state(spark: SparkSession, data_dir: str, root: str | None = No
     export, warehouse = workspace(spark, data_dir, root)
     pages = export.for_decoding("api_pages", streaming=True)
     pipeline.stream_fetch_state(pages, warehouse).awaitTermination()
-    return warehouse.fetch_state.read().drop("last_slot", "last_request_id", "batch")
+    return warehouse.fetch_state.read().drop("last_slot", "last_request_id")
 
 
 STREAM_FETCH_STATE_SQL = f"""
@@ -57,7 +58,7 @@ def stream_week_counts(spark: SparkSession, data_dir: str, root: str | None = No
     """Keep each user's distinct plays per week and artist, and return the stored counts."""
     export, warehouse = workspace(spark, data_dir, root)
     charts.stream_week_counts(export.stream("play_history"), warehouse).awaitTermination()
-    return warehouse.week_counts.read().drop("batch")
+    return warehouse.week_counts.read()
 
 
 STREAM_WEEK_COUNTS_SQL = f"""
@@ -66,17 +67,15 @@ FROM {sql.TIMED_PLAYS} GROUP BY ALL"""
 
 
 def stream_closed_weeks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store each user's final chart of every week but the newest and the one before, and return the charts."""
+    """Publish each user's chart of every week but the newest and the one before, and return the charts."""
     export, warehouse = workspace(spark, data_dir, root)
     charts.stream_closed_weeks(export.stream("play_history"), warehouse).awaitTermination()
-    return warehouse.week_charts.read().select("user_id", "week_end", "rank", "artist_name", "count")
+    return warehouse.closed_charts.read().select("user_id", "week_end", "rank", "artist_name", "count")
 
 
 STREAM_CLOSED_WEEKS_SQL = f"""
-WITH dated AS (
-    SELECT *, {sql.WEEK_END} AS week_end FROM play_history WHERE user_id IS NOT NULL AND played_at <= now()
-),
-closed AS (FROM dated WHERE week_end + 14 <= (SELECT max(week_end) FROM dated))
+WITH dated AS (SELECT *, {sql.WEEK_END} AS week_end FROM play_history WHERE user_id IS NOT NULL),
+closed AS (FROM dated WHERE week_end + 7 < (SELECT max(week_end) FROM dated) AND week_end + 7 <= current_date)
 {sql.artist_chart("closed", "user_id, week_end")}"""
 
 

@@ -44,13 +44,20 @@ SIGNUPS = columns(
 REPORTS = columns(user_id="long", wrapped="string", time_added="date")
 TEMPLATES = columns(name="string", template="string")
 RECEIPTS = columns(
-    user_id="long", time_added="date", attempt="integer", status="integer", answer="string", outcome="string"
+    user_id="long",
+    time_added="date",
+    pooled="boolean",
+    attempt="integer",
+    status="integer",
+    answer="string",
+    outcome="string",
 )
 
-# The columns that identify a play, a song (in the order that breaks ties) and a report.
+# The columns that identify a play, a song (in the order that breaks ties), a report and a message.
 PLAY = tuple(PLAYS.fieldNames())
 SONG = ("name", "artist_name", "album_name")
 REPORT_KEY = ("user_id", "time_added")
+MESSAGE_KEY = (*REPORT_KEY, "pooled")
 
 # The owner of plays that are loaded without one.
 DEFAULT_USER = 1

@@ -3,11 +3,14 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from playtally.schemas import RECEIPTS
-from playtally.sources.calls import call_for_rows, ship_with_tasks
+from playtally.schemas import MESSAGE_KEY
+from playtally.sources.calls import ship_with_tasks
+from playtally.sources.journal import Journal
 
 ship_with_tasks(__name__)
 
@@ -15,6 +18,7 @@ SENT, REFUSED, DEFERRED = "sent", "refused", "deferred"
 
 # Client errors that are not the message's fault: credentials, a timeout and the rate limit.
 _PASSING_ERRORS = {401, 403, 408, 429}
+_CHUNK = 1000
 
 
 @dataclass(frozen=True)
@@ -41,38 +45,45 @@ class Retries:
 MailService = Callable[[Message], tuple[int, str | None]]
 
 
-def send_messages(messages: DataFrame, service: MailService, retries: Retries) -> DataFrame:
-    """One receipt for each attempt at outbox rows that have been tried `attempts` times before.
+def send_messages(messages: DataFrame, service: MailService, retries: Retries, journal: Journal) -> None:
+    """Send outbox rows that have been tried `attempts` times before, and write a receipt for each attempt.
 
-    Failures are retried a chunk at a time, so one pause serves them all. Every action on the result
-    sends anew, so write it out once.
+    A receipt is in the journal before the next call is made. A task that Spark runs again takes up the
+    receipts of its earlier attempts. Failures are retried a chunk at a time, so one pause serves them all.
     """
 
-    def send(waiting: list[dict]) -> Iterator[dict]:
-        for retry in range(retries.attempts):
-            if retry and waiting:
-                time.sleep(retries.pause_seconds * 2 ** (retry - 1))
-            receipts = [_attempt(service, row, row["attempts"] + retry + 1) for row in waiting]
-            yield from receipts
-            waiting = [row for row, receipt in zip(waiting, receipts) if receipt["outcome"] == DEFERRED]
+    def send(rows: Iterator[Row]) -> None:
+        with journal.in_task() as (earlier, write):
+            latest = {_key(receipt): receipt for receipt in sorted(earlier, key=itemgetter("attempt"))}
 
-    return call_for_rows(messages, send, RECEIPTS, chunk=1000)
+            def is_due(row: Row, retry: int) -> bool:
+                receipt = latest.get(_key(row))
+                return not receipt or receipt["outcome"] == DEFERRED and receipt["attempt"] <= row["attempts"] + retry
 
+            while chunk := list(islice(rows, _CHUNK)):
+                for retry in range(retries.attempts):
+                    waiting = [row for row in chunk if is_due(row, retry)]
+                    if retry and waiting:
+                        time.sleep(retries.pause_seconds * 2 ** (retry - 1))
+                    for row in waiting:
+                        latest[_key(row)] = receipt = _attempt(service, row, row["attempts"] + retry + 1)
+                        write(receipt)
 
-def _attempt(service: MailService, row: dict, attempt: int) -> dict:
-    key = f"{row['user_id']}/{row['time_added']}"
+    messages.foreachPartition(send)
+
+
+def _key(row: Row | dict) -> str:
+    return f"{row['user_id']}/{row['time_added']}{'/pooled' if row['pooled'] else ''}"
+
+
+def _attempt(service: MailService, row: Row, attempt: int) -> dict:
+    message = Message(_key(row), attempt, row["from_email"], row["to_email"], row["subject"], row["html"])
     try:
-        status, answer = service(Message(key, attempt, row["from_email"], row["to_email"], row["subject"], row["html"]))
+        status, answer = service(message)
     except Exception as error:
         status, answer = None, type(error).__name__
-    return {
-        "user_id": row["user_id"],
-        "time_added": row["time_added"],
-        "attempt": attempt,
-        "status": status,
-        "answer": answer,
-        "outcome": _outcome(status),
-    }
+    key = {name: row[name] for name in MESSAGE_KEY}
+    return {**key, "attempt": attempt, "status": status, "answer": answer, "outcome": _outcome(status)}
 
 
 def _outcome(status: int | None) -> str:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playtally.functions.times import DAY, EPOCH, utc_date
+from playtally.functions.times import utc_date
+from playtally.operators.plays import dates_in
 from playtally.operators.sets import missing_from
 from playtally.schemas import extended
 from playtally.session import cut_lineage
-from playtally.sources.commits import COMMIT_EACH_TASK, own_staging
+from playtally.sources.commits import own_staging
 from playtally.sources.folders import Folder
 
 Dates = Collection[date | None]
@@ -61,11 +62,17 @@ class Table:
         wanted = {self._partition_name(day) for day in dates}
         return self._scan([f"{self.path}/{name}" for name in self._folder.names() if name in wanted])
 
-    def read_added(self, earlier: DataFrame) -> DataFrame:
-        """The rows appended since `earlier` was read from this table."""
-        added = set(self.read().inputFiles()) - set(earlier.inputFiles())
+    def read_added(self, earlier: DataFrame, dates: Dates | None) -> DataFrame:
+        """The rows appended to `dates` since `earlier` was read from them. No other partition is listed."""
+        added = set(self.read(dates).inputFiles()) - set(earlier.inputFiles())
         return self._scan(sorted(unquote(file) for file in added))
 
+    def stored_dates(self) -> list[date]:
+        """The dates that have a partition, in order. A year that Python cannot hold gives its first or last date."""
+        values = (name.partition("=")[2] for name in self._folder.names() if name != self._partition_name(None))
+        beyond = {"+": date.max, "-": date.min, "0000": date.min}
+        return sorted(beyond.get(value[0]) or beyond.get(value[:4]) or date.fromisoformat(value) for value in values)
+
     def stream(self) -> DataFrame:
         """The rows as their files are written. A rewritten partition arrives again in full."""
         self._folder.create()
@@ -78,29 +85,25 @@ class Table:
         return self.spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(self.schema)))
 
     def dates_of(self, rows: DataFrame) -> list[date | None] | None:
-        """The partitions that `rows` fall in, at most one for each day of the calendar.
-
-        None stands for the whole table: it is unpartitioned, or a broken clock has given a year that
-        Python's dates cannot hold.
-        """
+        """The partitions that `rows` fall in. None stands for the whole table; see `dates_in`."""
         if self.partition is None:
             return None
-        value = F.col(self.partition) if self.partition in rows.columns else utc_date(self.dated_by)
-        numbers = rows.select(F.unix_date(value)).distinct().collect()
-        try:
-            return [None if number is None else EPOCH + number * DAY for (number,) in numbers]
-        except OverflowError:
-            return None
+        return dates_in(rows, F.col(self.partition) if self.partition in rows.columns else utc_date(self.dated_by))
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name."""
         self.prepare()
         self._write(self._balanced(rows), self.path)
 
-    def append_from_tasks(self, rows: DataFrame) -> None:
-        """Add `rows` without a shuffle, each task's as it ends; for rows that must not be computed twice."""
-        self.prepare()
-        self._write(self._conformed(rows), self.path, **COMMIT_EACH_TASK)
+    def append_as(self, name: str, rows: DataFrame) -> None:
+        """Add all of `rows` or none, even across a stop; if all, `name` is among `named_appends` from then on."""
+        staged = self._stage(rows, f"added/{name}")
+        staged.rename(self._pending)
+        self._swap_in()
+
+    def named_appends(self) -> list[str]:
+        """The names under which rows have been added by `append_as`."""
+        return (self.prepare()._rewrites / "appends").names()
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose `key` is not stored yet. The key holds no nulls and decides the partition."""
@@ -138,16 +141,27 @@ class Table:
         as it was; after it, `prepare` finishes the work. The earlier files are kept for rolling back,
         under `<path>.rewrites`.
         """
-        self.prepare()
-        staged = self._rewrites / f"staged-{uuid.uuid4().hex}"
-        self._write(self._balanced(rows), f"{staged.path}/new")
+        staged = self._stage(rows, "new")
         for day in dates:
             (staged / "new" / self._partition_name(day)).create()
         staged.rename(self._pending)
         self._swap_in()
 
+    def _stage(self, rows: DataFrame, subfolder: str) -> Folder:
+        staged = self.prepare()._rewrites / f"staged-{uuid.uuid4().hex}"
+        self._write(self._balanced(rows), f"{staged.path}/{subfolder}")
+        return staged
+
     def _swap_in(self) -> None:
         pending, live = self._pending, self._folder
+        for name in (pending / "added").names():
+            added = pending / "added" / name
+            folders = [(added / day, live / day) for day in added.names()] if self.partition else [(added, live)]
+            for source, target in folders:
+                target.create()
+                for file in source.names():
+                    (source / file).rename(target / file)
+            (self._rewrites / "appends" / name).create()
         new, old = pending / "new", pending / "old"
         old.create()
         if self.partition and not self.is_blank():
@@ -194,8 +208,8 @@ class Table:
         """Gather small dates into few files and split a large date over many tasks."""
         return self._conformed(rows).hint("rebalance", *filter(None, [self.partition]))
 
-    def _write(self, rows: DataFrame, path: str, **options: str) -> None:
-        rows.write.options(**own_staging(), **options).parquet(path, mode="append", partitionBy=self.partition)
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**own_staging()).parquet(path, mode="append", partitionBy=self.partition)
 
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

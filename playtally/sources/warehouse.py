@@ -1,15 +1,21 @@
 """The tables that the jobs keep, all under one root folder."""
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.schemas import PLAYS, RECEIPTS, REPORTS, SIGNUPS, TEMPLATES, USERS, columns, extended
+from playtally.operators.charts import ARTIST
+from playtally.operators.merges import add_counts, merge_charts, merge_fetch_states
+from playtally.schemas import PLAYS, RECEIPTS, REPORTS, SIGNUPS, SONG, TEMPLATES, USERS, columns, extended
+from playtally.sources.running_table import RunningTable
 from playtally.sources.table import Table
 
 _RANKED_ARTISTS = columns(user_id="long", rank="integer", artist_name="string", count="long")
+_WEEK_COUNTS = columns(user_id="long", week_end="date", artist_name="string", count="long")
 _SONG_COUNTS = columns(name="string", artist_name="string", album_name="string", count="long")
 
 
@@ -17,6 +23,11 @@ def _table(name: str, schema: StructType, partition: str | None = None, dated_by
     return property(lambda self: Table(self.spark, f"{self.root}/{name}", schema, partition, dated_by))
 
 
+def _running(name: str, merge: Callable[[DataFrame], DataFrame], schema: StructType, partition: str | None = None):
+    logged = extended(schema, batch="string")
+    return property(lambda self: RunningTable(Table(self.spark, f"{self.root}/{name}", logged, partition), merge))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Names, schemas and partitioning of all stored tables. Each is created by its first writer."""
@@ -38,14 +49,19 @@ class Warehouse:
     reports = _table("stored_reports", REPORTS, "time_added")
     templates = _table("templates", TEMPLATES)
 
-    # Mail, and which sign-up became which user.
+    # Mail. A user gets at most one message for a date, and one more with the `pooled` chart of all users.
     outbox = _table(
         "outbox",
-        extended(REPORTS, from_email="string", to_email="string", subject="string", html="string"),
+        extended(REPORTS, from_email="string", to_email="string", subject="string", html="string", pooled="boolean"),
         "time_added",
     )
     receipts = _table("receipts", RECEIPTS, "time_added")
+
+    # What jobs have done, so that a later run does not do it again or undo it.
     registrations = _table("registrations", columns(id="long", signup_id="long"))
+    latest_changes = _table("latest_changes", columns(user_id="long", received_at="timestamp", signup_id="long"))
+    loaded_batches = _table("loaded_batches", columns(batch_id="long", load="string"))
+    exported_dates = _table("exported_dates", columns(target="string", row_date="date", n_rows="long", files="long"))
 
     # Refused rows, each with its reason.
     rejected_items = _table(
@@ -67,14 +83,13 @@ class Warehouse:
         columns(batch_id="long", pos="integer", user_id="long", reason="string", content="string"),
     )
     rejected_reports = _table("quarantine/reports", extended(REPORTS, reason="string"), "time_added")
+    refused_reports = _table("quarantine/offered_reports", extended(REPORTS, reason="string"))
     rejected_signups = _table("quarantine/signups", extended(SIGNUPS, reason="string"))
     rejected_users = _table("quarantine/users", extended(USERS, reason="string"))
     rejected_templates = _table("quarantine/templates", extended(TEMPLATES, reason="string"))
 
     # Results kept ready to serve.
     week_charts = _table("week_charts", extended(_RANKED_ARTISTS, week_end="date"), "week_end")
-    current_charts = _table("current_charts", extended(_RANKED_ARTISTS, as_of="date"), "as_of")
-    song_charts = _table("song_charts", extended(_SONG_COUNTS, as_of="date", rank="integer"))
     listener_sketches = _table(
         "listener_sketches",
         columns(artist_name="string", n_rows="long", listeners="binary", play_date="date"),
@@ -85,7 +100,7 @@ class Warehouse:
         "model_scores", columns(model="string", cut="date", metric="string", value="double")
     )
 
-    # What streams have seen and counted; `batch` names the micro-batch that wrote the row.
+    # What streams have seen; `batch` names the micro-batch that wrote the row.
     seen_plays = _table("seen_plays", extended(PLAYS, batch="string"), "play_date", dated_by="played_at")
     seen_requests = _table(
         "seen_requests",
@@ -101,14 +116,31 @@ class Warehouse:
         "run_date",
         dated_by="run_at",
     )
-    week_counts = _table(
-        "week_counts",
-        columns(user_id="long", week_end="date", artist_name="string", count="long", batch="string"),
+
+    # What streams keep current. `week_counts` counts distinct plays, and `week_rows` all rows, as reports do.
+    week_counts = _running("week_counts", add_counts, _WEEK_COUNTS, "week_end")
+    week_rows = _running("week_rows", add_counts, _WEEK_COUNTS, "week_end")
+    song_days = _running("song_days", add_counts, extended(_SONG_COUNTS, day_end="date"), "day_end")
+    closed_charts = _running(
+        "closed_charts",
+        partial(merge_charts, by=["user_id", "week_end"], what=ARTIST),
+        extended(_RANKED_ARTISTS, week_end="date"),
         "week_end",
     )
-    song_days = _table("song_days", extended(_SONG_COUNTS, day_end="date", batch="string"), "day_end")
-    fetch_state = _table(
+    current_charts = _running(
+        "current_charts",
+        partial(merge_charts, by=["user_id", "as_of"], what=ARTIST),
+        extended(_RANKED_ARTISTS, as_of="date"),
+        "as_of",
+    )
+    song_charts = _running(
+        "song_charts",
+        partial(merge_charts, by=["as_of"], what=SONG),
+        extended(_SONG_COUNTS, as_of="date", rank="integer"),
+    )
+    fetch_state = _running(
         "fetch_state",
+        merge_fetch_states,
         columns(
             user_id="long",
             requests="long",
@@ -118,6 +150,5 @@ class Warehouse:
             last_request_id="long",
             last_status="integer",
             newest_played_at="timestamp",
-            batch="string",
         ),
     )

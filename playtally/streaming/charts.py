@@ -1,14 +1,17 @@
-"""Counts and charts that are kept current while plays arrive."""
+"""Counts and charts that are kept current while plays arrive.
+
+Counts only grow, so a new chart lies within the old chart and the counts that a batch changed. A batch
+therefore stores only the best of its changed totals, and reading a chart merges those with the earlier ones.
+"""
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playtally.functions.times import DAY, days_around, micros, on_dates, today, week_end
+from playtally.functions.times import WEEK, days_around, on_dates, today
 from playtally.operators.charts import (
     ARTIST,
     artist_counts,
@@ -19,19 +22,21 @@ from playtally.operators.charts import (
     with_day_end,
 )
 from playtally.operators.plays import having, trailing_window
+from playtally.operators.skew import narrowed
 from playtally.schemas import PLAY, SONG
-from playtally.session import cut_lineage
+from playtally.sources.running_table import Batch
 from playtally.sources.warehouse import Warehouse
-from playtally.streaming.micro_batches import first_arrivals, merge_once, start
+from playtally.streaming.micro_batches import first_arrivals, start
+
+_USER_WEEK = ["user_id", "week_end"]
 
 
 def stream_week_counts(plays: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the number of distinct plays of each user, week and artist."""
-    add_up = partial(_add_up, by=["user_id", "week_end", *ARTIST])
 
-    def handle(rows: DataFrame, batch: str) -> None:
+    def handle(rows: DataFrame, batch: Batch) -> None:
         fresh = first_arrivals(rows.select(*PLAY), warehouse.seen_plays, batch)
-        merge_once(week_counts(fresh), warehouse.week_counts, add_up, batch)
+        warehouse.week_counts.add(week_counts(fresh), batch)
 
     return start(having(plays, "user_id", "played_at"), handle, warehouse.checkpoint("week_counts"), every)
 
@@ -39,24 +44,29 @@ def stream_week_counts(plays: DataFrame, warehouse: Warehouse, every: str | None
 def stream_closed_weeks(
     plays: DataFrame, warehouse: Warehouse, grace_weeks: int = 1, every: str | None = None
 ) -> StreamingQuery:
-    """Store each user's chart of a week once, when a play shows that the week's grace has run out.
+    """Publish each user's chart of a week once its grace has run out, and restate it whenever a late play comes.
 
-    Until then the week's counts live in Spark's state, and then the watermark clears them. A play that
-    arrives for a closed week changes no stored chart; a backfill of that week counts it.
+    Every row is counted, whenever it arrives and whatever its clock says, so the chart of a closed week
+    is always the one that a backfill over the same rows gives. Closing decides only when it first appears.
     """
-    # A clock that runs ahead must not close weeks early.
-    past = having(plays, "user_id").where(F.col("played_at") <= F.current_timestamp())
-    # Event time is the end of the week, so a week is open or closed as a whole. The watermark starts at
-    # the epoch, so weeks of reset clocks are put just after it.
-    ends_at = F.timestamp_micros(F.greatest(F.unix_date(week_end("played_at")), F.lit(1)) * micros(DAY))
-    dated = past.withColumns({"ends_at": ends_at, "week_end": week_end("played_at")})
-    watched = dated.withWatermark("ends_at", f"{grace_weeks + 1} weeks")
+    counts, charts = warehouse.week_rows, warehouse.closed_charts
+
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        changes, touched = counts.add(week_counts(rows), batch)
+        published = charts.log.prepare().stored_dates()
+        if late := [week for week in published if touched is None or week in touched]:
+            users = changes.where(on_dates(F.col("week_end"), late)).select("user_id")
+            charts.add(chart(counts.read(late, lambda logged: narrowed(logged, users)), _USER_WEEK, ARTIST), batch)
+        if closing := set(_closed(counts.log.stored_dates(), grace_weeks)) - set(published):
+            charts.start_from(chart(counts.read(closing), _USER_WEEK, ARTIST))
+
+    return start(plays.select("user_id", "played_at", *ARTIST), handle, warehouse.checkpoint("closing_weeks"), every)
 
-    def handle(closed: DataFrame, _: str) -> None:
-        warehouse.week_charts.replace(chart(closed, ["user_id", "week_end"], ARTIST))
 
-    counts = artist_counts(watched, ["ends_at", "week_end", "user_id"])
-    return start(counts, handle, warehouse.checkpoint("closed_weeks"), every)
+def _closed(weeks: Sequence[date], grace_weeks: int) -> list[date]:
+    """The weeks whose grace is over by the plays and by the calendar, so that a clock running ahead closes none."""
+    grace = grace_weeks * WEEK
+    return [week for week in weeks if weeks[-1] - week > grace and today() - week >= grace]
 
 
 def stream_top_artists(
@@ -64,18 +74,12 @@ def stream_top_artists(
 ) -> StreamingQuery:
     """Keep the chart that each user's report of `as_of` would show.
 
-    Spark's state holds the counts of that one window, and each batch brings the ones that changed.
-    Counts only grow, so a user's new chart lies within their old chart and their changed counts. These
-    are totals and not increments, so applying a batch again changes nothing.
+    Spark's state holds the counts of that one window, and each batch brings the totals that changed.
     """
     as_of = as_of or today()
-    table = warehouse.current_charts
 
-    def handle(changed: DataFrame, _: str) -> None:
-        climbers = cut_lineage(chart(changed, ["user_id"], ARTIST))
-        earlier = table.prepare().read([as_of]).drop("as_of").join(climbers, "user_id", "left_semi")
-        latest = earlier.unionByName(climbers).groupBy("user_id", *ARTIST).agg(F.max("count").alias("count"))
-        table.upsert(chart(latest, ["user_id"], ARTIST).withColumn("as_of", F.lit(as_of)), ["as_of", "user_id"])
+    def handle(changed: DataFrame, batch: Batch) -> None:
+        warehouse.current_charts.add(chart(changed, ["user_id"], ARTIST).withColumn("as_of", F.lit(as_of)), batch)
 
     counts = artist_counts(having(trailing_window(plays, as_of), "user_id"), ["user_id"])
     return start(counts, handle, warehouse.checkpoint(f"top_artists/{as_of}"), every, "update")
@@ -86,25 +90,17 @@ def stream_trailing_songs(
 ) -> StreamingQuery:
     """Keep the song chart over all users for the `days` days up to every midnight.
 
-    A batch is added to stored daily counts, and only the charts whose windows it touches are made again.
+    A batch is added to stored daily counts. Only its own titles are summed again, over the windows it touches.
     """
-    add_up = partial(_add_up, by=["day_end", *SONG])
 
-    def charts_from(day_counts: DataFrame) -> DataFrame:
-        return chart(sliding_counts(day_counts, SONG, days), ["as_of"], SONG)
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        touched = merge_once(song_counts(with_day_end(rows), ["day_end"]), warehouse.song_days, add_up, batch)
-        if touched is None:
-            warehouse.song_charts.replace(charts_from(warehouse.song_days.read()))
-        elif touched:
-            nearby = charts_from(warehouse.song_days.read(days_around(touched, 1 - days, days - 1)))
-            changed = nearby.where(on_dates(F.col("as_of"), days_around(touched, 0, days - 1)))
-            warehouse.song_charts.upsert(changed, ["as_of"])
+    def handle(rows: DataFrame, batch: Batch) -> None:
+        changes, touched = warehouse.song_days.add(song_counts(with_day_end(rows), ["day_end"]), batch)
+        nearby = touched and days_around(touched, 1 - days, days - 1)
+        day_counts = narrowed(warehouse.song_days.log.read(nearby), changes.select("name"))
+        totals = sliding_counts(day_counts, SONG, days)
+        if touched:
+            totals = totals.where(on_dates(F.col("as_of"), days_around(touched, 0, days - 1)))
+        warehouse.song_charts.add(chart(totals, ["as_of"], SONG), batch)
 
     songs = having(plays, "played_at", "name").select("played_at", *SONG)
     return start(songs, handle, warehouse.checkpoint("trailing_songs"), every)
-
-
-def _add_up(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(F.sum("count").alias("count"))

@@ -2,7 +2,7 @@
 
 Plays can arrive weeks late and none may be dropped, so no watermark could ever clear a state store of
 them. What has been seen and counted is kept in tables partitioned by date instead, of which a batch
-opens only the dates it touches.
+opens only the dates it touches, and to which it appends only what it changed.
 """
 
 from collections.abc import Callable
@@ -14,45 +14,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.sets import missing_from
 from playtally.operators.skew import narrowed
-from playtally.session import cut_lineage
-from playtally.sources.table import Dates, Table
+from playtally.sources.running_table import Batch
+from playtally.sources.table import Table
 
 
 def start(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `handle` with each batch and a name that only a replay of that batch shares.
+    """Call `handle` with the rows of each batch and with what identifies that batch.
 
     The query takes what has arrived and ends, or keeps running if `every` is an interval like '5 minutes'.
     """
     query_id = Future()
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(lambda rows, number: handle(rows, f"{query_id.result()}/{number}")).start()
+    query = writer.foreachBatch(lambda rows, number: handle(rows, Batch(query_id.result(), number))).start()
     query_id.set_result(query.id)
     return query
 
 
-def first_arrivals(rows: DataFrame, seen: Table, batch: str) -> DataFrame:
+def first_arrivals(rows: DataFrame, seen: Table, batch: Batch) -> DataFrame:
     """Record `rows` in `seen` and return, once each, those that no other batch has brought."""
     dates = seen.prepare().dates_of(rows)
     earlier = seen.read() if seen.is_blank() else narrowed(seen.read(dates), rows.select("user_id"))
-    seen.append(missing_from(earlier, rows, rows.columns).withColumn("batch", F.lit(batch)))
-    return seen.read(dates).where(F.col("batch") == batch).select(*rows.columns)
-
-
-def merge_once(changes: DataFrame, table: Table, merge: Callable[[DataFrame], DataFrame], batch: str) -> Dates | None:
-    """Replace the partitions that `changes` touch by `merge` of their rows and `changes`; return their dates.
-
-    The replacement is all or nothing and carries the batch's name, by which a replay knows to skip it.
-    """
-    changes = cut_lineage(changes)
-    dates = table.prepare().dates_of(changes)
-    stored = table.read(dates)
-    if dates != [] and stored.where(F.col("batch") == batch).isEmpty():
-        table.replace(merge(stored.drop("batch").unionByName(changes)).withColumn("batch", F.lit(batch)))
-    return dates
+    seen.append(missing_from(earlier, rows, rows.columns).withColumn("batch", F.lit(batch.name)))
+    return seen.read(dates).where(F.col("batch") == batch.name).select(*rows.columns)

@@ -8,28 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.functions.items import missing_part, succeeded
 from playtally.functions.times import parse_played_at
+from playtally.operators.merges import LAST_REQUEST, merge_fetch_states
 from playtally.operators.pages import parse_pages
 from playtally.operators.reports import Mailing
 from playtally.plans.ingest import load_pages
 from playtally.plans.reporting import queue_messages
 from playtally.session import cut_lineage
+from playtally.sources.running_table import Batch
 from playtally.sources.warehouse import Warehouse
-from playtally.streaming.micro_batches import first_arrivals, merge_once, start
+from playtally.streaming.micro_batches import first_arrivals, start
 
 # Reads the users anew for each batch, so that a running stream knows those who have joined since.
 CurrentUsers = Callable[[], DataFrame]
 
-# In this order, the columns of the latest request are the largest.
-_LAST_REQUEST = ("last_run_at", "last_slot", "last_request_id", "last_status")
-
 
 def stream_ingest(
-    pages: DataFrame, users: CurrentUsers, warehouse: Warehouse, every: str | None = None
+    pages: DataFrame,
+    users: CurrentUsers,
+    warehouse: Warehouse,
+    every: str | None = None,
+    on_added: Callable[[DataFrame], None] = lambda plays: None,
 ) -> StreamingQuery:
-    """Load pages into the history as they land. Loading twice adds nothing, so neither does a replay."""
+    """Load pages into the history as they land, and hand the plays that each batch added to `on_added`.
+
+    Loading twice adds nothing, so neither does a replay.
+    """
 
-    def handle(rows: DataFrame, _: str) -> None:
-        load_pages(rows, users(), warehouse.history, warehouse.rejected_items)
+    def handle(rows: DataFrame, _: Batch) -> None:
+        on_added(load_pages(rows, users(), warehouse.history, warehouse.rejected_items))
 
     return start(pages, handle, warehouse.checkpoint("ingest"), every)
 
@@ -39,7 +45,7 @@ def stream_outbox(
 ) -> StreamingQuery:
     """Queue a message for the first sound report of each user and date."""
 
-    def handle(rows: DataFrame, _: str) -> None:
+    def handle(rows: DataFrame, _: Batch) -> None:
         queue_messages(rows, users(), warehouse, mailing)
 
     return start(reports, handle, warehouse.checkpoint("outbox"), every)
@@ -48,16 +54,16 @@ def stream_outbox(
 def stream_fetch_state(pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep one row for each user: requests, failures, the last request and the newest play fetched."""
 
-    def handle(rows: DataFrame, batch: str) -> None:
+    def handle(rows: DataFrame, batch: Batch) -> None:
         requests = first_arrivals(cut_lineage(_summarise_pages(rows)), warehouse.seen_requests, batch)
         states = requests.select(
             "user_id",
             F.lit(1).alias("requests"),
             (~succeeded(F.col("status"))).cast("int").alias("failed_requests"),
-            *(F.col(name.removeprefix("last_")).alias(name) for name in _LAST_REQUEST),
+            *(F.col(name.removeprefix("last_")).alias(name) for name in LAST_REQUEST),
             "newest_played_at",
         )
-        merge_once(_merge_states(states), warehouse.fetch_state, _merge_states, batch)
+        warehouse.fetch_state.add(merge_fetch_states(states), batch)
 
     return start(pages, handle, warehouse.checkpoint("fetch_state"), every)
 
@@ -69,13 +75,3 @@ def _summarise_pages(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).select(
         "request_id", "user_id", "run_at", "slot", "status", F.array_max(sound_times).alias("newest_played_at")
     )
-
-
-def _merge_states(states: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*_LAST_REQUEST))
-    return states.groupBy("user_id").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("failed_requests").alias("failed_requests"),
-        *(last[name].alias(name) for name in _LAST_REQUEST),
-        F.max("newest_played_at").alias("newest_played_at"),
-    )

@@ -5,11 +5,12 @@ import json
 import pytest
 
 from playtally.cli import main
+from playtally.schemas import REPORTS
 from playtally.sources.calls import ship_with_tasks
 from playtally.sources.catalog import core_tables
 from playtally.sources.database import Database
 from playtally.sources.warehouse import Warehouse
-from tests.support import SUNDAY, TEMPLATE, at, bag, play, report, rows, write_export
+from tests.support import SUNDAY, TEMPLATE, at, bag, play, report, rows, write_export, write_file
 
 ship_with_tasks(__name__)
 
@@ -85,7 +86,8 @@ def test_a_warehouse_moves_through_a_database_unchanged(spark, run, warehouse, t
     monkeypatch.setenv("PLAYTALLY_JDBC_URL", Database.embedded(spark, str(tmp_path / "db")).url)
     (tmp_path / "new.html").write_text("New: " + TEMPLATE)
     run("set-template", tmp_path / "new.html")
-    for name in core_tables(warehouse):
+    run("export-table", "play_history", "--table", "play_history", "--dates", "2024-01-23")
+    for name in [*core_tables(warehouse), "users"]:
         run("export-table", name, "--table", name)
     copy = Warehouse(spark, str(tmp_path / "copy"))
     main(["import-tables", "--warehouse", copy.root, "--tables", *core_tables(copy), "--connections", "2"], spark)
@@ -119,7 +121,20 @@ def test_a_query_reads_a_warehouse_at_a_given_date(spark, run, warehouse, tmp_pa
 
 
 def test_a_named_query_is_shown_or_written(spark, export, tmp_path, capsys):
-    main(["query", "top_artists", "--export", export], spark)
-    main(["query", "top_artists", "--export", export, "--output", f"{tmp_path}/out"], spark)
+    command = ["query", "top_artists", "--export", export, "--as-of", str(SUNDAY)]
+    main(command, spark)
+    main([*command, "--output", f"{tmp_path}/out"], spark)
     assert "Ana" in capsys.readouterr().out
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == bag(("Ana", 2))
+
+
+def test_a_query_is_about_today_by_default(spark, export, tmp_path):
+    main(["query", "top_artists", "--export", export, "--output", f"{tmp_path}/out"], spark)
+    assert spark.read.parquet(f"{tmp_path}/out").isEmpty()
+
+
+def test_reports_from_elsewhere_are_checked_as_they_are_stored(run, warehouse, tmp_path):
+    write_file(tmp_path / "offered.parquet", REPORTS, [(1, "[]", None), (9, "[]", None)])
+    run("store-reports", "--reports", tmp_path / "offered.parquet", "--as-of", SUNDAY)
+    assert rows(warehouse.reports.read()) == bag((1, "[]", SUNDAY))
+    assert rows(warehouse.refused_reports.read()) == bag((9, "[]", None, "unknown_user"))

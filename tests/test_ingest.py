@@ -2,9 +2,12 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.operators.charts import artist_counts
 from playtally.operators.pages import sound_items, unnest_items, valid_pages
@@ -12,6 +15,7 @@ from playtally.operators.plays import dedup_plays, stamp_user
 from playtally.operators.sets import union_batches
 from playtally.plans import ingest
 from playtally.schemas import BATCHES, PAGES, PLAY, PLAYS
+from playtally.sources.folders import Folder
 from playtally.sources.landing import read_pages, write_pages
 from playtally.sources.table import Table
 from tests.support import bag, frame, item, page, play, rows, stopped_at, users
@@ -62,7 +66,9 @@ def test_pages_survive_landing_unchanged(spark, tmp_path):
     assert rows(read_pages(spark, str(tmp_path))) == bag(*pages)
 
 
-def test_a_second_load_adds_nothing(spark, warehouse, landing):
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_second_load_adds_nothing(spark, warehouse, landing, monkeypatch, max_broadcast):
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_KEYS", max_broadcast)
     warehouse.history.fill(frame(spark, PLAYS, [PLAY_ROWS[0]] * 2))
     for _ in range(2):
         ingest.daily_ingest(landing, users(spark, 1, 2), warehouse)
@@ -148,3 +154,43 @@ def test_bad_batches_and_records_are_quarantined_with_their_content(spark, wareh
         (2, None, 1, "bad_batch", "[{"),
         (3, 0, 99, "unknown_user", '{"name":"Song"}'),
     )
+
+
+def test_a_load_reads_each_page_once_and_lists_only_the_days_it_touches(spark, warehouse, landing):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    pages = read_pages(spark, landing).where(counted.asNondeterministic()("user_id"))
+    history = warehouse.history.fill(frame(spark, PLAYS, [PLAY_ROWS[0], play(time="2023-01-01")]))
+    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as spy:
+        added = ingest.load_pages(pages, users(spark, 1, 2), history, warehouse.rejected_items)
+    assert rows(added) == bag(*PLAY_ROWS[1:]) and reads.value == 2 * len(PAGE_ROWS)
+    listed = {frozenset(call.args[1]) for call in spy.call_args_list if call.args[0] == history}
+    assert listed == {frozenset([date(2024, 1, 22), date(2024, 1, 23), None])}
+
+
+def test_the_item_of_an_unknown_user_is_kept_whole(spark, warehouse, landing):
+    ingest.daily_ingest(landing, users(spark, 1, 2), warehouse)
+    ((content,),) = rows(warehouse.rejected_items.read().where("reason = 'unknown_user'"), "content")
+    assert json.loads(content) == FIRST
+
+
+def test_each_element_of_a_batch_stands_or_falls_alone(spark, warehouse):
+    text = '[{"name":"A \\" {"},{"name":"B","x":1,"x":2},7,"{\\"name\\":\\"quoted\\"}",[{}],null]'
+    ingest.load_records(frame(spark, BATCHES, [(1, 1, text)]), users(spark, 1), warehouse)
+    assert rows(warehouse.history.read(), "name") == bag(('A " {',), ("B",))
+    assert rows(warehouse.rejected_records.read(), "pos", "reason") == bag(*((n, "not_an_object") for n in range(2, 6)))
+
+
+@pytest.mark.parametrize("rename", [0, 1, 2, 3])
+def test_a_batch_loads_once_across_calls_and_stops(spark, warehouse, rename):
+    text = '[{"name":"A"},{"name":"A"},{"name":"B","played_at":"2024-01-23T10:00:00Z"}]'
+    with stopped_at(Folder, "rename", rename):
+        ingest.load_records(frame(spark, BATCHES, [(1, 1, text)]), users(spark, 1), warehouse)
+    for _ in range(2):
+        ingest.load_records(frame(spark, BATCHES, [(1, 1, text), (2, 1, '[{"name":"A"}]')]), users(spark, 1), warehouse)
+    assert rows(warehouse.history.read(), "name") == bag(("A",), ("A",), ("A",), ("B",))

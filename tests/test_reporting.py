@@ -71,7 +71,7 @@ def test_everyone_gets_a_report_and_everyone_with_an_address_a_message(spark, wa
 def test_reports_are_dated_today_by_default(spark, warehouse, history):
     started = today()
     reporting.week_report_global(history, users(spark, 1), warehouse, MAILING)
-    reporting.append_reports(frame(spark, REPORTS, [(2, "[]", None)]).drop("time_added"), warehouse)
+    reporting.append_reports(frame(spark, REPORTS, [(2, "[]", None)]).drop("time_added"), warehouse.reports)
     stored = rows(warehouse.reports.read(), "user_id", "time_added")
     assert sorted(user for user, day in stored if started <= day <= today()) == [1, 2]
 
@@ -138,3 +138,14 @@ def test_restating_replaces_the_touched_reports_even_across_a_stop(spark, wareho
         reporting.restate_late_weeks(batches, history, warehouse)
     reporting.restate_late_weeks(batches, history, warehouse)
     assert rows(warehouse.reports.read()) == bag((1, report(Edge=1, Late=1), EARLIER), *untouched)
+
+
+def test_the_pooled_report_joins_the_owners_own_and_is_the_one_returned(spark, warehouse):
+    plays = frame(spark, PLAYS, [play(1), play(2, artist="Bo"), play(2, artist="Bo")])
+    own, pooled = report(Ana=1), report(Bo=2, Ana=1)
+    reporting.week_report(plays, users(spark, 1, 2), warehouse, MAILING, SUNDAY)
+    for _ in range(2):
+        written = reporting.week_report_global(plays, users(spark, 1, 2), warehouse, MAILING, SUNDAY)
+        assert rows(written, "user_id", "wrapped", "to_email") == bag((1, pooled, "user1@mail.example"))
+    assert rows(warehouse.reports.read().where("user_id = 1"), "wrapped") == bag((own,), (pooled,), (pooled,))
+    assert rows(warehouse.outbox.read().where("user_id = 1"), "wrapped", "pooled") == bag((own, False), (pooled, True))

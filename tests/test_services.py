@@ -1,18 +1,22 @@
 """Fetching and mailing against services that are made up for the tests."""
 
 import json
+import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from playtally.plans.delivery import deliver_outbox, delivery_status
 from playtally.plans.fetch import fetch_pages
 from playtally.plans.ingest import daily_ingest
-from playtally.plans.reporting import queue_messages
-from playtally.schemas import PAGES, PLAY, REPORTS
+from playtally.plans.reporting import queue_messages, week_report_global
+from playtally.schemas import PAGES, PLAY, PLAYS, RECEIPTS, REPORTS
+from playtally.sources.journal import Journal
 from playtally.sources.landing import write_pages
-from playtally.sources.mail_service import Retries
+from playtally.sources.mail_service import Retries, send_messages
 from playtally.sources.music_service import Paging
 from tests.support import MAILING, SUNDAY, at, bag, frame, item, page, play, rows, users
 
@@ -96,3 +100,58 @@ def test_delivery_retries_passing_failures_and_never_resends(spark, warehouse, t
     sent = {f"user{user}@mail.example": calls for user, calls in {1: 1, 2: 2, 3: 1, 4: 4}.items()}
     assert Counter(log.read_text().split()) == sent
     assert rows(warehouse.receipts.read(), "answer") == Counter({("noted",): 7, ("ConnectionError",): 1})
+
+
+def dying_service(folder: Path):
+    """Notes each call that it answers. Its process is killed once, during a call, after at least fifty answers."""
+    log, died = folder / "log", folder / "died"
+    log.touch()
+
+    def service(message):
+        if len(log.read_text().split()) >= 50 and not died.exists():
+            died.touch()
+            os._exit(1)
+        with log.open("a") as lines:
+            lines.write(f"{message.key}#{message.attempt}\n")
+        return (503 if message.key.startswith("1") and message.attempt == 1 else 202), None
+
+    return service
+
+
+@pytest.fixture
+def calls_due(spark, warehouse):
+    """Queue 200 messages, and return the calls that `dying_service` needs to take them all."""
+    owners = range(200)
+    reports = frame(spark, REPORTS, [(user, "[]", SUNDAY) for user in owners])
+    queue_messages(reports, users(spark, *owners), warehouse, MAILING)
+    retried = [user for user in owners if str(user).startswith("1")]
+    return bag(*(f"{user}/{SUNDAY}#1" for user in owners), *(f"{user}/{SUNDAY}#2" for user in retried))
+
+
+def test_a_delivery_killed_within_a_task_repeats_no_answered_call(warehouse, calls_due, tmp_path, monkeypatch):
+    monkeypatch.setattr("playtally.plans.delivery.task_count", lambda *_: 1)
+    with pytest.raises(Py4JJavaError):
+        deliver_outbox(warehouse, dying_service(tmp_path), retries=Retries(pause_seconds=0))
+    deliver_outbox(warehouse, dying_service(tmp_path), retries=Retries(pause_seconds=0))
+    assert Counter((tmp_path / "log").read_text().split()) == calls_due
+    assert rows(delivery_status(warehouse), "outcome") == {("sent",): 200}
+
+
+def test_a_task_that_is_run_again_takes_up_its_journal(spark, warehouse, calls_due, tmp_path):
+    journal = Journal(f"file:{tmp_path}/journal")
+    messages = warehouse.outbox.read().withColumn("attempts", F.lit(0)).coalesce(1)
+    with pytest.raises(Py4JJavaError):
+        send_messages(messages, dying_service(tmp_path), Retries(pause_seconds=0), journal)
+    (written,) = tmp_path.glob("journal/*/*.json")
+    written.write_text(written.read_text() + '{"user_id": 7, "time_ad')
+    send_messages(messages, dying_service(tmp_path), Retries(pause_seconds=0), journal)
+    assert Counter((tmp_path / "log").read_text().split()) == calls_due
+    assert len(rows(journal.read(spark, RECEIPTS))) == len(calls_due)
+
+
+def test_the_pooled_message_is_sent_beside_the_owners_own(spark, warehouse):
+    queue_messages(frame(spark, REPORTS, [(1, "[]", SUNDAY)]), users(spark, 1), warehouse, MAILING)
+    deliver_outbox(warehouse, lambda message: (202, message.key))
+    week_report_global(frame(spark, PLAYS, [play()]), users(spark, 1), warehouse, MAILING, SUNDAY)
+    deliver_outbox(warehouse, lambda message: (202, message.key))
+    assert rows(warehouse.receipts.read(), "answer") == bag((f"1/{SUNDAY}",), (f"1/{SUNDAY}/pooled",))

@@ -52,3 +52,12 @@ def test_the_latest_valid_change_wins_even_across_a_stop(spark, warehouse):
         (9, "new@mail.example", "fake-new"),
     )
     assert rows(warehouse.rejected_signups.read(), "signup_id", "reason") == bag((3, "token_null"))
+
+
+def test_an_older_change_that_arrives_in_a_later_run_replaces_nothing(spark, warehouse):
+    warehouse.users.fill(users(spark, 1, 2))
+    upsert_users(frame(spark, SIGNUPS, [signup(5, 1, token="fake-29", day=29), signup(6, 2, day=26)]), warehouse)
+    late = [signup(7, 1, "old@mail.example", "fake-25", day=25), signup(8, 2, token="fake-tie", day=26)]
+    assert rows(upsert_users(frame(spark, SIGNUPS, late), warehouse)) == bag(
+        (1, "new@mail.example", "fake-29", "kept"), (2, "new@mail.example", "fake-tie", "updated")
+    )

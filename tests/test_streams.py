@@ -1,16 +1,23 @@
 """Streams that are fed out of order, stopped and started again. Broken reports are made up for the tests."""
 
+import os
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.functions.times import DAY, WEEK, today
 from playtally.plans.reporting import backfill_weeks
 from playtally.queries import streams as expected
 from playtally.queries.defaults import RUN_DATE, mailing
 from playtally.schemas import PAGES, PLAY, PLAYS, REPORTS
+from playtally.sources import running_table
 from playtally.sources.export import SCHEMAS, Export
 from playtally.sources.folders import Folder
 from playtally.sources.landing import stream_pages, write_pages
+from playtally.sources.running_table import Batch
+from playtally.sources.table import Table
 from playtally.streaming import charts, micro_batches, pipeline
 from tests.awkward_export import write_awkward_export
 from tests.support import (
@@ -78,7 +85,7 @@ def assert_holds(stored, sql, export):
 def test_ingest(feed, export, warehouse):
     before = warehouse.history.fill(export.history).read()
     feed("api_pages", lambda pages: pipeline.stream_ingest(pages, lambda: export.users, warehouse))
-    assert_holds(warehouse.history.read_added(before), expected.STREAM_INGEST_SQL, export)
+    assert_holds(warehouse.history.read_added(before, None), expected.STREAM_INGEST_SQL, export)
     assert set(rows(warehouse.rejected_items.read(), "request_id", "pos").values()) == {1}
 
 
@@ -97,6 +104,11 @@ def test_week_counts(feed, export, warehouse):
     assert_holds(warehouse.week_counts.read(), expected.STREAM_WEEK_COUNTS_SQL, export)
 
 
+def test_closed_weeks(feed, export, warehouse):
+    feed("play_history", lambda plays: charts.stream_closed_weeks(plays, warehouse))
+    assert_holds(warehouse.closed_charts.read(), expected.STREAM_CLOSED_WEEKS_SQL, export)
+
+
 def test_top_artists(feed, export, warehouse):
     feed("play_history", lambda plays: charts.stream_top_artists(plays, warehouse, RUN_DATE))
     assert_holds(warehouse.current_charts.read(), expected.STREAM_TOP_ARTISTS_SQL, export)
@@ -107,13 +119,13 @@ def test_trailing_songs(feed, export, warehouse):
     assert_holds(warehouse.song_charts.read(), expected.STREAM_TRAILING_SONGS_SQL, export)
 
 
-@pytest.mark.parametrize("rename", [0, 2])
-def test_a_play_seen_but_not_yet_counted_is_counted_after_a_stop(spark, warehouse, tmp_path, rename):
+@pytest.mark.parametrize("append", [0, 1])
+def test_a_play_seen_but_not_yet_counted_is_counted_after_a_stop(spark, warehouse, tmp_path, append):
     write_file(tmp_path / "in/0.parquet", PLAYS, [play()])
     stream = spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in"))
     charts.stream_week_counts(stream, warehouse).awaitTermination()
     write_file(tmp_path / "in/1.parquet", PLAYS, [play(), play(name="Other")])
-    with stopped_at(Folder, "rename", rename):
+    with stopped_at(Table, "append", append):
         charts.stream_week_counts(stream, warehouse).awaitTermination()
     charts.stream_week_counts(stream, warehouse).awaitTermination()
     assert rows(warehouse.week_counts.read(), "week_end", "count") == bag((SUNDAY, 2))
@@ -127,20 +139,85 @@ def test_the_stored_history_can_feed_the_counts_through_a_rewrite(spark, warehou
     assert rows(warehouse.week_counts.read(), "week_end", "count") == bag((SUNDAY, 2))
 
 
-def test_a_week_takes_late_plays_until_it_is_closed(spark, warehouse, tmp_path):
+def test_a_week_is_published_when_it_closes_and_restated_by_late_plays(spark, warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     stream = spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in"))
     arrivals = [
-        (["2024-01-28", "2024-02-04", "2999-01-01"], bag()),
+        (["2024-01-28", "2024-02-04"], bag()),
         (["2024-01-21 00:01", "2024-02-04 00:01"], bag((SUNDAY, 2))),
-        (["2024-01-27"], bag((SUNDAY, 2))),
+        (["2024-01-27"], bag((SUNDAY, 3))),
+        ([str(today() - DAY), "2999-01-01"], bag((SUNDAY, 3), (SUNDAY + WEEK, 1), (SUNDAY + 2 * WEEK, 1))),
     ]
     for number, (times, closed) in enumerate(arrivals):
         write_file(tmp_path / f"in/{number}.parquet", PLAYS, [play(time=time) for time in times])
         charts.stream_closed_weeks(stream, warehouse).awaitTermination()
-        assert rows(warehouse.week_charts.read(), "week_end", "count") == closed
-    backfill_weeks(spark.read.parquet(str(tmp_path / "in")), warehouse, (SUNDAY, SUNDAY))
-    assert rows(warehouse.week_charts.read(), "week_end", "count") == bag((SUNDAY, 3))
+        assert rows(warehouse.closed_charts.read(), "week_end", "count") == closed
+    assert warehouse.week_rows.read().groupBy().sum("count").first()[0] == 7 and warehouse.week_charts.is_blank()
+
+
+@pytest.mark.parametrize("order, files_per_batch", [((0, 1, 2), 1), ((2, 1, 0), 1), ((1, 0, 2), 10)])
+def test_closed_charts_equal_a_backfill_however_the_plays_arrive(spark, warehouse, tmp_path, order, files_per_batch):
+    files = [
+        [play(artist=name) for name in "AABBCCD"] + [play(time="2024-03-01")],
+        [play(artist="D"), play(2), play(time="1970-01-01")],
+        [play(artist="D"), play(2, artist=None)],
+    ]
+    for place, number in enumerate(order):
+        write_file(tmp_path / f"in/{number}.parquet", PLAYS, files[number])
+        os.utime(tmp_path / f"in/{number}.parquet", (place + 1, place + 1))
+    stream = spark.readStream.schema(PLAYS).option("maxFilesPerTrigger", files_per_batch).parquet(str(tmp_path / "in"))
+    charts.stream_closed_weeks(stream, warehouse).awaitTermination()
+    backfill_weeks(frame(spark, PLAYS, sum(files, [])), warehouse)
+    assert rows(warehouse.closed_charts.read()) == rows(warehouse.week_charts.read().where(f"week_end <= '{SUNDAY}'"))
+
+
+def rows_on_disk(warehouse):
+    return sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "job, written",
+    [
+        (pipeline.stream_fetch_state, 2),
+        (charts.stream_week_counts, 2),
+        (lambda plays, warehouse: charts.stream_top_artists(plays, warehouse, SUNDAY), 1),
+        (charts.stream_trailing_songs, 8),
+        (charts.stream_closed_weeks, 1),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_its_own_keys(spark, warehouse, tmp_path, job, written):
+    if job is pipeline.stream_fetch_state:
+        schema, arrivals = PAGES, [page(n, [], user=n % 20_000) for n in range(20_001)]
+    else:
+        schema, arrivals = PLAYS, [play(n % 20_000, f"Song {n}") for n in range(20_001)]
+    write_file(tmp_path / "in/0.parquet", schema, arrivals[:-1])
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    job(stream, warehouse).awaitTermination()
+    before = rows_on_disk(warehouse)
+    write_file(tmp_path / "in/1.parquet", schema, arrivals[-1:])
+    job(stream, warehouse).awaitTermination()
+    assert rows_on_disk(warehouse) - before == written
+
+
+def test_changes_are_compacted_once_they_outgrow_the_rest_and_replays_still_count_once(warehouse, monkeypatch):
+    monkeypatch.setattr(running_table, "COMPACT_EVERY", 3)
+    table = warehouse.week_counts
+
+    def add(number, *owners):
+        table.add(table.log.rows([(user, SUNDAY, None, 1, None) for user in owners]), Batch("query", number))
+
+    add(0, *range(10))
+    add(1, *range(10))
+    with stopped_at(Folder, "rename", 2):
+        add(2, 0, 1)
+    add(2, 0)
+    add(2, 0, 1)
+    assert table.log.read().count() == 12
+    on_disk = rows_on_disk(warehouse)
+    for number in (3, 4, 5, 5):
+        add(number, 0)
+    assert rows_on_disk(warehouse) == on_disk + 3
+    assert rows(table.read(), "user_id", "count") == bag((0, 6), (1, 3), *((user, 2) for user in range(2, 10)))
 
 
 @pytest.mark.parametrize("time", ["0001-01-01 00:00:01", "9999-12-31 23:59:59"])
@@ -149,7 +226,9 @@ def test_a_clock_at_the_end_of_the_calendar_stops_no_stream(spark, warehouse, tm
     stream = spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in"))
     charts.stream_week_counts(stream, warehouse).awaitTermination()
     charts.stream_trailing_songs(stream, warehouse).awaitTermination()
-    assert (warehouse.week_counts.read().count(), warehouse.song_charts.read().count()) == (2, 14)
+    charts.stream_closed_weeks(stream, warehouse).awaitTermination()
+    tables = (warehouse.week_counts, warehouse.song_charts, warehouse.closed_charts)
+    assert [table.read().count() for table in tables] == [2, 14, 1]
 
 
 def test_the_first_sound_report_is_queued_and_never_changed(spark, warehouse):

@@ -27,9 +27,10 @@ def test_append_matches_columns_by_name_and_partitions_by_utc_date(spark, wareho
 
 
 def test_read_added_returns_only_later_appends(spark, warehouse):
-    before = warehouse.history.fill(frame(spark, PLAYS, [play()])).read()
+    dates = [date(2024, 1, 23), None]
+    before = warehouse.history.fill(frame(spark, PLAYS, [play(), play(time="2024-01-01")])).read(dates)
     warehouse.history.append(frame(spark, PLAYS, [play(), play(time=None)]))
-    assert rows(warehouse.history.read_added(before), *PLAY) == bag(play(), play(time=None))
+    assert rows(warehouse.history.read_added(before, dates), *PLAY) == bag(play(), play(time=None))
 
 
 def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, warehouse):

@@ -1,11 +1,12 @@
 """Setting up, exporting and repairing tables. Addresses, tokens and broken JSON are made up for the tests."""
 
+from datetime import date
 from unittest import mock
 
 import pytest
 
 from playtally.operators.plays import trailing_window
-from playtally.plans import maintenance, setup
+from playtally.plans import exporting, maintenance, setup
 from playtally.schemas import PLAY, PLAYS, REPORTS, TEMPLATES, USERS
 from playtally.sources.catalog import database_for, register_tables
 from playtally.sources.database import Database
@@ -36,7 +37,7 @@ def test_a_second_set_up_neither_empties_nor_doubles(spark, warehouse):
 
 def test_plays_come_back_from_a_database_unchanged(spark, tmp_path):
     database, history = Database.embedded(spark, (tmp_path / "db").as_uri()), frame(spark, PLAYS, DISTINCT)
-    assert setup.export_rows(history, database, "history") == len(DISTINCT)
+    assert exporting.export_rows(history, database, "history") == len(DISTINCT)
     database.append(history.select(*reversed(PLAY)), "history")
     stored = database.read("history", "played_at")
     assert stored.rdd.getNumPartitions() == database.connections
@@ -44,10 +45,41 @@ def test_plays_come_back_from_a_database_unchanged(spark, tmp_path):
     assert trailing_window(stored, SUNDAY).count() == 6
 
 
+def test_an_export_sends_only_what_the_database_lacks_even_after_a_stop(spark, warehouse, tmp_path):
+    database, history = Database.embedded(spark, str(tmp_path / "db")), warehouse.history
+
+    def sent(dates=None):
+        return rows(exporting.export_new_rows(history, database, "history", warehouse.exported_dates, dates))
+
+    history.append(frame(spark, PLAYS, [*DISTINCT, play()]))
+    assert sent([date(2024, 1, 25)]) == bag(DISTINCT[3])
+    # What an export leaves behind if it is killed after one of its transactions.
+    database.append(frame(spark, PLAYS, [play()]), "history")
+    assert sent() == bag(*DISTINCT[:3])
+    late = [play(), play(time="2023-12-01 23:59:59.999999"), (None,) * 5]
+    history.append(frame(spark, PLAYS, late))
+    assert sent() == bag(*late)
+    with mock.patch.object(Database, "read", side_effect=AssertionError("no date has changed")):
+        assert sent() == bag()
+    maintenance.compact_history(warehouse)
+    assert sent() == bag()
+    assert rows(database.read("history")) == bag(*DISTINCT, play(), *late)
+
+
+def test_a_write_to_a_database_leaves_the_scan_its_tasks(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "db"))
+    spark.sparkContext.setJobGroup("export", "export")
+    database.append(spark.range(100, numPartitions=7), "numbers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("export") for stage in tracker.getJobInfo(job).stageIds]
+    assert {tracker.getStageInfo(stage).numTasks for stage in stages} == {7, database.connections}
+
+
 def test_an_export_that_loses_rows_fails(spark):
     database = mock.Mock(count=mock.Mock(side_effect=[5, 8]))
-    with pytest.raises(setup.RowCountMismatch):
-        setup.export_rows(frame(spark, PLAYS, DISTINCT), database, "history")
+    with pytest.raises(exporting.RowCountMismatch):
+        exporting.export_rows(frame(spark, PLAYS, DISTINCT), database, "history")
 
 
 @pytest.mark.parametrize("rename", [0, 2, 3])
