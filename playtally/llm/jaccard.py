@@ -7,7 +7,9 @@ Similar sets share a prefix token under any total order of the tokens, so they d
 2. Only the prefixes of the first order are shuffled. The leaders that share a token are a bucket, and all
    buckets with the same smallest id, their *anchor*, are merged into one *neighbourhood*. Near copies
    share hundreds of buckets but only a few neighbourhoods.
-3. Sets are sent to their neighbourhoods, where tiles apply the filters of all orders and verify what is left.
+3. Neighbourhoods see only bitmaps, about a fortieth the size of the sets. These rule out most documents
+   that merely share a passage, and lose no link.
+4. The sets of the rest meet in tiles, which apply the prefix filters of all orders and verify what is left.
 """
 
 from collections.abc import Iterator
@@ -17,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import nest, pack, unpack
+from playtally.llm.arrays import mix, nest, pack, unpack
 from playtally.llm.components import label_components, local_roots
-from playtally.llm.shingles import Sets, TokenOrders, counter_of, shingle_sets
+from playtally.llm.shingles import Sets, TokenOrders, counter_of, may_be_similar, shingle_sets
 from playtally.llm.tasks import Columns, map_partitions, map_rows, share, slices, stored, sum_counters, whole_text
 from playtally.llm.tiles import BOTH_SIDES, Sides, deal_into_tiles, map_tiles, with_leaders
 from playtally.operators.skew import SALTS, split_join, with_group_totals
@@ -60,7 +62,7 @@ class JaccardJoin:
 
         counters = sum_counters(self._docs, count_tokens, 1 << counter_bits)
         self._orders = share(docs.sparkSession, TokenOrders.from_counters(counters, orders, percent))
-        self._members = with_leaders(self._with_sets(self._docs, "fingerprint binary, n_shingles long"))
+        self._members = with_leaders(self._with_sets(self._docs, "fingerprint binary, n_shingles long, bitmap binary"))
         self._seated = stored(self._seat(stored(self._shared_postings())))
 
     def members(self) -> DataFrame:
@@ -83,7 +85,7 @@ class JaccardJoin:
             return {**ends, "intersection": shared, "union": sets.sizes[a] + sets.sizes[b] - shared}
 
         parts = F.ceil(F.col("crowd") / self._seats)
-        tiles = deal_into_tiles(self._seat_rows("shingles"), _draw(parts), parts)
+        tiles = self._with_shingles(self._screened(deal_into_tiles(self._seated, _draw(parts), parts)))
         return map_tiles(tiles, ["anchor"], pairs, "doc_a long, doc_b long, intersection long, union long").distinct()
 
     def groups(self) -> DataFrame:
@@ -98,12 +100,11 @@ class JaccardJoin:
         parts = F.ceil(F.col("crowd") / small)
         second = F.when(_draw(F.lit(4), "bridge") == 0, _draw(parts, "second"))
         tile = F.explode(F.array_distinct(F.array_compact(F.array(_draw(parts), second))))
-        first_tiles = self._seat_rows("shingles").withColumn("tile", tile).withColumn("side", F.lit(BOTH_SIDES))
-        labels = stored(label_components(self._spanning_edges(first_tiles)))
+        first_tiles = self._seated.withColumn("tile", tile).withColumn("side", F.lit(BOTH_SIDES))
+        labels = stored(label_components(self._spanning_edges(self._screened(first_tiles))))
 
-        crowded = self._seat_rows("weight").where(F.col("crowd") > small)
-        further = stored(self._spanning_edges(self._undecided_tiles(crowded, labels)))
-        if not further.isEmpty():
+        undecided = self._screened(self._undecided_tiles(self._seated.where(F.col("crowd") > small), labels))
+        if not undecided.isEmpty() and not (further := stored(self._spanning_edges(undecided))).isEmpty():
             labels = label_components(labels.toDF("a", "b").union(further))
         members = self.members().withColumnRenamed("leader_id", "id")
         labelled = split_join(members, labels, ["id"], "doc_id", "left")
@@ -115,7 +116,8 @@ class JaccardJoin:
 
         def describe(texts: pa.Array) -> Columns:
             sets = shingle_sets(texts, width)
-            return {"fingerprint": sets.fingerprints(), "n_shingles": sets.sizes, "shingles": pack(*sets)}
+            packed = {"shingles": pack(*sets), "bitmap": pack(*sets.bitmaps())}
+            return {"fingerprint": sets.fingerprints(), "n_shingles": sets.sizes, **packed}
 
         return map_rows(docs, whole_text(), describe, schema, docs.drop("text").columns)
 
@@ -156,24 +158,42 @@ class JaccardJoin:
         return marked.where("wanted").drop("wanted")
 
     def _seat(self, postings: DataFrame) -> DataFrame:
-        """One row for each leader that has candidates: its `shingles`, `weight` and `seats` (anchor, crowd)."""
+        """Each leader in each neighbourhood, of size `crowd`, in which it has company."""
         common = with_group_totals(postings.select("common", "id"), ["common"], "id", anchor=(F.min, "id"))
         rare = postings.where(F.col("common").isNull())
         pairs = rare.select("anchor", "id").union(common.select("anchor", "id")).distinct()
-        weight = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)
-        leaders = self._members.where(F.col("id") == F.col("leader")).select("id", "fingerprint", weight)
-        seats = stored(pairs.join(leaders.toDF("id", "standing", "weight"), "id"))
-
+        weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)).alias("weight")
+        leaders = self._members.where(F.col("id") == F.col("leader")).select("id", "n_shingles", "bitmap", weight)
         totals = {"crowd": (F.sum, "weight"), "heads": (F.sum, F.lit(1))}
-        shared = with_group_totals(seats, ["anchor"], "id", **totals).where(F.col("heads") > 1)
-        # A document has no more seats than its prefix has tokens.
-        own = shared.groupBy("id", "standing", "weight").agg(F.collect_list(F.struct("anchor", "crowd")).alias("seats"))
-        texts = self._docs.join(own.hint("shuffle_hash"), "id")
-        with_sets = self._with_sets(texts, "fingerprint binary, shingles binary")
-        return with_sets.where(F.col("fingerprint") == F.col("standing")).drop("fingerprint", "standing")
+        seats = with_group_totals(stored(pairs.join(leaders, "id")), ["anchor"], "id", **totals)
+        return seats.where(F.col("heads") > 1).drop("heads")
+
+    def _screened(self, tiles: DataFrame) -> DataFrame:
+        """Each tile cut down to its connected pieces of possible links, which become tiles of their own.
 
-    def _seat_rows(self, *names: str) -> DataFrame:
-        return self._seated.select("id", *names, F.inline("seats"))
+        A piece is named after its members, so one that turns up in many neighbourhoods is verified once.
+        """
+        percent = self._percent
+
+        def screen(tile: pa.RecordBatch) -> Columns:
+            ids, sides, sizes = (tile[name].to_numpy() for name in ("id", "side", "n_shingles"))
+            a, b = may_be_similar(Sets(*unpack(tile["bitmap"], np.uint64)), sizes, Sides.of(tile), percent)
+            roots, names = local_roots(a, b, len(ids)), np.zeros((len(ids), 2), np.uint64)
+            marks = mix(mix(ids.view(np.uint64)) + sides.astype(np.uint64))
+            np.add.at(names, roots, np.column_stack([marks, mix(marks)]))
+            kept = np.bincount(roots)[roots] > 1
+            anchors, numbers = names.view(np.int64)[roots[kept]].T
+            return {"anchor": anchors, "tile": numbers, "side": sides[kept], "id": ids[kept]}
+
+        given = tiles.select("anchor", "tile", "side", "id", "n_shingles", "bitmap")
+        return stored(map_tiles(given, ["anchor"], screen, "anchor long, tile long, side int, id long").distinct())
+
+    def _with_shingles(self, tiles: DataFrame) -> DataFrame:
+        """Add the members' sets, each made once however many tiles it goes to."""
+        wanted = self._members.select("id", F.col("fingerprint").alias("standing")).join(tiles, "id", "left_semi")
+        texts = self._docs.join(wanted.hint("shuffle_hash"), "id")
+        sets = self._with_sets(texts, "fingerprint binary, shingles binary").where("fingerprint = standing")
+        return sets.select("id", "shingles").join(tiles.hint("shuffle_hash"), "id")
 
     def _undecided_tiles(self, seats: DataFrame, labels: DataFrame) -> DataFrame:
         """Tiles that pair each member outside its neighbourhood's largest component with all other members."""
@@ -188,8 +208,7 @@ class JaccardJoin:
         seats = split_join(seats, divided.where(F.col("outer_parts") > 0), ["anchor"], "id")
         inside, inner, outer = F.col("component_id") == F.col("largest"), F.col("inner_parts"), F.col("outer_parts")
         part = F.when(inside, outer + _draw(inner)).otherwise(_draw(outer))
-        with_sets = seats.join(self._seated.select("id", "shingles"), "id")
-        return deal_into_tiles(with_sets, part, F.when(inside, outer).otherwise(outer + inner))
+        return deal_into_tiles(seats, part, F.when(inside, outer).otherwise(outer + inner))
 
     def _spanning_edges(self, tiles: DataFrame) -> DataFrame:
         """Edges (a, b) that connect just what the links in each tile do: fewer than the tile has members."""
@@ -201,7 +220,7 @@ class JaccardJoin:
             roots = ids[local_roots(a, b, len(ids))]
             return {"a": roots[roots != ids], "b": ids[roots != ids]}
 
-        return map_tiles(tiles.select("anchor", "tile", "side", "id", "shingles"), ["anchor"], span, "a long, b long")
+        return map_tiles(self._with_shingles(tiles), ["anchor"], span, "a long, b long")
 
 
 def _draw(parts: Column, purpose: str = "part") -> Column:

@@ -16,6 +16,7 @@ _WORD_BYTES = np.ones(256, np.uint8)
 _WORD_BYTES[ASCII_WHITE_SPACE] = 0
 _TIER_BITS = 5
 _TOKENS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 1 << 18
 
 
 class Sets(NamedTuple):
@@ -37,6 +38,13 @@ class Sets(NamedTuple):
         sums = [range_sums(tokens, self.bounds[:-1], self.bounds[1:]) for tokens in (self.tokens, mix(self.tokens))]
         return [row.tobytes() if size else None for row, size in zip(np.column_stack(sums), self.sizes)]
 
+    def bitmaps(self) -> "Sets":
+        """For each set, one or two bits for each of its tokens, in a power of two of words. A token flips one."""
+        bits = 64 << np.ceil(np.log2(np.maximum(self.sizes, 64) / 64)).astype(np.int64)
+        starts = bounds_of(bits)
+        flipped = (self.tokens.view(np.int64) & np.repeat(bits - 1, self.sizes)) + np.repeat(starts[:-1], self.sizes)
+        return Sets(np.packbits(np.bincount(flipped, minlength=starts[-1]) & 1).view(np.uint64), starts // 64)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Sets:
     """The hashes of each text's distinct runs of `width` words. A shorter text is one run, unless it has no word.
@@ -58,6 +66,30 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     return Sets(tokens[is_new[:-1]], bounds_of(is_new[:-1])[bounds])
 
 
+def may_be_similar(bitmaps: Sets, sizes: np.ndarray, sides: Sides, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the due pairs that sizes and bitmaps cannot rule out.
+
+    Two sets differ in at least as many tokens as their sizes do, and as their bitmaps do in bits once the
+    longer is folded to the shorter's length (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
+    """
+
+    def is_within(differences: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return (100 + percent) * differences <= (100 - percent) * total
+
+    left, right, due = sides
+    a, b = np.nonzero(due & is_within(abs(sizes[left, None] - sizes[right]), sizes[left, None] + sizes[right]))
+    a, b = left[a], right[b]
+    widths, differences = np.minimum(bitmaps.sizes[a], bitmaps.sizes[b]), np.zeros(len(a), np.int64)
+    for width in set(widths.tolist()):
+        folded = np.zeros((len(sizes), width), np.uint64)
+        np.bitwise_xor.at(folded, (owners(bitmaps.bounds), ranges(0, bitmaps.sizes) % width), bitmaps.tokens)
+        pairs, step = np.flatnonzero(widths == width), max(1, _WORDS_AT_ONCE // width)
+        for some in (pairs[first : first + step] for first in range(0, len(pairs), step)):
+            differences[some] = np.bitwise_count(folded[a[some]] ^ folded[b[some]]).sum(axis=1)
+    possible = is_within(differences, sizes[a] + sizes[b])
+    return a[possible], b[possible]
+
+
 def counter_of(tokens: np.ndarray, counters: int) -> np.ndarray:
     """Which of `counters`, a power of two, counts each token."""
     return (tokens & (counters - 1)).view(np.int64)
@@ -95,13 +127,11 @@ class TokenOrders:
     def similar(self, sets: Sets, sides: Sides) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The two rows and the intersection size of each due pair whose Jaccard similarity reaches `percent`.
 
-        A candidate has to pass the length filter and share a prefix token under every order. Sets
-        without candidates drop out after each filter, and only the last ones left are intersected whole.
+        A candidate has to share a prefix token under every order. Sets without candidates drop out after
+        each order, and only the last ones left are intersected whole.
         """
         left, right, candidates = sides
         sizes = sets.sizes
-        smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-        candidates = candidates & (100 * smaller >= self.percent * larger)
         for order in range(self.count):
             left, right, candidates = _still_wanted(left, right, candidates)
             if candidates.size:

@@ -4,17 +4,17 @@ A bucket is cut into parts. A tile holds one part, to be compared with itself, o
 with each other. Pairs exist only as matrices inside a task and never become rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from playtally.llm.tasks import Columns, stored
+from playtally.llm.arrays import run_starts
+from playtally.llm.tasks import Columns, map_partitions, stored
 from playtally.operators.skew import split_join
 
 BOTH_SIDES = 0
@@ -64,10 +64,20 @@ class Sides(NamedTuple):
 def map_tiles(
     rows: DataFrame, bucket: Sequence[str], compare: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Hand each tile of each `bucket` to `compare`, which returns columns of `schema` by name."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Hand each tile of each `bucket` to `compare`, which returns columns of `schema` by name.
 
-    def run(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(compare(tile.combine_chunks().to_batches()[0]), arrow_schema)
-
-    return rows.groupBy(*bucket, "tile").applyInArrow(run, schema)
+    Most tiles hold two or three rows, so they travel to Python many at a time and not as groups of their own.
+    """
+    keys = [*bucket, "tile"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            starts = run_starts(*(batch[key].to_numpy() for key in keys))
+            if results := [compare(batch[start:end]) for start, end in pairwise(starts)]:
+                yield {name: np.concatenate([result[name] for result in results]) for name in results[0]}
+            unfinished = [batch[starts[-1] :]]
+        yield from map(compare, unfinished)
+
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
