@@ -7,11 +7,13 @@ import pytest
 from playtally.llm import decontamination, queries
 from playtally.llm.decontamination import MatchRule, PassageIndex, decontaminate, find_leaks
 from tests.llm.support import ODD_TEXTS, by_key, documents, prose, table, with_clashes
-from tests.support import rows
+from tests.support import bag, rows
 
 ITEMS = "item_id long, text string"
 # A made-up benchmark question. The tests corrupt it on purpose.
-QUESTION = "Which river runs through the capital of the small kingdom, and in what year was its oldest stone bridge rebuilt"
+QUESTION = (
+    "Which river runs through the capital of the small kingdom, and in what year was its oldest stone bridge rebuilt"
+)
 
 
 def fewest_edits(passage, text):
@@ -38,10 +40,13 @@ def test_the_filter_loses_no_match_of_a_full_alignment(alphabet, hits_at_once):
         return text
 
     passages = [letters(draw.randint(8, 30)) for _ in range(10)] + ["a" * 30]
-    texts = [letters(draw.choice([0, 1, 20])) + edited(draw.choice(passages)) + letters(draw.choice([0, 9])) for _ in range(120)]
+    texts = [
+        letters(draw.choice([0, 1, 20])) + edited(draw.choice(passages)) + letters(draw.choice([0, 9]))
+        for _ in range(120)
+    ]
     with mock.patch.object(decontamination, "_HITS_AT_ONCE", hits_at_once):
         found = list(zip(*PassageIndex(pa.array(passages), rule).search(pa.array(texts))))
-    distances = {(t, p): fewest_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    distances = {(t, p): fewest_edits(passages[p], texts[t]) for t in range(len(texts)) for p in range(len(passages))}
     expected = {pair: edits for pair, edits in distances.items() if edits <= rule.budget(len(passages[pair[1]]))}
     assert {(row, passage): edits for row, passage, _, _, edits in found} == expected and len(expected) > 50
     assert all(fewest_edits(passages[p], texts[t][start:end]) == edits for t, p, start, end, edits in found)
@@ -51,7 +56,8 @@ def test_copies_rewritings_and_parts_are_found_with_their_places(spark):
     filler = " ".join(prose(0, 100_000))
     shouted = QUESTION.upper().replace(" ", "!!\n ")
     misspelt = QUESTION.replace("capital", "capitol").replace("year", "yr")
-    texts = [f"É… {QUESTION}?", shouted, misspelt, f"{filler} {QUESTION}", QUESTION[:85], QUESTION[:60], filler, *ODD_TEXTS]
+    texts = [f"É… {QUESTION}?", shouted, misspelt, f"{filler} {QUESTION}", QUESTION[:85]]
+    texts += [QUESTION[:60], filler, *ODD_TEXTS]
     benchmark = table(spark, ITEMS, [(7, QUESTION), (7, QUESTION), (8, None), (9, ""), (10, "the capital")])
     leaks = by_key(find_leaks(with_clashes(documents(spark, texts)), with_clashes(benchmark), block_passages=1))
     assert {number: tuple(leak[1:]) for number, leak in leaks.items()} == {
@@ -64,7 +70,7 @@ def test_copies_rewritings_and_parts_are_found_with_their_places(spark):
 
 
 def test_a_passage_is_not_matched_across_two_documents(spark):
-    docs = table(spark, "doc_id long, text string", [(1, QUESTION[:50]), (2, QUESTION[51:])]).coalesce(1).orderBy("doc_id")
+    docs = documents(spark, [QUESTION[:50], QUESTION[51:]]).coalesce(1).orderBy("doc_id")
     assert find_leaks(docs, table(spark, ITEMS, [(1, QUESTION)])).collect() == []
 
 
@@ -74,7 +80,7 @@ def test_rows_are_dropped_by_their_own_text(spark, max_broadcast):
     docs = with_clashes(table(spark, "doc_id long, text string", [*clean, (1, QUESTION), (None, QUESTION * 2)]))
     with mock.patch.object(decontamination, "MAX_BROADCAST_KEYS", max_broadcast):
         kept = decontaminate(docs, table(spark, ITEMS, [(None, QUESTION)]))
-    assert kept.columns == docs.columns and sorted(rows(kept, "doc_id", "text").elements(), key=str) == sorted(clean, key=str)
+    assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == bag(*clean)
 
 
 def test_empty_tables(spark):

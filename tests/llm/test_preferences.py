@@ -26,7 +26,7 @@ def pair_up(spark, chosen, rejected, **options):
 
 def test_the_common_turns_are_the_prompt_and_only_replies_are_unmasked(spark):
     start = [("user", "Hi"), ("assistant", "Hello"), ("user", "2+2?")]
-    chosen, rejected = [*start, ("assistant", "4 😀"), ("user", "Thanks")], [*start, ("assistant", "5"), ("user", "Thanks")]
+    chosen, rejected = ([*start, ("assistant", reply), ("user", "Thanks")] for reply in ("4 😀", "5"))
     result = pair_up(spark, numbered([chosen]), numbered([rejected]))
     (row,) = result.collect()
     assert (row.n_prompt_turns, row.usable, row.prompt) == (3, True, rendered(start))

@@ -19,13 +19,15 @@ TAG, CHANGED = 'ETag: "a"', "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
 
 def record(kind, name, url, day, block, fields):
     date = f"2024-01-{day:02}T00:00:00Z" if isinstance(day, int) else day
-    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"]
-    return "\r\n".join([*head, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: {url}"]
+    head += [f"WARC-Date: {date}", *fields, f"Content-Length: {len(block)}"]
+    return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
 def response(name, path, day, headers=(TAG,), body=None, status=200, fields=()):
     head = "\r\n".join([f"HTTP/1.1 {status} Fine", *headers, "", ""]).encode()
-    return record("response", name, f"http://site.example/{path}", day, head + (name.encode() if body is None else body), fields)
+    block = head + (name.encode() if body is None else body)
+    return record("response", name, f"http://site.example/{path}", day, block, fields)
 
 
 def revisit(name, path, day, headers=(TAG,), fields=(NOT_MODIFIED,)):
@@ -40,7 +42,9 @@ def resolve(spark, records):
 def test_canonical_urls(spark):
     expected = {
         " HTTP://User:pw@Site.Example.:80": "http://site.example/",
-        "https://site.example:443/A/./b/../c//d/..?b=2&utm_medium=m&a=%7e&&gclid#x": "https://site.example/A/c//?a=~&b=2",
+        "https://site.example:443/A/./b/../c//d/..?b=2&utm_medium=m&a=%7e&&gclid#x": (
+            "https://site.example/A/c//?a=~&b=2"
+        ),
         "http://site.example:443/%41%2f%c3%a9%/../x%2Ey?": "http://site.example:443/x.y",
         "http://www.site.example./../%2f%zz/": "http://www.site.example/%2F%zz/",
         "http://[::1]:8080/?utmost=1": "http://[::1]:8080/?utmost=1",
@@ -93,8 +97,10 @@ def test_validators(spark):
 
 
 def test_only_permitted_headers_are_updated(spark):
-    old = [TAG, "Content-Length: 4", "Content-Encoding: br", "Link: <a>", "Link: <b>", "X-Hop: old", "Server: one\r\n  two"]
-    new = [TAG, "content-length: 0", "Content-Encoding: gzip", "LINK: <c>", "Connection: close, X-Hop", "X-Hop: new", "Age: 3"]
+    old = [TAG, "Content-Length: 4", "Content-Encoding: br", "Link: <a>", "Link: <b>", "X-Hop: old"]
+    old += ["Server: one\r\n  two"]
+    new = [TAG, "content-length: 0", "Content-Encoding: gzip", "LINK: <c>", "Connection: close, X-Hop"]
+    new += ["X-Hop: new", "Age: 3"]
     headers = resolve(spark, [response("full", "p", 1, old), revisit("again", "p", 2, new)])["again"].headers
     assert [f"{name}: {value}" for name, value in headers] == [
         *("content-length: 4", "content-encoding: br", "x-hop: old", "server: one two"),
@@ -104,14 +110,16 @@ def test_only_permitted_headers_are_updated(spark):
 
 def test_a_busy_address_is_spread_and_resolved_like_a_search_through_all_responses(spark):
     draw = random.Random(0)
-    full, asking = ([(f"{kind}{n:04}", draw.choice("hhhhhhab"), draw.randint(1, 28)) for n in range(count)] for kind, count in (("f", 12), ("r", 3000)))
+    fetches = [(f"{n:04}", draw.choice("hhhhhhab"), draw.randint(1, 28)) for n in range(3012)]
+    full, asking = fetches[:12], fetches[12:]
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings), mock.patch.object(revisits, "stored", wraps=revisits.stored) as spy:
         rows = resolve(spark, [response(*fetch) for fetch in full] + [revisit(*fetch) for fetch in asking])
         ranged = spy.call_args_list[1].args[0]
         assert max(size for _, size in ranged.groupBy("range").count().collect()) < 1200
     for name, path, day in asking:
-        _, original = max(((when, other) for other, where, when in full if where == path and when < day), default=(0, None))
+        earlier = [(when, other) for other, where, when in full if where == path and when < day]
+        _, original = max(earlier, default=(0, None))
         assert (rows[name].original_id, rows[name].payload) == (original, original and original.encode())
 
 

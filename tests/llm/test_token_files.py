@@ -50,7 +50,7 @@ def test_codes_are_canonical_and_written_highest_bit_first():
 
 
 @settings(deadline=None, max_examples=30)
-@given(symbols=st.lists(st.integers(0, 39), min_size=1, max_size=300), block=st.integers(1, 50), bits=st.sampled_from([6, 24]))
+@given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.integers(1, 50), st.sampled_from([6, 24]))
 def test_each_block_decodes_alone(symbols, block, bits):
     code = HuffmanCode(code_lengths(2 ** np.arange(40), bits))
     data, checkpoints = code.encode(np.array(symbols), block)
@@ -63,9 +63,11 @@ def test_many_files_and_segments_make_one_stream_that_can_be_read_in_part(spark,
     random = np.random.default_rng(0)
     docs = [(n, random.zipf(1.5, random.integers(60)).clip(max=900).tolist()) for n in range(-50, 250)]
     docs = [(None, [7]), *docs, docs[-1], (2**62, [5] * 100_000)]
-    rows = with_clashes(table(spark, IDS, [(n, packed(ids) or None) for n, ids in docs]).withColumnRenamed("ids", "given"))
+    rows = with_clashes(table(spark, "doc_id long, given binary", [(n, packed(ids) or None) for n, ids in docs]))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(rows, str(tmp_path), lambda rows: rows.withColumn("ids", rows.given), 2, 10, block=16, segment=200)
+        write_token_files(
+            rows, str(tmp_path), lambda rows: rows.withColumn("ids", rows.given), 2, max_bits=10, block=16, segment=200
+        )
     expected = stream_of(docs)
     assert spark.read.parquet(f"{tmp_path}/parts").count() > 1
     assert read_back(spark, tmp_path) == expected
