@@ -209,7 +209,8 @@ def test_artist_role_counts(answer):
 
 
 def test_similar_artists(answer):
-    history = plays_of(1, A=1, B=1, C=1, D=1) + plays_of(2, A=1, D=1) + plays_of(2, "2024-01-21", B=1) + plays_of(3, A=1)
+    history = plays_of(1, A=1, B=1, C=1, D=1) + plays_of(2, A=1, D=1) + plays_of(2, "2024-01-21", B=1)
+    history += plays_of(3, A=1)
     assert answer("similar_artists", play_history=history) == bag(("A", 1, "B", 2, 2 / 3), ("B", 1, "A", 2, 2 / 3))
 
 
