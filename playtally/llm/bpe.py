@@ -6,7 +6,6 @@ done here, and give what the tokenizers library gives.
 
 import json
 import re
-import struct
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, nest, unpack
-from playtally.llm.chunks import ID_TYPE, encode_by_chunks, load_tokenizer
+from playtally.llm.chunks import ID_TYPE, encode_by_chunks, load_tokenizer, pack_ids
 from playtally.llm.tasks import map_rows, share
 
 _GONE = -1
@@ -46,7 +45,7 @@ class BpeEncoder:
             self.ranks[left][right] = rank
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self.encode, texts)]
+        return [pack_ids(self.encode(text)) for text in texts]
 
     def encode(self, text: str) -> list[int]:
         ids, vocabulary = [], self.vocabulary

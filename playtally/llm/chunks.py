@@ -4,6 +4,7 @@ Token ids travel between operators as binary values: little-endian unsigned 32-b
 """
 
 import os
+import struct
 from collections.abc import Callable, Sequence
 from itertools import islice
 from pathlib import Path
@@ -48,6 +49,10 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def pack_ids(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def id_list(ids: Column) -> Column:
     """Packed ids as an array of numbers."""
     big_endian = F.regexp_replace(F.hex(ids), "(..)(..)(..)(..)", "$4$3$2$1")
@@ -106,6 +111,10 @@ def tokenize(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> D
     tokenizer = load_tokenizer(path)
 
     def encode(chunks: list[str]) -> list[bytes]:
-        return [np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, ID_TYPE).tobytes() for chunk in chunks]
+        # A task has one core, and the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        few_at_a_time = (chunks[first : first + 16] for first in range(0, len(chunks), 16))
+        encodings = (tokenizer.encode_batch_fast(few, add_special_tokens=False) for few in few_at_a_time)
+        return [pack_ids(encoding.ids) for some in encodings for encoding in some]
 
     return encode_by_chunks(docs, encode, keep)

@@ -9,7 +9,6 @@ A token folder holds three Parquet tables, so Spark commits the files and any st
 - `parts`: the `start` of each part in the stream. It is written last, so an unfinished folder cannot be read.
 """
 
-import struct
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -20,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, nest, pack, unpack
-from playtally.llm.chunks import ID_TYPE
+from playtally.llm.chunks import ID_TYPE, pack_ids
 from playtally.llm.huffman import HuffmanCode, code_lengths
-from playtally.llm.tasks import SLICE_BYTES, Columns, column, map_partitions, share, slices
+from playtally.llm.tasks import SLICE_BYTES, Columns, column, map_partitions, share, slices, stored
 
 _CODE = "token_id long, bits long"
 _SEGMENTS = (
@@ -51,19 +50,18 @@ def write_token_files(
     """Write the ids of all `docs` to the new folder `path`, by ascending `doc_id`, each followed by `end_id`.
 
     `tokenize` turns rows into `doc_id` and packed `ids`, one for one and in order; pass `lambda rows: rows`
-    if they have ids already. It is applied twice, to count and to write, which spares storing the
-    uncompressed ids in between. Ids must be below 2 ** `max_bits`, which bounds the code table.
+    if they have ids already. It is applied once, after the sort, and its result is stored for the two passes
+    that count and write. Ids must be below 2 ** `max_bits`, which bounds the code table.
 
     Every row is written, repeats too. A null `doc_id` comes first, rows with the same one are ordered
     by a hash of their columns, and null ids are none. No rows give a valid, empty folder.
     """
     spark = docs.sparkSession
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64(*map(column, docs.columns)))
+    ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(pack_ids([end_id])))
+    tokens = stored(tokenize(ordered).select(F.col("doc_id").cast("long"), ended.alias("ids")))
 
-    def with_ids(rows: DataFrame) -> DataFrame:
-        ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(struct.pack("<I", end_id)))
-        return tokenize(rows).select(F.col("doc_id").cast("long"), ended.alias("ids"))
-
-    lengths = code_lengths(_count_ids(with_ids(docs), 1 << max_bits), max_bits)
+    lengths = code_lengths(_count_ids(tokens, 1 << max_bits), max_bits)
     _write_small(spark, f"{path}/code", token_id=np.flatnonzero(lengths), bits=lengths[lengths > 0])
     code = share(spark, HuffmanCode(lengths))
 
@@ -84,8 +82,7 @@ def write_token_files(
             }
             offset += len(ids)
 
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64(*map(column, docs.columns)))
-    map_partitions(with_ids(ordered), compress, _SEGMENTS).write.options(**_SEGMENT_OPTIONS).parquet(f"{path}/segments")
+    map_partitions(tokens, compress, _SEGMENTS).write.options(**_SEGMENT_OPTIONS).parquet(f"{path}/segments")
 
     sizes = sorted(spark.read.schema(_SEGMENTS).parquet(f"{path}/segments").groupBy("part").sum("n_tokens").collect())
     starts = [0, *accumulate(size for _, size in sizes)]
