@@ -18,7 +18,8 @@ _FIRST_DUE = RUN_DATE - 7 * WEEK
 
 
 def _reports_with_messages(warehouse: Warehouse, as_of: date) -> DataFrame:
-    messages = warehouse.outbox.read([as_of]).where(~F.col("pooled")).select(*REPORT_KEY, "to_email", "html")
+    personal = warehouse.outbox.read([as_of]).where(~F.col("pooled").eqNullSafe(True))
+    messages = personal.select(*REPORT_KEY, "to_email", "html")
     return warehouse.reports.read([as_of]).join(messages, list(REPORT_KEY), "left")
 
 

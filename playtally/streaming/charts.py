@@ -64,7 +64,7 @@ def stream_closed_weeks(
 
 
 def _closed(weeks: Sequence[date], grace_weeks: int) -> list[date]:
-    """The weeks whose grace is over by the plays and by the calendar, so that a clock running ahead closes none."""
+    """The weeks whose grace is over by the plays, and by the calendar too, as a play's clock may run ahead."""
     grace = grace_weeks * WEEK
     return [week for week in weeks if weeks[-1] - week > grace and today() - week >= grace]
 
