@@ -24,7 +24,7 @@ from playtally.llm.components import label_components, local_roots
 from playtally.llm.shingles import Sets, TokenOrders, counter_of, may_be_similar, shingle_sets
 from playtally.llm.tasks import Columns, map_partitions, map_rows, share, slices, stored, sum_counters, whole_text
 from playtally.llm.tiles import BOTH_SIDES, Sides, deal_into_tiles, map_tiles, with_leaders
-from playtally.operators.skew import SALTS, split_join, with_group_totals
+from playtally.operators.skew import SALTS, narrowed, split_join
 
 # A set of this many shingles fills as much of a tile as one more document does.
 _SHINGLES_PER_SEAT = 4096
@@ -159,14 +159,15 @@ class JaccardJoin:
 
     def _seat(self, postings: DataFrame) -> DataFrame:
         """Each leader in each neighbourhood, of size `crowd`, in which it has company."""
-        common = with_group_totals(postings.select("common", "id"), ["common"], "id", anchor=(F.min, "id"))
+        common = postings.where(F.col("common").isNotNull()).drop("anchor")
+        common = split_join(common, common.groupBy("common").agg(F.min("id").alias("anchor")), ["common"], "id")
         rare = postings.where(F.col("common").isNull())
         pairs = rare.select("anchor", "id").union(common.select("anchor", "id")).distinct()
         weight = (1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_SEAT)).alias("weight")
         leaders = self._members.where(F.col("id") == F.col("leader")).select("id", "n_shingles", "bitmap", weight)
-        totals = {"crowd": (F.sum, "weight"), "heads": (F.sum, F.lit(1))}
-        seats = with_group_totals(stored(pairs.join(leaders, "id")), ["anchor"], "id", **totals)
-        return seats.where(F.col("heads") > 1).drop("heads")
+        seats = stored(pairs.join(leaders, "id"))
+        crowds = seats.groupBy("anchor").agg(F.sum("weight").alias("crowd"), F.count("*").alias("heads"))
+        return split_join(seats, crowds.where(F.col("heads") > 1).drop("heads"), ["anchor"], "id")
 
     def _screened(self, tiles: DataFrame) -> DataFrame:
         """Each tile cut down to its connected pieces of possible links, which become tiles of their own.
@@ -191,7 +192,7 @@ class JaccardJoin:
     def _with_shingles(self, tiles: DataFrame) -> DataFrame:
         """Add the members' sets, each made once however many tiles it goes to."""
         wanted = self._members.select("id", F.col("fingerprint").alias("standing")).join(tiles, "id", "left_semi")
-        texts = self._docs.join(wanted.hint("shuffle_hash"), "id")
+        texts = narrowed(self._docs, tiles.select("id")).join(wanted.hint("shuffle_hash"), "id")
         sets = self._with_sets(texts, "fingerprint binary, shingles binary").where("fingerprint = standing")
         return sets.select("id", "shingles").join(tiles.hint("shuffle_hash"), "id")
 
