@@ -104,7 +104,7 @@ class JaccardJoin:
         labels = stored(label_components(self._spanning_edges(self._screened(first_tiles))))
 
         undecided = self._screened(self._undecided_tiles(self._seated.where(F.col("crowd") > small), labels))
-        if not undecided.isEmpty() and not (further := stored(self._spanning_edges(undecided))).isEmpty():
+        if not undecided.isEmpty() and not (further := self._spanning_edges(undecided)).isEmpty():
             labels = label_components(labels.toDF("a", "b").union(further))
         members = self.members().withColumnRenamed("leader_id", "id")
         labelled = split_join(members, labels, ["id"], "doc_id", "left")
@@ -221,7 +221,7 @@ class JaccardJoin:
             roots = ids[local_roots(a, b, len(ids))]
             return {"a": roots[roots != ids], "b": ids[roots != ids]}
 
-        return map_tiles(self._with_shingles(tiles), ["anchor"], span, "a long, b long")
+        return stored(map_tiles(self._with_shingles(tiles), ["anchor"], span, "a long, b long"))
 
 
 def _draw(parts: Column, purpose: str = "part") -> Column:

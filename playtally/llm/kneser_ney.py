@@ -83,7 +83,7 @@ def count_grams(docs: DataFrame, by: Sequence[str], order: int) -> DataFrame:
     """The `count` of each `gram` of `order` characters in the texts of each group. Tasks count before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for part in slices(batches, size=4 << 20):
+        for part in slices(batches, size=2 << 20):
             groups = pa.table(part).group_by(by, use_threads=False).aggregate([("text", "list")])
             for row, texts in enumerate(groups["text_list"]):
                 grams = Grams.of(texts.values, order)

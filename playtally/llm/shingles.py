@@ -1,5 +1,6 @@
 """Sets of word shingles, their prefixes under several token orders, and the comparison of two blocks of sets."""
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -106,9 +107,10 @@ class TokenOrders:
     @classmethod
     def from_counters(cls, counters: np.ndarray, count: int, percent: int) -> "TokenOrders":
         """Tier 0 holds the counters that do not stand out from the noise; each further tier doubles the excess."""
-        usual = np.median(counters)
-        excess = np.maximum(counters - usual, 0) / (4 * np.sqrt(usual) + 2)
-        return cls(np.minimum(np.log2(1 + excess), 2**_TIER_BITS - 1).astype(np.uint8), count, percent)
+        usual, tiers = np.median(counters), np.zeros(len(counters), np.uint8)
+        for tier in range(1, 2**_TIER_BITS):
+            tiers += counters >= math.ceil(usual + (4 * math.sqrt(usual) + 2) * (2**tier - 1))
+        return cls(tiers, count, percent)
 
     def prefixes(self, sets: Sets, order: int) -> Sets:
         """The first tokens of each set, as their ranks in an order: so many that similar sets must share one."""

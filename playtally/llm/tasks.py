@@ -47,7 +47,15 @@ class _ByValue:
 
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a model or table, whose size the caller has bounded."""
-    return spark.sparkContext.broadcast(_ByValue(value))
+    shared = spark.sparkContext.broadcast(_ByValue(value))
+    _return_freed_memory()
+    return shared
+
+
+def _return_freed_memory() -> None:
+    """Python processes outlive their tasks, and their allocators would keep the peak of each for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -67,6 +75,7 @@ def map_partitions(
     """Hand each partition's batches to `compute`, which yields columns of `schema` by name.
 
     A session that sets no size for its Arrow batches is given a small one, as a row may be a whole book.
+    Two such steps in one stage take two Python processes for each core, which then stay; store rows in between.
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
@@ -77,6 +86,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _return_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
