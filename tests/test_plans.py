@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide how the queries behave on large data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.functions.times import WEEK
 from playtally.operators import charts
 from playtally.operators.constraints import check_user_fk
-from playtally.operators.plays import played_in_weeks, recent_plays, trailing_window
+from playtally.operators.plays import new_plays, played_in_weeks, played_on, recent_plays, trailing_window
+from playtally.plans import reporting
 from playtally.queries import all_queries
-from playtally.schemas import PLAYS
+from playtally.schemas import PLAYS, REPORTS
 from playtally.sources.database import Database
-from tests.support import SUNDAY, at, frame, play, session_settings, users
+from tests.support import SUNDAY, at, bag, frame, play, rows, session_settings, users
 
 
 @pytest.fixture
@@ -85,3 +88,18 @@ def test_one_large_day_is_written_by_several_tasks(spark, warehouse):
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         warehouse.history.append(plays.toDF(*PLAYS.fieldNames()))
     assert len(warehouse.history.read([SUNDAY]).inputFiles()) == 4
+
+
+def test_a_dry_run_opens_only_the_days_and_shuffles_only_the_users_that_have_plays_waiting(spark, warehouse, plan):
+    history = warehouse.history.fill(frame(spark, PLAYS, [play()])).read()
+    text = plan(new_plays(frame(spark, PLAYS, [play()]), played_on(history, [SUNDAY, None])))
+    assert re.search(r"PartitionFilters: .*2024-01-28.* OR isnull\(play_date", text)
+    assert "BroadcastHashJoin LeftSemi" in text
+
+
+def test_catching_up_ranks_only_the_users_and_weeks_that_lack_a_report(spark, warehouse):
+    history = frame(spark, PLAYS, [play(user, time=time) for user in (1, 2) for time in ("2024-01-20", "2024-01-27")])
+    warehouse.reports.append(frame(spark, REPORTS, [(1, "[]", SUNDAY), (2, "[]", SUNDAY - WEEK)]))
+    with mock.patch.object(reporting, "chart", wraps=charts.chart) as spy:
+        reporting.catch_up_reports(history, users(spark, 1, 2), warehouse, SUNDAY - WEEK, SUNDAY)
+    assert rows(spy.call_args.args[0], "user_id", "time_added") == bag((1, SUNDAY - WEEK), (2, SUNDAY))
