@@ -42,7 +42,7 @@ class Kind:
 
     Mentions with the same `identity` of their values are one entity. `invent(identity, seed, extra)` makes
     another identity of the same shape, or `extra` steps roomier, and `render(value, surrogate)` writes that
-    as the value was written.
+    as the value was written. A text in which the cheap pattern `hint` does not occur holds no mention.
     """
 
     name: str
@@ -52,6 +52,7 @@ class Kind:
     render: Callable[[Column, Column], Column] = lambda value, surrogate: surrogate
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
     lead: str = ""
+    hint: str = "[0-9]"
 
     @property
     def pattern(self) -> str:
@@ -123,6 +124,7 @@ PATTERNED = [
         _invent_email,
         F.lower,
         in_case_of,
+        hint="@",
     ),
     Kind(
         "password",
@@ -132,8 +134,15 @@ PATTERNED = [
             r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
             r"(?:[:=] ?[\"']|=(?=\S)|[:=] ?(?=\S{0,64}[0-9]))"
         ),
+        hint="[:=]",
+    ),
+    Kind(
+        "access_key",
+        "[A-Za-z0-9_-]{16,500}",
+        _invent_secret,
+        lead="AKIA|ASIA|AIza|gh[pousr]_|sk_live_|xox[abps]-",
+        hint="[I_-][A-Za-z0-9_-]{16}",
     ),
-    Kind("access_key", "[A-Za-z0-9_-]{16,500}", _invent_secret, lead="AKIA|ASIA|AIza|gh[pousr]_|sk_live_|xox[abps]-"),
     _numeric(
         "card",
         "[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}",
@@ -149,5 +158,5 @@ PATTERNED = [
         identity=_national_number,
     ),
 ]
-NAME = Kind("name", NAME_WORD, _invent_name, F.lower, in_case_of)
+NAME = Kind("name", NAME_WORD, _invent_name, F.lower, in_case_of, hint=r"\p{Lu}")
 KINDS = [*PATTERNED, NAME]

@@ -3,7 +3,8 @@
 import hmac
 import re
 from collections.abc import Callable, Mapping
-from itertools import count
+from itertools import count, groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, given_names: NameLists =
     edits = _edits(split_join(valid, surrogates, _ENTITY, "id_hash").unionByName(mistaken, allowMissingColumns=True))
 
     rows = docs.drop("surrogates").select(*row, F.struct("*").alias("doc")).join(edits, _ROW, "left")
-    gaps = F.split(F.col("doc.text"), _pattern(F.col("names")))
+    gaps = F.split(F.col("doc.text"), F.col("pattern"))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
     text = F.when(F.col("replacements").isNull(), F.col("doc.text")).otherwise(rewritten)
     spans = F.coalesce("spans", F.array().cast(_SPANS)).alias("surrogates")
@@ -57,16 +58,22 @@ def _by_kind(of: Callable[[Kind], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("kind") == kind.name, of(kind)) for kind in KINDS))
 
 
-def _pattern(names: Column) -> Column:
-    """What finds the mentions in a text whose name words are `names`, joined by bars."""
-    patterned = f"{WORD_START}(?:" + "|".join(kind.pattern for kind in PATTERNED)
-    with_names = F.concat(F.lit(patterned + r"|(?=\p{Lu})(?:"), names, F.lit(f"){WORD_END})"))
-    return F.when(names == "", patterned + ")").otherwise(with_names)
+def _pattern(text: Column, names: Column) -> Column:
+    """What finds the mentions in `text`, whose name words are `names`; null if it can hold none.
+
+    Every alternative slows the search at every word, so each text is searched only for the kinds it hints at.
+    """
+    hinted = (
+        F.when(text.rlike(hint), "|".join(kind.pattern for kind in kinds))
+        for hint, kinds in groupby(PATTERNED, attrgetter("hint"))
+    )
+    named = F.when(names != "", F.concat(F.lit(f"(?={NAME.hint})(?:"), names, F.lit(f"){WORD_END}")))
+    return F.concat(F.lit(f"{WORD_START}(?:"), F.nullif(F.concat_ws("|", *hinted, named), F.lit("")), F.lit(")"))
 
 
 def _name_words(text: Column, given_names: NameLists) -> Column:
     listed = "|".join(re.escape(name) for names in given_names.values() for name in names) or "(?!)"
-    opening = rf"(?=\p{{Lu}}|г-){WORD_START}(?:(?:(?:{TITLES}) ){{1,3}}|(?=(?:{listed}) {NAME_WORD}))"
+    opening = rf"(?=[\p{{Lu}}г]){WORD_START}(?:(?:(?:{TITLES}) ){{1,3}}|(?=(?:{listed}) {NAME_WORD}))"
     full_names = F.regexp_extract_all(text, F.lit(rf"{opening}({NAME_WORD}(?:[ -]{NAME_WORD}){{0,3}})"), 1)
     return F.array_join(F.array_distinct(F.split(F.array_join(full_names, " "), "[ -]")), "|")
 
@@ -74,18 +81,18 @@ def _name_words(text: Column, given_names: NameLists) -> Column:
 def _mentions(texts: DataFrame, given_names: NameLists) -> DataFrame:
     """One row for each mention: its `place` in the text, the length of the `gap` before it, `lead`, `value`, entity."""
     named = with_decoded(texts, "names", _name_words(F.col("text"), given_names))
-    pattern = _pattern(F.col("names"))
-    found = with_decoded(named, "found", F.regexp_extract_all("text", pattern, 0)).where(F.size("found") > 0)
+    prepared, pattern = with_decoded(named, "pattern", _pattern(F.col("text"), F.col("names"))), F.col("pattern")
+    found = with_decoded(prepared, "found", F.regexp_extract_all("text", pattern, 0)).where(F.size("found") > 0)
     gaps = F.transform(F.split("text", pattern), lambda gap: F.length(gap))
     pairs = F.zip_with("found", gaps, lambda mention, gap: F.struct(mention.alias("mention"), gap.alias("gap")))
-    listed = found.select(*_ROW, "names", F.posexplode(F.slice(pairs, 1, F.size("found"))).alias("place", "pair"))
+    listed = found.select(*_ROW, pattern, F.posexplode(F.slice(pairs, 1, F.size("found"))).alias("place", "pair"))
 
     mention = F.col("pair.mention")
     fitting = [F.when(mention.rlike(f"^(?:{kind.pattern})$"), kind.name) for kind in PATTERNED]
-    # A text's names are needed once, to cut it up again.
-    names = F.when(F.col("place") == 0, F.col("names"))
+    # A text's pattern is needed once, to cut it up again.
+    once = F.when(F.col("place") == 0, pattern)
     return (
-        listed.withColumns({"kind": F.coalesce(*fitting, F.lit(NAME.name)), "names": names, "gap": F.col("pair.gap")})
+        listed.withColumns({"kind": F.coalesce(*fitting, F.lit(NAME.name)), "pattern": once, "gap": F.col("pair.gap")})
         .withColumn("lead", _by_kind(lambda kind: F.regexp_extract(mention, f"^(?:{kind.lead})", 0)))
         .withColumn("value", F.substr(mention, F.length("lead") + 1))
         .withColumn("identity", _by_kind(lambda kind: kind.identity(F.col("value"))))
@@ -138,7 +145,7 @@ def _edits(mentions: DataFrame) -> DataFrame:
     span = F.when(F.col("is_valid"), F.struct("kind", (F.col("end") - F.length("value")).alias("start"), "end"))
     edits = F.array_sort(F.collect_list(F.struct("place", F.concat("lead", "value").alias("text"), span.alias("span"))))
     return placed.groupBy(*_ROW).agg(
-        F.max("names").alias("names"),
+        F.max("pattern").alias("pattern"),
         edits["text"].alias("replacements"),
         F.array_compact(edits["span"]).alias("spans"),
     )
