@@ -6,7 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playtally.llm.lookalikes import HEXADECIMAL, digits_of, draw, in_case_of, luhn_digit, scramble, with_last_digits
+from playtally.llm.lookalikes import (
+    HEXADECIMAL,
+    digits_of,
+    draw,
+    iban_of,
+    in_case_of,
+    luhn_digit,
+    scramble,
+    with_last_digits,
+)
 
 # Common given names by script and gender. A name is only ever replaced by another of its own list.
 GIVEN_NAMES: Mapping[tuple[str, str], list[str]] = {
@@ -87,6 +96,23 @@ def _has_check_digit(card: Column) -> Column:
     return luhn_digit(digits_of(F.left(card, F.length(card) - 1))) == F.right(card, F.lit(1))
 
 
+def _without_spaces(value: Column) -> Column:
+    return F.replace(value, F.lit(" "))
+
+
+def _invent_iban(iban: Column, seed: Column, extra: Column) -> Column:
+    return iban_of(F.left(iban, F.lit(2)), scramble(F.substr(_padded(iban, "0", extra), F.lit(5)), seed))
+
+
+def _is_iban(value: Column) -> Column:
+    iban = _without_spaces(value)
+    return iban == iban_of(F.left(iban, F.lit(2)), F.substr(iban, F.lit(5)))
+
+
+def _spaced_like(value: Column, iban: Column) -> Column:
+    return F.when(value.contains(" "), F.regexp_replace(iban, ".{4}(?=.)", "$0 ")).otherwise(iban)
+
+
 def _invent_address(address: Column, seed: Column, extra: Column) -> Column:
     """Octets of as many digits as the original's. If those run out, an IPv6 address of the range for examples."""
 
@@ -132,10 +158,18 @@ PATTERNED = [
         _invent_secret,
         lead=(
             r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
-            r"(?:[:=] ?[\"']|=(?=\S)|[:=] ?(?=\S{0,64}[0-9]))"
+            r"(?:[:=] ?[\"']|=(?=\S)|[:=] ?(?=[^\s\"',;]{0,64}[0-9]))"
         ),
         hint="[:=]",
     ),
+    Kind(
+        "ipv6_address",
+        f"[0-9A-Fa-f]{{1,4}}+(?::[0-9A-Fa-f]{{1,4}}+){{7}}{WORD_END}",
+        lambda address, seed, extra: scramble(_padded(address, "0", extra), seed, HEXADECIMAL),
+        F.lower,
+        in_case_of,
+        hint="[:=]",
+    ),
     Kind(
         "access_key",
         "[A-Za-z0-9_-]{16,500}",
@@ -143,6 +177,14 @@ PATTERNED = [
         lead="AKIA|ASIA|AIza|gh[pousr]_|sk_live_|xox[abps]-",
         hint="[I_-][A-Za-z0-9_-]{16}",
     ),
+    Kind(
+        "iban",
+        f"[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{2,7}} [A-Z0-9]{{0,3}}[0-9]){WORD_END}",
+        _invent_iban,
+        _without_spaces,
+        _spaced_like,
+        _is_iban,
+    ),
     _numeric(
         "card",
         "[2-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}",

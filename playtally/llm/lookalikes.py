@@ -82,3 +82,13 @@ def luhn_digit(digits: Column) -> Column:
 
     total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b)
     return F.pmod(-total, 10).cast("string")
+
+
+def iban_of(country: Column, account: Column) -> Column:
+    """The international number of a bank account, with the check digits of ISO 13616."""
+
+    def step(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), step)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)

@@ -27,10 +27,10 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 def replace_personal_data(docs: DataFrame, key: bytes, given_names: NameLists = GIVEN_NAMES) -> DataFrame:
     """`docs` (doc_id, text, ...) with surrogates in its `text`, and `surrogates`: their kinds and spans there.
 
-    It finds email and IPv4 addresses, phone and social security numbers, card numbers whose check digit
-    fits, passwords, access keys and names; see `entities`. A name is a word of a full name that begins with
-    a title or one of `given_names`, wherever that word stands in the same text. Spans are in characters
-    from 0, ends excluded.
+    It finds email and IP addresses, phone and social security numbers, card and bank account numbers whose
+    check digits fit, passwords, access keys and names; see `entities`. A name is a word of a full name that
+    begins with a title or one of `given_names`, wherever that word stands in the same text. Spans are in
+    characters from 0, ends excluded.
 
     A surrogate has the format, the script and, for names, the gender of what it replaces. Across all of
     `docs`, an entity gets one surrogate however it is written, and different entities get different ones.
