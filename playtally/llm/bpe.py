@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, nest, unpack
-from playtally.llm.chunks import ID_TYPE, encode_by_chunks, load_tokenizer, pack_ids
-from playtally.llm.tasks import map_rows, share
+from playtally.llm.chunks import ID_TYPE, TEXT_AT_ONCE, ChunkEncoder, encode_by_chunks, load_tokenizer, pack_ids
+from playtally.llm.tasks import Columns, map_rows, share, whole_text
 
 _GONE = -1
 
@@ -138,3 +138,15 @@ def bpe_decode(rows: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) ->
     decoder = share(rows.sparkSession, BpeDecoder(path))
     whole_ids = F.coalesce(F.substring("ids", 1, F.length("ids") - F.length("ids") % 4), F.lit(b""))
     return map_rows(rows, whole_ids, lambda ids: {"decoded": decoder.value(ids)}, "decoded string", keep)
+
+
+def bpe_encode_and_decode(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The `ids` of `bpe_encode` and what they are `decoded` to, in one step and so with half the Python processes."""
+    codecs = share(docs.sparkSession, (ChunkEncoder(BpeEncoder(path)), BpeDecoder(path)))
+
+    def both_ways(texts: pa.Array) -> Columns:
+        encode, decode = codecs.value
+        ids = encode(texts)
+        return {"ids": ids, "decoded": decode(ids)}
+
+    return map_rows(docs, whole_text(), both_ways, "ids binary, decoded string", keep, TEXT_AT_ONCE // 2)

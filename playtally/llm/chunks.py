@@ -20,6 +20,8 @@ from playtally.llm.arrays import nest, pack, unpack
 from playtally.llm.tasks import map_rows, share, whole_text
 
 ID_TYPE = "<u4"
+# The more text is cut at once, the smaller the share of distinct chunks.
+TEXT_AT_ONCE = 4 << 20
 
 # Turns texts into their packed ids.
 Encode = Callable[[list[str]], list[bytes]]
@@ -103,7 +105,7 @@ class ChunkEncoder:
 def encode_by_chunks(docs: DataFrame, encode: Encode, keep: Sequence[str]) -> DataFrame:
     """For every row, the columns `keep` and the packed `ids` of its whole `text`."""
     encoder = share(docs.sparkSession, ChunkEncoder(encode))
-    return map_rows(docs, whole_text(), lambda texts: {"ids": encoder.value(texts)}, "ids binary", keep, size=4 << 20)
+    return map_rows(docs, whole_text(), lambda texts: {"ids": encoder.value(texts)}, "ids binary", keep, TEXT_AT_ONCE)
 
 
 def tokenize(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

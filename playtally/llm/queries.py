@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.llm.bpe import bpe_decode, bpe_encode
+from playtally.llm.bpe import bpe_encode_and_decode
 from playtally.llm.chunks import tokenize, tokenizer_file
 from playtally.llm.corpus import read_table, surrogate_key
 from playtally.llm.decontamination import find_leaks
@@ -80,7 +80,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     path = tokenizer_file(WORD_VOCABULARY, tokenizer_dir)
-    decoded = bpe_decode(bpe_encode(read_table(spark, data_dir, "documents"), path), path, keep=["doc_id", "ids"])
+    decoded = bpe_encode_and_decode(read_table(spark, data_dir, "documents"), path)
     return decoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
