@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from playtally.llm.arrays import mix, nest, pack, unpack
 from playtally.llm.components import label_components, local_roots
 from playtally.llm.shingles import Sets, TokenOrders, counter_of, may_be_similar, shingle_sets
-from playtally.llm.tasks import Columns, map_partitions, map_rows, share, slices, stored, sum_counters, whole_text
+from playtally.llm.tasks import (
+    Columns,
+    comparable_columns,
+    map_partitions,
+    map_rows,
+    share,
+    slices,
+    stored,
+    sum_counters,
+    whole_text,
+)
 from playtally.llm.tiles import BOTH_SIDES, Sides, deal_into_tiles, map_tiles, with_leaders
 from playtally.operators.skew import SALTS, narrowed, split_join
 
@@ -232,12 +242,13 @@ def _draw(parts: Column, purpose: str = "part") -> Column:
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
     """The rows of `docs`, with all their columns, that have the smallest `doc_id` of their group.
 
-    Of rows that share a `doc_id`, the first in the order of their columns stays. Rows without one are in
-    no group and all stay.
+    Of rows that share a `doc_id`, one stays, chosen by a hash of their columns, which may be of any type.
+    Rows without one are in no group and all stay.
     """
     groups = JaccardJoin(docs, percent, width).groups()
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("doc"))
+    draw = F.xxhash64(*comparable_columns(docs)).alias("draw")
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", draw, F.struct("*").alias("doc"))
     kept = named.join(later.hint("shuffle_hash"), "doc_id", "left_anti")
-    once = kept.groupBy("doc_id").agg(F.min("doc").alias("doc")).select("doc.*")
+    once = kept.groupBy("doc_id").agg(F.min_by("doc", "draw").alias("doc")).select("doc.*")
     return once.union(docs.where(F.col("doc_id").isNull()))

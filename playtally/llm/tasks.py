@@ -11,7 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from playtally.llm.arrays import bounds_of, run_starts
 from playtally.session import cut_lineage
@@ -35,6 +35,20 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def comparable_columns(rows: DataFrame) -> list[Column]:
+    """All columns in a form that can be sorted and hashed: one that holds a map or a variant becomes its text."""
+
+    def is_comparable(kind: DataType) -> bool:
+        if isinstance(kind, StructType):
+            return all(is_comparable(field.dataType) for field in kind)
+        if isinstance(kind, ArrayType):
+            return is_comparable(kind.elementType)
+        return not isinstance(kind, MapType | VariantType)
+
+    typed = ((column(field.name), field.dataType) for field in rows.schema)
+    return [values if is_comparable(kind) else values.cast("string") for values, kind in typed]
+
+
 class _ByValue:
     """Pickles as the wrapped object with the code of its class, which a broadcast would otherwise leave behind."""
 

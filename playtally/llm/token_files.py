@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playtally.llm.arrays import bounds_of, nest, pack, unpack
 from playtally.llm.chunks import ID_TYPE, pack_ids
 from playtally.llm.huffman import HuffmanCode, code_lengths
-from playtally.llm.tasks import SLICE_BYTES, Columns, column, map_partitions, share, slices, stored
+from playtally.llm.tasks import SLICE_BYTES, Columns, comparable_columns, map_partitions, share, slices, stored
 
 _CODE = "token_id long, bits long"
 _SEGMENTS = (
@@ -57,7 +57,7 @@ def write_token_files(
     by a hash of their columns, and null ids are none. No rows give a valid, empty folder.
     """
     spark = docs.sparkSession
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64(*map(column, docs.columns)))
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64(*comparable_columns(docs)))
     ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(pack_ids([end_id])))
     tokens = stored(tokenize(ordered).select(F.col("doc_id").cast("long"), ended.alias("ids")))
 

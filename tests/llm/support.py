@@ -30,6 +30,19 @@ def with_clashes(rows):
     return rows.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
+def with_metadata(rows):
+    """Add columns of types that Spark can neither sort nor hash, and of others that Arrow has to carry."""
+    return rows.withColumns(
+        {
+            "tags": F.expr("map('site', 'a', 'licence', null)"),
+            "crawl": F.expr("array(named_struct('headers', map('etag', 1)))"),
+            "raw": F.expr("parse_json('[1, null]')"),
+            "fetched": F.expr("timestamp '2024-01-28 01:02:03Z'"),
+            "price": F.expr("1.50BD"),
+        }
+    )
+
+
 def prose(seed, words, vocabulary=5000):
     draw = random.Random(seed)
     return [f"w{draw.randrange(vocabulary)}" for _ in range(words)]

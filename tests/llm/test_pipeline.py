@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playtally.llm.chunks import load_tokenizer, tokenizer_file
 from playtally.llm.queries import WORD_VOCABULARY
-from tests.llm.support import ODD_TEXTS, by_key, table, with_clashes
+from tests.llm.support import ODD_TEXTS, by_key, table, with_clashes, with_metadata
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,3 +51,11 @@ def test_a_stage_takes_odd_rows_and_none(spark, data_root, name, rows_out):
     if name != "bpe_encoding":
         assert result.dtypes == docs.dtypes and set(result.collect()) <= set(docs.collect())
     assert stage(spark, table(spark, DOCS, []), f"{data_root}/sf0.001").collect() == []
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_carries_columns_of_any_type(spark, data_root, name):
+    docs = with_metadata(table(spark, DOCS, [(1, "a plain text", "en", "web", 12)], partitions=1))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, f"{data_root}/sf0.001")
+    before, after = (rows.select(F.to_json(F.struct("*"))).collect() for rows in (docs, result))
+    assert result.dtypes == docs.dtypes and after == before

@@ -10,7 +10,7 @@ from playtally.llm import queries
 from playtally.llm.chunks import load_tokenizer, tokenize, tokenizer_file
 from playtally.llm.huffman import HuffmanCode, code_lengths
 from playtally.llm.token_files import read_token_files, write_token_files
-from tests.llm.support import ODD_TEXTS, documents, table, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, table, with_clashes, with_metadata
 from tests.support import session_settings
 
 IDS = "doc_id long, ids binary"
@@ -82,6 +82,11 @@ def test_odd_texts_one_symbol_and_no_rows(spark, tmp_path, texts):
     assert read_back(spark, tmp_path) == stream_of(enumerate(library.encode(text or "").ids for text in texts))
 
 
+def test_rows_may_have_columns_that_cannot_be_hashed(spark, tmp_path):
+    write_token_files(with_metadata(table(spark, IDS, [(1, packed([5]))] * 2)), str(tmp_path), lambda rows: rows, 2)
+    assert read_back(spark, tmp_path) == stream_of([(1, [5])] * 2)
+
+
 def test_an_id_beyond_the_code_table_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="raise max_bits"):
         write_token_files(table(spark, IDS, [(1, packed([300]))]), str(tmp_path), lambda rows: rows, 2, max_bits=8)
