@@ -1,12 +1,13 @@
 """Tokenising texts chunk by chunk, so that a word is worked out once and not wherever it occurs.
 
-Token ids travel between operators as binary values: little-endian unsigned 32-bit integers, end to end.
+Token ids travel between operators as binary values: little-endian unsigned integers, end to end, of 32 bits
+unless an `id_type` says otherwise.
 """
 
 import os
 import struct
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from playtally.llm.arrays import nest, pack, unpack
+from playtally.llm.arrays import bounds_of, nest, pack, unpack
 from playtally.llm.tasks import map_rows, share, whole_text
 
 ID_TYPE = "<u4"
@@ -27,6 +29,7 @@ TEXT_AT_ONCE = 4 << 20
 Encode = Callable[[list[str]], list[bytes]]
 
 _CACHED_CHUNKS, _LONGEST_CACHED = 500_000, 48
+_WORDS_AT_ONCE, _TEXTS_AT_ONCE = 32, 4
 
 # A chunk ends where a byte of the first set is followed by one of the second: no token spans such a place.
 _CUTS = [
@@ -108,15 +111,51 @@ def encode_by_chunks(docs: DataFrame, encode: Encode, keep: Sequence[str]) -> Da
     return map_rows(docs, whole_text(), lambda texts: {"ids": encoder.value(texts)}, "ids binary", keep, TEXT_AT_ONCE)
 
 
-def tokenize(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """For every row, `keep` and the `ids` that the tokenizers library gives its `text`, adding no special tokens."""
-    tokenizer = load_tokenizer(path)
-
-    def encode(chunks: list[str]) -> list[bytes]:
+class LibraryEncoder:
+    """Encodes chunks with the tokenizers library, and packs their ids as `id_type`.
+
+    The library spends nearly as long on taking a text as on encoding a word. A byte-level token is as long as
+    its name, so such a tokenizer is given many words as one text, and their ids are parted by those lengths.
+    """
+
+    def __init__(self, path: str, id_type: str = ID_TYPE):
+        self.tokenizer, self.id_type = load_tokenizer(path), id_type
+        self.is_byte_level = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        largest, names = max(self.tokenizer.get_vocab().values()), self.tokenizer.get_vocab(with_added_tokens=False)
+        if largest > np.iinfo(id_type).max:
+            raise ValueError(f"the id {largest} does not fit the type {id_type}")
+        self.token_bytes = np.zeros(largest + 1, np.int32)
+        self.token_bytes[list(names.values())] = list(map(len, names))
+
+    def __call__(self, chunks: list[str]) -> list[bytes]:
+        words = [chunk for chunk in chunks if chunk[:1] == " " and chunk[1:].isalpha()] if self.is_byte_level else []
+        packed = self._together(words)
+        others = [chunk for chunk in chunks if chunk not in packed]
+        packed.update(zip(others, (np.array(ids, self.id_type).tobytes() for ids in self._ids(others))))
+        return [packed[chunk] for chunk in chunks]
+
+    def _together(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of each word, or of none if an added or missing token makes the lengths disagree."""
+        texts = ["".join(words[first : first + _WORDS_AT_ONCE]) for first in range(0, len(words), _WORDS_AT_ONCE)]
+        ids = np.fromiter(chain.from_iterable(self._ids(texts)), self.id_type)
+        token_bounds, (_, word_bounds) = bounds_of(self.token_bytes[ids]), unpack(pa.array(words, pa.string()))
+        if token_bounds[-1] != word_bounds[-1]:
+            return {}
+        return dict(zip(words, pack(ids, np.searchsorted(token_bounds, word_bounds)).to_numpy(zero_copy_only=False)))
+
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
         # A task has one core, and the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        few_at_a_time = (chunks[first : first + 16] for first in range(0, len(chunks), 16))
-        encodings = (tokenizer.encode_batch_fast(few, add_special_tokens=False) for few in few_at_a_time)
-        return [pack_ids(encoding.ids) for some in encodings for encoding in some]
+        for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            few = texts[first : first + _TEXTS_AT_ONCE]
+            yield from (encoding.ids for encoding in self.tokenizer.encode_batch_fast(few, add_special_tokens=False))
+
 
-    return encode_by_chunks(docs, encode, keep)
+def narrowest_id_type(path: str) -> str:
+    """Two bytes for an id if all of the tokenizer's fit in them, and otherwise four."""
+    return "<u2" if max(load_tokenizer(path).get_vocab().values()) < 1 << 16 else ID_TYPE
+
+
+def tokenize(docs: DataFrame, path: str, keep: Sequence[str] = ("doc_id",), id_type: str = ID_TYPE) -> DataFrame:
+    """For every row, `keep` and the `ids` that the tokenizers library gives its `text`, adding no special tokens."""
+    return encode_by_chunks(docs, LibraryEncoder(path, id_type), keep)

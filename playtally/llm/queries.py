@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.bpe import bpe_encode_and_decode
-from playtally.llm.chunks import tokenize, tokenizer_file
+from playtally.llm.chunks import narrowest_id_type, tokenize, tokenizer_file
 from playtally.llm.corpus import read_table, surrogate_key
 from playtally.llm.decontamination import find_leaks
 from playtally.llm.embeddings import near_duplicate_vectors
@@ -94,8 +94,8 @@ def token_file_round_trip(
 ) -> DataFrame:
     """Write all documents to a token folder, and return from it each one's place, length and checksum."""
     path, vocabulary = path or new_work_folder(spark), tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    write_token_files(docs, path, lambda rows: tokenize(rows, vocabulary), end_id)
+    docs, id_type = read_table(spark, data_dir, "documents").select("doc_id", "text"), narrowest_id_type(vocabulary)
+    write_token_files(docs, path, lambda rows: tokenize(rows, vocabulary, id_type=id_type), end_id, id_type=id_type)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

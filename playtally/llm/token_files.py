@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, nest, pack, unpack
-from playtally.llm.chunks import ID_TYPE, pack_ids
+from playtally.llm.chunks import ID_TYPE
 from playtally.llm.huffman import HuffmanCode, code_lengths
 from playtally.llm.tasks import SLICE_BYTES, Columns, comparable_columns, map_partitions, share, slices, stored
 
@@ -46,29 +46,31 @@ def write_token_files(
     max_bits: int = 20,
     block: int = 512,
     segment: int = 1 << 20,
+    id_type: str = ID_TYPE,
 ) -> None:
     """Write the ids of all `docs` to the new folder `path`, by ascending `doc_id`, each followed by `end_id`.
 
     `tokenize` turns rows into `doc_id` and packed `ids`, one for one and in order; pass `lambda rows: rows`
     if they have ids already. It is applied once, after the sort, and its result is stored for the two passes
-    that count and write. Ids must be below 2 ** `max_bits`, which bounds the code table.
+    that count and write. It packs ids as `id_type`: a narrow one saves space there, and readers see no change.
+    Ids must be below 2 ** `max_bits`, which bounds the code table.
 
     Every row is written, repeats too. A null `doc_id` comes first, rows with the same one are ordered
     by a hash of their columns, and null ids are none. No rows give a valid, empty folder.
     """
     spark = docs.sparkSession
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64(*comparable_columns(docs)))
-    ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(pack_ids([end_id])))
+    ended = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array([end_id], id_type).tobytes()))
     tokens = stored(tokenize(ordered).select(F.col("doc_id").cast("long"), ended.alias("ids")))
 
-    lengths = code_lengths(_count_ids(tokens, 1 << max_bits), max_bits)
+    lengths = code_lengths(_count_ids(tokens, id_type, 1 << max_bits), max_bits)
     _write_small(spark, f"{path}/code", token_id=np.flatnonzero(lengths), bits=lengths[lengths > 0])
     code = share(spark, HuffmanCode(lengths))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         offset = 0
-        for rows in _gathered(batches, 4 * segment):
-            ids, bounds = unpack(rows["ids"], ID_TYPE)
+        for rows in _gathered(batches, np.dtype(id_type).itemsize * segment):
+            ids, bounds = unpack(rows["ids"], id_type)
             bits, checkpoints = code.value.encode(ids, block)
             yield {
                 "part": [TaskContext.get().partitionId()],
@@ -89,13 +91,13 @@ def write_token_files(
     _write_small(spark, f"{path}/parts", part=[part for part, _ in sizes], start=starts[:-1])
 
 
-def _count_ids(rows: DataFrame, limit: int) -> np.ndarray:
+def _count_ids(rows: DataFrame, id_type: str, limit: int) -> np.ndarray:
     """How often each id occurs in all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(limit, np.int64)
         for batch in batches:
-            ids, _ = unpack(batch["ids"], ID_TYPE)
+            ids, _ = unpack(batch["ids"], id_type)
             if ids.max() >= limit:
                 raise ValueError(f"the id {ids.max()} is not below {limit}; raise max_bits")
             counts[: ids.max() + 1] += np.bincount(ids)

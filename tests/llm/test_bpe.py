@@ -11,11 +11,12 @@ from tokenizers import pre_tokenizers
 
 from playtally.llm import chunks, queries
 from playtally.llm.bpe import BpeDecoder, BpeEncoder, bpe_decode, bpe_encode
-from playtally.llm.chunks import ChunkEncoder, id_list, load_tokenizer, tokenizer_file
+from playtally.llm.chunks import ChunkEncoder, LibraryEncoder, id_list, load_tokenizer, tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_key, documents, table, with_clashes
 
 PIECES = [*" \n\t\r.,!'aeéA1|<>  　\u0085́\x1cΣİ", "'s", "the", "  ", "<|endoftext|>", "<|startoftext|>"]
 TEXTS = st.one_of(st.text(max_size=40), st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
+WORDS = st.text(st.characters(categories=["L"]), min_size=1, max_size=8)
 
 
 def packed(ids):
@@ -39,6 +40,29 @@ def test_any_texts_are_encoded_as_by_the_library(codecs, texts):
     assert encode(pa.array(texts)).to_pylist() == [packed(library.encode(text).ids) for text in texts]
 
 
+@pytest.fixture(scope="module")
+def narrow_encoder(path):
+    return ChunkEncoder(LibraryEncoder(path, chunks.narrowest_id_type(path)))
+
+
+@settings(max_examples=400, deadline=None)
+@given(texts=st.lists(st.lists(st.one_of(TEXTS, WORDS), max_size=8).map(" ".join), min_size=1, max_size=4))
+def test_words_encoded_together_in_two_bytes_get_the_ids_of_the_whole_text(codecs, narrow_encoder, texts):
+    library, *_ = codecs
+    found = [list(struct.unpack(f"<{len(ids) // 2}H", ids)) for ids in narrow_encoder(pa.array(texts)).to_pylist()]
+    assert found == [library.encode(text).ids for text in texts]
+
+
+def test_an_added_word_is_encoded_and_a_type_too_narrow_is_refused(tmp_path):
+    library, path = load_tokenizer(tokenizer_file(queries.BYTE_VOCABULARY)), str(tmp_path / "added.json")
+    library.add_tokens(["zzqé"])
+    library.save(path)
+    words = [" one", " azzqéa", " two"]
+    assert LibraryEncoder(path)(words) == [packed(library.encode(word).ids) for word in words]
+    with pytest.raises(ValueError, match="does not fit"):
+        LibraryEncoder(path, "u1")
+
+
 @settings(max_examples=200, deadline=None)
 @given(ids=st.lists(st.one_of(st.integers(0, 300), st.integers(49_000, 51_000), st.integers(0, 2**32 - 1))))
 def test_any_ids_are_decoded_as_by_the_library(codecs, ids):
