@@ -43,6 +43,9 @@ _LETTER = r"\p{Lu}\p{Ll}"
 WORD_START, WORD_END = rf"(?<![{_LETTER}0-9])", rf"(?![{_LETTER}0-9])"
 NAME_WORD = rf"(?:Ma?c|O')?\p{{Lu}}\p{{Ll}}{{1,30}}+{WORD_END}"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_HEXTET = "[0-9A-Fa-f]{1,4}+"
+# How global, unique local and link-local addresses begin. With any other start, `::` is likelier to be program code.
+_IPV6_NETWORK = "(?i:[23][0-9a-f]{3}|f[cd][0-9a-f]{2}|fe80)"
 
 
 @dataclass(frozen=True)
@@ -164,7 +167,7 @@ PATTERNED = [
     ),
     Kind(
         "ipv6_address",
-        f"[0-9A-Fa-f]{{1,4}}+(?::[0-9A-Fa-f]{{1,4}}+){{7}}{WORD_END}",
+        f"(?:{_HEXTET}(?::{_HEXTET}){{7}}|{_IPV6_NETWORK}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}+){WORD_END}",
         lambda address, seed, extra: scramble(_padded(address, "0", extra), seed, HEXADECIMAL),
         F.lower,
         in_case_of,

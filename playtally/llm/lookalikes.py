@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 Alphabets = Sequence[tuple[str, str]]
 
 # Classes of lower-case characters, each with the characters that may stand in for it; the first that fits counts.
-# Vowels stay vowels and every script stays itself.
+# Vowels stay vowels and each of these scripts stays itself; the letters of any other become Latin.
 WORDS: Alphabets = [
     ("[0-9]", "0123456789"),
     ("[aeiouyà-æè-ïò-öø-ýąęěőůű]", "aeiou"),
@@ -17,6 +17,15 @@ WORDS: Alphabets = [
     (r"\p{IsCyrillic}", "бвгджзклмнпрстхчш"),
     ("[αεηιουωάέήίόύώϊϋΐΰ]", "αεηιοω"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[ա-և]", "աբգդելկմնոսվտր"),
+    ("[ა-ჰ]", "აბგდევილმნორსტ"),
+    ("[א-ת]", "אבגדהוזחלמנסרש"),
+    ("[ء-غف-ي]", "بتجحدرزسعفقلمن"),
+    ("[क-ह]", "कगचजतदनपबमरलवस"),
+    ("[ぁ-ゖ]", "かきこさしたてなのまみよらり"),
+    ("[ァ-ヺ]", "カキコサシタテナノマミヨラリ"),
+    ("[가-힣]", "가나다라마바사아자하고노도수"),
+    (r"\p{IsHan}", "山川田林木水火金石天月花海风"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 ]
 HEXADECIMAL: Alphabets = [("[0-9]", "0123456789"), ("[a-f]", "abcdef")]

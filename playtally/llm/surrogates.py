@@ -36,6 +36,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, given_names: NameLists =
     `docs`, an entity gets one surrogate however it is written, and different entities get different ones.
     None is a value found in `docs`, except that listed given names trade places with each other. The same
     `key` and texts give the same result. The key is part of the query plan, so guard event logs like it.
+    As an exception, the shortened and the full spelling of an IPv6 address count as two entities.
 
     Every row comes back, repeats and null ids too, and a text without personal data, null included, is
     unchanged. A column that is named `surrogates` is replaced.
