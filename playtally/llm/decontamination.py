@@ -3,8 +3,8 @@
 A passage of m characters that matches with at most k edits shares at least m - q + 1 - k * q of its
 q-grams with the match, all on k + 1 neighbouring diagonals (the q-gram lemma). Shared q-grams are
 therefore counted in overlapping bands of diagonals, as in Rasmussen, Stoye and Myers, "Efficient q-Gram
-Filters for Finding All Epsilon-Matches over a Given Length" (2006), and only bands that reach the bound
-are aligned. The filter loses no match.
+Filters for Finding All Epsilon-Matches over a Given Length" (2006). The count slides over every offset of an
+item, and only the passages that reach the bound in a band are aligned there. The filter loses no match.
 
 Texts are compared in lower case, with each run of anything but letters, marks and digits as one space.
 """
@@ -17,10 +17,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import bounds_of, ranges, run_starts
+from playtally.llm.arrays import bounds_of, owners, ranges, run_starts
 from playtally.llm.tasks import Columns, map_partitions, map_rows, share, slices, stored, whole_text
 from playtally.llm.texts import code_points, fold, window_hashes
 from playtally.operators.skew import MAX_BROADCAST_KEYS, split_join
@@ -29,14 +29,15 @@ _KEPT_CATEGORIES = "LMN"
 _SLOT_BITS = 23
 _HITS_AT_ONCE = 500_000
 _BANDS_AT_ONCE = 4096
-_MATCHES = "doc_id long, passage_id string, start long, end long, edits long"
+_SEGMENT_PASSAGES = 1024
+_MATCHES = "doc_id long, segment_id string, first long, last long, start long, end long, edits long"
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak: a passage of an item, matched with edits in at most `edit_percent` of its characters.
 
-    Items are cut into passages of `window` characters that overlap by half, so that parts of items are
+    Any `window` consecutive characters of an item are a passage, so that parts of items are
     found too. A shorter item is one passage. One of less than `shortest` characters could occur
     anywhere by chance, and is no evidence.
     """
@@ -57,34 +58,39 @@ class MatchRule:
         """The longest gram, up to 12, of which every match is sure to share one."""
         return min(12, *(length // (self.budget(length) + 1) for length in range(self.shortest, self.window + 1)))
 
-    def passages(self, texts: pa.Array) -> list[list[str]]:
-        """The passages of each text."""
-        folded, found = fold(texts, _KEPT_CATEGORIES), []
-        for start, end in pairwise(folded.bounds):
-            text = str(folded.codes[start:end], "utf-32-le").strip()
-            last = max(len(text) - self.window, 0)
-            offsets = [*range(0, last, math.ceil(self.window / 2)), last] if len(text) >= self.shortest else []
-            found.append([text[offset : offset + self.window] for offset in offsets])
-        return found
+    def segments(self, texts: pa.Array) -> list[list[str]]:
+        """Each text as overlapping segments of bounded length, which hold each of its different passages once."""
+        folded = fold(texts, _KEPT_CATEGORIES)
+        items = (str(folded.codes[start:end], "utf-32-le").strip() for start, end in pairwise(folded.bounds))
+        return [self._cut(item) if len(item) >= self.shortest else [] for item in items]
+
+    def _cut(self, item: str) -> list[str]:
+        backwards = range(max(len(item) - self.window, 0), -1, -1)
+        offsets = np.sort([*{item[offset : offset + self.window]: offset for offset in backwards}.values()])
+        cuts = run_starts(offsets - np.arange(len(offsets)), offsets // _SEGMENT_PASSAGES)
+        return [item[run[0] : run[-1] + self.window] for run in np.split(offsets, cuts[1:])]
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, sorted by hash."""
+    """The q-grams of a block of segments, sorted by hash. Passages are numbered by segment and then by offset."""
 
-    def __init__(self, passages: pa.Array, rule: MatchRule):
+    def __init__(self, segments: pa.Array, rule: MatchRule):
         self.q = rule.q
-        self.codes, self.bounds = code_points(passages)
-        self.lengths = np.diff(self.bounds)
+        self.codes, self.bounds = code_points(segments)
+        sizes = np.diff(self.bounds)
+        # All passages of a segment have the same length, budget and need of shared grams.
+        self.lengths = np.minimum(sizes, rule.window)
+        self.passage_bounds = bounds_of(sizes - self.lengths + 1)
         self.budgets = rule.budget(self.lengths)
         self.needed = self.lengths - self.q + 1 - self.budgets * self.q
         # A band begins every `step` diagonals and is two steps wide, so any k + 1 neighbours lie within one.
         self.step = rule.budget(rule.window) + 1
         self.reach = rule.window + 2 * self.step
 
-        counts = self.lengths - self.q + 1
+        counts = sizes - self.q + 1
         hashes = window_hashes(self.codes, self.q)[ranges(self.bounds[:-1], counts)]
         order = np.argsort(hashes)
-        self.passage_of, self.offset_of = np.repeat(np.arange(len(passages)), counts)[order], ranges(0, counts)[order]
+        self.segment_of, self.offset_of = owners(bounds_of(counts))[order], ranges(0, counts)[order]
         self.gram_bounds = np.append(run_starts(hashes[order]), len(hashes))
         self.grams = hashes[order][self.gram_bounds[:-1]]
         # Turns most grams of a text away without a search.
@@ -94,20 +100,25 @@ class PassageIndex:
     def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The best match of each passage in each text, as arrays: row, passage, start, end and edits."""
         folded = fold(texts, _KEPT_CATEGORIES)
-        best = np.zeros((5, 0), np.int64)
-        for bands in self._promising_bands(folded.codes, folded.bounds):
-            for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
-                found = self._align(folded.codes, folded.bounds, *bands[:, first : first + _BANDS_AT_ONCE])
-                best = np.hstack([best, found])
-                best = best[:, np.lexsort(best[::-1])]
-                best = best[:, run_starts(best[0], best[1])]
-        rows, passages, edits, ends, starts = best
+        best, waiting, n_waiting = np.zeros((5, 0), np.int64), [], 0
+        for hits in self._banded_hits(folded.codes, folded.bounds):
+            for candidates in self._promising_passages(*hits):
+                waiting.append(self._align(folded.codes, folded.bounds, *candidates))
+                n_waiting += waiting[-1].shape[1]
+                if n_waiting >= best.shape[1]:
+                    best, waiting, n_waiting = _best_of([best, *waiting]), [], 0
+        rows, passages, edits, ends, starts = _best_of([best, *waiting])
         # A span begins and ends with a character of the text itself, not with a folded space.
         starts, ends = starts + (folded.codes[starts] == ord(" ")), ends - (folded.codes[ends - 1] == ord(" "))
         return rows, passages, folded.offsets(starts, rows), folded.offsets(ends - 1, rows) + 1, edits
 
-    def _promising_bands(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """The row, passage and first diagonal of each band with as many shared q-grams as the lemma demands.
+    def locate(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segment of each passage, and its offset there."""
+        segments = np.searchsorted(self.passage_bounds, passages, "right") - 1
+        return segments, passages - self.passage_bounds[segments]
+
+    def _banded_hits(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The shared q-grams, sorted by band and offset: those two, and the band's row, segment and first diagonal.
 
         Repetitive text shares each gram many times over, so hits are listed a bounded number at a time,
         with enough overlap for every band to be whole once.
@@ -125,34 +136,71 @@ class PassageIndex:
             diagonals = np.repeat(places[some], sizes[some]) - bounds[rows] - self.offset_of[hits]
             steps = diagonals // self.step
             lowest, span = steps.min() - 1, np.ptp(steps) + 2
-            keys = (rows * len(self.lengths) + self.passage_of[hits]) * span + steps - lowest
-            keys, counts = np.unique_counts(np.concatenate([keys - 1, keys]))
-            (rows, passages), steps = np.divmod(keys // span, len(self.lengths)), keys % span + lowest
-            yield np.stack([rows, passages, bounds[rows] + steps * self.step])[:, counts >= self.needed[passages]]
+            keys = (rows * len(self.lengths) + self.segment_of[hits]) * span + steps - lowest
+            keys, bands = np.unique_inverse(np.concatenate([keys - 1, keys]))
+            ordered = np.sort(bands * len(self.codes) + np.tile(self.offset_of[hits], 2))
+            bands, offsets = np.divmod(ordered, len(self.codes))
+            (rows, segments), steps = np.divmod(keys // span, len(self.lengths)), keys % span + lowest
+            yield bands, offsets, rows[bands], segments[bands], (bounds[rows] + steps * self.step)[bands]
+
+    def _promising_passages(
+        self, bands: np.ndarray, offsets: np.ndarray, rows: np.ndarray, segments: np.ndarray, origins: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The row, segment, offset and first diagonal of each passage with as many hits in a band as the lemma demands.
+
+        Those are the passages, from `lows` up to `highs`, that cover some run of that many consecutive hits.
+        """
+        lasts = np.arange(len(bands)) + self.needed[segments] - 1
+        lows = np.maximum(offsets.take(lasts, mode="clip") + self.q - self.lengths[segments], 0)
+        highs = np.minimum(offsets + 1, np.diff(self.passage_bounds)[segments])
+        runs = np.flatnonzero((lasts < len(bands)) & (bands.take(lasts, mode="clip") == bands) & (lows < highs))
+        bands, lows, highs = bands[runs], lows[runs], highs[runs]
+        # A passage that covers several runs of a band is listed with the first.
+        lows[1:] = np.maximum(lows[1:], highs[:-1] * (bands[1:] == bands[:-1]))
+        sizes = highs - lows
+        for begin, end in pairwise([*run_starts(bounds_of(sizes)[:-1] // _BANDS_AT_ONCE), len(runs)]):
+            hits, starts = np.repeat(runs[begin:end], sizes[begin:end]), ranges(lows[begin:end], sizes[begin:end])
+            if len(hits):
+                yield rows[hits], segments[hits], starts, origins[hits] + starts
 
     def _align(
-        self, codes: np.ndarray, bounds: np.ndarray, rows: np.ndarray, passages: np.ndarray, origins: np.ndarray
+        self,
+        codes: np.ndarray,
+        bounds: np.ndarray,
+        rows: np.ndarray,
+        segments: np.ndarray,
+        offsets: np.ndarray,
+        origins: np.ndarray,
     ) -> np.ndarray:
         """Align each passage, whole, within its band; return row, passage, edits, end and start if within budget.
 
-        A cell holds its edits times the band's width plus the diagonal on which its alignment began.
+        A cell holds its edits times the band's width plus the diagonal on which its alignment began, counted
+        from the last, so that a passage which overhangs a quote does not claim the text before it.
         """
-        width, lengths = 2 * self.step, self.lengths[passages]
+        width, lengths = 2 * self.step, self.lengths[segments]
         places = origins + np.arange(lengths.max() + width)[:, None]
         inside = (places >= bounds[rows]) & (places < bounds[rows + 1])
         text = np.where(inside, codes.take(places, mode="clip"), 0)
         across = np.arange(width)[:, None]
-        cells = np.repeat(across, len(rows), axis=1)
+        cells, firsts = np.repeat(across[::-1], len(rows), axis=1), self.bounds[segments] + offsets
         for done in range(lengths.max()):
-            wanted = self.codes.take(self.bounds[passages] + done, mode="clip")
+            wanted = self.codes.take(firsts + done, mode="clip")
             reached = cells + width * (text[done : done + width] != wanted)
             np.minimum(reached[:-1], cells[1:] + width, out=reached[:-1])
             reached = np.minimum.accumulate(reached - width * across) + width * across
             cells = np.where(done < lengths, reached, cells)
         last = (cells // width).argmin(axis=0)
-        edits, first = np.divmod(cells[last, np.arange(len(rows))], width)
-        ends, starts = np.clip([origins + lengths + last, origins + first], bounds[rows], bounds[rows + 1])
-        return np.stack([rows, passages, edits, ends, starts])[:, edits <= self.budgets[passages]]
+        edits, back = np.divmod(cells[last, np.arange(len(rows))], width)
+        ends, starts = np.clip([origins + lengths + last, origins + width - 1 - back], bounds[rows], bounds[rows + 1])
+        passages = self.passage_bounds[segments] + offsets
+        return np.stack([rows, passages, edits, ends, starts])[:, edits <= self.budgets[segments]]
+
+
+def _best_of(found: list[np.ndarray]) -> np.ndarray:
+    """For each row and passage, the match with the fewest edits, then the earliest end, then the latest start."""
+    rows, passages, edits, ends, starts = matches = np.hstack(found)
+    matches = matches[:, np.lexsort([-starts, ends, edits, passages, rows])]
+    return matches[:, run_starts(matches[0], matches[1])]
 
 
 def find_leaks(
@@ -162,27 +210,22 @@ def find_leaks(
 
     `passages_found` of the item's `n_passages` different passages match, with at most `max_edits` edits
     each. The best matches, the earliest among equals, lie within the characters from `start` up to `end`
-    of the original text, counted from 0.
+    of the original text, counted from 0. Where only a part of an item is quoted, passages that overhang the
+    quote match too as far as their budget goes, so even a verbatim part has edits.
 
-    Whole texts are searched where they are read, and are not shuffled. The benchmark is broadcast in
-    blocks of about `block_passages` passages, with one pass for each block. Null and empty texts match
-    nothing, rows that share an id (null too) count as one, and other columns are ignored.
+    Whole texts are searched where they are read, and are not shuffled. The benchmark is broadcast in blocks
+    of about as many characters as `block_passages` separate passages have, with one pass for each block. Null
+    and empty texts match nothing, rows that share an id (null too) count as one, and other columns are ignored.
     """
-    cut = map_rows(
-        benchmark, whole_text(), lambda texts: {"passages": rule.passages(texts)}, "passages array<string>", ["item_id"]
-    )
-    distinct = F.array_distinct("passages")
-    passages = cut.select("item_id", F.size(distinct).alias("n_passages"), F.explode(distinct).alias("passage"))
-    passages = stored(passages.distinct().withColumn("passage_id", F.md5("passage")))
-
-    wanted = passages.select("passage_id", "passage").distinct()
-    blocks = math.ceil(wanted.count() / block_passages)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    found = [_search(texts, wanted.where(F.pmod(F.xxhash64("passage"), blocks) == at), rule) for at in range(blocks)]
-    matches = reduce(DataFrame.unionByName, found or [docs.sparkSession.createDataFrame([], _MATCHES)])
-
-    of_items = split_join(matches, passages.drop("passage"), ["passage_id"], "doc_id")
-    return of_items.groupBy("doc_id", "item_id").agg(
+    segments = _segments(benchmark, rule)
+    last = F.greatest(F.length("segment") - rule.window, F.lit(0))
+    passages = segments.select(F.col("item_id").alias("counted_id"), _each_passage(F.lit(0), last, rule))
+    sizes = passages.groupBy("counted_id").agg(F.count_distinct("passage_id").alias("n_passages"))
+    items = stored(segments.join(sizes, F.col("item_id").eqNullSafe(F.col("counted_id"))).drop("counted_id"))
+
+    of_items = split_join(_matches(docs, segments, rule, block_passages), items, ["segment_id"], "doc_id")
+    found = of_items.select("*", _each_passage(F.col("first"), F.col("last"), rule))
+    return found.groupBy("doc_id", "item_id").agg(
         F.count_distinct("passage_id").alias("passages_found"),
         F.max("n_passages").cast("long").alias("n_passages"),
         F.max("edits").alias("max_edits"),
@@ -191,17 +234,50 @@ def find_leaks(
     )
 
 
+def _segments(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    cut = map_rows(
+        benchmark, whole_text(), lambda texts: {"segments": rule.segments(texts)}, "segments array<string>", ["item_id"]
+    )
+    segments = cut.select("item_id", F.explode("segments").alias("segment"))
+    return stored(segments.distinct().withColumn("segment_id", F.md5("segment")))
+
+
+def _each_passage(first: Column, last: Column, rule: MatchRule) -> Column:
+    """A row with the `passage_id` of each passage of `segment`, from offset `first` to `last`."""
+    ids = F.transform(F.sequence(first, last), lambda at: F.xxhash64(F.substring("segment", at + 1, rule.window)))
+    return F.explode(ids).alias("passage_id")
+
+
+def _matches(docs: DataFrame, segments: DataFrame, rule: MatchRule, block_passages: int) -> DataFrame:
+    """A row for each run of a segment's passages, from offset `first` to `last`, that all match in one text."""
+    wanted = segments.select("segment_id", "segment").distinct()
+    (characters,) = wanted.agg(F.zeroifnull(F.sum(F.length("segment")))).first()
+    blocks = math.ceil(characters / (block_passages * rule.window))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    found = [_search(texts, wanted.where(F.pmod(F.xxhash64("segment"), blocks) == at), rule) for at in range(blocks)]
+    return reduce(DataFrame.unionByName, found or [docs.sparkSession.createDataFrame([], _MATCHES)])
+
+
 def _search(texts: DataFrame, block: DataFrame, rule: MatchRule) -> DataFrame:
-    """The stored matches of one block of passages, whose index the executors then let go."""
-    ids, passages = (values.combine_chunks() for values in block.toArrow())
-    shared = share(texts.sparkSession, (ids, PassageIndex(passages, rule)))
+    """The stored matches of one block of segments, whose index the executors then let go."""
+    ids, segments = (values.combine_chunks() for values in block.toArrow())
+    shared = share(texts.sparkSession, (ids, PassageIndex(segments, rule)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices(batches):
             ids, index = shared.value
-            rows, found, start, end, edits = index.search(part["text"])
-            keys = {"doc_id": part["doc_id"].take(rows), "passage_id": ids.take(found)}
-            yield {**keys, "start": start, "end": end, "edits": edits}
+            rows, passages, starts, ends, edits = index.search(part["text"])
+            found, offsets = index.locate(passages)
+            runs = run_starts(rows, found, offsets - np.arange(len(offsets)))
+            yield {
+                "doc_id": part["doc_id"].take(rows[runs]),
+                "segment_id": ids.take(found[runs]),
+                "first": offsets[runs],
+                "last": np.maximum.reduceat(offsets, runs),
+                "start": np.minimum.reduceat(starts, runs),
+                "end": np.maximum.reduceat(ends, runs),
+                "edits": np.maximum.reduceat(edits, runs),
+            }
 
     matches = stored(map_partitions(texts, search, _MATCHES))
     shared.unpersist()

@@ -61,14 +61,54 @@ def test_copies_rewritings_and_parts_are_found_with_their_places(spark):
     benchmark = table(spark, ITEMS, [(7, QUESTION), (7, QUESTION), (8, None), (9, ""), (10, "the capital")])
     leaks = by_key(find_leaks(with_clashes(documents(spark, texts)), with_clashes(benchmark), block_passages=1))
     assert {number: tuple(leak[1:]) for number, leak in leaks.items()} == {
-        0: (7, 2, 2, 0, 3, 3 + len(QUESTION)),
-        1: (7, 2, 2, 0, 0, len(shouted)),
-        2: (7, 2, 2, 3, 0, len(misspelt)),
-        3: (7, 2, 2, 0, len(filler) + 1, len(texts[3])),
-        4: (7, 1, 2, 0, 0, 80 + QUESTION.count(",")),
+        0: (7, 31, 31, 0, 3, 3 + len(QUESTION)),
+        1: (7, 31, 31, 0, 0, len(shouted)),
+        2: (7, 31, 31, 3, 0, len(misspelt)),
+        3: (7, 31, 31, 0, len(filler) + 1, len(texts[3])),
+        4: (7, 9, 31, 4, 0, 85),
     }
 
 
+@pytest.mark.parametrize("edits", [0, 4, 5])
+def test_a_quote_is_judged_alike_at_every_offset_of_a_long_item(spark, edits):
+    # A made-up item, whose quotes are corrupted on purpose.
+    item = "".join(random.Random(2).choices("abcdefghijklmnopqrstuvwxyzé", k=1200))
+    quotes = [list(item[offset : offset + 80]) for offset in range(len(item) - 79)]
+    for quote in quotes:
+        quote[13 : 13 * edits + 1 : 13] = "0" * edits
+    docs = documents(spark, ["1" * 10 + "".join(quote) + "1" * 10 for quote in quotes])
+    leaks = by_key(find_leaks(docs, table(spark, ITEMS, [(1, item)])))
+    expected = dict.fromkeys(range(len(quotes)), (len(quotes), 10, 90)) if edits <= 4 else {}
+    assert {number: (leak.n_passages, leak.start, leak.end) for number, leak in leaks.items()} == expected
+
+
+@pytest.mark.parametrize("at_once", [4096, 30])
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh"])
+def test_the_sliding_filter_agrees_with_a_full_alignment_of_every_passage(alphabet, at_once):
+    draw, rule = random.Random(3), MatchRule(window=20, edit_percent=15, shortest=8)
+    items = ["".join(draw.choices(alphabet, k=size)) for size in (12, 21, 45, 60)] + ["ab" * 15]
+    texts = []
+    for item in items * 6:
+        text = item[draw.randrange(len(item) // 2) :][:32]
+        for place in draw.choices(range(len(text)), k=draw.randrange(5)):
+            text = text[:place] + draw.choice(["", *alphabet]) + text[place + draw.randrange(2) :]
+        texts.append(text)
+    with mock.patch.multiple(decontamination, _HITS_AT_ONCE=at_once, _BANDS_AT_ONCE=at_once):
+        found = list(zip(*PassageIndex(pa.array(items), rule).search(pa.array(texts))))
+    passages = [item[at : at + 20] for item in items for at in range(max(len(item) - 19, 1))]
+    distances = {(t, p): fewest_edits(passages[p], texts[t]) for t in range(len(texts)) for p in range(len(passages))}
+    expected = {pair: edits for pair, edits in distances.items() if edits <= rule.budget(len(passages[pair[1]]))}
+    assert {(row, passage): edits for row, passage, _, _, edits in found} == expected and len(expected) > 100
+    assert all(fewest_edits(passages[p], texts[t][start:end]) == edits for t, p, start, end, edits in found)
+
+
+def test_a_passage_counts_once_among_repeats_and_rows_that_share_an_id(spark):
+    docs = table(spark, "doc_id long, text string", [(1, QUESTION), (1, QUESTION[:100]), (2, "ab" * 100)])
+    benchmark = table(spark, ITEMS, [(None, QUESTION), (None, QUESTION[:95]), (5, "ab" * 2000)])
+    counts = rows(find_leaks(docs, benchmark), "doc_id", "item_id", "passages_found", "n_passages")
+    assert counts == bag((1, None, 31, 31), (2, 5, 2, 2))
+
+
 def test_a_passage_is_not_matched_across_two_documents(spark):
     docs = documents(spark, [QUESTION[:50], QUESTION[51:]]).coalesce(1).orderBy("doc_id")
     assert find_leaks(docs, table(spark, ITEMS, [(1, QUESTION)])).collect() == []
