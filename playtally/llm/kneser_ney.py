@@ -4,11 +4,12 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import look_up, mix, ranges
@@ -17,6 +18,9 @@ from playtally.llm.texts import code_points, fold, window_hashes
 
 MAX_LANGUAGES = 2_000
 
+# A language and a history, which is a context read backwards. Models are cut into blocks in this order.
+Cut = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -79,6 +83,60 @@ def probabilities(models: Sequence[Sequence[Level]], grams: np.ndarray) -> np.nd
     return result
 
 
+@dataclass(frozen=True)
+class Block:
+    """As much of the `models` as the probabilities of the grams from `start` up to `end`, if there is one, need."""
+
+    models: dict[str, list[Level]]
+    start: Cut
+    end: Cut | None
+
+    def probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """Each gram's probability under each of the models, or 1 where another block answers for it."""
+        result = probabilities(list(self.models.values()), grams)
+        histories = grams[:, -2::-1].copy().view(f"U{grams.shape[1] - 1}").ravel()
+        for lang, row in zip(self.models, result):
+            if lang == self.start[0]:
+                row[histories < self.start[1]] = 1
+            if self.end and lang == self.end[0]:
+                row[histories >= self.end[1]] = 1
+        return result
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """The stored `grams` of all models, the discount of each language and length, and where each block starts."""
+
+    grams: DataFrame
+    discounts: dict[tuple[str, int], float]
+    starts: list[Cut]
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted({lang for lang, _ in self.discounts})
+
+    def blocks(self) -> Iterator[Block]:
+        """Collect the blocks one at a time."""
+        return (self._block(start, end) for start, end in pairwise([*self.starts, None]))
+
+    def _block(self, start: Cut, end: Cut | None) -> Block:
+        # A shorter context that the block needs lies within it, or else its history begins the block's first.
+        inherited = (F.col("lang") == start[0]) & F.lit(start[1]).startswith(F.col("history"))
+        wanted = self.grams.where(inherited | (_reaches(start) & ~_reaches(end) if end else _reaches(start)))
+        table = wanted.select("lang", "length", "gram", "count", "total").toArrow()
+        models = defaultdict(list)
+        for (lang, length), discount in sorted(self.discounts.items()):
+            if lang >= start[0] and (not end or (lang, "") < end):
+                rows = table.filter((pc.field("lang") == lang) & (pc.field("length") == length))
+                shares = (rows["count"].to_numpy() - discount) / rows["total"].to_numpy()
+                models[lang].append(Level.of(code_points(rows["gram"].combine_chunks())[0].reshape(-1, length), shares))
+        return Block(dict(models), start, end)
+
+
+def _reaches(cut: Cut) -> Column:
+    return (F.col("lang") > cut[0]) | ((F.col("lang") == cut[0]) & (F.col("history") >= cut[1]))
+
+
 def count_grams(docs: DataFrame, by: Sequence[str], order: int) -> DataFrame:
     """The `count` of each `gram` of `order` characters in the texts of each group. Tasks count before the shuffle."""
 
@@ -97,12 +155,11 @@ def count_grams(docs: DataFrame, by: Sequence[str], order: int) -> DataFrame:
     return counted.groupBy(*by, "gram").agg(F.sum("count").alias("count"))
 
 
-def smooth(counts: DataFrame, order: int, max_grams: int) -> dict[str, list[Level]]:
-    """A model for each `lang` of `counts` (lang, gram, count), shortest grams first.
+def smooth(counts: DataFrame, order: int, max_grams: int) -> StoredModels:
+    """A model for each `lang` of `counts` (lang, gram, count), with all its grams, in blocks of at most `max_grams`.
 
-    A shorter gram counts the different characters that were seen before it. All models together hold at
-    most `max_grams` grams. Should there be more, the rarest of each language and length hand their
-    probability to the shorter grams, as their discounts do anyway, so each distribution still sums to 1.
+    A shorter gram counts the different characters that were seen before it. The grams that follow a context
+    and its endings stay together, so the bound is sure to hold only from `2 * order` times the alphabet's size.
     """
     grams = level = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     for _ in range(order - 1):
@@ -110,29 +167,37 @@ def smooth(counts: DataFrame, order: int, max_grams: int) -> dict[str, list[Leve
         grams = grams.unionByName(level)
     # A context is followed by at most as many grams as there are characters.
     context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
-    described = {"length": F.length("gram"), "band": F.ceil(F.log2("count")), "total": F.sum("count").over(context)}
+    history = F.substring(F.reverse("gram"), 2, order)
+    described = {"length": F.length("gram"), "history": history, "total": F.sum("count").over(context)}
     grams = stored(grams.withColumns(described))
 
-    bands = defaultdict(lambda: np.zeros(64, np.int64))
-    for lang, length, band, size in grams.groupBy("lang", "length", "band").count().take(
-        (MAX_LANGUAGES + 1) * order * 64
-    ):
-        bands[lang, length][band] = size
-    if len({lang for lang, _ in bands}) > MAX_LANGUAGES:
+    tallies = [F.count("*"), *(F.count_if(F.col("count") == times) for times in (1, 2))]
+    levels = grams.groupBy("lang", "length").agg(*tallies).take((MAX_LANGUAGES + 1) * order)
+    if len({level.lang for level in levels}) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different languages")
-    if not bands:
-        return {}
-
-    room = max_grams // len(bands)
-    floors = [(*key, int((sizes[::-1].cumsum() > room).sum())) for key, sizes in bands.items()]
-    floors = counts.sparkSession.createDataFrame(pa.table(list(zip(*floors)), ["lang", "length", "floor"]))
-    kept = grams.join(F.broadcast(floors), ["lang", "length"]).where(F.col("band") >= F.col("floor"))
-    table = kept.select("lang", "length", "gram", "count", "total").toArrow()
-
-    models = defaultdict(list)
-    for (lang, length), (once, twice, *_) in sorted(bands.items()):
-        discount = np.clip(once / (once + 2 * twice), 0.1, 0.9) if once else 0.5
-        rows = table.filter((pc.field("lang") == lang) & (pc.field("length") == length))
-        shares = (rows["count"].to_numpy() - discount) / rows["total"].to_numpy()
-        models[lang].append(Level.of(code_points(rows["gram"].combine_chunks())[0].reshape(-1, length), shares))
-    return dict(models)
+    discounts = {
+        (lang, length): np.clip(once / (once + 2 * twice), 0.1, 0.9) if once else 0.5
+        for lang, length, _, once, twice in levels
+    }
+    fits = sum(size for _, _, size, _, _ in levels) <= max_grams
+    return StoredModels(grams, discounts, [("", ""), *([] if fits else _cuts(grams, order, max_grams))])
+
+
+def _cuts(grams: DataFrame, order: int, max_grams: int) -> Iterator[Cut]:
+    """Where each block after the first starts. Only large languages are divided, by ever longer histories."""
+    sizes, room = {}, max_grams // 2
+    for depth in range(order):
+        grams = grams.withColumn("part", F.substring("history", 1, depth))
+        parts = stored(grams.groupBy("lang", "part").count())
+        # A part that has been divided is left with the grams of exactly its own history.
+        sizes |= {(lang, part): size for lang, part, size in parts.collect()}
+        if max(sizes.values()) <= room:
+            break
+        grams = grams.join(F.broadcast(parts.where(F.col("count") > room)), ["lang", "part"], "left_semi")
+
+    held = 0
+    for (lang, part), size in sorted(sizes.items()):
+        if held and held + size > max_grams:
+            yield lang, part
+            held = sum(sizes.get((lang, part[:depth]), 0) for depth in range(len(part)))
+        held += size

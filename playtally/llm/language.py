@@ -1,8 +1,9 @@
 """Identifying the language of texts by the character model under which they are least surprising."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import range_sums
-from playtally.llm.kneser_ney import Grams, Level, count_grams, probabilities, smooth
-from playtally.llm.tasks import Columns, map_rows, share, stored, whole_text
+from playtally.llm.arrays import nest, range_sums
+from playtally.llm.kneser_ney import Block, Grams, StoredModels, count_grams, smooth
+from playtally.llm.tasks import Columns, column, comparable_columns, map_partitions, map_rows, share, stored, whole_text
+from playtally.operators.skew import look_up
 
 UNDETERMINED = "und"
 
@@ -24,13 +26,17 @@ _TOPIC_LENGTH = 1000
 _CALIBRATION_EVERY = 8
 _FEWEST_TO_CALIBRATE = 30
 _MEASURES = "lang_pred string, score double, cross_entropy double, n_symbols long"
+_COSTS = "n_symbols long, costs array<struct<language: long, total: long>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast character models, each language's usual cross-entropy, and the excess that is rejected."""
+    """The character models, each language's usual cross-entropy, and the excess that is rejected.
 
-    models: Broadcast
+    Models that fit one block are kept as a broadcast. Larger ones take a pass over the texts for each block.
+    """
+
+    models: Broadcast | StoredModels
     order: int
     usual: dict[str, float] = field(default_factory=dict)
     max_excess: float = math.inf
@@ -46,24 +52,74 @@ class LanguageModel:
         learned, all other texts are `und` too, but are not rejected. These five columns replace kept
         ones of the same names.
         """
-        measured = map_rows(
-            docs, whole_text(), lambda texts: _measure(texts, self.models.value, self.order), _MEASURES, keep
-        )
+        if isinstance(self.models, Broadcast):
+            measured = map_rows(
+                docs, whole_text(), lambda texts: _measure(texts, self.models.value, self.order), _MEASURES, keep
+            )
+        else:
+            measured = _measure_in_blocks(docs, self.models, self.order, keep)
         too_strange = F.coalesce(_excess(self.usual) > self.max_excess, F.lit(False))
         return measured.withColumn("rejected", (F.col("n_symbols") == 0) | too_strange)
 
 
-def _measure(texts: pa.Array, models: dict[str, list[Level]], order: int) -> Columns:
+def _measure(texts: pa.Array, block: Block, order: int) -> Columns:
+    return _judge(*_costs(texts, block, order), list(block.models), order)
+
+
+def _measure_in_blocks(docs: DataFrame, models: StoredModels, order: int, keep: Sequence[str]) -> DataFrame:
+    """Sum each different text's costs over all blocks, and join what they show to the columns `keep`."""
+    key, languages = F.unhex(F.sha2(whole_text(), 256)).alias("key"), models.languages
+    texts = docs.select(key, whole_text())
+    costs = reduce(DataFrame.unionByName, (_stored_costs(texts, block, languages, order) for block in models.blocks()))
+    costs = costs.groupBy("key", "n_symbols").agg(F.flatten(F.collect_list("costs")).alias("costs"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            language, total = (values.to_numpy() for values in batch["costs"].flatten().flatten())
+            totals = np.zeros((len(languages), batch.num_rows), np.int64)
+            np.add.at(totals, (language, pc.list_parent_indices(batch["costs"]).to_numpy()), total)
+            yield {"key": batch["key"], **_judge(list(totals), batch["n_symbols"].to_numpy(), languages, order)}
+
+    measures = stored(map_partitions(costs, judge, f"key binary, {_MEASURES}"))
+    added = measures.columns[1:]
+    kept = [name for name in keep if name.lower() not in added]
+    carried = [f"kept_{place}" for place in range(len(kept))]
+    rows = docs.select(*map(column, kept), key).toDF(*carried, "key")
+    rows = rows.withColumn("spread", F.xxhash64(*comparable_columns(rows)))
+    return look_up(rows, measures, ["key"], "spread").select(*carried, *added).toDF(*kept, *added)
+
+
+def _stored_costs(texts: DataFrame, block: Block, languages: list[str], order: int) -> DataFrame:
+    """What each different text costs in one block, whose broadcast is then let go."""
+    shared, numbers = share(texts.sparkSession, block), [languages.index(lang) for lang in block.models]
+
+    def compute(part: pa.Array) -> Columns:
+        totals, lengths = _costs(part, shared.value, order)
+        pairs = [np.tile(numbers, len(part)), np.transpose(totals).ravel()]
+        costs = pa.StructArray.from_arrays(pairs, ["language", "total"])
+        return {"n_symbols": lengths, "costs": nest(costs, np.arange(len(part) + 1) * len(numbers))}
+
+    result = stored(map_rows(texts, F.col("text"), compute, _COSTS, ["key"]).distinct())
+    shared.destroy()
+    return result
+
+
+def _costs(texts: pa.Array, block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each language of the block, the cost of each text's grams in it; and each text's number of symbols."""
     grams = Grams.of(texts, order)
     lengths = (grams.ends - grams.starts) * pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    unknown = (lengths == 0) | (not models)
-    costs = np.rint(-np.log2(probabilities(list(models.values()), grams.distinct)) * _UNITS_PER_BIT).astype(np.int64)
-    totals = [range_sums(cost.take(grams.at_place), grams.starts, grams.ends) for cost in costs]
+    costs = np.rint(-np.log2(block.probabilities(grams.distinct)) * _UNITS_PER_BIT).astype(np.int64)
+    return [range_sums(cost.take(grams.at_place), grams.starts, grams.ends) for cost in costs], lengths
+
+
+def _judge(totals: list[np.ndarray], lengths: np.ndarray, languages: list[str], order: int) -> Columns:
+    unknown = (lengths == 0) | (not languages)
     entropies = np.array(totals or [lengths]) / _UNITS_PER_BIT / np.maximum(lengths, 1)
     # Neighbouring grams overlap, so only one in `order` counts as independent evidence.
     odds = np.exp2((entropies.min(axis=0) - entropies) * _effective(lengths) / order)
+    likeliest = np.where(unknown, len(languages), entropies.argmin(axis=0))
     return {
-        "lang_pred": pa.array([*models, UNDETERMINED]).take(np.where(unknown, len(models), entropies.argmin(axis=0))),
+        "lang_pred": pa.array([*languages, UNDETERMINED]).take(likeliest),
         "score": np.where(unknown, 0.0, 1 / odds.sum(axis=0)),
         "cross_entropy": pa.array(entropies.min(axis=0), mask=unknown),
         "n_symbols": lengths,
@@ -88,20 +144,24 @@ def fit_language_model(
     Rejection is calibrated to turn away about the share `false_rejections` of such texts. For that, one
     text in eight is measured under models that saw neither it nor its copies; the final models then
     take in all texts. With fewer than thirty to measure, no text that has a letter is rejected.
-    `max_grams` bounds the size of what is broadcast; see `kneser_ney.smooth`.
+    `max_grams` bounds what is broadcast at once and changes no result; see `kneser_ney.smooth`.
     """
     if order < 2 or not 0 < false_rejections < 1:
         raise ValueError("order must be at least 2, and false_rejections between 0 and 1")
-    spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     labelled = labelled.withColumn("held_back", F.pmod(F.xxhash64("text"), _CALIBRATION_EVERY) == 0)
     counts = stored(count_grams(labelled, ["lang", "held_back"], order))
-    trial = LanguageModel(share(spark, smooth(counts.where(~F.col("held_back")), order, max_grams)), order)
+    trial = LanguageModel(_models(counts.where(~F.col("held_back")), order, max_grams), order)
     measured = stored(trial.predict(labelled.where("held_back"), keep=()).dropna())
-    final = share(spark, smooth(counts, order, max_grams))
+    final = _models(counts, order, max_grams)
     return LanguageModel(final, order, *_calibrate(measured, false_rejections))
 
 
+def _models(counts: DataFrame, order: int, max_grams: int) -> Broadcast | StoredModels:
+    models = smooth(counts, order, max_grams)
+    return share(counts.sparkSession, next(models.blocks())) if len(models.starts) == 1 else models
+
+
 def _calibrate(measured: DataFrame, false_rejections: float) -> tuple[dict[str, float], float]:
     """Each language's usual cross-entropy, and the excess that only the share `false_rejections` goes beyond."""
     mean = F.avg(F.col("cross_entropy").cast("decimal(12,6)")).cast("double")

@@ -1,6 +1,7 @@
 import random
 import sys
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from playtally.llm import queries
 from playtally.llm.kneser_ney import count_grams, probabilities, smooth
 from playtally.llm.language import fit_language_model
-from tests.llm.support import by_key, documents, table, with_clashes
+from tests.llm.support import by_key, documents, table, with_clashes, with_metadata
 
 DOCS = "doc_id long, text string, lang string"
 # The syllables of three made-up languages.
@@ -63,15 +64,43 @@ def test_probabilities_follow_the_textbook_formula(spark):
 
     models = smooth(count_grams(table(spark, DOCS, [(1, text.upper() + "!", "aa")]), ["lang"], 3), 3, 10_000)
     grams = [*levels[3], "kaz", "zka", "zza", "zzz"]
-    assert probabilities([models["aa"]], codes(*grams))[0] == pytest.approx([expected(gram) for gram in grams])
+    (block,) = models.blocks()
+    assert probabilities([block.models["aa"]], codes(*grams))[0] == pytest.approx([expected(gram) for gram in grams])
 
 
-def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(labelled):
-    models = smooth(count_grams(labelled.dropna(), ["lang"], 3), 3, max_grams=120)
-    assert 0 < sum(len(level.grams) for levels in models.values() for level in levels) <= 120
+def held_grams(block):
+    return {(lang, gram) for lang, levels in block.models.items() for level in levels for gram in level.grams}
+
+
+@pytest.mark.parametrize("max_grams", [120, 30])
+def test_blocks_keep_their_bound_lose_no_gram_and_still_sum_to_one(labelled, max_grams):
+    counts = count_grams(labelled.dropna(), ["lang"], 3).localCheckpoint()
+    (whole,), blocks = smooth(counts, 3, 10_000).blocks(), list(smooth(counts, 3, max_grams).blocks())
+    assert len(blocks) > 1 and all(0 < len(held_grams(block)) <= max_grams for block in blocks)
+    assert set().union(*map(held_grams, blocks)) == held_grams(whole)
+
+    def combined(grams):
+        result = {lang: np.ones(len(grams)) for lang in whole.models}
+        for block in blocks:
+            for lang, row in zip(block.models, block.probabilities(grams)):
+                result[lang] *= row
+        return np.array(list(result.values()))
+
+    seen_or_not = codes(*product(" kalomitnusergchäzж", repeat=3))
+    assert np.array_equal(combined(seen_or_not), whole.probabilities(seen_or_not))
     everything = np.repeat(codes("ka "), sys.maxunicode + 1, axis=0)
     everything[:, 2] = np.arange(len(everything))
-    assert probabilities(list(models.values()), everything).sum(axis=1) == pytest.approx([1, 1])
+    assert combined(everything).sum(axis=1) == pytest.approx([1, 1])
+
+
+def test_the_size_of_a_broadcast_changes_no_result(spark, labelled, model):
+    texts = [None, "", "12 ?!", *(sentence(lang, 1000 + n) for lang in SYLLABLES for n in range(5))]
+    docs = with_metadata(with_clashes(table(spark, "doc_id long, text string", [*enumerate(texts), (None, "ka")] * 2)))
+    in_blocks = fit_language_model(labelled, max_grams=250)
+    found, expected = (each.predict(docs, keep=docs.columns).drop("raw").collect() for each in (in_blocks, model))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+    assert (in_blocks.usual, in_blocks.max_excess) == (model.usual, model.max_excess)
+    assert any(history for _, history in in_blocks.models.starts)
 
 
 def test_an_unlearned_language_is_rejected_and_learned_ones_are_not(spark, model):
