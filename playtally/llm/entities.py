@@ -157,7 +157,7 @@ PATTERNED = [
     ),
     Kind(
         "password",
-        r"[^\s\"',;]{5,500}[A-Za-z0-9]",
+        r"[^\s\"',;]{5,}[A-Za-z0-9]",
         _invent_secret,
         lead=(
             r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']? ?"
@@ -175,7 +175,7 @@ PATTERNED = [
     ),
     Kind(
         "access_key",
-        "[A-Za-z0-9_-]{16,500}",
+        "[A-Za-z0-9_-]{16,}",
         _invent_secret,
         lead="AKIA|ASIA|AIza|gh[pousr]_|sk_live_|xox[abps]-",
         hint="[I_-][A-Za-z0-9_-]{16}",
