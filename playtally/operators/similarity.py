@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.keys import row_hash
 from playtally.operators.ranking import number_rows
-from playtally.operators.skew import per_user, split_join, with_group_totals
+from playtally.operators.skew import look_up, narrowed, per_user, split_join, with_group_totals
 from playtally.session import cut_lineage
 
 # The most users in a bucket that is not split.
@@ -18,6 +18,9 @@ TILE = 250
 MEMBERS_PER_TASK = 10_000
 
 _BANDS_PER_ROW = 8
+# A set's bitmap has a 64-bit word for so many members, rounded up to a power of two, and at most so many words.
+_MEMBERS_PER_WORD = 8
+_MOST_WORDS = 2048
 
 
 def jaccard(shared: str, size_a: str, size_b: str) -> Column:
@@ -55,8 +58,9 @@ def similar_sets(
     """Users `a` < `b` whose sets of `member` values reach `threshold`, with exact `shared` and `similarity`.
 
     MinHash bands propose the pairs, and one of similarity s is proposed with probability
-    1 - (1 - s ** band_size) ** bands. Every proposal is then counted on the members themselves. Sets
-    stay rows throughout, and users with equal sets go through the search as one.
+    1 - (1 - s ** band_size) ** bands. Chance proposals grow with the square of the users, so those that
+    bitmaps prove too different are dropped where they arise. The rest are counted on the members
+    themselves. Sets stay rows throughout, and users with equal sets go through the search as one.
     """
     held = rows.select("user_id", F.struct(*member).alias("member"))
     member_hash = row_hash(*(f"member.{name}" for name in member))
@@ -72,10 +76,12 @@ def similar_sets(
         split = _shared_buckets(_split_by_rare_members(crowded, members, threshold))
         buckets = buckets.where(F.col("crowd") <= CROWD).unionByName(split)
 
-    of_a = members.select(F.col("user_id").alias("a"), "member", "hash")
+    mates = cut_lineage(_bucket_mates(_with_bitmaps(buckets, members), threshold))
+    of_a = narrowed(members.select(F.col("user_id").alias("a"), "member", "hash"), mates.select("a"))
+    of_b = narrowed(members.select(F.col("user_id").alias("b"), "member"), mates.select("b"))
     shared = (
-        split_join(of_a, _bucket_mates(buckets, threshold), ["a"], "hash", rows_per_salt=MEMBERS_PER_TASK)
-        .join(members.select(F.col("user_id").alias("b"), "member"), ["b", "member"])
+        split_join(of_a, mates, ["a"], "hash", rows_per_salt=MEMBERS_PER_TASK)
+        .join(of_b, ["b", "member"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
     )
@@ -135,8 +141,36 @@ def _split_by_rare_members(crowded: DataFrame, members: DataFrame, threshold: fl
     )
 
 
+def _with_bitmaps(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the `bitmap` of each entry's user, in which every member has flipped the one bit that its hash names."""
+    doublings = F.greatest(F.ceil(F.log2(F.col("size") / _MEMBERS_PER_WORD)), F.lit(0))
+    width = F.least(F.pow(F.lit(2), doublings), F.lit(_MOST_WORDS)).cast("long").alias("width")
+    widths = cut_lineage(entries.select("user_id", width).distinct())
+    held = look_up(members.select("user_id", "hash"), widths, ["user_id"], "hash")
+    place = F.pmod(F.shiftright("hash", 6), F.col("width")).alias("place")
+    bit = F.expr("shiftleft(1L, int(pmod(hash, 64)))")
+    words = held.groupBy("user_id", "width", place).agg(F.bit_xor(bit).alias("word"))
+    by_place = F.map_from_entries(F.collect_list(F.struct("place", "word"))).alias("words")
+    bitmap = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda at: F.coalesce(F.col("words")[at], F.lit(0)))
+    bitmaps = words.groupBy("user_id", "width").agg(by_place).select("user_id", bitmap.alias("bitmap"))
+    return entries.join(cut_lineage(bitmaps), "user_id")
+
+
+def _fewest_unshared(narrow: Column, wide: Column) -> Column:
+    """How many members are at least in only one of two sets: the bits in which their bitmaps differ.
+
+    Folded to one width, a shared member flips the same bit in both, so each differing bit takes another member.
+    """
+
+    def differing(word: Column, place: Column) -> Column:
+        places = F.sequence(place, F.size(wide) - 1, F.size(narrow))
+        return F.bit_count(F.aggregate(places, word, lambda bits, at: bits.bitwiseXOR(wide[at])))
+
+    return F.aggregate(F.transform(narrow, differing), F.lit(0), lambda total, bits: total + bits)
+
+
 def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Each seeker `a` with the users `b` in its bucket whose sets are larger, yet small enough for `threshold`.
+    """Each seeker `a` with the users `b` in its bucket whose sets are larger and may, by bitmap, reach `threshold`.
 
     Both sides of a bucket are cut into tiles, and each pair of tiles is its own join key.
     """
@@ -144,12 +178,14 @@ def _bucket_mates(buckets: DataFrame, threshold: float) -> DataFrame:
     def tiled(entries: DataFrame, own_side: str, other_side: str) -> DataFrame:
         own_tile = F.pmod(F.xxhash64("user_id"), F.ceil(F.col(own_side) / TILE))
         other_tile = F.explode(F.sequence(F.lit(0), F.ceil(F.col(other_side) / TILE) - 1))
-        return entries.select("bucket", own_tile, other_tile, "user_id", "size")
+        return entries.select("bucket", own_tile, other_tile, "user_id", "size", "bitmap")
 
-    left = tiled(buckets.where("seeks"), "seekers", "crowd").toDF("bucket", "tile_a", "tile_b", "a", "size_a")
-    right = tiled(buckets, "crowd", "seekers").toDF("bucket", "tile_b", "tile_a", "b", "size_b")
+    left = tiled(buckets.where("seeks"), "seekers", "crowd").toDF("bucket", "tile_a", "tile_b", "a", "size_a", "bits_a")
+    right = tiled(buckets, "crowd", "seekers").toDF("bucket", "tile_b", "tile_a", "b", "size_b", "bits_b")
     fitting = (F.array("size_a", "a") < F.array("size_b", "b")) & (F.col("size_a") / F.col("size_b") >= threshold)
-    mates = left.join(right, ["bucket", "tile_a", "tile_b"]).where(fitting)
+    both, unshared = F.col("size_a") + F.col("size_b"), _fewest_unshared(F.col("bits_a"), F.col("bits_b"))
+    close = unshared / both <= (1 - threshold) / (1 + threshold) + 1e-9
+    mates = left.join(right, ["bucket", "tile_a", "tile_b"]).where(fitting & close)
     return mates.select("a", "b", "size_a", "size_b").distinct()
 
 

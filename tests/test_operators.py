@@ -240,3 +240,16 @@ def test_two_cliques_with_a_bridge_are_two_communities(spark):
     edges = [(a, b, 5) for clique in ([1, 3, 5, 7], [2, 4, 6, 8]) for a, b in combinations(clique, 2)] + [(7, 8, 1)]
     found = rows(graphs.communities(frame(spark, columns(a="long", b="long", weight="long"), edges)))
     assert found == bag(*((node, 2 - node % 2) for node in range(1, 9)))
+
+
+def test_chance_proposals_are_dropped_before_members_are_compared(spark):
+    random = Random(6)
+    sets = [set(random.sample(range(400), random.randrange(50, 140))) for _ in range(200)]
+    # Half of a set, with a bitmap of half the width: a pair right at the threshold.
+    sets += [set(range(64)), set(range(128))]
+    members = frame(spark, KEYED, [(user, n) for user, held in enumerate(sets) for n in held])
+    with mock.patch.object(similarity, "split_join", wraps=skew.split_join) as compare:
+        found = rows(similarity.similar_sets(members, ["value"], 0.5, 10, bands=64, band_size=3))
+    assert found == bag((200, 201, 64, 0.5))
+    compared_members, compared_pairs = compare.call_args.args[:2]
+    assert compared_pairs.count() == 1 and compared_members.count() == 64
