@@ -1,5 +1,10 @@
 """From response pages to flat plays. Nothing here shuffles, so bodies are decoded where they are read."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +13,26 @@ from playtally.functions.times import parse_played_at
 from playtally.operators.decoding import with_decoded
 
 
+def fold_repeats(pages: DataFrame) -> DataFrame:
+    """Make one row of neighbouring pages with the same `status` and `body`; `requests` lists their other columns.
+
+    A step of the cursor over a time without plays brings the same page again, and it need be decoded only
+    once. `inline("requests")` gives every page back, in whatever order they came.
+    """
+    request = F.struct(*pages.drop("status", "body").columns)
+    schema = pages.select("status", "body", F.array(request).alias("requests")).schema
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            status, body, requests = batch.columns
+            repeats = pc.and_(pc.equal(status[1:], status[:-1]), pc.equal(body[1:], body[:-1])).fill_null(False)
+            edges = np.flatnonzero(np.concatenate([[True], ~repeats.to_numpy(zero_copy_only=False), [True]]))
+            runs = pa.ListArray.from_arrays(edges.astype("int32"), requests)
+            yield pa.record_batch([status.take(edges[:-1]), body.take(edges[:-1]), runs], schema.fieldNames())
+
+    return pages.select("status", "body", request.alias("requests")).mapInArrow(fold, schema)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each page's `items` and its `state`: 'failed', 'malformed', 'empty' or 'usable'."""
     parsed = with_decoded(pages, "items", page_items(F.col("status"), F.col("body")))

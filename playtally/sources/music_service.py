@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,8 @@ def request_pages(
 
 
 def _page_through(service: MusicService, account: dict, cursor: int, known: dict, paging: Paging) -> Iterator[dict]:
+    # A step of the cursor over a time without plays brings the same page again.
+    has_items = lru_cache(maxsize=1)(_has_items)
     for slot in range(paging.slots):
         if slot in known:
             cursor, usable = known[slot]["before_ms"], known[slot]["usable"]
@@ -71,7 +74,7 @@ def _page_through(service: MusicService, account: dict, cursor: int, known: dict
             except Exception as error:
                 # Only the kind of error is kept: its message may quote the user's token.
                 status, body = None, json.dumps({"error": type(error).__name__})
-            usable = status == HTTP_OK and _has_items(body)
+            usable = status == HTTP_OK and has_items(body)
             yield {"user_id": account["id"], "slot": slot, "before_ms": cursor, "status": status, "body": body}
         if usable:
             cursor -= paging.step_ms

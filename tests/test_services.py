@@ -4,11 +4,13 @@ import json
 import os
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from playtally.operators.pages import fold_repeats
 from playtally.plans.delivery import deliver_outbox, delivery_status
 from playtally.plans.fetch import fetch_pages
 from playtally.plans.ingest import daily_ingest
@@ -17,7 +19,7 @@ from playtally.schemas import PAGES, PLAY, PLAYS, RECEIPTS, REPORTS
 from playtally.sources.journal import Journal
 from playtally.sources.landing import write_pages
 from playtally.sources.mail_service import Retries, send_messages
-from playtally.sources.music_service import Paging
+from playtally.sources.music_service import Paging, _page_through
 from tests.support import MAILING, SUNDAY, at, bag, frame, item, page, play, rows, users
 
 RUN_AT = at("1970-01-01 00:00:01")
@@ -69,6 +71,27 @@ def test_a_restarted_fetch_asks_only_for_what_has_not_landed(spark, warehouse, t
     assert rows(warehouse.history.read(), *PLAY) == bag(play())
 
 
+def test_paging_decodes_a_repeated_page_once():
+    bodies = [json.dumps({"items": [item()]})] * 3 + ['{"items":[]}'] * 2
+
+    def service(request):
+        return 200, bodies[request.slot]
+
+    with mock.patch.object(json, "loads", wraps=json.loads) as decode:
+        pages = list(_page_through(service, {"id": 1}, 1000, {}, Paging(slots=5, step_ms=100)))
+    assert [answer["before_ms"] for answer in pages] == [1000, 900, 800, 700, 700]
+    assert [answer["body"] for answer in pages] == bodies and decode.call_count == 2
+
+
+def test_folding_joins_only_equal_neighbours_and_loses_no_page(spark):
+    answers = [*[(200, [item()])] * 3, (429, [item()]), (None, None), (200, None), (200, []), (200, [item()])]
+    pages = [page(n, items, slot=n, status=status) for n, (status, items) in enumerate(answers)]
+    for given, sizes in ((pages, [3, 1, 1, 1, 1, 1]), (pages[:1], [1]), ([], [])):
+        folded = fold_repeats(frame(spark, PAGES, given).coalesce(1))
+        assert [size for (size,) in folded.select(F.size("requests")).collect()] == sizes
+        assert rows(folded.select("status", "body", F.inline("requests")), *PAGES.fieldNames()) == bag(*given)
+
+
 def test_a_run_time_without_a_zone_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="time zone"):
         fetch_pages(users(spark, 1), music_service(tmp_path), str(tmp_path), RUN_AT.replace(tzinfo=None))
