@@ -1,10 +1,12 @@
 """Per-user work, group totals and lookups that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.functions.keys import row_hash
 from playtally.session import cut_lineage
 
 # An aggregate that can be applied again to its own results (sum, min or max), and what to apply it to.
@@ -20,6 +22,10 @@ ROWS_PER_SALT = 256
 # A user with fewer rows than the first figure is never heavy, and one with more than the second always is.
 HEAVY_ROWS = (2_000, 2_000_000)
 
+# About how many whole rows one task compares, and the share of the rows from which such work is planned.
+ROWS_PER_TASK = 500_000
+PLANNING_SHARE = 0.001
+
 
 def heavy_users(rows: DataFrame) -> list[int]:
     """The users with more rows than a quarter of one core's share; of more than `HOT_KEYS`, the heaviest."""
@@ -47,6 +53,43 @@ def per_user(rows: DataFrame, compute: Step, compute_heavy: Step | None = None)
     return ordinary.unionByName((compute_heavy or compute)(rows.where(is_heavy)))
 
 
+def planning_sample(rows: DataFrame) -> DataFrame:
+    """The part of `rows` from which `per_equal_rows` chooses its tasks."""
+    return rows.sample(PLANNING_SHARE, seed=0)
+
+
+def per_equal_rows(
+    rows: DataFrame, names: Sequence[str], compute: Step, along: str | None = None, sample: DataFrame | None = None
+) -> DataFrame:
+    """Apply `compute`, which groups by `names`, to all of `rows` in tasks whose size does not grow with them.
+
+    A plain grouping holds all distinct rows of a file split before its shuffle, which is much memory for no
+    gain where few rows repeat. Here the rows are shuffled first, and only those with so many copies that they
+    would swamp a task are combined beforehand. With `along`, one of `names`, each task gets a range of that
+    column, so the result can be written by date without another shuffle.
+
+    A `planning_sample` decides on the tasks, never on the result. It takes another pass over `rows`, as do
+    the ranges, so give a cheaper `sample` if they are costly.
+    """
+    sample = planning_sample(rows) if sample is None else sample
+    per_task = ROWS_PER_TASK * PLANNING_SHARE
+    copies = sample.select(row_hash(*names).alias("hash")).rollup("hash").count()
+    frequent = dict(copies.where(F.col("count") > per_task / 10).orderBy(F.desc("count")).take(HOT_KEYS))
+    tasks = math.ceil(frequent.pop(None, 0) / per_task)
+    # Unless their number is stated, Spark merges small tasks.
+    stated = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+
+    def dealt(some: DataFrame) -> DataFrame:
+        if along is None:
+            return some.repartition(*stated, *names)
+        return some.repartitionByRange(*stated, along, *(name for name in names if name != along))
+
+    if not frequent:
+        return compute(dealt(rows))
+    is_frequent = row_hash(*names).isin(list(frequent))
+    return compute(dealt(rows.where(~is_frequent))).unionByName(compute(rows.where(is_frequent)))
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], spread: str, **totals: Fold) -> DataFrame:
     """Add aggregates over each row's group, as a window would, without putting a group in one task.
 

@@ -6,10 +6,15 @@ from pyspark.sql import functions as F
 from playtally.functions.keys import row_hash
 from playtally.operators.constraints import check_report_json, check_user_fk
 from playtally.operators.plays import dedup_plays
+from playtally.operators.skew import per_equal_rows
 from playtally.schemas import PLAY, extended
 from playtally.session import cut_lineage
+from playtally.sources.table import Dates, Table
 from playtally.sources.warehouse import Warehouse
 
+# Repeats are first looked for among one in so many plays, each with all its copies.
+_FIRST_LOOK = 64
+
 
 def compact_history(warehouse: Warehouse) -> DataFrame:
     """Rewrite the days that hold repeated plays with each play once, and account for every day's rows.
@@ -17,14 +22,10 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     Days without repeats are not touched, so a second run writes nothing.
     """
     history = warehouse.history.prepare()
-    # Hashes find the days to rewrite at a fraction of the shuffle; the rewrite compares whole rows.
-    copies = history.read().groupBy("play_date", "user_id", row_hash(*PLAY)).count()
-    before = cut_lineage(
-        copies.groupBy("play_date", "user_id").agg(F.sum("count").alias("before"), F.max("count").alias("copies"))
-    )
-    inflated = history.dates_of(before.where(F.col("copies") > 1))
+    before = cut_lineage(history.read().groupBy("play_date", "user_id").agg(F.count("*").alias("before")))
+    inflated = _days_with_repeats(history)
     if inflated != []:
-        history.replace(dedup_plays(history.read(inflated)))
+        history.replace(per_equal_rows(history.read(inflated), PLAY, dedup_plays, along="played_at"), arranged=True)
 
     after = history.read().select("play_date", "user_id", F.lit(1).alias("after"))
     counts = before.unionByName(after, allowMissingColumns=True)
@@ -36,6 +37,23 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _days_with_repeats(history: Table) -> Dates | None:
+    """The days to rewrite, which hashes find at a fraction of the shuffle; the rewrite compares whole rows.
+
+    One repeat settles a day, so only the days on which a first look finds none are searched in full.
+    """
+    play = row_hash(*PLAY)
+
+    def search(plays: DataFrame) -> Dates | None:
+        return history.dates_of(plays.groupBy("play_date", "user_id", play).count().where(F.col("count") > 1))
+
+    days = history.dates_of(history.read())
+    if days is None:
+        return search(history.read())
+    settled = search(history.read().where(play % _FIRST_LOOK == 0))
+    return [*settled, *search(history.read(set(days) - set(settled)))]
+
+
 def set_apart_orphans(rows: DataFrame, users: DataFrame, folder: str) -> DataFrame:
     """Write the rows of unknown users and all others apart, under a new folder; return the former."""
     return _set_apart(check_user_fk(rows, users), "orphan", folder)

@@ -133,23 +133,23 @@ class Table:
             self.replace(rows)
         return self
 
-    def replace(self, rows: DataFrame, dates: Dates = ()) -> None:
+    def replace(self, rows: DataFrame, dates: Dates = (), arranged: bool = False) -> None:
         """Make `rows` the whole content of the partitions they fall in, and of `dates`.
 
         An unpartitioned table is replaced whole. The new files are written beside the table, so `rows`
         may be computed from it, and one rename commits them. A stop before that rename leaves the table
         as it was; after it, `prepare` finishes the work. The earlier files are kept for rolling back,
-        under `<path>.rewrites`.
+        under `<path>.rewrites`. Rows that are `arranged` in ranges of time already are not shuffled again.
         """
-        staged = self._stage(rows, "new")
+        staged = self._stage(rows, "new", arranged)
         for day in dates:
             (staged / "new" / self._partition_name(day)).create()
         staged.rename(self._pending)
         self._swap_in()
 
-    def _stage(self, rows: DataFrame, subfolder: str) -> Folder:
+    def _stage(self, rows: DataFrame, subfolder: str, arranged: bool = False) -> Folder:
         staged = self.prepare()._rewrites / f"staged-{uuid.uuid4().hex}"
-        self._write(self._balanced(rows), f"{staged.path}/{subfolder}")
+        self._write(self._balanced(rows, arranged), f"{staged.path}/{subfolder}")
         return staged
 
     def _swap_in(self) -> None:
@@ -204,9 +204,10 @@ class Table:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         return rows.withColumn(self.partition, utc_date(self.dated_by)) if self.dated_by else rows
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small dates into few files and split a large date over many tasks."""
-        return self._conformed(rows).hint("rebalance", *filter(None, [self.partition]))
+    def _balanced(self, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        """Gather small dates into few files and split a large date over many tasks, unless `arranged` so already."""
+        rows = self._conformed(rows)
+        return rows if arranged else rows.hint("rebalance", *filter(None, [self.partition]))
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.options(**own_staging()).parquet(path, mode="append", partitionBy=self.partition)
