@@ -1,4 +1,4 @@
-"""Set operations on whole rows. Nulls match, and copies collapse before the one shuffle that each takes."""
+"""Set operations on whole rows. Nulls match, and each takes one shuffle into tasks of a bounded size."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,21 +6,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.skew import per_equal_rows
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Concatenate by column name, keeping repeats."""
     return reduce(lambda rows, more: rows.unionByName(more), batches)
 
 
-def locate(names: Sequence[str], **sources: DataFrame) -> DataFrame:
-    """Each distinct row of the columns `names`, with a flag named after each source for whether it has it."""
+def locate(
+    names: Sequence[str], along: str | None = None, sample: DataFrame | None = None, **sources: DataFrame
+) -> DataFrame:
+    """Each distinct row of the columns `names`, with a flag named after each source for whether it has it.
+
+    `along` and `sample` are as in `per_equal_rows`; without a `sample`, the sources are read more than once.
+    """
     tagged = (
         rows.select(*names, *(F.lit(flag == source).alias(flag) for flag in sources))
         for source, rows in sources.items()
     )
-    return union_batches(*tagged).groupBy(*names).agg(*(F.max(flag).alias(flag) for flag in sources))
+    flags = [F.max(flag).alias(flag) for flag in sources]
+    return per_equal_rows(union_batches(*tagged), names, lambda rows: rows.groupBy(*names).agg(*flags), along, sample)
 
 
-def missing_from(stored: DataFrame, offered: DataFrame, names: Sequence[str]) -> DataFrame:
+def missing_from(stored: DataFrame, offered: DataFrame, names: Sequence[str], along: str | None = None) -> DataFrame:
     """The distinct rows of `offered` that `stored` lacks, over the columns `names`."""
-    return locate(names, stored=stored, offered=offered).where(~F.col("stored")).select(*names)
+    return locate(names, along, stored=stored, offered=offered).where(~F.col("stored")).select(*names)

@@ -90,10 +90,10 @@ class Table:
             return None
         return dates_in(rows, F.col(self.partition) if self.partition in rows.columns else utc_date(self.dated_by))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`, matching columns by name."""
+    def append(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Add `rows`, matching columns by name. `arranged` is as in `replace`."""
         self.prepare()
-        self._write(self._balanced(rows), self.path)
+        self._write(self._balanced(rows, arranged), self.path)
 
     def append_as(self, name: str, rows: DataFrame) -> None:
         """Add all of `rows` or none, even across a stop; if all, `name` is among `named_appends` from then on."""
@@ -113,7 +113,7 @@ class Table:
         self.append(rows)
 
     def append_distinct(self, rows: DataFrame) -> None:
-        """Add one copy of each row that is not stored yet; nulls match. `rows` may be read twice."""
+        """Add one copy of each row that is not stored yet; nulls match. `rows` may be read more than once."""
         names = self.schema.fieldNames()
         if self.prepare().is_blank():
             self.append(rows.select(*names).distinct())

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from playtally.operators import skew
 from playtally.plans import maintenance
 from playtally.schemas import PLAY, PLAYS
+from playtally.sources.running_table import Batch
 from playtally.sources.table import Table
+from playtally.streaming.micro_batches import first_arrivals
 from tests.support import bag, frame, play, rows
 
 
@@ -51,3 +53,12 @@ def test_compaction_shuffles_the_plays_once_and_finds_a_lone_repeat(spark, wareh
     assert rows(account) == bag(
         (date(2024, 1, 1), 1000, 500, 500), (date(2024, 1, 2), 501, 500, 1), (date(2024, 1, 3), 500, 500, 0)
     )
+
+
+def test_a_large_batch_of_a_stream_is_compared_and_recorded_in_small_tasks(spark, warehouse, small_tasks, steps):
+    plays = [play(n) for n in range(4_000)]
+    with mock.patch.object(Table, "_write", autospec=True, side_effect=Table._write) as write:
+        fresh = first_arrivals(frame(spark, PLAYS, plays + plays[:50]), warehouse.seen_plays, Batch("query", 0))
+    assert rows(fresh) == bag(*plays)
+    assert steps(write.call_args.args[1]) == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert max(rows(warehouse.seen_plays.read().select(F.input_file_name())).values()) < 750
