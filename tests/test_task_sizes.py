@@ -5,6 +5,7 @@ from datetime import date
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playtally.operators import skew
@@ -13,7 +14,7 @@ from playtally.schemas import PLAY, PLAYS
 from playtally.sources.running_table import Batch
 from playtally.sources.table import Table
 from playtally.streaming.micro_batches import first_arrivals
-from tests.support import bag, frame, play, rows
+from tests.support import bag, frame, play, rows, users
 
 
 @pytest.fixture
@@ -62,3 +63,14 @@ def test_a_large_batch_of_a_stream_is_compared_and_recorded_in_small_tasks(spark
     assert rows(fresh) == bag(*plays)
     assert steps(write.call_args.args[1]) == ["Exchange", "HashAggregate", "HashAggregate"]
     assert max(rows(warehouse.seen_plays.read().select(F.input_file_name())).values()) < 750
+
+
+@pytest.mark.parametrize("valid, orphans", [([play(1), play(None)], [play(9)] * 2), ([play(1)], []), ([], [play(9)])])
+def test_orphans_are_set_apart_without_sorting(spark, tmp_path, steps, valid, orphans):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        found = maintenance.set_apart_orphans(frame(spark, PLAYS, valid + orphans), users(spark, 1), f"{tmp_path}/out")
+    # A partitioned write sorts each task's rows by the partition.
+    assert not any(call.kwargs.get("partitionBy") or steps(call.args[0]._df) for call in write.call_args_list)
+    assert rows(found) == bag(*orphans)
+    stored = [*((*row, "valid") for row in valid), *((*row, "orphan") for row in orphans)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == bag(*stored)
