@@ -10,19 +10,26 @@ from playtally.operators.pages import sound_items
 from playtally.operators.plays import having
 from playtally.operators.ranking import best_first, best_first_key, top_k
 from playtally.operators.records import sound_records
-from playtally.operators.sets import locate
-from playtally.operators.skew import with_group_totals
+from playtally.operators.sets import locate, union_batches
+from playtally.operators.skew import planning_sample, with_group_totals
 from playtally.schemas import PLAY
 from playtally.session import cut_lineage
 
 
 def reconcile_sources(pages: DataFrame, batches: DataFrame, history: DataFrame) -> DataFrame:
     """Count each day's distinct plays by which of pages, staged batches and history hold them."""
-    sources = {"in_pages": sound_items(pages), "in_staged": sound_records(batches), "in_history": history}
-    days = locate(PLAY, **sources).groupBy(utc_date("played_at").alias("play_date"), *sources)
+    sources = _plays_by_source(pages, batches, history)
+    # The tasks are planned from a few whole texts, so that the rest are decoded only once.
+    sample = union_batches(*_plays_by_source(*map(planning_sample, (pages, batches, history))).values())
+    days = locate(PLAY, sample=sample, **sources).groupBy(utc_date("played_at").alias("play_date"), *sources)
     return days.agg(F.count("*").alias("plays"))
 
 
+def _plays_by_source(pages: DataFrame, batches: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+    sources = {"in_pages": sound_items(pages), "in_staged": sound_records(batches), "in_history": history}
+    return {flag: plays.select(*PLAY) for flag, plays in sources.items()}
+
+
 def duplicate_inflation(plays: DataFrame) -> DataFrame:
     """For each user, whether their artist chart changes when repeated rows count only once."""
     copies = having(plays, "user_id", "artist_name").groupBy(*PLAY).count()

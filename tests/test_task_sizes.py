@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from playtally.analytics.data_quality import reconcile_sources
 from playtally.operators import skew
 from playtally.plans import maintenance
-from playtally.schemas import PLAY, PLAYS
+from playtally.schemas import BATCHES, PAGES, PLAY, PLAYS
 from playtally.sources.running_table import Batch
 from playtally.sources.table import Table
 from playtally.streaming.micro_batches import first_arrivals
-from tests.support import bag, frame, play, rows, users
+from tests.support import bag, frame, item, page, play, rows, users
 
 
 @pytest.fixture
@@ -74,3 +75,13 @@ def test_orphans_are_set_apart_without_sorting(spark, tmp_path, steps, valid, or
     assert rows(found) == bag(*orphans)
     stored = [*((*row, "valid") for row in valid), *((*row, "orphan") for row in orphans)]
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == bag(*stored)
+
+
+def test_sources_are_reconciled_only_after_the_shuffle_and_planned_from_a_few_texts(spark, steps):
+    pages = frame(spark, PAGES, [page(1, [item(), item(), item("Other")])])
+    batches = frame(spark, BATCHES, [(1, None, '[{"name": "Undated"}]')])
+    with mock.patch.object(skew, "planning_sample", wraps=skew.planning_sample) as sample_decoded:
+        days = reconcile_sources(pages, batches, frame(spark, PLAYS, [play(), play()]))
+    assert steps(days)[:3] == ["Exchange", "HashAggregate", "HashAggregate"] and not sample_decoded.called
+    day = date(2024, 1, 23)
+    assert rows(days) == bag((day, True, False, True, 1), (day, True, False, False, 1), (None, False, True, False, 1))
