compact_history: count, find repeats and plan in one pass

Symptom: Compaction read the whole history about eight times in order to rewrite it once.
Evidence: On 5,254,959 plays it read 43,018,668 rows in 9 scanning stages; the counts, the list of days, the first look for repeats, the planning sample and the range bounds each had their own scan.
Fix: One stored tally per day and user now serves all five, and the rewrite's tasks are cut from its exact day sizes, with large days split by row hash.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 945 s, shuffle 5.89 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.03 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 252 MB; at 6 GB of input CPU 3694 -> 3852 s, shuffle 36.15 -> 40.40 GB, spill 0.00 -> 0.00 GB, read 32.26 -> 19.09 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 805 -> 872 MB; with hot keys, at 1 GB of input CPU 1144 -> 819 s, shuffle 5.93 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.12 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 252 MB.

@@ -45,9 +45,9 @@ def stamp_user(plays: DataFrame, user_id: int = DEFAULT_USER) -> DataFrame:
     return plays.withColumn("user_id", F.coalesce("user_id", owner) if "user_id" in plays.columns else owner)
 
 
-def dedup_plays(plays: DataFrame) -> DataFrame:
-    """Each play once. Plays are equal when all five columns are, with nulls matching."""
-    return plays.select(*PLAY).distinct()
+def dedup_plays(plays: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each play once within each group of `by`. Plays are equal when all five columns are, with nulls matching."""
+    return plays.select(*by, *PLAY).distinct()
 
 
 def new_plays(batch: DataFrame, history: DataFrame) -> DataFrame:

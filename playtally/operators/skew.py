@@ -1,12 +1,15 @@
 """Per-user work, group totals and lookups that stay parallel when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.keys import row_hash
+from playtally.functions.times import utc_date
 from playtally.session import cut_lineage
 
 # An aggregate that can be applied again to its own results (sum, min or max), and what to apply it to.
@@ -26,6 +29,9 @@ HEAVY_ROWS = (2_000, 2_000_000)
 ROWS_PER_TASK = 500_000
 PLANNING_SHARE = 0.001
 
+# The column in which `per_equal_rows` numbers the tasks that it cuts from a tally.
+TASK = "task"
+
 
 def heavy_users(rows: DataFrame) -> list[int]:
     """The users with more rows than a quarter of one core's share; of more than `HOT_KEYS`, the heaviest."""
@@ -53,13 +59,27 @@ def per_user(rows: DataFrame, compute: Step, compute_heavy: Step | None = None)
     return ordinary.unionByName((compute_heavy or compute)(rows.where(is_heavy)))
 
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """The part of `rows` from which `per_equal_rows` chooses its tasks."""
-    return rows.sample(PLANNING_SHARE, seed=0)
+def planning_sample(rows: DataFrame, flag: str | None = None) -> DataFrame:
+    """The part of `rows` from which `per_equal_rows` chooses its tasks; with `flag`, all rows with that part marked."""
+    return rows.withColumn(flag, F.rand(seed=0) < PLANNING_SHARE) if flag else rows.sample(PLANNING_SHARE, seed=0)
+
+
+def tally_days(rows: DataFrame, names: Sequence[str], day: Column, *by: Column | str) -> DataFrame:
+    """The `count` of `rows` for each date `day` and group of `by`, from which `per_equal_rows` can plan.
+
+    The rows of the `planning_sample` count apart, under the `hash` of their columns `names`.
+    """
+    sampled = F.when(F.col("sampled"), row_hash(*names))
+    return planning_sample(rows, "sampled").groupBy(day.alias("day"), *by, sampled.alias("hash")).count()
 
 
 def per_equal_rows(
-    rows: DataFrame, names: Sequence[str], compute: Step, along: str | None = None, sample: DataFrame | None = None
+    rows: DataFrame,
+    names: Sequence[str],
+    compute: Step,
+    along: str | None = None,
+    sample: DataFrame | None = None,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `compute`, which groups by `names`, to all of `rows` in tasks whose size does not grow with them.
 
@@ -69,17 +89,28 @@ def per_equal_rows(
     column, so the result can be written by date without another shuffle.
 
     A `planning_sample` decides on the tasks, never on the result. It takes another pass over `rows`, as do
-    the ranges, so give a cheaper `sample` if they are costly.
+    the ranges, so give a cheaper `sample` if they are costly. A `tally` by the dates of `along`, from
+    `tally_days`, spares both passes. The rows then get a column `TASK`, by which `compute` has to group as well.
     """
-    sample = planning_sample(rows) if sample is None else sample
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     per_task = ROWS_PER_TASK * PLANNING_SHARE
-    copies = sample.select(row_hash(*names).alias("hash")).rollup("hash").count()
-    frequent = dict(copies.where(F.col("count") > per_task / 10).orderBy(F.desc("count")).take(HOT_KEYS))
-    tasks = math.ceil(frequent.pop(None, 0) / per_task)
+    if tally is None:
+        sample = planning_sample(rows) if sample is None else sample
+        copies = sample.select(row_hash(*names).alias("hash")).rollup("hash").count()
+        frequent = dict(copies.where(F.col("count") > per_task / 10).orderBy(F.desc("count")).take(HOT_KEYS))
+        tasks = math.ceil(frequent.pop(None, 0) / per_task)
+    else:
+        day_sizes, frequent = _add_up(tally, per_task / 10)
+        needed = day_sizes.pop(None, 1) / ROWS_PER_TASK
+        # Numbered tasks are never merged, so few rows get two tasks for each core only if those are not tiny.
+        tasks = math.ceil(max(needed, min(10 * needed, 2 * cores)))
+        rows = _with_task(rows, tasks, _day_number(utc_date(along)), day_sizes, row_hash(*names))
     # Unless their number is stated, Spark merges small tasks.
-    stated = [tasks] if tasks > rows.sparkSession.sparkContext.defaultParallelism else []
+    stated = [tasks] if tasks > cores else []
 
     def dealt(some: DataFrame) -> DataFrame:
+        if tally is not None:
+            return some.repartitionById(tasks, TASK)
         if along is None:
             return some.repartition(*stated, *names)
         return some.repartitionByRange(*stated, along, *(name for name in names if name != along))
@@ -90,6 +121,38 @@ def per_equal_rows(
     return compute(dealt(rows.where(~is_frequent))).unionByName(compute(rows.where(is_frequent)))
 
 
+def _day_number(day: Column | str) -> Column:
+    """A date as a join key. Rows without one are planned together with day 0."""
+    return F.zeroifnull(F.unix_date(day))
+
+
+def _add_up(tally: DataFrame, few: float) -> tuple[dict[int | None, int], dict[int, int]]:
+    """The sizes of the largest days, under None that of all, and the hashes sampled more than `few` times."""
+    levels = tally.withColumn("day", _day_number("day")).rollup("day", "hash")
+    sums = levels.agg(F.sum("count").alias("size"), (F.grouping("hash") == 1).alias("is_total"))
+    is_frequent = F.col("hash").isNotNull() & (F.col("size") > few)
+    found = sums.where(F.col("is_total") | is_frequent).orderBy(F.desc("size")).take(HOT_KEYS)
+    day_sizes = {row.day: row.size for row in found if row.is_total}
+    return day_sizes, {row.hash: row.size for row in found if not row.is_total}
+
+
+def _with_task(rows: DataFrame, tasks: int, day: Column, day_sizes: Mapping[int, int], spread: Column) -> DataFrame:
+    """Add each row's `TASK`: the days are laid end to end, and that line is cut into `tasks` equal parts.
+
+    The hash `spread` gives a row its place within its day, so a large day is split whatever its rows have in
+    common. A day too small to be among `day_sizes` goes whole to any one task.
+    """
+    any_task = F.pmod(F.hash(day), tasks)
+    if not day_sizes:
+        return rows.withColumn(TASK, any_task)
+    days, sizes = zip(*sorted(day_sizes.items()))
+    *starts, length = accumulate(sizes, initial=0)
+    line = rows.sparkSession.createDataFrame(pa.table({"day_number": days, "day_start": starts, "day_size": sizes}))
+    place = F.col("day_start") + F.pmod(spread, "day_size")
+    task = F.coalesce((place / length * tasks).cast("int"), any_task)
+    return rows.join(F.broadcast(line), day == F.col("day_number"), "left").select(task.alias(TASK), *rows.columns)
+
+
 def with_group_totals(rows: DataFrame, by: Sequence[str], spread: str, **totals: Fold) -> DataFrame:
     """Add aggregates over each row's group, as a window would, without putting a group in one task.
 

@@ -1,12 +1,14 @@
 """Jobs that repair stored data or set its bad rows apart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.keys import row_hash
 from playtally.operators.constraints import check_report_json, check_user_fk
-from playtally.operators.plays import dedup_plays
-from playtally.operators.skew import per_equal_rows
+from playtally.operators.plays import dates_from, dedup_plays, played_on
+from playtally.operators.skew import TASK, per_equal_rows, tally_days
 from playtally.schemas import PLAY
 from playtally.session import cut_lineage
 from playtally.sources.table import Dates, Table
@@ -22,11 +24,14 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     Days without repeats are not touched, so a second run writes nothing.
     """
     history = warehouse.history.prepare()
-    before = cut_lineage(history.read().groupBy("play_date", "user_id").agg(F.count("*").alias("before")))
-    inflated = _days_with_repeats(history)
+    first_look = _first_look(history)
+    inflated = _days_with_repeats(history, first_look)
     if inflated != []:
-        history.replace(per_equal_rows(history.read(inflated), PLAY, dedup_plays, along="played_at"), arranged=True)
+        dedup, tally = partial(dedup_plays, by=[TASK]), played_on(first_look, inflated)
+        repaired = per_equal_rows(history.read(inflated), PLAY, dedup, along="played_at", tally=tally)
+        history.replace(repaired, arranged=True)
 
+    before = first_look.select("play_date", "user_id", F.col("count").alias("before"))
     after = history.read().select("play_date", "user_id", F.lit(1).alias("after"))
     counts = before.unionByName(after, allowMissingColumns=True)
     users = counts.groupBy("play_date", "user_id").agg(F.sum("before").alias("before"), F.count("after").alias("after"))
@@ -37,20 +42,33 @@ def compact_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _days_with_repeats(history: Table) -> Dates | None:
+def _first_look(history: Table) -> DataFrame:
+    """Tally each day and user, in one pass for the account, the search for repeats and the plan of the rewrite.
+
+    The plays that are looked at first count apart, under their hash `play`.
+    """
+    play = row_hash(*PLAY)
+    looked_at = F.when(play % _FIRST_LOOK == 0, play).alias("play")
+    tally = cut_lineage(tally_days(history.read(), PLAY, F.col("play_date"), "user_id", looked_at))
+    return tally.withColumn("play_date", F.col("day"))
+
+
+def _days_with_repeats(history: Table, first_look: DataFrame) -> Dates | None:
     """The days to rewrite, which hashes find at a fraction of the shuffle; the rewrite compares whole rows.
 
-    One repeat settles a day, so only the days on which a first look finds none are searched in full.
+    One repeat settles a day, so only the days on which the `first_look` found none are searched in full.
     """
     play = row_hash(*PLAY)
 
     def search(plays: DataFrame) -> Dates | None:
         return history.dates_of(plays.groupBy("play_date", "user_id", play).count().where(F.col("count") > 1))
 
-    days = history.dates_of(history.read())
+    repeated = F.col("play").isNotNull() & (F.col("count") > 1)
+    has_repeat = dict(first_look.groupBy(F.unix_date("play_date")).agg(F.bool_or(repeated)).collect())
+    days = dates_from(has_repeat)
     if days is None:
         return search(history.read())
-    settled = search(history.read().where(play % _FIRST_LOOK == 0))
+    settled = dates_from(day for day, found in has_repeat.items() if found)
     return [*settled, *search(history.read(set(days) - set(settled)))]
 
 
