@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.skew import per_equal_rows
+from playtally.functions.times import utc_date
+from playtally.operators.skew import TASK, per_equal_rows, tally_days
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -20,13 +21,18 @@ def locate(
     """Each distinct row of the columns `names`, with a flag named after each source for whether it has it.
 
     `along` and `sample` are as in `per_equal_rows`; without a `sample`, the sources are read more than once.
+    Along a timestamp they are read twice, as one tally of their days gives both the tasks and their ranges.
     """
     tagged = (
         rows.select(*names, *(F.lit(flag == source).alias(flag) for flag in sources))
         for source, rows in sources.items()
     )
     flags = [F.max(flag).alias(flag) for flag in sources]
-    return per_equal_rows(union_batches(*tagged), names, lambda rows: rows.groupBy(*names).agg(*flags), along, sample)
+    rows, keys, tally = union_batches(*tagged), names, None
+    if sample is None and (along, "timestamp") in rows.dtypes:
+        keys, tally = [TASK, *names], tally_days(rows, names, utc_date(along))
+    located = per_equal_rows(rows, names, lambda equal: equal.groupBy(*keys).agg(*flags), along, sample, tally)
+    return located.select(*names, *sources)
 
 
 def missing_from(stored: DataFrame, offered: DataFrame, names: Sequence[str], along: str | None = None) -> DataFrame:

@@ -39,8 +39,12 @@ def start(
 
 def first_arrivals(rows: DataFrame, seen: Table, batch: Batch) -> DataFrame:
     """Record `rows` in `seen` and return, once each, those that no other batch has brought."""
-    dates = seen.prepare().dates_of(rows)
-    earlier = seen.read() if seen.is_blank() else narrowed(seen.read(dates), rows.select("user_id"))
+    if seen.prepare().is_blank():
+        # The table will hold only this batch's dates, so no pass is needed to find them.
+        dates, earlier = None, seen.read()
+    else:
+        dates = seen.dates_of(rows)
+        earlier = narrowed(seen.read(dates), rows.select("user_id"))
     fresh = missing_from(earlier, rows, rows.columns, along=seen.dated_by)
     seen.append(fresh.withColumn("batch", F.lit(batch.name)), arranged=seen.dated_by is not None)
     return seen.read(dates).where(F.col("batch") == batch.name).select(*rows.columns)

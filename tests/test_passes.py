@@ -10,8 +10,11 @@ from playtally.functions.times import DAY, utc_date
 from playtally.operators import skew
 from playtally.plans import maintenance
 from playtally.schemas import PLAY, PLAYS
+from playtally.sources.running_table import Batch
 from playtally.sources.table import Table
-from tests.support import SUNDAY, bag, frame, play, rows
+from playtally.streaming.charts import stream_week_counts
+from playtally.streaming.micro_batches import first_arrivals
+from tests.support import SUNDAY, bag, frame, play, rows, write_file
 
 ODD = [play(), play(None), play(time=None), (None,) * 5, play(name=None), play(name=""), play(time="1970-01-01")]
 
@@ -92,3 +95,28 @@ def test_tasks_cut_from_a_tally_are_small_and_keep_days_together(spark, monkeypa
 def test_days_that_the_tally_lacks_lose_no_play(spark, tallied):
     counted = count_copies(frame(spark, PLAYS, ODD * 2), frame(spark, PLAYS, tallied))
     assert rows(counted) == bag(*((*row, 2) for row in ODD))
+
+
+def test_the_first_batch_of_a_stream_is_read_only_to_plan_and_to_compare(spark, warehouse, watched, reads):
+    plays = [play(n) for n in range(1_000)]
+    fresh = first_arrivals(watched(frame(spark, PLAYS, plays * 2)), warehouse.seen_plays, Batch("query", 0))
+    assert rows(fresh) == bag(*plays) and reads.value == 2 * 2_000
+
+
+def test_a_later_batch_reads_what_was_seen_only_to_plan_and_to_compare(spark, warehouse, watched, reads):
+    plays, read = [play(n) for n in range(1_000)], Table.read
+    first_arrivals(frame(spark, PLAYS, plays), warehouse.seen_plays, Batch("query", 0))
+    with mock.patch.object(Table, "read", lambda *args: watched(read(*args))):
+        fresh = first_arrivals(frame(spark, PLAYS, plays + ODD * 2), warehouse.seen_plays, Batch("query", 1))
+    assert reads.value == 2 * 1_000
+    assert rows(fresh) == bag(*set(ODD) - set(plays))
+
+
+def test_week_counts_take_empty_batches_nulls_and_repeats(spark, warehouse, tmp_path):
+    uncounted = [play(None), play(time=None), (None,) * 5]
+    counts = bag((1, SUNDAY, "Ana", 3), (1, date(1970, 1, 4), "Ana", 1))
+    arrivals = [(uncounted, bag()), (ODD * 2, counts), ([*ODD, play(artist=None)], counts + bag((1, SUNDAY, None, 0)))]
+    for number, (plays, expected) in enumerate(arrivals):
+        write_file(tmp_path / f"in/{number}.parquet", PLAYS, plays)
+        stream_week_counts(spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in")), warehouse).awaitTermination()
+        assert rows(warehouse.week_counts.read()) == expected
