@@ -36,11 +36,13 @@ TASK = "task"
 def heavy_users(rows: DataFrame) -> list[int]:
     """The users with more rows than a quarter of one core's share; of more than `HOT_KEYS`, the heaviest."""
     least, most = HEAVY_ROWS
-    sizes = rows.groupBy("user_id").count().where(F.col("count") > least).orderBy(F.desc("count")).take(HOT_KEYS)
-    if not sizes:
-        return []
-    limit = min(most, rows.count() / rows.sparkSession.sparkContext.defaultParallelism / 4)
-    return [user for user, size in sizes if size > limit]
+    # Users too small to be heavy are pooled, as only the total needs them. A struct keeps a null id out of that pool.
+    candidate = F.when(F.col("count") > least, F.struct("user_id"))
+    counts = rows.groupBy("user_id").count().withColumn("candidate", candidate)
+    sizes = counts.rollup("candidate").agg(F.sum("count").alias("size")).orderBy(F.desc("size")).take(HOT_KEYS + 2)
+    total = max((size for _, size in sizes), default=0)
+    limit = min(most, total / rows.sparkSession.sparkContext.defaultParallelism / 4)
+    return [user.user_id for user, size in sizes if user is not None and size > limit][:HOT_KEYS]
 
 
 def per_user(rows: DataFrame, compute: Step, compute_heavy: Step | None = None) -> DataFrame:

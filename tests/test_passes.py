@@ -120,3 +120,27 @@ def test_week_counts_take_empty_batches_nulls_and_repeats(spark, warehouse, tmp_
         write_file(tmp_path / f"in/{number}.parquet", PLAYS, plays)
         stream_week_counts(spark.readStream.schema(PLAYS).parquet(str(tmp_path / "in")), warehouse).awaitTermination()
         assert rows(warehouse.week_counts.read()) == expected
+
+
+def test_heavy_users_are_found_in_one_pass(spark, watched, reads):
+    plays = frame(spark, PLAYS, [play(1)] * 3_000 + [play(2)] * 1_000)
+    assert skew.heavy_users(watched(plays)) == [1]
+    assert reads.value == 4_000
+
+
+@pytest.mark.parametrize(
+    "owners, heavy",
+    [
+        ([], []),
+        ([*range(100)], []),
+        ([1] * 5, [1]),
+        ([None] * 5, [None]),
+        ([*[None] * 30, *[1] * 20, *[2] * 10], [None, 1]),
+        ([*[1] * 11, *[2] * 10, *range(3, 142)], [1]),
+    ],
+    ids=["empty", "all light", "one user", "no user", "too many", "light users count in the share"],
+)
+def test_a_heavy_user_is_measured_against_all_rows(spark, monkeypatch, owners, heavy):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", (2, 1_000))
+    monkeypatch.setattr(skew, "HOT_KEYS", 2)
+    assert skew.heavy_users(frame(spark, PLAYS, [play(owner) for owner in owners])) == heavy
